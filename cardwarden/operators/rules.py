@@ -107,7 +107,7 @@ def fraud_invalid_contract(owned: DataFrame) -> DataFrame:
     return point_rule_hits(owned, (3,))
 
 
-def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT) -> DataFrame:
+def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None) -> DataFrame:
     """Every adjacent pair of one passport's transactions in different cities.
 
     The input is owned transactions joined to terminals in service (rows at
@@ -123,6 +123,7 @@ def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT) -> DataFrame:
         order=SEQUENCE_ORDER + TERMINAL_TIEBREAK,
         columns=["trans_date", "terminal_city", "fio", "phone"],
         depth=1,
+        chunks=chunks,
     )
     gap_s = seconds_between("prev_trans_date_1", "trans_date")
     near = hour_component(gap_s) <= 1 if gap == COMPONENT else gap_s <= 3600
@@ -130,12 +131,13 @@ def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT) -> DataFrame:
     return tag_events(hops, 4, fio="prev_fio_1", phone="prev_phone_1")
 
 
-def fraud_city_hop(owned_at_terminals: DataFrame, gap: str = COMPONENT, first_only: bool = True) -> DataFrame:
+def fraud_city_hop(owned_at_terminals: DataFrame, gap: str = COMPONENT, first_only: bool = True,
+                   chunks: DataFrame | None = None) -> DataFrame:
     """Code 4: per (passport, fio, phone) of the first row, the earliest hop.
 
     With ``first_only=False`` every hop is reported.
     """
-    hops = city_hops(owned_at_terminals, gap)
+    hops = city_hops(owned_at_terminals, gap, chunks)
     if not first_only:
         return hops
     first = hops.groupBy("passport", "fio", "phone").agg(F.min("event_dt").alias("event_dt"))
@@ -146,7 +148,7 @@ def fraud_city_hop(owned_at_terminals: DataFrame, gap: str = COMPONENT, first_on
     )
 
 
-def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT) -> DataFrame:
+def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None) -> DataFrame:
     """Code 5: three rejected attempts with falling amounts, then a success.
 
     Per card, row r hits when its three predecessors p3, p2, p1 are all
@@ -161,6 +163,7 @@ def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT) -> DataFrame:
         order=SEQUENCE_ORDER,
         columns=["amt", "trans_date", "oper_result"],
         depth=3,
+        chunks=chunks,
     )
 
     def near(earlier: str, later: str) -> Column:

@@ -59,36 +59,43 @@ def plain_previous(
     return out
 
 
-def hot_key_chunks(df: DataFrame, key: str, time_col: str, partitions: int | None = None) -> DataFrame:
-    """Chunking plan for the keys too large for one task.
-
-    Returns a small local DataFrame ``(_hk, _lo, _width, _chunks)``: the hot
-    key, the first time (epoch seconds) of its rows, the chunk width in
-    seconds and the number of time chunks.  At most ``2 * partitions`` rows.
-    """
-    spark = df.sparkSession
-    parts = partitions or _shuffle_partitions(df)
+def key_stats(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Per-key row count and time range ``(_hk, _n, _lo, _hi)``, partially aggregated."""
     secs = seconds_between(_epoch(), F.col(time_col))
-    stats = (
-        df.groupBy(F.col(key).alias("_hk"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-        .persist()
+    return df.groupBy(F.col(key).alias("_hk")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi")
     )
+
+
+def chunk_plan(stats: DataFrame, key_type: T.DataType, partitions: int) -> DataFrame:
+    """Chunking plan for the keys too large for one task, from :func:`key_stats` rows.
+
+    A key is hot when it holds more than ``total / (2 * partitions)`` rows;
+    it is cut into ``ceil(n / that)`` time chunks.  There are at most
+    ``2 * partitions`` hot keys, so the plan is collected and returned as a
+    small local DataFrame ``(_hk, _lo, _width, _chunks)``.  The statistics
+    only steer balance: any plan gives the same, exact result.
+    """
+    spark = stats.sparkSession
     schema = T.StructType(
         [
-            T.StructField("_hk", df.schema[key].dataType),
+            T.StructField("_hk", key_type),
             T.StructField("_lo", T.LongType()),
             T.StructField("_width", T.LongType()),
             T.StructField("_chunks", T.LongType()),
         ]
     )
-    try:
-        total = stats.agg(F.sum("_n")).first()[0] or 0
-        target = max(1, total // (2 * parts))
-        # Bounded: each hot key holds more than total / (2 * parts) rows.
-        hot = stats.where(F.col("_n") > target).collect()
-    finally:
-        stats.unpersist()
+    # Every hot key is among the 2 * partitions largest, so one job returns
+    # those candidates and the total (the shared aggregation is reused).
+    top = stats.orderBy(F.col("_n").desc()).limit(2 * partitions).withColumn("_total", F.lit(None).cast("bigint"))
+    total_row = stats.agg(F.sum("_n").alias("_total")).select(
+        F.lit(None).cast(key_type).alias("_hk"), F.lit(None).cast("bigint").alias("_n"),
+        F.lit(None).cast("bigint").alias("_lo"), F.lit(None).cast("bigint").alias("_hi"), "_total",
+    )
+    got = top.unionByName(total_row).collect()
+    total = next((r["_total"] for r in got if r["_total"] is not None), 0) or 0
+    target = max(1, total // (2 * partitions))
+    hot = [r for r in got if r["_total"] is None and r["_n"] > target]
     rows = []
     for r in hot:
         chunks = max(1, math.ceil(r["_n"] / target))
@@ -99,6 +106,11 @@ def hot_key_chunks(df: DataFrame, key: str, time_col: str, partitions: int | Non
     return spark.createDataFrame(rows, schema)
 
 
+def hot_key_chunks(df: DataFrame, key: str, time_col: str, partitions: int | None = None) -> DataFrame:
+    """Chunking plan computed from ``df`` itself (one extra pass over it)."""
+    return chunk_plan(key_stats(df, key, time_col), df.schema[key].dataType, partitions or _shuffle_partitions(df))
+
+
 def previous_rows(
     df: DataFrame,
     key: str,
@@ -130,6 +142,9 @@ def previous_rows(
     )
     tagged = tagged.withColumn("_chunk", chunk.cast("bigint")).drop("_hk", "_lo", "_width", "_chunks")
 
+    # An explicit exchange on (key, chunk): reusing an upstream partitioning
+    # on the key alone would put a hot key back into a single task.
+    tagged = tagged.repartition(key, "_chunk")
     w = Window.partitionBy(key, "_chunk").orderBy(*_order(order, descending))
     w_rev = Window.partitionBy(key, "_chunk").orderBy(*_order(order, not descending))
     lags = {}
@@ -141,6 +156,8 @@ def previous_rows(
     )
 
     # Context: the last `depth` rows before each hot chunk, from earlier chunks.
+    # The chunk filter is pushed below the window, so this branch reads and
+    # shuffles only the rows of hot keys.
     tails = windowed.where((F.col("_chunk") > 0) & (F.col("_rpos") <= depth)).select(
         F.col(key).alias("_ck"), "_chunk", "_rpos", *columns
     )

@@ -15,10 +15,9 @@ tests compare both.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwarden.operators import rules
 from cardwarden.operators.owners import (
@@ -28,39 +27,77 @@ from cardwarden.operators.owners import (
     enrich_with_terminal,
     owned_transactions,
 )
-from cardwarden.operators.sequence import previous_rows
+from cardwarden.operators.sequence import chunk_plan, key_stats, previous_rows
 from cardwarden.plans.tables import Inputs, read_inputs
 from cardwarden.schemas import TRANSACTION_COLUMNS
 from cardwarden.sources.feeds import TERMINALS, latest_file_rows, read_blacklist, read_transactions, routed
 from cardwarden.functions.columns import seconds_between
 
 
-@dataclass(frozen=True)
 class RuleInputs:
-    """Owned transactions and current terminals, the common start of every rule."""
+    """Typed transactions, card profiles and terminals in service: the start of every rule.
+
+    The chunking plans for hot cards and hot passports both come from one
+    cheap pass over the transactions' card and time columns, aggregated per
+    card and then mapped to passports through the (dimension-sized) profiles.
+    """
 
-    owned: DataFrame
-    terminals: DataFrame
+    def __init__(self, txns: DataFrame, profiles: DataFrame, terminals: DataFrame):
+        self.txns = txns
+        self.profiles = profiles
+        self.terminals = terminals
+        self._plans: tuple[DataFrame, DataFrame] | None = None
+
+    @property
+    def owned(self) -> DataFrame:
+        return owned_transactions(self.txns, self.profiles)
 
     @property
     def owned_at_terminals(self) -> DataFrame:
         return enrich_with_terminal(self.owned, self.terminals)
 
+    def chunk_plans(self) -> tuple[DataFrame, DataFrame]:
+        """Hot-key plans ``(cards, passports)`` for :func:`previous_rows`."""
+        if self._plans is None:
+            parts = int(self.txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            card_stats = key_stats(self.txns, "card_num", "trans_date").persist()
+            try:
+                cards = chunk_plan(card_stats, T.StringType(), parts)
+                owners = self.profiles.select(F.col("card_num").alias("_hk"), "passport_num")
+                passport_stats = (
+                    card_stats.join(owners, "_hk")
+                    .groupBy(F.col("passport_num").alias("_hk"))
+                    .agg(F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+                )
+                passports = chunk_plan(passport_stats, T.StringType(), parts)
+            finally:
+                card_stats.unpersist()
+            self._plans = (cards, passports)
+        return self._plans
+
 
 def rule_inputs(inputs: Inputs) -> RuleInputs:
     txns = read_transactions(inputs.txn_feed).select(*TRANSACTION_COLUMNS)
     listing = blacklist_listing(read_blacklist(inputs.blacklist_feed))
     profiles = card_profiles(inputs.cards, inputs.accounts, inputs.holders, listing)
     terminals = latest_file_rows(inputs.terminal_snapshots, TERMINALS, "snapshot_date")
-    return RuleInputs(owned_transactions(txns, profiles), terminals)
+    return RuleInputs(txns, profiles, terminals)
+
+
+def city_hop_rule(ri: RuleInputs, gap: str = rules.COMPONENT, first_only: bool = True) -> DataFrame:
+    return rules.fraud_city_hop(ri.owned_at_terminals, gap=gap, first_only=first_only, chunks=ri.chunk_plans()[1])
+
+
+def amount_guessing_rule(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
+    return rules.fraud_amount_guessing(ri.owned, gap=gap, chunks=ri.chunk_plans()[0])
 
 
 def fraud_hits(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
     """All hits of the five rules as a bag (first hop only for code 4)."""
     return rules.union_hits(
         rules.point_rule_hits(ri.owned, (1, 2, 3)),
-        rules.fraud_city_hop(ri.owned_at_terminals, gap=gap),
-        rules.fraud_amount_guessing(ri.owned, gap=gap),
+        city_hop_rule(ri, gap),
+        amount_guessing_rule(ri, gap),
     )
 
 
@@ -80,23 +117,23 @@ def invalid_contract_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_hop_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.fraud_city_hop(rule_inputs(read_inputs(spark, folder)).owned_at_terminals)
+    return city_hop_rule(rule_inputs(read_inputs(spark, folder)))
 
 
 def city_hop_elapsed_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.fraud_city_hop(rule_inputs(read_inputs(spark, folder)).owned_at_terminals, gap=rules.ELAPSED)
+    return city_hop_rule(rule_inputs(read_inputs(spark, folder)), gap=rules.ELAPSED)
 
 
 def city_hop_all_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.fraud_city_hop(rule_inputs(read_inputs(spark, folder)).owned_at_terminals, first_only=False)
+    return city_hop_rule(rule_inputs(read_inputs(spark, folder)), first_only=False)
 
 
 def amount_guessing_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.fraud_amount_guessing(rule_inputs(read_inputs(spark, folder)).owned)
+    return amount_guessing_rule(rule_inputs(read_inputs(spark, folder)))
 
 
 def amount_guessing_elapsed_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.fraud_amount_guessing(rule_inputs(read_inputs(spark, folder)).owned, gap=rules.ELAPSED)
+    return amount_guessing_rule(rule_inputs(read_inputs(spark, folder)), gap=rules.ELAPSED)
 
 
 def all_fraud_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +165,7 @@ def next_event_per_passport(spark: SparkSession, folder: str) -> DataFrame:
         columns=["trans_date", "terminal_city"],
         depth=1,
         descending=True,
+        chunks=ri.chunk_plans()[1],
     )
     return seq.select(
         "trans_id",
@@ -144,7 +182,12 @@ def previous_events_per_card(spark: SparkSession, folder: str) -> DataFrame:
     """For each owned transaction, amount, time and result of the card's three previous ones."""
     ri = rule_inputs(read_inputs(spark, folder))
     seq = previous_rows(
-        ri.owned, key="card_num", order=rules.SEQUENCE_ORDER, columns=["amt", "trans_date", "oper_result"], depth=3
+        ri.owned,
+        key="card_num",
+        order=rules.SEQUENCE_ORDER,
+        columns=["amt", "trans_date", "oper_result"],
+        depth=3,
+        chunks=ri.chunk_plans()[0],
     )
     cols = ["trans_id", "card_num", "trans_date", "amt", "oper_result"]
     for k in (1, 2, 3):
