@@ -332,6 +332,21 @@ class Warehouse:
         self.mark(run, "finished")
         return out
 
+    def load_file(self, feed: str, name: str, day: dt.date, rows: DataFrame, cards: DataFrame) -> L.FileVerdict:
+        """Judge and apply one delivered file against the warehouse as it stands (intake streams)."""
+        run = day.isoformat()
+        step = f"verdict_{feed}"
+        if self.done(run, step):
+            return _verdict_from_json(json.loads(self.marker(run, step)))
+        load_ts = dt.datetime(day.year, day.month, day.day)
+        loader = {feeds.TRANSACTIONS: self._load_transactions, feeds.TERMINALS: self._load_terminals,
+                  feeds.BLACKLIST: self._load_blacklist}[feed]
+        v = loader(run, day, name, rows, load_ts, cards)
+        if v.accepted:
+            self.mark(run, f"stamp_{feed}", _stamps([_LOADED_TABLE[feed]], load_ts))
+        self.mark(run, step, json.dumps(_verdict_json(v)))
+        return v
+
     def _run_verdicts(self, run: str) -> list[L.FileVerdict]:
         out = []
         for feed in feeds.FEEDS:
@@ -370,6 +385,7 @@ class Warehouse:
         v = settled if settled is not None else L.terminal_verdicts(rows)[0]
         latest = self.terminal_versions(before=day)
         if v.accepted and latest and dt.date.fromisoformat(latest[-1]) >= day:
+            # A snapshot dated on or before the newest applied one arrived late.
             v = L.FileVerdict(name, feeds.TERMINALS, day, False, "out_of_order")
         if v.accepted and not self.done(run, "terminals_merged"):
             hist = self.terminal_history(before=day)
