@@ -87,15 +87,18 @@ def chunk_plan(stats: DataFrame, key_type: T.DataType, partitions: int) -> DataF
     )
     # Every hot key is among the 2 * partitions largest, so one job returns
     # those candidates and the total (the shared aggregation is reused).
-    top = stats.orderBy(F.col("_n").desc()).limit(2 * partitions).withColumn("_total", F.lit(None).cast("bigint"))
+    top = stats.orderBy(F.col("_n").desc()).limit(2 * partitions).withColumns(
+        {"_total": F.lit(None).cast("bigint"), "_is_total": F.lit(False)}
+    )
     total_row = stats.agg(F.sum("_n").alias("_total")).select(
         F.lit(None).cast(key_type).alias("_hk"), F.lit(None).cast("bigint").alias("_n"),
         F.lit(None).cast("bigint").alias("_lo"), F.lit(None).cast("bigint").alias("_hi"), "_total",
+        F.lit(True).alias("_is_total"),
     )
     got = top.unionByName(total_row).collect()
-    total = next((r["_total"] for r in got if r["_total"] is not None), 0) or 0
+    total = next((r["_total"] for r in got if r["_is_total"]), 0) or 0
     target = max(1, total // (2 * partitions))
-    hot = [r for r in got if r["_total"] is None and r["_n"] > target]
+    hot = [r for r in got if not r["_is_total"] and r["_n"] > target]
     rows = []
     for r in hot:
         chunks = max(1, math.ceil(r["_n"] / target))
