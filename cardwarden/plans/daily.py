@@ -9,6 +9,7 @@ a run for day D picks the rows of the files named for D.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,11 @@ from cardwarden.functions.columns import ntz_literal
 from cardwarden.operators import rules
 from cardwarden.plans import fraud
 from cardwarden.plans import loads as L
-from cardwarden.plans.tables import Inputs, read_inputs
+from cardwarden.plans.tables import INPUT_TABLES, Inputs, read_inputs
 from cardwarden.operators.owners import card_profiles
 from cardwarden.plans.warehouse import FILE_NAME_FORMATS, Stop, Warehouse, chunk_plans, unreported
 from cardwarden.schemas import REPORT, REPORT_COLUMNS, TERMINAL_HISTORY_COLUMNS, TRANSACTION_COLUMNS
-from cardwarden.session import fresh_dir
+from cardwarden.session import fresh_dir, shared_dir
 from cardwarden.sources import feeds
 
 
@@ -67,6 +68,9 @@ def daily_batch_into(w: Warehouse, inputs: Inputs, days: list[dt.date], seed_ts:
     w.init()
     if not w.load_seed(inputs.holders, inputs.accounts, inputs.cards, seed_ts):
         raise ValueError("the seed dimensions break a key, reference or length rule")
+    if all(w.done(d.isoformat(), "finished") for d in days):
+        w.write_freshness_table()
+        return w
     known = settled_verdicts(inputs)
     txns = L.typed_transactions(feeds.routed(inputs.txn_feed, feeds.TRANSACTIONS))
     plans = chunk_plans(txns, card_profiles(inputs.cards, inputs.accounts, inputs.holders))
@@ -77,23 +81,43 @@ def daily_batch_into(w: Warehouse, inputs: Inputs, days: list[dt.date], seed_ts:
     return w
 
 
-def _batch(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, Inputs, list[dt.date]]:
+def inputs_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Identity of the input tables: every file's path, size and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def batch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse of the daily batch over these inputs; a rerun resumes it and adds nothing."""
+    return Warehouse(spark, f"{shared_dir(spark)}/daily-batch-{inputs_fingerprint(spark, folder)}")
+
+
+def _batch(spark: SparkSession, folder: str) -> tuple[Warehouse, Inputs, list[dt.date]]:
     inputs = read_inputs(spark, folder)
     days = run_dates(inputs)
-    w = Warehouse(spark, fresh_dir(spark, label))
+    w = batch_warehouse(spark, folder)
     daily_batch_into(w, inputs, days, default_seed_ts(days))
     return w, inputs, days
 
 
 def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The report after running every delivery day through the warehouse."""
-    w, _, _ = _batch(spark, folder, "daily-batch")
+    w, _, _ = _batch(spark, folder)
     return w.report().select(*REPORT_COLUMNS)
 
 
 def record_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Last load time per warehouse table after the daily runs."""
-    w, _, _ = _batch(spark, folder, "freshness")
+    w, _, _ = _batch(spark, folder)
     return w.freshness()
 
 
