@@ -16,7 +16,8 @@ the window semantics exactly but splits hot keys:
    ``(key, chunk)`` then computes in-chunk lags.
 3. The last ``depth`` rows of every hot chunk form a small context table
    (bounded by the number of chunks), which supplies the predecessors of a
-   chunk's first rows from earlier chunks.
+   chunk's first rows from earlier chunks.  It is computed from the hot rows
+   only and joined back as a broadcast.
 
 All steps are DataFrame operations; nothing row-level runs in Python.
 """
@@ -133,6 +134,14 @@ def previous_rows(
     """
     if chunks is None:
         chunks = hot_key_chunks(df, key, order[0])
+    # The plan is a small local table (at most 2 * P rows).
+    hot = [r["_hk"] for r in chunks.select("_hk").collect()]
+    if not hot:
+        return plain_previous(df, key, order, columns, depth, descending)
+    listed = [h for h in hot if h is not None]
+    is_hot = F.col(key).isin(listed) if listed else F.lit(False)
+    if len(listed) < len(hot):
+        is_hot = is_hot | F.col(key).isNull()
     time_col = order[0]
     secs = seconds_between(_epoch(), F.col(time_col))
     plan = F.broadcast(chunks)
@@ -147,38 +156,38 @@ def previous_rows(
 
     # An explicit exchange on (key, chunk): reusing an upstream partitioning
     # on the key alone would put a hot key back into a single task.
-    tagged = tagged.repartition(key, "_chunk")
     w = Window.partitionBy(key, "_chunk").orderBy(*_order(order, descending))
-    w_rev = Window.partitionBy(key, "_chunk").orderBy(*_order(order, not descending))
     lags = {}
     for k in range(1, depth + 1):
         for c in columns:
             lags[f"_lag_{c}_{k}"] = F.lag(c, k).over(w)
-    windowed = tagged.withColumns(
-        {"_pos": F.row_number().over(w), "_rpos": F.row_number().over(w_rev), **lags}
-    )
+    windowed = tagged.repartition(key, "_chunk").withColumns({"_pos": F.row_number().over(w), **lags})
 
     # Context: the last `depth` rows before each hot chunk, from earlier chunks.
-    # The chunk filter is pushed below the window, so this branch reads and
-    # shuffles only the rows of hot keys.
-    tails = windowed.where((F.col("_chunk") > 0) & (F.col("_rpos") <= depth)).select(
-        F.col(key).alias("_ck"), "_chunk", "_rpos", *columns
+    # Only rows of hot keys are shuffled here (the filter applies before the
+    # exchange); the tails are at most `depth` rows per chunk.
+    w_rev = Window.partitionBy(key, "_chunk").orderBy(*_order(order, not descending))
+    tails = (
+        tagged.where(is_hot & (F.col("_chunk") > 0))
+        .repartition(key, "_chunk")
+        .withColumn("_rpos", F.row_number().over(w_rev))
+        .where(F.col("_rpos") <= depth)
+        .select(F.col(key).alias("_ck"), "_chunk", "_rpos", *columns)
     )
-    tails = tails.withColumn(
-        "_gi", F.row_number().over(Window.partitionBy("_ck").orderBy("_chunk", F.col("_rpos").desc()))
+    # Ordered by chunk and then oldest tail row first, the j-th row before a
+    # chunk's first tail row is that chunk's j-th predecessor.
+    wt = Window.partitionBy("_ck").orderBy("_chunk", F.col("_rpos").desc())
+    ctx_wide = (
+        tails.withColumns(
+            {
+                "_first": F.coalesce(F.lag("_chunk", 1).over(wt) != F.col("_chunk"), F.lit(True)),
+                **{f"_ctx_{c}_{j}": F.lag(c, j).over(wt) for j in range(1, depth + 1) for c in columns},
+            }
+        )
+        .where(F.col("_first"))
+        .select("_ck", F.col("_chunk").alias("_cchunk"),
+                *[f"_ctx_{c}_{j}" for j in range(1, depth + 1) for c in columns])
     )
-    starts = tails.groupBy("_ck", "_chunk").agg(F.min("_gi").alias("_m"))
-    needs = starts.select("_ck", "_chunk", "_m", F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("_j"))
-    needs = needs.withColumn("_want", F.col("_m") - F.col("_j"))
-    src = tails.select(F.col("_ck").alias("_sk"), F.col("_gi").alias("_sgi"), *[F.col(c).alias(f"_s_{c}") for c in columns])
-    ctx = needs.join(src, needs["_ck"].eqNullSafe(src["_sk"]) & (needs["_want"] == src["_sgi"]), "inner")
-    ctx_wide = ctx.groupBy("_ck", "_chunk").agg(
-        *[
-            F.first(F.when(F.col("_j") == j, F.col(f"_s_{c}")), ignorenulls=True).alias(f"_ctx_{c}_{j}")
-            for j in range(1, depth + 1)
-            for c in columns
-        ]
-    ).withColumnRenamed("_chunk", "_cchunk")
 
     # Bounded by the number of hot chunks (at most about 4 * P rows).
     joined = windowed.join(
@@ -197,7 +206,7 @@ def previous_rows(
                 )
             outs[f"prev_{c}_{k}"] = F.when(F.col("_pos") > k, F.col(f"_lag_{c}_{k}")).otherwise(from_ctx)
     result = joined.withColumns(outs)
-    drop = ["_chunk", "_pos", "_rpos", "_ck", "_cchunk"] + list(lags) + [
+    drop = ["_chunk", "_pos", "_ck", "_cchunk"] + list(lags) + [
         f"_ctx_{c}_{j}" for j in range(1, depth + 1) for c in columns
     ]
     return result.drop(*drop)
