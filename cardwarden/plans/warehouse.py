@@ -174,13 +174,15 @@ class Warehouse:
         self.stop_hook(f"{'/'.join(parts)}:written")
 
     def _read_marked(self, table: str, step: str, schema, upto: dt.date | None = None,
-                     before: dt.date | None = None) -> DataFrame:
-        """Union of a table's partitions whose step marker exists."""
+                     before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
+        """Union of a table's partitions whose step marker exists (runs in the given range)."""
         paths = []
         for run in self.runs():
             d = dt.date.fromisoformat(run)
             if (upto is not None and d > upto) or (before is not None and d >= before):
                 continue
+            if after is not None and d <= after:
+                continue
             if self.done(run, step) and self.fs.exists(self.path(table, f"run={run}")):
                 paths.append(self.path(table, f"run={run}"))
         if not paths:
@@ -225,11 +227,19 @@ class Warehouse:
 
     # ---- reads of the current state ------------------------------------------
 
-    def fact(self, upto: dt.date | None = None, before: dt.date | None = None) -> DataFrame:
-        return self._read_marked("fact_transactions", "transactions", TRANSACTION, upto, before)
+    def fact(self, upto: dt.date | None = None, before: dt.date | None = None,
+             after: dt.date | None = None) -> DataFrame:
+        return self._read_marked("fact_transactions", "transactions", TRANSACTION, upto, before, after)
+
+    def blacklist(self, upto: dt.date | None = None, before: dt.date | None = None,
+                  after: dt.date | None = None) -> DataFrame:
+        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, upto, before, after)
 
-    def blacklist(self, upto: dt.date | None = None, before: dt.date | None = None) -> DataFrame:
-        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, upto, before)
+    def last_report_before(self, day: dt.date) -> dt.date | None:
+        """Date of the latest successful report run before ``day``."""
+        done = [dt.date.fromisoformat(r) for r in self.runs() if self.done(r, "report")]
+        earlier = [d for d in done if d < day]
+        return max(earlier) if earlier else None
 
     def report(self, before: dt.date | None = None) -> DataFrame:
         return self._read_marked("report", "report", REPORT_ROW, None, before)
@@ -435,6 +445,7 @@ class Warehouse:
 
     def hits(self, upto: dt.date, gap: str = rules.COMPONENT,
              plans: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+        """All hits of the five rules over the warehouse as loaded by ``upto``."""
         txns, profiles, terms = self.rule_state(upto)
         owned = owned_transactions(txns, profiles)
         card_plan, passport_plan = plans if plans is not None else chunk_plans(txns, profiles)
@@ -444,8 +455,53 @@ class Warehouse:
             rules.fraud_amount_guessing(owned, gap=gap, chunks=card_plan),
         )
 
+    def new_hit_candidates(self, upto: dt.date, since: dt.date, gap: str = rules.COMPONENT,
+                           plans: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+        """Hits that can be new at run ``upto`` when the last report ran at ``since``.
+
+        Every hit absent from the report at ``since`` comes from data that
+        changed after it: codes 2-3 from transactions loaded since; code 1
+        also from any transaction whose passport was newly stored in the
+        blacklist; code 5 from the full sequences of cards with new rows;
+        code 4 from the full sequences of passports with new rows or with a
+        transaction at a terminal whose current state changed.  Unchanged
+        keys reproduce hits already stored, which the anti join removes.
+        """
+        txns, profiles, terms = self.rule_state(upto)
+        card_plan, passport_plan = plans if plans is not None else chunk_plans(txns, profiles)
+        fresh = self.fact(upto=upto, after=since).select(*TRANSACTION_COLUMNS)
+        fresh_owned = owned_transactions(fresh, profiles)
+        listed_now = self.blacklist(upto=upto, after=since).select(F.col("passport_num").alias("_lp")).distinct()
+        # Older transactions only: fresh ones are already covered above, and a
+        # hit must be counted once per transaction.
+        older = self.fact(upto=since).select(*TRANSACTION_COLUMNS)
+        relisted = owned_transactions(older, profiles.join(listed_now, profiles["passport_num"] == listed_now["_lp"],
+                                                           "left_semi"))
+        point = rules.point_rule_hits(fresh_owned, (1, 2, 3)).unionByName(
+            rules.point_rule_hits(relisted, (1,)))
+
+        cards = fresh.select(F.col("card_num").alias("_c")).distinct()
+        guessing = txns.join(cards, txns["card_num"] == cards["_c"], "left_semi")
+        guess_hits = rules.fraud_amount_guessing(owned_transactions(guessing, profiles), gap=gap, chunks=card_plan)
+
+        attrs = ["terminal_id", "terminal_type", "terminal_city", "terminal_address"]
+        before_terms = current_rows(self.terminal_history(before=since + dt.timedelta(days=1))).select(*attrs)
+        now_terms = terms.select(*attrs)
+        changed = before_terms.exceptAll(now_terms).unionByName(now_terms.exceptAll(before_terms)).select(
+            F.col("terminal_id").alias("_t")).distinct()
+        at_changed = txns.join(changed, txns["terminal"] == changed["_t"], "left_semi").select("card_num")
+        touched_cards = fresh.select("card_num").unionByName(at_changed).distinct()
+        passports = profiles.join(touched_cards, "card_num", "left_semi").select(
+            F.col("passport_num").alias("_p")).distinct()
+        hop_profiles = profiles.join(passports, profiles["passport_num"].eqNullSafe(passports["_p"]), "left_semi")
+        hop_rows = enrich_with_terminal(owned_transactions(txns, hop_profiles), terms)
+        hop_hits = rules.fraud_city_hop(hop_rows, gap=gap, chunks=passport_plan)
+        return rules.union_hits(point, hop_hits, guess_hits)
+
     def _report(self, run: str, day: dt.date, report_ts: dt.datetime, gap: str, plans=None) -> None:
-        new = unreported(self.hits(day, gap, plans), self.report(before=day))
+        since = self.last_report_before(day)
+        hits = self.hits(day, gap, plans) if since is None else self.new_hit_candidates(day, since, gap, plans)
+        new = unreported(hits, self.report(before=day))
         self._write(new.withColumn("report_dt", ntz_literal(report_ts)).select(*REPORT_COLUMNS), "report", f"run={run}")
 
 
