@@ -85,7 +85,7 @@ def enrich_with_terminal(txns: DataFrame, terminals: DataFrame) -> DataFrame:
     """Transactions joined to terminal rows on ``terminal = terminal_id`` (exact text).
 
     A null or unlisted terminal drops the transaction; a terminal listed
-    twice doubles it.  The terminal table is a fixed-size reference table,
+    twice doubles it.  The terminal table is a fixed-size lookup table,
     so Spark's size-checked broadcast normally applies.
     """
     term = terminals.select("terminal_id", "terminal_type", "terminal_city", "terminal_address")

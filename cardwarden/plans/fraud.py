@@ -234,7 +234,7 @@ def unmatched_terminal_transactions(spark: SparkSession, folder: str) -> DataFra
     return tagged.select("trans_id", "trans_date", "card_num", "terminal", status.alias("status"))
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 
 # Typed transactions of routed transaction files.
 TRANSACTIONS_SQL = r"""

@@ -164,7 +164,7 @@ def transactions_with_terminal_as_of(spark: SparkSession, folder: str) -> DataFr
 
     An equi-join on the terminal id with the interval as a residual; versions
     of one terminal do not overlap, so at most one matches.  The history is
-    a small reference table that Spark's size-checked broadcast picks up.
+    a small fixed-size table that Spark's size-checked broadcast picks up.
     """
     inp = read_inputs(spark, folder)
     t = feeds.read_transactions(inp.txn_feed).where(F.col("trans_date").isNotNull()).select(

@@ -200,7 +200,7 @@ def redelivered_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(per_id, "transaction_id").select("transaction_id", "file_name", "first_file", "identical")
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 
 
 def _routed_sql(table: str, prefix: str, ext: str) -> str:

@@ -209,11 +209,12 @@ def load_transaction_files(txn_feed: DataFrame, cards: DataFrame) -> tuple[DataF
 # ---- blacklist ------------------------------------------------------------------
 
 
-def blacklist_file_checks(blacklist_feed: DataFrame) -> tuple[list[dict], dict[str, list[frozenset[str]]]]:
+def blacklist_file_checks(blacklist_feed: DataFrame) -> tuple[list[dict], dict[str, list[frozenset[str]]] | None]:
     """Per-file flags and, per file, the clauses its repeated passports impose.
 
     A passport repeated in file f is harmless only if some accepted earlier
-    file listed it; each clause is the set of earlier files listing it.
+    file listed it; each clause is the set of earlier files listing it.  The
+    clauses are None when there are too many to collect.
     """
     rows = routed(blacklist_feed, BLACKLIST)
     per_file = [
@@ -241,7 +242,7 @@ def blacklist_file_checks(blacklist_feed: DataFrame) -> tuple[list[dict], dict[s
     )
     n = clauses.count()
     if n > MAX_DRIVER_CLAUSES:
-        raise ValueError(f"{n} blacklist dependency clauses exceed the driver limit; use blacklist_verdicts_stepwise")
+        return per_file, None
     out: dict[str, list[frozenset[str]]] = {}
     for r in clauses.collect():
         out.setdefault(r["f"], []).append(frozenset(r["gs"] or []))
@@ -271,7 +272,51 @@ def resolve_blacklist_verdicts(per_file: list[dict], clauses: dict[str, list[fro
 
 
 def blacklist_verdicts(blacklist_feed: DataFrame) -> list[FileVerdict]:
-    return resolve_blacklist_verdicts(*blacklist_file_checks(blacklist_feed))
+    """Verdicts of the blacklist files in date order.
+
+    The dependency clauses are settled on the driver when their number is
+    within ``MAX_DRIVER_CLAUSES``; beyond that each file with repeated
+    passports is checked by its own Spark job against the files accepted
+    before it.
+    """
+    per_file, clauses = blacklist_file_checks(blacklist_feed)
+    if clauses is not None:
+        return resolve_blacklist_verdicts(per_file, clauses)
+    return blacklist_verdicts_stepwise(blacklist_feed, per_file)
+
+
+def blacklist_verdicts_stepwise(blacklist_feed: DataFrame, per_file: list[dict]) -> list[FileVerdict]:
+    """Settle the verdicts file by file, one Spark job per file that repeats a passport."""
+    spark = blacklist_feed.sparkSession
+    listed = routed(blacklist_feed, BLACKLIST).where(F.col("passport").isNotNull())
+    repeats = {
+        r["file_name"]
+        for r in listed.groupBy("file_name", "passport").count().where(F.col("count") > 1)
+        .select("file_name").distinct().collect()
+    }
+    accepted: list[str] = []
+    store_nonempty = False
+    out = []
+    for f in sorted(per_file, key=lambda r: (r["file_date"], r["file_name"])):
+        unstored_repeat = False
+        if f["file_name"] in repeats:
+            ok = spark.createDataFrame([(a,) for a in accepted], "file_name string")
+            stored = listed.join(F.broadcast(ok), "file_name", "left_semi").select("passport").distinct()
+            mine = (listed.where(F.col("file_name") == f["file_name"]).groupBy("passport").count()
+                    .where(F.col("count") > 1).select("passport"))
+            unstored_repeat = mine.join(stored, "passport", "left_anti").limit(1).count() > 0
+        reason = _first_reason(
+            {
+                "null_key": bool(f["has_null"]) and not store_nonempty,
+                "duplicate_key": unstored_repeat,
+                "length": bool(f["too_long"]),
+            }
+        )
+        if reason is None:
+            accepted.append(f["file_name"])
+            store_nonempty = store_nonempty or (f["nonnull"] or 0) > 0
+        out.append(FileVerdict(f["file_name"], BLACKLIST, f["file_date"], reason is None, reason))
+    return out
 
 
 def stored_blacklist(blacklist_feed: DataFrame, verdicts: list[FileVerdict]) -> DataFrame:

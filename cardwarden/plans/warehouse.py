@@ -5,7 +5,7 @@ Layout under one root folder (on the cluster's shared storage):
 * ``dim_clients``, ``dim_accounts``, ``dim_cards``: seed dimensions as open
   type-2 versions, written once.
 * ``dim_terminals/version=YYYY-MM-DD``: one full terminal history per
-  applied snapshot (a fixed-size reference table, rewritten per load).
+  applied snapshot (a fixed-size lookup table, rewritten per load).
 * ``fact_transactions/file_date=...``, ``fact_blacklist/file_date=...``:
   one partition per accepted file.
 * ``report/run=...``: the hits a report run appended.
