@@ -37,10 +37,11 @@ def parse_timestamp(col: Column | str) -> Column:
     """
     c = _c(col)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_TEXT, i).cast("int")
+    def part(pos: int, n: int) -> Column:
+        # The shape check guarantees the digits sit at fixed positions.
+        return F.substring(c, pos, n).cast("int")
 
-    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(is_timestamp_text(c), made).cast("timestamp_ntz")
 
 
@@ -52,7 +53,7 @@ def is_amount_text(col: Column | str) -> Column:
 def parse_amount(col: Column | str) -> Column:
     """Decimal-comma (or dot) text to decimal(16,2), rounded half up; null when unreadable."""
     c = _c(col)
-    text = F.regexp_replace(c, ",", ".")
+    text = F.translate(c, ",", ".")
     return F.when(is_amount_text(c), text.try_cast("decimal(16,2)")).cast("decimal(16,2)")
 
 

@@ -70,14 +70,27 @@ def blacklist_listing(blacklist: DataFrame) -> DataFrame:
     )
 
 
-def owned_transactions(txns: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Transactions with their card's profile; unknown and null cards drop out."""
+# Largest profile table (one row per card) that is broadcast to every task.
+MAX_BROADCAST_PROFILES = 200_000
+
+
+def owned_transactions(txns: DataFrame, profiles: DataFrame, profile_rows: int | None = None) -> DataFrame:
+    """Transactions with their card's profile; unknown and null cards drop out.
+
+    ``profile_rows`` is an upper bound on the profile table's rows (the card
+    count).  Within ``MAX_BROADCAST_PROFILES`` the profiles are broadcast, so
+    the transactions are never shuffled for this join; beyond it Spark plans
+    a shuffle join, with adaptive execution splitting hot cards.
+    """
+    if profile_rows is not None and profile_rows <= MAX_BROADCAST_PROFILES:
+        profiles = F.broadcast(profiles)
     return txns.join(profiles, "card_num", "inner")
 
 
-def enrich_with_owner(txns: DataFrame, cards: DataFrame, accounts: DataFrame, holders: DataFrame) -> DataFrame:
+def enrich_with_owner(txns: DataFrame, cards: DataFrame, accounts: DataFrame, holders: DataFrame,
+                      card_rows: int | None = None) -> DataFrame:
     """One row per owned transaction with its account and client details."""
-    owned = owned_transactions(txns, card_profiles(cards, accounts, holders))
+    owned = owned_transactions(txns, card_profiles(cards, accounts, holders), card_rows)
     return owned.select("trans_id", "trans_date", "card_num", "amt", *PROFILE_COLUMNS)
 
 

@@ -42,15 +42,16 @@ class RuleInputs:
     card and then mapped to passports through the (dimension-sized) profiles.
     """
 
-    def __init__(self, txns: DataFrame, profiles: DataFrame, terminals: DataFrame):
+    def __init__(self, txns: DataFrame, profiles: DataFrame, terminals: DataFrame, profile_rows: int | None = None):
         self.txns = txns
         self.profiles = profiles
         self.terminals = terminals
+        self.profile_rows = profile_rows
         self._plans: tuple[DataFrame, DataFrame] | None = None
 
     @property
     def owned(self) -> DataFrame:
-        return owned_transactions(self.txns, self.profiles)
+        return owned_transactions(self.txns, self.profiles, self.profile_rows)
 
     @property
     def owned_at_terminals(self) -> DataFrame:
@@ -81,7 +82,8 @@ def rule_inputs(inputs: Inputs) -> RuleInputs:
     listing = blacklist_listing(read_blacklist(inputs.blacklist_feed))
     profiles = card_profiles(inputs.cards, inputs.accounts, inputs.holders, listing)
     terminals = latest_file_rows(inputs.terminal_snapshots, TERMINALS, "snapshot_date")
-    return RuleInputs(txns, profiles, terminals)
+    # One profile row per card at most; the count comes from Parquet footers.
+    return RuleInputs(txns, profiles, terminals, inputs.cards.count())
 
 
 def city_hop_rule(ri: RuleInputs, gap: str = rules.COMPONENT, first_only: bool = True) -> DataFrame:
@@ -144,7 +146,7 @@ def transactions_with_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with its card, account and client details."""
     inp = read_inputs(spark, folder)
     txns = read_transactions(inp.txn_feed).select(*TRANSACTION_COLUMNS)
-    return enrich_with_owner(txns, inp.cards, inp.accounts, inp.holders)
+    return enrich_with_owner(txns, inp.cards, inp.accounts, inp.holders, inp.cards.count())
 
 
 def transactions_with_terminal(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +222,7 @@ def unmatched_terminal_transactions(spark: SparkSession, folder: str) -> DataFra
     """Owned transactions whose terminal is not in the newest snapshot, with why."""
     inp = read_inputs(spark, folder)
     txns = read_transactions(inp.txn_feed).select(*TRANSACTION_COLUMNS)
-    owned = owned_transactions(txns, card_profiles(inp.cards, inp.accounts, inp.holders))
+    owned = owned_transactions(txns, card_profiles(inp.cards, inp.accounts, inp.holders), inp.cards.count())
     snaps = inp.terminal_snapshots
     current = latest_file_rows(snaps, TERMINALS, "snapshot_date").select(F.col("terminal_id").alias("_cur")).distinct()
     ever = routed(snaps, TERMINALS).select(F.col("terminal_id").alias("_ever")).distinct()

@@ -219,6 +219,12 @@ class Warehouse:
         self.mark("seed", "dimensions", _stamps([DIM_CLIENTS, DIM_ACCOUNTS, DIM_CARDS], seed_ts))
         return True
 
+    def card_count(self) -> int:
+        """Rows of the card dimension (from Parquet footers): the bound on card profiles."""
+        if not hasattr(self, "_cards"):
+            self._cards = self.dimension("dim_cards").count()
+        return self._cards
+
     def dimension(self, name: str) -> DataFrame:
         schema = self.TABLES[name]
         if not self.seed_loaded():
@@ -447,7 +453,7 @@ class Warehouse:
              plans: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
         """All hits of the five rules over the warehouse as loaded by ``upto``."""
         txns, profiles, terms = self.rule_state(upto)
-        owned = owned_transactions(txns, profiles)
+        owned = owned_transactions(txns, profiles, self.card_count())
         card_plan, passport_plan = plans if plans is not None else chunk_plans(txns, profiles)
         return rules.union_hits(
             rules.point_rule_hits(owned, (1, 2, 3)),
@@ -470,19 +476,19 @@ class Warehouse:
         txns, profiles, terms = self.rule_state(upto)
         card_plan, passport_plan = plans if plans is not None else chunk_plans(txns, profiles)
         fresh = self.fact(upto=upto, after=since).select(*TRANSACTION_COLUMNS)
-        fresh_owned = owned_transactions(fresh, profiles)
+        fresh_owned = owned_transactions(fresh, profiles, self.card_count())
         listed_now = self.blacklist(upto=upto, after=since).select(F.col("passport_num").alias("_lp")).distinct()
         # Older transactions only: fresh ones are already covered above, and a
         # hit must be counted once per transaction.
         older = self.fact(upto=since).select(*TRANSACTION_COLUMNS)
         relisted = owned_transactions(older, profiles.join(listed_now, profiles["passport_num"] == listed_now["_lp"],
-                                                           "left_semi"))
+                                                           "left_semi"), self.card_count())
         point = rules.point_rule_hits(fresh_owned, (1, 2, 3)).unionByName(
             rules.point_rule_hits(relisted, (1,)))
 
         cards = fresh.select(F.col("card_num").alias("_c")).distinct()
         guessing = txns.join(cards, txns["card_num"] == cards["_c"], "left_semi")
-        guess_hits = rules.fraud_amount_guessing(owned_transactions(guessing, profiles), gap=gap, chunks=card_plan)
+        guess_hits = rules.fraud_amount_guessing(owned_transactions(guessing, profiles, self.card_count()), gap=gap, chunks=card_plan)
 
         attrs = ["terminal_id", "terminal_type", "terminal_city", "terminal_address"]
         before_terms = current_rows(self.terminal_history(before=since + dt.timedelta(days=1))).select(*attrs)
@@ -494,7 +500,7 @@ class Warehouse:
         passports = profiles.join(touched_cards, "card_num", "left_semi").select(
             F.col("passport_num").alias("_p")).distinct()
         hop_profiles = profiles.join(passports, profiles["passport_num"].eqNullSafe(passports["_p"]), "left_semi")
-        hop_rows = enrich_with_terminal(owned_transactions(txns, hop_profiles), terms)
+        hop_rows = enrich_with_terminal(owned_transactions(txns, hop_profiles, self.card_count()), terms)
         hop_hits = rules.fraud_city_hop(hop_rows, gap=gap, chunks=passport_plan)
         return rules.union_hits(point, hop_hits, guess_hits)
 

@@ -30,12 +30,17 @@ FEED_PATTERNS = {
 }
 
 
+# Length of the name before the date digits, per feed.
+_PREFIX_LENGTH = {TRANSACTIONS: len("transactions_"), TERMINALS: len("terminals_"),
+                  BLACKLIST: len("passport_blacklist_")}
+
+
 def feed_file_date(name: Column | str, feed: str) -> Column:
     """Date in a file name of ``feed``; null when the name is not routed to it."""
     c = F.col(name) if isinstance(name, str) else name
-    pattern = FEED_PATTERNS[feed]
-    digits = F.regexp_extract(c, pattern, 1)
-    return F.when(c.rlike(pattern), F.try_to_date(digits, "ddMMyyyy"))
+    # The pattern fixes where the eight date digits are.
+    digits = F.substring(c, _PREFIX_LENGTH[feed] + 1, 8)
+    return F.when(c.rlike(FEED_PATTERNS[feed]), F.try_to_date(digits, "ddMMyyyy"))
 
 
 def routed_feed(name: Column | str) -> Column:
