@@ -212,7 +212,7 @@ def report_run(spark: SparkSession, folder: str, gap: str, report_ts: dt.datetim
     inputs = read_inputs(spark, folder)
     ts = report_ts or default_report_ts(inputs)
     w = Warehouse(spark, fresh_dir(spark, "report"))
-    w.init()
+    w.init(["report", "freshness"])
     hits = fraud.fraud_hits(fraud.rule_inputs(inputs), gap=gap)
     append_report(w, hits, ts)
     return w.report().select(*REPORT_COLUMNS)

@@ -191,9 +191,11 @@ class Warehouse:
 
     # ---- creation and seed ---------------------------------------------------
 
-    def init(self) -> None:
-        """Create every table as a typed empty Parquet folder when absent."""
+    def init(self, tables: list[str] | None = None) -> None:
+        """Create every table (or the named ones) as a typed empty Parquet folder when absent."""
         for name, schema in self.TABLES.items():
+            if tables is not None and name not in tables:
+                continue
             if not self.fs.exists(self.path(name, "_empty")):
                 self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name, "_empty"))
 
