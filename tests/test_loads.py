@@ -68,3 +68,21 @@ def test_blacklist_stepwise_fallback_agrees(spark, scale):
     fast = L.resolve_blacklist_verdicts(per_file, clauses)
     slow = L.blacklist_verdicts_stepwise(feed, per_file)
     assert [v.row() for v in fast] == [v.row() for v in slow]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_daily_merge_of_last_snapshot_equals_full_replay(spark, scale):
+    from cardwarden.plans import daily
+
+    d = folder(scale)
+    assert spark_rows(daily.merge_terminal_snapshot(spark, d)) == spark_rows(H.load_terminal_snapshots(spark, d))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_daily_append_of_last_file_lands_on_full_fact(spark, scale):
+    from cardwarden.plans import daily
+
+    d = folder(scale)
+    row = daily.append_transaction_file(spark, d).first()
+    assert row["fact_rows"] == H.load_transaction_files(spark, d).count()
+    assert row["rows_appended"] in (0, row["rows_in_file"])
