@@ -7,6 +7,7 @@ that runs without one (a laptop or a test) must set it first.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,10 +43,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder from ``spark.checkpoint.dir``; raises when unset."""
+    """The cluster's shared folder from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local-mode session (one
+    machine, whose disk is the only storage) without it gets a new
+    temporary folder set as its checkpoint folder.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
