@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def daily_batch_into(w: Warehouse, inputs: Inputs, days: list[dt.date], seed_ts:
 
 
 def inputs_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Identity of the input tables: every file's path, size and modification time."""
+    """Identity of the input tables (every file's path, size and modification time) and of the library."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -93,9 +94,19 @@ def inputs_fingerprint(spark: SparkSession, folder: str) -> str:
         while files.hasNext():
             f = files.next()
             parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    parts.append(_library_version())
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def _library_version() -> str:
+    """Digest of this library's source, so a changed library never resumes an older warehouse."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
 def batch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of the daily batch over these inputs; a rerun resumes it and adds nothing."""
     return Warehouse(spark, f"{shared_dir(spark)}/daily-batch-{inputs_fingerprint(spark, folder)}")
