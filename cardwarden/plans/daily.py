@@ -166,8 +166,9 @@ class _Interrupts:
             self.stops += 1
             if point.endswith(":before-write"):
                 target = point.rsplit(":", 1)[0]
-                # A write cut short: some rows on storage, no success marker.
-                self.spark.range(3).write.mode("overwrite").parquet(f"{self.root}/{target}")
+                # A write cut short: some rows on storage that no pointer names.
+                self.spark.range(3).write.mode("errorifexists").parquet(
+                    f"{self.root}/{target}/attempt=cut-short-{self.stops}")
             raise Stop(point)
 
 
@@ -318,4 +319,4 @@ def append_blacklist_file(spark: SparkSession, folder: str, day: dt.date | None
         w._load_blacklist(run, day, name, rows, None, None)
     if not w.done(run, "passport_blacklist"):
         return spark.createDataFrame([], "passport_num string, entry_dt date")
-    return spark.read.parquet(w.path("fact_blacklist", f"run={run}")).select("passport_num", "entry_dt")
+    return spark.read.parquet(w.data_path("fact_blacklist", f"run={run}")).select("passport_num", "entry_dt")

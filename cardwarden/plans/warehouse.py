@@ -13,12 +13,14 @@ Layout under one root folder (on the cluster's shared storage):
 * ``_progress/<run>/<step>``: a marker written after a step's data is
   complete.
 
-Every write goes to a partition or folder owned by one step, with
-overwrite, and becomes visible to readers only through its marker.  A run
-stopped anywhere (even inside a write) is resumed by repeating the steps
-without a marker: a half-written partition is overwritten, finished steps
-are skipped, and the report time of a run is derived from its date, so a
-restarted run stamps the same ``report_dt``.
+Every write goes once into a new ``attempt=`` folder of a location owned by
+one step; a pointer file names the attempt after it completes, and the data
+becomes visible to readers only through the step's marker.  A run stopped
+anywhere (even inside a write) is resumed by repeating the steps without a
+marker: an attempt cut short is simply never referenced, finished steps are
+skipped, and the report time of a run is derived from its date, so a
+restarted run stamps the same ``report_dt``.  Nothing is overwritten or
+deleted.
 
 The fraud report rescans the whole warehouse each run (new blacklist
 entries and terminal moves affect old transactions), with the rules of
@@ -30,6 +32,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -168,10 +172,26 @@ class Warehouse:
     def runs(self) -> list[str]:
         return sorted(r for r in self.fs.children(self.path("_progress")) if r[:1].isdigit())
 
-    def _write(self, df: DataFrame, *parts: str) -> None:
+    def _write(self, df: DataFrame, *parts: str) -> str:
+        """Write once into a new attempt folder, then record a pointer to it.
+
+        Nothing is overwritten or removed: an attempt cut short leaves an
+        unreferenced folder that readers never see.
+        """
         self.stop_hook(f"{'/'.join(parts)}:before-write")
-        df.write.mode("overwrite").parquet(self.path(*parts))
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = self.path(*parts, f"attempt={attempt}")
+        df.write.mode("errorifexists").parquet(target)
+        self.fs.write_text(self.path("_pointers", *parts, attempt), target)
         self.stop_hook(f"{'/'.join(parts)}:written")
+        return target
+
+    def data_path(self, *parts: str) -> str | None:
+        """The newest complete attempt written for a location, or None."""
+        names = self.fs.children(self.path("_pointers", *parts))
+        if not names:
+            return None
+        return self.fs.read_text(self.path("_pointers", *parts, max(names)))
 
     def _read_marked(self, table: str, step: str, schema, upto: dt.date | None = None,
                      before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
@@ -183,8 +203,9 @@ class Warehouse:
                 continue
             if after is not None and d <= after:
                 continue
-            if self.done(run, step) and self.fs.exists(self.path(table, f"run={run}")):
-                paths.append(self.path(table, f"run={run}"))
+            where = self.data_path(table, f"run={run}") if self.done(run, step) else None
+            if where is not None:
+                paths.append(where)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -197,7 +218,7 @@ class Warehouse:
             if tables is not None and name not in tables:
                 continue
             if not self.fs.exists(self.path(name, "_empty")):
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name, "_empty"))
+                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name, "_empty"))
 
     def seed_loaded(self) -> bool:
         return self.done("seed", "dimensions")
@@ -231,7 +252,7 @@ class Warehouse:
         schema = self.TABLES[name]
         if not self.seed_loaded():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, "seed"))
+        return self.spark.read.schema(schema).parquet(self.data_path(name, "seed"))
 
     # ---- reads of the current state ------------------------------------------
 
@@ -279,7 +300,7 @@ class Warehouse:
         versions = self.terminal_versions(before)
         if not versions:
             return self.spark.createDataFrame([], TERMINAL_HISTORY)
-        return self.spark.read.schema(TERMINAL_HISTORY).parquet(self.path("dim_terminals", f"version={versions[-1]}"))
+        return self.spark.read.schema(TERMINAL_HISTORY).parquet(self.data_path("dim_terminals", f"version={versions[-1]}"))
 
     def freshness(self) -> DataFrame:
         """Last load time per registered table; never-loaded tables show 1900-01-01."""
@@ -291,7 +312,7 @@ class Warehouse:
 
     def write_freshness_table(self) -> None:
         """Materialize the freshness table from the recorded stamps."""
-        self.freshness().coalesce(1).write.mode("overwrite").parquet(self.path("freshness", "current"))
+        self._write(self.freshness().coalesce(1), "freshness", "current")
 
     # ---- the daily run -------------------------------------------------------
 

@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +58,27 @@ class BatchTables:
         return json.loads(self.fs.read_text(f"{self.root}/_marks/{kind}/{batch_id}") or "{}")
 
     def write(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{kind}/batch={batch_id}")
+        """Write once into a new attempt folder and point to it; nothing is overwritten."""
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.root}/{kind}/batch={batch_id}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(target)
+        self.fs.write_text(f"{self.root}/_pointers/{kind}/{batch_id}/{attempt}", target)
+
+    def where(self, kind: str, batch_id: int) -> str:
+        names = self.fs.children(f"{self.root}/_pointers/{kind}/{batch_id}")
+        return self.fs.read_text(f"{self.root}/_pointers/{kind}/{batch_id}/{max(names)}")
 
     def read(self, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
         ids = [b for b in self.marked(kind) if upto is None or b <= upto]
         if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{kind}/batch={b}" for b in ids])
+        return self.spark.read.schema(schema).parquet(*[self.where(kind, b) for b in ids])
 
     def latest(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         ids = [b for b in self.marked(kind) if before is None or b < before]
         if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/batch={ids[-1]}")
+        return self.spark.read.schema(schema).parquet(self.where(kind, ids[-1]))
 
 
 def _owned_rows(batch: DataFrame, profiles: DataFrame) -> DataFrame:
