@@ -31,7 +31,7 @@ from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_keys, s
 WINDOW = 200
 ANCHOR = 100
 BASE = 0x9E3779B97F4A7C15 | 1
-CHUNK = 1 << 20
+CHUNK = 1 << 16
 
 UNIQUE, FULL, FULL_SEND, SEND = range(4)
 
@@ -77,28 +77,38 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: start, number of windows, anchor, hash of the text, again.
 
-    ``again`` tells that the anchor's substring occurs more than once here, so
-    that windows may repeat inside one run.
+    ``data`` holds documents that end at ``ends``; no window crosses an end.
+    ``again`` tells that the anchor's substring may occur more than once in
+    the document, so that windows may repeat inside one run.  The text is
+    worked through in chunks that fit the processor's cache.
     """
-    found = []
-    for at in range(0, max(1, len(data) - WINDOW + 1), CHUNK):
+    found, width = [], WINDOW - ANCHOR + 1
+    for at in range(0, len(data) - WINDOW + 1, CHUNK):
         part = data[at:at + CHUNK + WINDOW - 1]
-        if len(part) < WINDOW:
-            break
-        hashes, width = PrefixHashes(part), WINDOW - ANCHOR + 1
+        hashes, n = PrefixHashes(part), len(part) - WINDOW + 1
         grams = _scrambled(hashes.all_of(ANCHOR))
         least = _sliding(grams, width, np.minimum)
-        starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        counts = np.diff(starts, append=len(least))
+        inner = ends[np.searchsorted(ends, at, "right"):np.searchsorted(ends, at + len(part))] - at
+        crossing = np.zeros(n + 1, np.int64)
+        np.add.at(crossing, np.minimum(np.maximum(inner - WINDOW + 1, 0), n), 1)
+        np.add.at(crossing, np.minimum(inner, n), -1)
+        least[np.cumsum(crossing[:-1]) > 0] = 0
+        edges = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+        counts = np.diff(edges, append=n)
+        within = least[edges] > 0
+        starts, counts = edges[within], counts[within]
         # A substring is an anchor if it is the smallest of some window around it.
         padded = np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)))
-        anchors = np.sort(grams[_sliding(padded, width, np.maximum) == grams])
-        twice = anchors[1:][anchors[1:] == anchors[:-1]]
+        anchors = np.flatnonzero(_sliding(padded, width, np.maximum) == grams)
+        anchors = anchors[np.argsort(grams[anchors], kind="stable")]
+        value, doc = grams[anchors], np.searchsorted(inner, anchors, "right")
+        twice = value[1:][(value[1:] == value[:-1]) & (doc[1:] == doc[:-1])]
         text = _scrambled(hashes.of(starts, counts + WINDOW - 1)) + counts.astype(np.uint64)
-        found.append((starts + at, counts, least[starts], text, np.isin(least[starts], twice)))
+        # Scrambled again, because the smallest hashes are all small.
+        found.append((starts + at, counts, _scrambled(least[starts]), text, np.isin(least[starts], twice)))
     if not found:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, bool))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
@@ -108,31 +118,32 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
 class Runs:
     """All runs of a block, sorted by (anchor, text), and which of them are distinct."""
 
-    doc: np.ndarray
+    data: np.ndarray
+    ends: np.ndarray     # where each document ends in data
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
     text: np.ndarray
     again: np.ndarray
-    first: np.ndarray  # index of the first run of each distinct (anchor, text)
-    which: np.ndarray  # number of the distinct run that each run is
+    first: np.ndarray    # index of the first run of each distinct (anchor, text)
+    which: np.ndarray    # number of the distinct run that each run is
 
 
-def block_runs(block: pd.DataFrame) -> Runs:
-    each = [anchored_runs(np.frombuffer(t, np.uint8)) for t in block["text"]]
-    doc = np.repeat(np.arange(len(each)), [len(r[0]) for r in each])
-    start, windows, anchor, text, again = (np.concatenate(x) for x in zip(*each, strict=True))
+def block_runs(texts: list[bytes]) -> Runs:
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    runs = anchored_runs(data, ends)
+    anchor, text = runs[2:4]
     order = np.lexsort((text, anchor))
-    doc, start, windows, anchor, text, again = (x[order] for x in (doc, start, windows, anchor, text, again))
+    anchor, text = anchor[order], text[order]
     new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))[:len(anchor)]
-    return Runs(doc, start, windows, anchor, text, again, np.flatnonzero(new), np.cumsum(new) - 1)
+    return Runs(data, ends, *(x[order] for x in runs), np.flatnonzero(new), np.cumsum(new) - 1)
 
 
 def _send_runs(shards: int):
     """A block's distinct runs to the shards: anchor, text hash, and 2 if it occurs twice or may repeat inside."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        runs = block_runs(in_order(block))
+        runs = block_runs(in_order(block)["text"].tolist())
         anchor, text = runs.anchor[runs.first], runs.text[runs.first]
         copies = np.minimum(np.bincount(runs.which, minlength=len(runs.first)), 2).astype(np.uint8)
         flags = copies | (runs.again[runs.first].astype(np.uint8) << 2)
@@ -179,14 +190,14 @@ def _send_texts(shards: int):
         if block.empty or answers.empty:
             return pd.DataFrame(columns=columns)
         number, block = int(block["block"].iloc[0]), in_order(block)
-        runs, states, texts = block_runs(block), _states(answers), block["text"].tolist()
+        runs, states = block_runs(block["text"].tolist()), _states(answers)
         chosen = np.flatnonzero(states >= FULL_SEND)
         first = runs.first[chosen]
         shard = np.searchsorted(np.array([(i << 64) // shards for i in range(shards)], np.uint64), runs.anchor[first], "right") - 1
         return pd.DataFrame({
             "block": number, "shard": shard, "run": chosen, "anchor": runs.anchor[first].view(np.int64), "windows": runs.windows[first],
             "full": states[chosen] == FULL_SEND,
-            "text": [texts[d][s:s + n + WINDOW - 1] for d, s, n in zip(runs.doc[first], runs.start[first], runs.windows[first], strict=True)],
+            "text": [runs.data[s:s + n + WINDOW - 1].tobytes() for s, n in zip(runs.start[first], runs.windows[first], strict=True)],
         })[columns]
 
     return run
@@ -203,60 +214,61 @@ class SuffixOrder:
     def __init__(self, data: np.ndarray, start: np.ndarray, group: np.ndarray):
         self.data, self.start, self.group, self.hashes = data, start, group, PrefixHashes(data)
         wide = np.concatenate((data, np.zeros(8, np.uint8)))
-        # The first eight bytes as one number decide most comparisons.
-        self.head = sum(wide[start + i].astype(np.uint64) << np.uint64(56 - 8 * i) for i in range(8))
+        self.head = np.zeros(len(start), np.uint64)  # the first eight bytes as one number
+        for i in range(8):
+            self.head = (self.head << np.uint64(8)) | wide[start + i]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of suffixes a and b, at most WINDOW."""
         a, b = self.start[a], self.start[b]
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), WINDOW)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            same = self.hashes.of(a, middle) == self.hashes.of(b, middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        low = np.where(self.hashes.of(a, WINDOW) == self.hashes.of(b, WINDOW), WINDOW, 0)
+        open_, high = np.flatnonzero(low == 0), np.full(len(a), WINDOW - 1)
+        while len(open_):
+            x, y, middle = a[open_], b[open_], (low[open_] + high[open_] + 1) // 2
+            same = self.hashes.of(x, middle) == self.hashes.of(y, middle)
+            low[open_] = np.where(same, middle, low[open_])
+            high[open_] = np.where(same, high[open_], middle - 1)
+            open_ = open_[low[open_] < high[open_]]
         return low
 
     def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether suffix a sorts strictly before suffix b."""
-        less = self.head[a] < self.head[b]
-        if len(tied := np.flatnonzero(self.head[a] == self.head[b])):
-            x, y = a[tied], b[tied]
-            length = self.common(x, y)
-            at = np.minimum(length, WINDOW - 1)
-            less[tied] = (length < WINDOW) & (self.data[self.start[x] + at] < self.data[self.start[y] + at])
-        return less
+        """Whether suffix a sorts strictly before suffix b of its group."""
+        length = self.common(a, b)
+        at = np.minimum(length, WINDOW - 1)
+        return (length < WINDOW) & (self.data[self.start[a] + at] < self.data[self.start[b] + at])
 
     def sort(self) -> np.ndarray:
-        """Merge sort of every group at once; groups lie together and stay apart.
+        """Bucket by group and first eight bytes, then merge sort all buckets at once.
 
         Sorted stretches double in length each round.  Each suffix finds its
         place in the neighbouring stretch by binary search; for equal ones the
         left stretch goes first.
         """
         n = len(self.start)
-        order = np.arange(n)
-        begin = np.flatnonzero(np.concatenate(([True], self.group[1:] != self.group[:-1])))[:n]
+        order = np.lexsort((self.head, self.group))
+        group, head = self.group[order], self.head[order]
+        begin = np.flatnonzero(np.concatenate(([True], (group[1:] != group[:-1]) | (head[1:] != head[:-1]))))[:n]
         size = np.diff(begin, append=n)
         place, first, last = np.arange(n) - np.repeat(begin, size), np.repeat(begin, size), np.repeat(begin + size, size)
-        width, longest = 1, size.max(initial=0)
-        while width < longest:
-            active = np.flatnonzero(last - first > width)
+        width, active = 1, np.flatnonzero(last - first > 1)
+        while len(active):
             stretch = place[active] // width
             left = stretch % 2 == 0
             other = np.minimum(first[active] + (stretch + np.where(left, 1, -1)) * width, last[active])
             low, high, mine = other.copy(), np.minimum(other + width, last[active]), order[active]
-            while len(open_ := np.flatnonzero(low < high)):
+            open_ = np.flatnonzero(low < high)
+            while len(open_):
                 middle = (low[open_] + high[open_]) // 2
                 theirs, own, is_left = order[middle], mine[open_], left[open_]
                 # Go right past theirs < own, and from a right stretch also past equals.
-                ahead = np.where(is_left, theirs, own), np.where(is_left, own, theirs)
-                right = self.before(*ahead) == is_left
+                right = self.before(np.where(is_left, theirs, own), np.where(is_left, own, theirs)) == is_left
                 low[open_] = np.where(right, middle + 1, low[open_])
                 high[open_] = np.where(right, high[open_], middle)
+                open_ = open_[low[open_] < high[open_]]
             pair = first[active] + stretch // 2 * 2 * width
-            merged = order.copy()
-            merged[pair + place[active] % width + (low - other)] = mine
-            order, width = merged, 2 * width
+            order[pair + place[active] % width + (low - other)] = mine
+            width *= 2
+            active = active[(last - first)[active] > width]
         return order
 
 
@@ -316,26 +328,27 @@ def _cut(with_text: bool):
         if block.empty:
             return pd.DataFrame(columns=names)
         block = in_order(block)
-        runs, known = block_runs(block), answers["states"].notna()
-        states = _states(answers[known])
-        partial = dict(zip(answers["run"][~known], answers["repeats"][~known], strict=True))
+        texts, known = block["text"].tolist(), answers["states"].notna()
+        runs, states = block_runs(texts), _states(answers[known])
+        state = states[runs.which] if len(states) else np.full(len(runs.which), UNIQUE)
         # +1 where a stretch of repeated windows begins, -1 behind its last byte.
-        edges = [np.zeros(len(t) + 1, np.int64) for t in block["text"]]
-        for i in np.flatnonzero(states[runs.which] != UNIQUE) if len(states) else ():
-            which, start, n = runs.which[i], runs.start[i], runs.windows[i]
-            if states[which] != SEND:
-                edges[runs.doc[i]][[start, start + n + WINDOW - 1]] += (1, -1)
-            elif which in partial:
-                repeats = np.unpackbits(np.frombuffer(partial[which], np.uint8), count=n).astype(np.int64)
+        edges = np.zeros(len(runs.data) + 1, np.int64)
+        whole = (state == FULL) | (state == FULL_SEND)
+        np.add.at(edges, runs.start[whole], 1)
+        np.add.at(edges, (runs.start + runs.windows)[whole] + WINDOW - 1, -1)
+        partial = dict(zip(answers["run"][~known], answers["repeats"][~known], strict=True))
+        for i in np.flatnonzero(state == SEND):
+            if bits := partial.get(runs.which[i]):
+                repeats = np.unpackbits(np.frombuffer(bits, np.uint8), count=runs.windows[i]).astype(np.int8)
                 steps = np.diff(repeats, prepend=0, append=0)
-                np.add.at(edges[runs.doc[i]], start + np.flatnonzero(steps > 0), 1)
-                np.add.at(edges[runs.doc[i]], start + np.flatnonzero(steps < 0) + WINDOW - 1, -1)
-        out = []
-        for key, text, edge in zip(block["doc_id"], block["text"], edges, strict=True):
-            gone = np.cumsum(edge)[:-1] > 0
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if gone.any() else text
-            spans = int((np.diff(gone.astype(np.int8), prepend=0) > 0).sum())
-            out.append((key, kept if with_text else None, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
+                np.add.at(edges, runs.start[i] + np.flatnonzero(steps > 0), 1)
+                np.add.at(edges, runs.start[i] + np.flatnonzero(steps < 0) + WINDOW - 1, -1)
+        gone, out = np.cumsum(edges)[:-1] > 0, []
+        for key, text, end in zip(block["doc_id"], texts, runs.ends, strict=True):
+            cut = gone[end - len(text):end]
+            kept = np.frombuffer(text, np.uint8)[~cut].tobytes() if cut.any() else text
+            spans = int((np.diff(cut.astype(np.int8), prepend=0) > 0).sum())
+            out.append((key, kept if with_text else None, len(text), int(cut.sum()), spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=names)
 
     return run
