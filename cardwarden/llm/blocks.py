@@ -43,6 +43,21 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts byte plane by byte plane, with no more planes than the largest needs."""
+    planes = counts.astype("<u8").view(np.uint8).reshape(-1, 8)
+    used = max(1, (int(counts.max(initial=0)).bit_length() + 7) // 8)
+    return np.ascontiguousarray(planes[:, :used].T).tobytes()
+
+
+def unpack_counts(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` counts of ``pack_counts``."""
+    planes = np.zeros((n, 8), np.uint8)
+    if n:
+        planes[:, :len(data) // n] = np.frombuffer(data, np.uint8).reshape(-1, n).T
+    return planes.view("<i8").ravel()
+
+
 def shard_bounds(keys: np.ndarray, shards: int) -> list[int]:
     """Where each shard's part of sorted keys begins, and the end; shards divide the key range evenly."""
     first = np.array([(i << 64) // shards for i in range(shards)], np.uint64)

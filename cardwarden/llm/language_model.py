@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
-from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_keys, shard_bounds, unpack_keys
+from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_counts, pack_keys, shard_bounds, unpack_counts, unpack_keys
 
 DISCOUNT = 0.5
 PRIOR = 20.0
@@ -70,29 +70,26 @@ def _send(shards: int):
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         grams = count_grams(in_order(block))
-        order = np.argsort(grams.keys)
-        keys, counts = grams.keys[order], grams.counts[order].astype("<u4")
+        order = np.argsort(grams.keys, kind="stable")
+        keys, counts = grams.keys[order], grams.counts[order]
         at = shard_bounds(keys, shards)
-        return pd.DataFrame([(int(block["block"].iloc[0]), s, pack_keys(keys[a:b]), counts[a:b].tobytes())
+        return pd.DataFrame([(int(block["block"].iloc[0]), s, pack_keys(keys[a:b]), pack_counts(counts[a:b]))
                              for s, (a, b) in enumerate(zip(at, at[1:], strict=False))], columns=["block", "shard", "keys", "counts"])
 
     return run
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """To every block of a shard: the counts that other blocks have for its keys, and the shard's totals."""
+    """To every block of a shard: the corpus-wide counts of its keys, in its order, and the shard's totals."""
     keys = [unpack_keys(k) for k in rows["keys"]]
-    counts = np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]]).astype(np.int64)
+    counts = np.concatenate([unpack_counts(c, len(k)) for c, k in zip(rows["counts"], keys, strict=True)])
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
-    words = distinct & np.uint64(1) == 0
-    others, at, out = totals[which] - counts, 0, []
-    for block, own in zip(rows["block"], keys, strict=True):
-        there = others[at:at + len(own)]
-        at += len(own)
-        out.append((block, rows["shard"].iloc[0], pack_keys(own[there > 0]), there[there > 0].astype("<u8").tobytes(),
-                    int((totals[words] > 0).sum()), int(totals[words].sum())))
-    return pd.DataFrame(out, columns=["block", "shard", "keys", "counts", "vocabulary", "tokens"])
+    words, ends = distinct & np.uint64(1) == 0, np.cumsum([len(k) for k in keys])
+    vocabulary, tokens = int((totals[words] > 0).sum()), int(totals[words].sum())
+    return pd.DataFrame([(block, rows["shard"].iloc[0], len(k), pack_counts(totals[which[end - len(k):end]]), vocabulary, tokens)
+                         for block, k, end in zip(rows["block"], keys, ends, strict=True)],
+                        columns=["block", "shard", "n", "counts", "vocabulary", "tokens"])
 
 
 class BackoffAutomaton:
@@ -134,12 +131,9 @@ def _score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=names)
     block, answers = in_order(block), answers.sort_values("shard")
     grams = count_grams(block)
-    keys = np.concatenate([unpack_keys(k) for k in answers["keys"]])
-    extra = np.concatenate([np.frombuffer(c, "<u8") for c in answers["counts"]]).astype(np.int64)
-    counts = grams.counts.astype(np.int64)
-    if len(keys):
-        at = np.minimum(np.searchsorted(keys, grams.keys), len(keys) - 1)
-        counts += np.where(keys[at] == grams.keys, extra[at], 0)
+    counts = np.empty(len(grams.keys), np.int64)
+    counts[np.argsort(grams.keys, kind="stable")] = np.concatenate(
+        [unpack_counts(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
     vocabulary, tokens = int(answers["vocabulary"].sum()), int(answers["tokens"].sum())
     words = counts[:grams.width]
     model = BackoffAutomaton(words, grams.pairs, counts[grams.width:], vocabulary, tokens)
@@ -160,5 +154,5 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     blocks, count = in_blocks(docs, "held_out", block_bytes=block_bytes)
     sent = blocks.groupBy("block").applyInPandas(_send(count), "block int, shard int, keys binary, counts binary")
     answers = sent.groupBy("shard").applyInPandas(
-        _answer, "block int, shard int, keys binary, counts binary, vocabulary long, tokens long")
+        _answer, "block int, shard int, n long, counts binary, vocabulary long, tokens long")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score, SCORES)
