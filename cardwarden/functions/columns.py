@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The very end of a text; "$" also matches before a final line break.
+END_OF_TEXT = r"(?![\s\S])"
 # A transaction time as the files write it: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)" + END_OF_TEXT
 # An amount: optional minus, digits, optionally one comma or dot and digits.
-AMOUNT_TEXT = r"^-?\d+([.,]\d+)?$"
+AMOUNT_TEXT = r"^-?\d+([.,]\d+)?" + END_OF_TEXT
 
 
 def _c(col: Column | str) -> Column:
@@ -77,11 +79,6 @@ def minute_component(gap_seconds: Column) -> Column:
     return F.floor(gap_seconds / F.lit(60)) % F.lit(60)
 
 
-def version_end(load_ts: Column) -> Column:
-    """End of a version closed by a load at ``load_ts``: one second earlier."""
-    return (load_ts - F.expr("INTERVAL 1 SECOND")).cast("timestamp_ntz")
-
-
 def day_start(date_col: Column | str) -> Column:
     """Midnight of a date as timestamp_ntz."""
     return _c(date_col).cast("timestamp_ntz")
@@ -90,8 +87,3 @@ def day_start(date_col: Column | str) -> Column:
 def ntz_literal(value) -> Column:
     """A wall-clock timestamp_ntz literal, independent of any time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S}'")
-
-
-def date_literal(value) -> Column:
-    """A date literal."""
-    return F.expr(f"DATE '{value:%Y-%m-%d}'")

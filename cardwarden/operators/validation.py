@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.columns import is_amount_text, is_timestamp_text, text_length
+from cardwarden.functions.columns import parse_amount, parse_timestamp, text_length
 
 VIOLATION_COLUMNS = ["table_name", "file_name", "column_name", "value"]
 
@@ -41,19 +41,14 @@ def check_domain(df: DataFrame, table: str, allowed: Mapping[str, Sequence[str]]
     return _melt(df, table, checks)
 
 
-def check_lengths(df: DataFrame, table: str, lengths: Mapping[str, int]) -> DataFrame:
-    """Values longer than the column's maximum length in characters (null passes)."""
-    return _melt(df, table, {c: text_length(c) > n for c, n in lengths.items() if c in df.columns})
-
-
 def check_types(df: DataFrame, table: str, timestamps: Sequence[str] = (), amounts: Sequence[str] = (),
                 lengths: Mapping[str, int] | None = None) -> DataFrame:
     """Values that do not convert to the warehouse type or exceed its length."""
     checks: dict[str, Column] = {}
     for c in timestamps:
-        checks[c] = F.col(c).isNotNull() & ~is_timestamp_text(c)
+        checks[c] = F.col(c).isNotNull() & parse_timestamp(c).isNull()
     for c in amounts:
-        checks[c] = F.col(c).isNotNull() & ~is_amount_text(c)
+        checks[c] = F.col(c).isNotNull() & parse_amount(c).isNull()
     for c, n in (lengths or {}).items():
         flag = text_length(c) > n
         checks[c] = flag if c not in checks else (checks[c] | flag)

@@ -232,10 +232,10 @@ def report_run(spark: SparkSession, folder: str, gap: str, report_ts: dt.datetim
 
 def append_report(w: Warehouse, hits: DataFrame, report_ts: dt.datetime) -> None:
     """Append hits not stored before this run, stamped with ``report_ts``; a rerun appends nothing."""
-    run = report_ts.date().isoformat()
+    run = f"{report_ts:%Y-%m-%dT%H%M%S}"
     if w.done(run, "report"):
         return
-    new = unreported(hits, w.report(before=report_ts.date())).withColumn("report_dt", ntz_literal(report_ts))
+    new = unreported(hits, w.report()).withColumn("report_dt", ntz_literal(report_ts))
     w._write(new.select(*REPORT_COLUMNS), "report", f"run={run}")
     w.mark(run, "report")
     w.mark(run, "stamped", json.dumps([[REPORT, report_ts.isoformat(sep=" ")]]))

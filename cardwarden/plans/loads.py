@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,12 @@ from cardwarden.schemas import (
     TERMINAL_HISTORY,
     TERMINAL_HISTORY_COLUMNS,
     TERMINAL_TYPES,
+    TXN_LENGTHS,
 )
 from cardwarden.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, routed
 
 # Order in which the first failing check of a rejected file is named.
 REASONS = ("null_key", "duplicate_key", "orphan", "domain", "type", "length")
-# Largest number of blacklist dependency clauses settled on the driver.
-MAX_DRIVER_CLAUSES = 200_000
 
 VERDICT_SCHEMA = T.StructType(
     [
@@ -101,7 +101,7 @@ def transaction_row_flags(txn_rows: DataFrame, cards: DataFrame) -> DataFrame:
             | (F.col("oper_result").isNotNull() & ~F.col("oper_result").isin(*OPER_RESULTS)),
             "f_type": (F.col("transaction_date").isNotNull() & parse_timestamp("transaction_date").isNull())
             | (F.col("amount").isNotNull() & parse_amount("amount").isNull()),
-            "f_length": (text_length("card_num") > 19) | (text_length("terminal") > 5),
+            "f_length": reduce(lambda a, b: a | b, [text_length(c) > n for c, n in TXN_LENGTHS.items()]),
         }
     ).drop("_card")
 
@@ -209,112 +209,36 @@ def load_transaction_files(txn_feed: DataFrame, cards: DataFrame) -> tuple[DataF
 # ---- blacklist ------------------------------------------------------------------
 
 
-def blacklist_file_checks(blacklist_feed: DataFrame) -> tuple[list[dict], dict[str, list[frozenset[str]]] | None]:
-    """Per-file flags and, per file, the clauses its repeated passports impose.
-
-    A passport repeated in file f is harmless only if some accepted earlier
-    file listed it; each clause is the set of earlier files listing it.  The
-    clauses are None when there are too many to collect.
-    """
-    rows = routed(blacklist_feed, BLACKLIST)
-    per_file = [
-        r.asDict()
-        for r in rows.groupBy("file_name", "file_date")
-        .agg(
-            F.max(F.col("passport").isNull().cast("int")).alias("has_null"),
-            F.max((text_length("passport") > 11).cast("int")).alias("too_long"),
-            F.sum(F.col("passport").isNotNull().cast("int")).alias("nonnull"),
-        )
-        .collect()
-    ]
-    listed = rows.where(F.col("passport").isNotNull())
-    repeated = (
-        listed.groupBy("file_name", "file_date", "passport").count().where(F.col("count") > 1)
-        .select(F.col("file_name").alias("f"), F.col("file_date").alias("fd"), "passport")
-    )
-    earlier = listed.select("passport", F.col("file_name").alias("g"), F.col("file_date").alias("gd")).distinct()
-    clauses = (
-        repeated.join(earlier, "passport", "left")
-        .groupBy("f", "passport")
-        .agg(F.sort_array(F.collect_set(F.when(F.col("gd") < F.col("fd"), F.col("g")))).alias("gs"))
-        .select("f", "gs")
-        .distinct()
-    )
-    n = clauses.count()
-    if n > MAX_DRIVER_CLAUSES:
-        return per_file, None
-    out: dict[str, list[frozenset[str]]] = {}
-    for r in clauses.collect():
-        out.setdefault(r["f"], []).append(frozenset(r["gs"] or []))
-    return per_file, out
-
-
-def resolve_blacklist_verdicts(per_file: list[dict], clauses: dict[str, list[frozenset[str]]]) -> list[FileVerdict]:
-    """Walk files in date order, tracking which files were accepted and whether the store is empty."""
-    accepted: set[str] = set()
-    store_nonempty = False
-    out = []
-    for f in sorted(per_file, key=lambda r: (r["file_date"], r["file_name"])):
-        unstored_repeat = any(not (c & accepted) for c in clauses.get(f["file_name"], ()))
-        reason = _first_reason(
-            {
-                "null_key": bool(f["has_null"]) and not store_nonempty,
-                "duplicate_key": unstored_repeat,
-                "length": bool(f["too_long"]),
-            }
-        )
-        ok = reason is None
-        if ok:
-            accepted.add(f["file_name"])
-            store_nonempty = store_nonempty or (f["nonnull"] or 0) > 0
-        out.append(FileVerdict(f["file_name"], BLACKLIST, f["file_date"], ok, reason))
-    return out
+def blacklist_file_checks(rows: DataFrame) -> list[dict]:
+    """One row of flags per routed blacklist file."""
+    per_passport = rows.groupBy("file_name", "file_date", "passport").count()
+    listed = F.col("passport").isNotNull()
+    return [r.asDict() for r in per_passport.groupBy("file_name", "file_date").agg(
+        F.bool_or(~listed).alias("has_null"), F.coalesce(F.bool_or(text_length("passport") > 11), F.lit(False)).alias("too_long"),
+        F.bool_or(listed).alias("has_passport"), F.bool_or(listed & (F.col("count") > 1)).alias("repeats")).collect()]
 
 
 def blacklist_verdicts(blacklist_feed: DataFrame) -> list[FileVerdict]:
     """Verdicts of the blacklist files in date order.
 
-    The dependency clauses are settled on the driver when their number is
-    within ``MAX_DRIVER_CLAUSES``; beyond that each file with repeated
-    passports is checked by its own Spark job against the files accepted
-    before it.
+    A passport repeated within a file is harmless if a file accepted earlier
+    listed it; only files that repeat a passport need a job of their own.
     """
-    per_file, clauses = blacklist_file_checks(blacklist_feed)
-    if clauses is not None:
-        return resolve_blacklist_verdicts(per_file, clauses)
-    return blacklist_verdicts_stepwise(blacklist_feed, per_file)
-
-
-def blacklist_verdicts_stepwise(blacklist_feed: DataFrame, per_file: list[dict]) -> list[FileVerdict]:
-    """Settle the verdicts file by file, one Spark job per file that repeats a passport."""
-    spark = blacklist_feed.sparkSession
-    listed = routed(blacklist_feed, BLACKLIST).where(F.col("passport").isNotNull())
-    repeats = {
-        r["file_name"]
-        for r in listed.groupBy("file_name", "passport").count().where(F.col("count") > 1)
-        .select("file_name").distinct().collect()
-    }
+    rows = routed(blacklist_feed, BLACKLIST)
     accepted: list[str] = []
-    store_nonempty = False
+    stored_any = False
     out = []
-    for f in sorted(per_file, key=lambda r: (r["file_date"], r["file_name"])):
+    for f in sorted(blacklist_file_checks(rows), key=lambda r: (r["file_date"], r["file_name"])):
         unstored_repeat = False
-        if f["file_name"] in repeats:
-            ok = spark.createDataFrame([(a,) for a in accepted], "file_name string")
-            stored = listed.join(F.broadcast(ok), "file_name", "left_semi").select("passport").distinct()
-            mine = (listed.where(F.col("file_name") == f["file_name"]).groupBy("passport").count()
-                    .where(F.col("count") > 1).select("passport"))
-            unstored_repeat = mine.join(stored, "passport", "left_anti").limit(1).count() > 0
+        if f["repeats"]:
+            mine = rows.where((F.col("file_name") == f["file_name"]) & F.col("passport").isNotNull()).groupBy("passport").count()
+            stored = rows.where(F.col("file_name").isin(accepted)).select("passport").distinct()
+            unstored_repeat = not mine.where("count > 1").join(stored, "passport", "left_anti").isEmpty()
         reason = _first_reason(
-            {
-                "null_key": bool(f["has_null"]) and not store_nonempty,
-                "duplicate_key": unstored_repeat,
-                "length": bool(f["too_long"]),
-            }
-        )
+            {"null_key": f["has_null"] and not stored_any, "duplicate_key": unstored_repeat, "length": f["too_long"]})
         if reason is None:
             accepted.append(f["file_name"])
-            store_nonempty = store_nonempty or (f["nonnull"] or 0) > 0
+            stored_any = stored_any or f["has_passport"]
         out.append(FileVerdict(f["file_name"], BLACKLIST, f["file_date"], reason is None, reason))
     return out
 

@@ -102,11 +102,16 @@ class _Storage:
         return bool(self._fs.exists(self._Path(path)))
 
     def write_text(self, path: str, text: str = "") -> None:
-        out = self._fs.create(self._Path(path), True)
+        """Write under another name and rename, so that a file is seen whole or not at all."""
+        part, target = self._Path(f"{self.root}/_parts/{uuid.uuid4().hex}"), self._Path(path)
+        out = self._fs.create(part, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(part, target) and not self._fs.exists(target):
+            raise OSError(f"could not write {path}")
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
@@ -194,12 +199,13 @@ class Warehouse:
         return self.fs.read_text(self.path("_pointers", *parts, max(names)))
 
     def _read_marked(self, table: str, step: str, schema, upto: dt.date | None = None,
-                     before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
-        """Union of a table's partitions whose step marker exists (runs in the given range)."""
+                     before: dt.date | None = None, after: dt.date | None = None,
+                     but: str | None = None) -> DataFrame:
+        """Union of a table's partitions whose step marker exists (runs in the given range, without run ``but``)."""
         paths = []
         for run in self.runs():
-            d = dt.date.fromisoformat(run)
-            if (upto is not None and d > upto) or (before is not None and d >= before):
+            d = _run_date(run)
+            if run == but or (upto is not None and d > upto) or (before is not None and d >= before):
                 continue
             if after is not None and d <= after:
                 continue
@@ -257,16 +263,16 @@ class Warehouse:
     # ---- reads of the current state ------------------------------------------
 
     def fact(self, upto: dt.date | None = None, before: dt.date | None = None,
-             after: dt.date | None = None) -> DataFrame:
-        return self._read_marked("fact_transactions", "transactions", TRANSACTION, upto, before, after)
+             after: dt.date | None = None, but: str | None = None) -> DataFrame:
+        return self._read_marked("fact_transactions", "transactions", TRANSACTION, upto, before, after, but)
 
     def blacklist(self, upto: dt.date | None = None, before: dt.date | None = None,
-                  after: dt.date | None = None) -> DataFrame:
-        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, upto, before, after)
+                  after: dt.date | None = None, but: str | None = None) -> DataFrame:
+        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, upto, before, after, but)
 
     def last_report_before(self, day: dt.date) -> dt.date | None:
         """Date of the latest successful report run before ``day``."""
-        done = [dt.date.fromisoformat(r) for r in self.runs() if self.done(r, "report")]
+        done = [_run_date(r) for r in self.runs() if self.done(r, "report")]
         earlier = [d for d in done if d < day]
         return max(earlier) if earlier else None
 
@@ -279,8 +285,9 @@ class Warehouse:
         if self.seed_loaded():
             out += _parse_stamps(self.marker("seed", "dimensions"))
         for run in self.runs():
-            if self.done(run, "stamped"):
-                out += _parse_stamps(self.marker(run, "stamped"))
+            for step in ("stamped", *(f"stamp_{feed}" for feed in feeds.FEEDS)):
+                if self.done(run, step):
+                    out += _parse_stamps(self.marker(run, step))
         return out
 
     def verdicts(self) -> DataFrame:
@@ -292,7 +299,7 @@ class Warehouse:
         runs = []
         for run in sorted(self.fs.children(self.path("_progress"))):
             if run[:1].isdigit() and self.done(run, "terminals_merged"):
-                if before is None or dt.date.fromisoformat(run) < before:
+                if before is None or _run_date(run) < before:
                     runs.append(run)
         return runs
 
@@ -357,17 +364,13 @@ class Warehouse:
                 v = step(run, day, name, rows, load_ts, cards)
             self.mark(run, verdict_step, "" if v is None else json.dumps(_verdict_json(v)))
         out.verdicts = self._run_verdicts(run)
-        stamped = [_LOADED_TABLE[v.feed] for v in out.verdicts if v.accepted]
         failed = any(not v.accepted for v in out.verdicts)
         if not failed and not self.done(run, "report"):
             self._report(run, day, report_ts, gap, plans)
             self.mark(run, "report")
         out.reported = not failed
         if not self.done(run, "stamped"):
-            stamps = json.loads(_stamps(stamped, load_ts))
-            if not failed:
-                stamps += json.loads(_stamps([REPORT], report_ts))
-            self.mark(run, "stamped", json.dumps(stamps))
+            self.mark(run, "stamped", _stamps([] if failed else [REPORT], report_ts))
         self.mark(run, "finished")
         return out
 
@@ -381,8 +384,6 @@ class Warehouse:
         loader = {feeds.TRANSACTIONS: self._load_transactions, feeds.TERMINALS: self._load_terminals,
                   feeds.BLACKLIST: self._load_blacklist}[feed]
         v = loader(run, day, name, rows, load_ts, cards)
-        if v.accepted:
-            self.mark(run, f"stamp_{feed}", _stamps([_LOADED_TABLE[feed]], load_ts))
         self.mark(run, step, json.dumps(_verdict_json(v)))
         return v
 
@@ -396,17 +397,23 @@ class Warehouse:
                     out.append(_verdict_from_json(json.loads(text)))
         return out
 
+    def _loaded(self, run: str, day: dt.date, feed: str, step: str) -> None:
+        """Stamp the loaded table's freshness, then make the step's data visible."""
+        self.mark(run, f"stamp_{feed}", _stamps([_LOADED_TABLE[feed]], dt.datetime(day.year, day.month, day.day)))
+        self.mark(run, step)
+
     def _load_transactions(self, run, day, name, rows, load_ts, cards, settled=None) -> L.FileVerdict:
         rows = rows.withColumn("file_date", F.lit(day))
         if settled is not None:
             if settled.accepted and not self.done(run, "transactions"):
                 self._write(L.typed_transactions(rows).select(*TRANSACTION_COLUMNS), "fact_transactions", f"run={run}")
-                self.mark(run, "transactions")
+                self._loaded(run, day, feeds.TRANSACTIONS, "transactions")
             return settled
         flagged = L.transaction_row_flags(rows, cards)
         f = L._file_flags(flagged, "transaction_id", ["f_null_key", "f_orphan", "f_domain", "f_type", "f_length"]).first()
         ids = rows.where(F.col("transaction_id").isNotNull()).select(F.col("transaction_id").alias("trans_id")).distinct()
-        stored = self.fact(before=day).select("trans_id")
+        # Against every stored file: a late one may repeat ids of files dated after it.
+        stored = self.fact(but=run).select("trans_id")
         stored_dup = ids.join(stored, "trans_id", "left_semi").limit(1).count() > 0
         reason = L._first_reason({
             "null_key": bool(f["f_null_key"]), "duplicate_key": bool(f["f_dup"]) or stored_dup,
@@ -417,13 +424,13 @@ class Warehouse:
         if v.accepted and not self.done(run, "transactions"):
             typed = L.typed_transactions(rows).select(*TRANSACTION_COLUMNS)
             self._write(typed, "fact_transactions", f"run={run}")
-            self.mark(run, "transactions")
+            self._loaded(run, day, feeds.TRANSACTIONS, "transactions")
         return v
 
     def _load_terminals(self, run, day, name, rows, load_ts, cards, settled=None) -> L.FileVerdict:
         v = settled if settled is not None else L.terminal_verdicts(rows)[0]
-        latest = self.terminal_versions(before=day)
-        if v.accepted and latest and dt.date.fromisoformat(latest[-1]) >= day:
+        latest = [version for version in self.terminal_versions() if version != run]
+        if v.accepted and latest and _run_date(latest[-1]) >= day:
             # A snapshot dated on or before the newest applied one arrived late.
             v = L.FileVerdict(name, feeds.TERMINALS, day, False, "out_of_order")
         if v.accepted and not self.done(run, "terminals_merged"):
@@ -431,18 +438,18 @@ class Warehouse:
             merged = L.merge_terminal_snapshot(hist, rows.select("terminal_id", "terminal_type", "terminal_city",
                                                                  "terminal_address"), load_ts)
             self._write(merged.select(*TERMINAL_HISTORY_COLUMNS), "dim_terminals", f"version={run}")
-            self.mark(run, "terminals_merged")
+            self._loaded(run, day, feeds.TERMINALS, "terminals_merged")
         return v
 
     def _load_blacklist(self, run, day, name, rows, load_ts, cards, settled=None) -> L.FileVerdict:
-        stored = self.blacklist(before=day).select("passport_num")
+        stored = self.blacklist(but=run).select("passport_num")
         remaining = rows.join(stored, rows["passport"] == stored["passport_num"], "left_anti")
         if settled is not None:
             if settled.accepted and not self.done(run, "passport_blacklist"):
                 new = remaining.where(F.col("passport").isNotNull()).select(
                     F.col("passport").alias("passport_num"), F.to_date("date").alias("entry_dt"))
                 self._write(new, "fact_blacklist", f"run={run}")
-                self.mark(run, "passport_blacklist")
+                self._loaded(run, day, feeds.BLACKLIST, "passport_blacklist")
             return settled
         nonempty = stored.limit(1).count() > 0
         if nonempty:
@@ -458,7 +465,7 @@ class Warehouse:
         if v.accepted and not self.done(run, "passport_blacklist"):
             new = remaining.select(F.col("passport").alias("passport_num"), F.to_date("date").alias("entry_dt"))
             self._write(new, "fact_blacklist", f"run={run}")
-            self.mark(run, "passport_blacklist")
+            self._loaded(run, day, feeds.BLACKLIST, "passport_blacklist")
         return v
 
     # ---- the report ----------------------------------------------------------
@@ -579,6 +586,11 @@ def seed_problems(holders: DataFrame, accounts: DataFrame, cards: DataFrame) ->
 _LOADED_TABLE = {feeds.TRANSACTIONS: FACT_TRANSACTIONS, feeds.TERMINALS: DIM_TERMINALS, feeds.BLACKLIST: FACT_BLACKLIST}
 
 
+def _run_date(run: str) -> dt.date:
+    """The day of a run; report runs beside the daily one carry a time behind it."""
+    return dt.date.fromisoformat(run[:10])
+
+
 def _stamps(tables: list[str], ts: dt.datetime) -> str:
     return json.dumps([[t, ts.isoformat(sep=" ")] for t in tables])
 

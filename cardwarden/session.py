@@ -1,13 +1,11 @@
 """Session settings the jobs rely on, and the shared storage folder.
 
 Jobs that persist tables or cut lineage use the folder named by the
-session's ``spark.checkpoint.dir`` (the cluster's shared storage).  A caller
-that runs without one (a laptop or a test) must set it first.
+session's ``spark.checkpoint.dir`` (the cluster's shared storage).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,17 +41,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder from ``spark.checkpoint.dir``.
+    """The folder for stored tables: ``spark.checkpoint.dir``, or the session's checkpoint folder.
 
-    On a cluster the setting is required.  A local-mode session (one
-    machine, whose disk is the only storage) without it gets a new
-    temporary folder set as its checkpoint folder.
+    Where neither is set, a folder in the session's warehouse becomes the
+    checkpoint folder; driver and executors share the warehouse anyway.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stored")
         d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.columns import parse_amount, parse_timestamp
+from cardwarden.functions.columns import END_OF_TEXT, parse_amount, parse_timestamp
 
 TRANSACTIONS = "transactions"
 TERMINALS = "terminals"
@@ -24,9 +24,9 @@ FEEDS = (TRANSACTIONS, TERMINALS, BLACKLIST)
 
 # File name patterns of the three feeds; group 1 is the DDMMYYYY date.
 FEED_PATTERNS = {
-    TRANSACTIONS: r"^transactions_(\d{8})\.txt$",
-    TERMINALS: r"^terminals_(\d{8})\.xlsx$",
-    BLACKLIST: r"^passport_blacklist_(\d{8})\.xlsx$",
+    TRANSACTIONS: r"^transactions_(\d{8})\.txt" + END_OF_TEXT,
+    TERMINALS: r"^terminals_(\d{8})\.xlsx" + END_OF_TEXT,
+    BLACKLIST: r"^passport_blacklist_(\d{8})\.xlsx" + END_OF_TEXT,
 }
 
 
@@ -43,15 +43,6 @@ def feed_file_date(name: Column | str, feed: str) -> Column:
     return F.when(c.rlike(FEED_PATTERNS[feed]), F.try_to_date(digits, "ddMMyyyy"))
 
 
-def routed_feed(name: Column | str) -> Column:
-    """Feed name of a file, or null when no feed claims it."""
-    c = F.col(name) if isinstance(name, str) else name
-    out = F.lit(None).cast("string")
-    for feed in reversed(FEEDS):
-        out = F.when(feed_file_date(c, feed).isNotNull(), F.lit(feed)).otherwise(out)
-    return out
-
-
 def routed(df: DataFrame, feed: str, date_col: str = "file_date") -> DataFrame:
     """Rows of ``df`` whose ``file_name`` is routed to ``feed``, tagged with the file date."""
     return df.withColumn(date_col, feed_file_date("file_name", feed)).where(F.col(date_col).isNotNull())

@@ -59,17 +59,6 @@ def test_history_obeys_type2_laws(spark, scale):
     assert H.check_history_integrity(spark, folder(scale)).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_blacklist_stepwise_fallback_agrees(spark, scale):
-    from cardwarden.plans import loads as L
-
-    feed = read_inputs(spark, folder(scale)).blacklist_feed
-    per_file, clauses = L.blacklist_file_checks(feed)
-    fast = L.resolve_blacklist_verdicts(per_file, clauses)
-    slow = L.blacklist_verdicts_stepwise(feed, per_file)
-    assert [v.row() for v in fast] == [v.row() for v in slow]
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_daily_merge_of_last_snapshot_equals_full_replay(spark, scale):
     from cardwarden.plans import daily

@@ -3,11 +3,16 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.functions.columns import parse_amount
+from cardwarden.operators.validation import check_types
 from cardwarden.plans.daily import append_report
 from cardwarden.plans.warehouse import Stop, Warehouse
-from cardwarden.schemas import HIT, REPORT
+from cardwarden.schemas import HIT, REPORT, TERMINAL_FEED, TXN_FEED
+from cardwarden.sources import feeds
+from cardwarden.sources.files import read_transaction_files
 from tests.conftest import spark_rows
 
 TS = dt.datetime(2025, 3, 2, 23, 59, 59)
@@ -54,3 +59,64 @@ def test_interrupted_write_leaves_nothing_visible(spark):
     assert Warehouse(spark, root).report().count() == 0
     append_report(Warehouse(spark, root), _hits(spark), TS)
     assert Warehouse(spark, root).report().count() == 3
+
+
+def test_two_reports_on_one_day_keep_both_runs_hits(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    w.init()
+    hits = _hits(spark)
+    append_report(w, hits.where("event_code = 1"), TS - dt.timedelta(hours=3))
+    append_report(w, hits, TS)
+    assert w.report().count() == 3
+    assert w.report().where(F.col("report_dt") == F.lit(TS)).count() == 2
+
+
+def _transactions(spark, name, ids):
+    # Made-up card operations.
+    rows = [(i, "2025-03-01 10:00:00", "1111 1111 1111 1111", "PAYMENT", "10,00", "SUCCESS", "A0001", name) for i in ids]
+    return spark.createDataFrame(rows, TXN_FEED)
+
+
+def test_files_that_arrive_late_neither_repeat_keys_nor_get_lost(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    w.init()
+    cards = spark.createDataFrame([("1111 1111 1111 1111",)], "card_num string")
+    second, first = dt.date(2025, 3, 2), dt.date(2025, 3, 1)
+    assert w.load_file(feeds.TRANSACTIONS, "b", second, _transactions(spark, "b", [1, 2]), cards).accepted
+    late = w.load_file(feeds.TRANSACTIONS, "a", first, _transactions(spark, "a", [2, 3]), cards)
+    assert (late.accepted, late.reason) == (False, "duplicate_key")
+    assert sorted(r[0] for r in w.fact().select("trans_id").collect()) == [1, 2]
+
+    for day, reason in ((second, None), (first, "out_of_order")):
+        name = f"terminals_{day:%d%m%Y}.xlsx"
+        rows = spark.createDataFrame([("A0001", "ATM", "City", "Street", name)], TERMINAL_FEED)
+        assert w.load_file(feeds.TERMINALS, name, day, rows, cards).reason == reason
+
+    listed = spark.createDataFrame([("0001 000001", dt.datetime(2025, 3, 1), "x")], "passport string, date timestamp, file_name string")
+    for day in (second, first):
+        assert w.load_file(feeds.BLACKLIST, str(day), day, listed, cards).accepted
+    assert w.blacklist().count() == 1
+    fresh = {r["table_name"]: r["last_update"] for r in w.freshness().collect()}
+    assert fresh["DWH_FACT_TRANSACTIONS"] == fresh["DWH_DIM_TERMINALS_HIST"] == dt.datetime(2025, 3, 2)
+
+
+@pytest.mark.parametrize("text,ok", [("2025-02-28 23:59:59", True), ("2025-02-30 10:00:00", False), ("2025-02-28 25:00:00", False),
+                                     ("2025-02-28 10:00:00\n", False)])
+def test_times_must_exist(spark, text, ok):
+    got = check_types(spark.createDataFrame([(text, "f")], "t string, file_name string"), "x", timestamps=["t"])
+    assert got.isEmpty() == ok
+
+
+def test_final_line_breaks_are_not_ignored(spark):
+    rows = spark.createDataFrame([("15\n", "transactions_01032025.txt\n"), ("15", "transactions_01032025.txt")], "amount string, file_name string")
+    assert [r[0] for r in rows.select(parse_amount("amount").isNotNull()).collect()] == [False, True]
+    assert feeds.routed(rows, feeds.TRANSACTIONS).count() == 1
+
+
+def test_text_files_are_read_by_column_name(spark, tmp_path):
+    # Two made-up deliveries with their columns in different orders, one with an extra column.
+    (tmp_path / "a.txt").write_text("transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal\n1;2025-03-01 10:00:00;5,00;card;PAYMENT;SUCCESS;A1\n")
+    (tmp_path / "b.txt").write_text("card_num;extra;terminal;oper_type;oper_result;amount;transaction_date;transaction_id\r\ncard;x;A1;PAYMENT;SUCCESS;5,00;2025-03-01 10:00:00;2\r\n")
+    rows = sorted(tuple(r) for r in read_transaction_files(spark, [str(tmp_path)]).collect())
+    same = ("2025-03-01 10:00:00", "card", "PAYMENT", "5,00", "SUCCESS", "A1")
+    assert rows == [(1, *same, "a.txt"), (2, *same, "b.txt")]
