@@ -8,7 +8,9 @@ online best fit.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,8 +39,20 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer, cache = Tokenizer.from_file(path), {}
+    to_bytes, letters = ByteLevel(add_prefix_space=False, use_regex=False), {}
+
+    def is_plain(word: str) -> bool:
+        """Whether normalising changes no more than the case of the word's letters."""
+        return word.isalpha() and (word.isascii() or (len(word.lower()) == len(word) and unicodedata.is_normalized("NFC", word)))
+
+    def plain_ids(word: str) -> list[int]:
+        """The ids of a plain word straight from the vocabulary, which is several times faster."""
+        for c in set(word) - letters.keys():
+            letters[c] = to_bytes.pre_tokenize_str(c.lower())[0][0]
+        return [t.id for t in tokenizer.model.tokenize("".join(map(letters.__getitem__, word)))]
 
     def learn(new: list[str]) -> None:
         if len(cache) > CACHED_WORDS:
@@ -47,12 +61,14 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
         plain = [w for w in new if not (w[-1] in ".," and w[:-1].isalpha())]
         stems = {w[:-1] for w in new if w[-1] in ".," and w[:-1].isalpha()}
         missing = [w for w in {*plain, *stems, ".", ","} if w not in cache]
-        quick = [w for w in missing if w.isascii() and w.isalpha()]
-        for w in quick:
-            cache[w] = np.array([t.id for t in tokenizer.model.tokenize(w.lower())], "<u4").tobytes()
-        slow = [w for w in missing if not (w.isascii() and w.isalpha())]
+        slow = []
+        for w in missing:
+            if is_plain(w):
+                cache[w] = array("I", plain_ids(w)).tobytes()
+            else:
+                slow.append(w)
         for w, e in zip(slow, tokenizer.encode_batch_fast(slow, add_special_tokens=False), strict=True):
-            cache[w] = np.array(e.ids, "<u4").tobytes()
+            cache[w] = array("I", e.ids).tobytes()
         for w in new:
             if w not in cache:
                 cache[w] = cache[w[:-1]] + cache[w[-1]]
