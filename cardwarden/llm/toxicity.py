@@ -165,7 +165,8 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     share = min(1.0, training_rows / max(1, usable.count()))
     usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = saved(docs.select("doc_id", "text").join(usable, "doc_id").select("text", "toxic"), "toxicity-training")
+    # The sample's bound is also the broadcast's: a dozen bytes for each training row. So no text is shuffled.
+    rows = saved(docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select("text", "toxic"), "toxicity-training")
     return calibrate(token_weights(token_counts(rows)), rows)
 
 
