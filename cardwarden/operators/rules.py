@@ -17,6 +17,8 @@ behaviour) tests the hour or minute *field* of the gap, so 25:05:00 counts as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +44,8 @@ def event_type_of(code: Column) -> Column:
 
 
 def tag_events(df: DataFrame, code: int, event_dt: str = "trans_date", passport: str = "passport_num",
-               fio: str = "fio", phone: str = "phone") -> DataFrame:
-    """Project rows into the common hit shape with a constant code and label."""
+               fio: str = "fio", phone: str = "phone", keep: Sequence[str] = ()) -> DataFrame:
+    """Project rows into the common hit shape with a constant code and label, plus the columns in ``keep``."""
     return df.select(
         F.col(event_dt).cast("timestamp_ntz").alias("event_dt"),
         F.col(passport).alias("passport"),
@@ -51,6 +53,7 @@ def tag_events(df: DataFrame, code: int, event_dt: str = "trans_date", passport:
         F.col(phone).alias("phone"),
         F.lit(code).cast("int").alias("event_code"),
         F.lit(EVENT_TYPES[code]).alias("event_type"),
+        *keep,
     )
 
 
@@ -65,7 +68,7 @@ def _point_conditions(df: DataFrame) -> dict[int, Column]:
     return conds
 
 
-def point_rule_hits(owned: DataFrame, codes=(1, 2, 3)) -> DataFrame:
+def point_rule_hits(owned: DataFrame, codes=(1, 2, 3), keep: Sequence[str] = ()) -> DataFrame:
     """Hits of the per-transaction rules in one pass.
 
     1: on or after the passport's blacklisting day; 2: on or after the
@@ -76,10 +79,10 @@ def point_rule_hits(owned: DataFrame, codes=(1, 2, 3)) -> DataFrame:
     conds = _point_conditions(owned)
     codes = [c for c in codes if c in conds]
     if len(codes) == 1:
-        return tag_events(owned.where(conds[codes[0]]), codes[0])
+        return tag_events(owned.where(conds[codes[0]]), codes[0], keep=keep)
     flags = F.array(*[F.when(conds[c], F.lit(c)) for c in codes])
     hits = owned.select(
-        "trans_date", "passport_num", "fio", "phone",
+        "trans_date", "passport_num", "fio", "phone", *keep,
         F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("event_code"),
     )
     return hits.select(
@@ -89,6 +92,7 @@ def point_rule_hits(owned: DataFrame, codes=(1, 2, 3)) -> DataFrame:
         "phone",
         F.col("event_code").cast("int"),
         event_type_of(F.col("event_code")).alias("event_type"),
+        *keep,
     )
 
 
@@ -107,7 +111,8 @@ def fraud_invalid_contract(owned: DataFrame) -> DataFrame:
     return point_rule_hits(owned, (3,))
 
 
-def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None) -> DataFrame:
+def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None,
+              key: str = "passport_num", keep: Sequence[str] = ()) -> DataFrame:
     """Every adjacent pair of one passport's transactions in different cities.
 
     The input is owned transactions joined to terminals in service (rows at
@@ -116,10 +121,13 @@ def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataF
     the gap's hour component is at most 1 (``component``) or the gap is at
     most one hour (``elapsed``).  Returns the second row's time with the
     first row's passport, name and phone.
+
+    ``key`` may name a finer sequence than the passport, such as a passport on
+    one day of a replay; ``keep`` names columns to carry along.
     """
     seq = previous_rows(
         owned_at_terminals,
-        key="passport_num",
+        key=key,
         order=SEQUENCE_ORDER + TERMINAL_TIEBREAK,
         columns=["trans_date", "terminal_city", "fio", "phone"],
         depth=1,
@@ -128,27 +136,30 @@ def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataF
     gap_s = seconds_between("prev_trans_date_1", "trans_date")
     near = hour_component(gap_s) <= 1 if gap == COMPONENT else gap_s <= 3600
     hops = seq.where((F.col("prev_terminal_city_1") != F.col("terminal_city")) & near)
-    return tag_events(hops, 4, fio="prev_fio_1", phone="prev_phone_1")
+    return tag_events(hops, 4, fio="prev_fio_1", phone="prev_phone_1", keep=keep)
 
 
 def fraud_city_hop(owned_at_terminals: DataFrame, gap: str = COMPONENT, first_only: bool = True,
-                   chunks: DataFrame | None = None) -> DataFrame:
+                   chunks: DataFrame | None = None, key: str = "passport_num", keep: Sequence[str] = ()) -> DataFrame:
     """Code 4: per (passport, fio, phone) of the first row, the earliest hop.
 
-    With ``first_only=False`` every hop is reported.
+    With ``first_only=False`` every hop is reported.  ``key`` and ``keep`` are
+    those of :func:`city_hops`; hops are told apart by the kept columns too.
     """
-    hops = city_hops(owned_at_terminals, gap, chunks)
+    hops = city_hops(owned_at_terminals, gap, chunks, key, keep)
     if not first_only:
         return hops
-    first = hops.groupBy("passport", "fio", "phone").agg(F.min("event_dt").alias("event_dt"))
+    first = hops.groupBy("passport", "fio", "phone", *keep).agg(F.min("event_dt").alias("event_dt"))
     return first.select(
         "event_dt", "passport", "fio", "phone",
         F.lit(4).cast("int").alias("event_code"),
         F.lit(EVENT_TYPES[4]).alias("event_type"),
+        *keep,
     )
 
 
-def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None) -> DataFrame:
+def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None,
+                          key: str = "card_num", keep: Sequence[str] = ()) -> DataFrame:
     """Code 5: three rejected attempts with falling amounts, then a success.
 
     Per card, row r hits when its three predecessors p3, p2, p1 are all
@@ -159,7 +170,7 @@ def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFr
     """
     seq = previous_rows(
         owned,
-        key="card_num",
+        key=key,
         order=SEQUENCE_ORDER,
         columns=["amt", "trans_date", "oper_result"],
         depth=3,
@@ -184,7 +195,7 @@ def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFr
         & near("prev_trans_date_2", "prev_trans_date_1")
         & near("prev_trans_date_1", "trans_date")
     )
-    return tag_events(seq.where(cond), 5)
+    return tag_events(seq.where(cond), 5, keep=keep)
 
 
 def union_hits(*hits: DataFrame) -> DataFrame:

@@ -9,9 +9,7 @@ a run for day D picks the rows of the files named for D.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +18,10 @@ from cardwarden.functions.columns import ntz_literal
 from cardwarden.operators import rules
 from cardwarden.plans import fraud
 from cardwarden.plans import loads as L
-from cardwarden.plans.tables import INPUT_TABLES, Inputs, read_inputs
-from cardwarden.operators.owners import card_profiles
-from cardwarden.plans.warehouse import FILE_NAME_FORMATS, Stop, Warehouse, chunk_plans, unreported
+from cardwarden.plans.tables import Inputs, read_inputs
+from cardwarden.plans.warehouse import FILE_NAME_FORMATS, Stop, Warehouse, unreported
 from cardwarden.schemas import REPORT, REPORT_COLUMNS, TERMINAL_HISTORY_COLUMNS, TRANSACTION_COLUMNS
-from cardwarden.session import fresh_dir, shared_dir
+from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
 
 
@@ -40,152 +37,69 @@ def default_seed_ts(days: list[dt.date]) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day)
 
 
-def settled_verdicts(inputs: Inputs) -> dict[dt.date, dict[str, L.FileVerdict | None]]:
-    """Verdict of every routed file per day, from the set-based date-ordered replay.
+def run_all_days(w: Warehouse, inputs: Inputs, gap: str = rules.COMPONENT) -> None:
+    """Create the warehouse, load the seed once, then load and report every delivery day in date order.
 
-    Days are applied in date order, so these equal what each run would
-    decide against the stored state; a day without a file of a feed maps
-    that feed to None.
-    """
-    verdicts = (
-        L.transaction_verdicts(inputs.txn_feed, inputs.cards)
-        + L.terminal_verdicts(inputs.terminal_snapshots)
-        + L.blacklist_verdicts(inputs.blacklist_feed)
-    )
-    out: dict[dt.date, dict[str, L.FileVerdict | None]] = {}
-    for v in verdicts:
-        out.setdefault(v.file_date, {f: None for f in feeds.FEEDS})[v.feed] = v
-    return out
-
-
-def daily_batch_into(w: Warehouse, inputs: Inputs, days: list[dt.date], seed_ts: dt.datetime,
-                     gap: str = rules.COMPONENT) -> Warehouse:
-    """Create the warehouse, load the seed once, then run every day in date order.
-
-    File verdicts and the hot-key plans are settled once for the whole batch
-    (file metadata and a bounded plan); each run then only writes its
-    accepted files and its report.
+    Finished steps are skipped, so a repeated call resumes after a stop.
     """
+    days = run_dates(inputs)
     w.init()
-    if not w.load_seed(inputs.holders, inputs.accounts, inputs.cards, seed_ts):
+    if not w.load_seed(inputs.holders, inputs.accounts, inputs.cards, default_seed_ts(days)):
         raise ValueError("the seed dimensions break a key, reference or length rule")
-    if all(w.done(d.isoformat(), "finished") for d in days):
-        w.write_freshness_table()
-        return w
-    known = settled_verdicts(inputs)
-    txns = L.typed_transactions(feeds.routed(inputs.txn_feed, feeds.TRANSACTIONS))
-    plans = chunk_plans(txns, card_profiles(inputs.cards, inputs.accounts, inputs.holders))
-    for day in days:
-        w.run_day(day, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed, gap=gap,
-                  known=known.get(day, {f: None for f in feeds.FEEDS}), plans=plans)
+    if not all(w.done(d.isoformat(), "finished") for d in days):
+        verdicts = (L.transaction_verdicts(inputs.txn_feed, inputs.cards) + L.terminal_verdicts(inputs.terminal_snapshots)
+                    + L.blacklist_verdicts(inputs.blacklist_feed))
+        w.load_days(verdicts, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
+        w.report_days(days, gap)
     w.write_freshness_table()
-    return w
-
 
-def inputs_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Identity of the input tables (every file's path, size and modification time) and of the library."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in INPUT_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
-    parts.append(_library_version())
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
-
-def _library_version() -> str:
-    """Digest of this library's source, so a changed library never resumes an older warehouse."""
-    root = Path(__file__).resolve().parents[1]
-    h = hashlib.sha256()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.read_bytes())
-    return h.hexdigest()
-
-
-def batch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse of the daily batch over these inputs; a rerun resumes it and adds nothing."""
-    return Warehouse(spark, f"{shared_dir(spark)}/daily-batch-{inputs_fingerprint(spark, folder)}")
-
-
-def _batch(spark: SparkSession, folder: str) -> tuple[Warehouse, Inputs, list[dt.date]]:
-    inputs = read_inputs(spark, folder)
-    days = run_dates(inputs)
-    w = batch_warehouse(spark, folder)
-    daily_batch_into(w, inputs, days, default_seed_ts(days))
-    return w, inputs, days
+def _finished_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    w = Warehouse(spark, fresh_dir(spark, "daily-batch"))
+    run_all_days(w, read_inputs(spark, folder))
+    return w
 
 
 def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The report after running every delivery day through the warehouse."""
-    w, _, _ = _batch(spark, folder)
-    return w.report().select(*REPORT_COLUMNS)
+    return _finished_warehouse(spark, folder).report().select(*REPORT_COLUMNS)
 
 
 def record_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Last load time per warehouse table after the daily runs."""
-    w, _, _ = _batch(spark, folder)
-    return w.freshness()
-
-
-def stop_points(days: list[dt.date]) -> list[str]:
-    """Where the restart job interrupts the batch: between runs, between files, inside writes."""
-    if not days:
-        return []
-    picks = [days[0], days[len(days) // 3], days[(2 * len(days)) // 3], days[-1]]
-    points = []
-    for i, d in enumerate(picks):
-        run = d.isoformat()
-        kind = i % 3
-        if kind == 0:
-            points.append(f"fact_transactions/run={run}:written")
-        elif kind == 1:
-            points.append(f"report/run={run}:before-write")
-        else:
-            points.append(f"{run}:verdict_terminals:before-mark")
-    points.append(f"{days[-1].isoformat()}:finished:before-mark")
-    return points
-
-
-class _Interrupts:
-    """Stop hook that raises once at each chosen point; a write point also leaves a stray file behind."""
-
-    def __init__(self, spark: SparkSession, root: str, points: list[str]):
-        self.spark = spark
-        self.root = root
-        self.pending = list(points)
-        self.stops = 0
-
-    def __call__(self, point: str) -> None:
-        if self.pending and point == self.pending[0]:
-            self.pending.pop(0)
-            self.stops += 1
+    return _finished_warehouse(spark, folder).freshness()
+
+
+def run_with_stops(spark: SparkSession, inputs: Inputs, points: list[str]) -> Warehouse:
+    """Run all days, stopped once at each of ``points`` and restarted until done."""
+    root, pending = fresh_dir(spark, "resume"), list(points)
+
+    def stop(point: str) -> None:
+        if point in pending:
+            pending.remove(point)
             if point.endswith(":before-write"):
-                target = point.rsplit(":", 1)[0]
                 # A write cut short: some rows on storage that no pointer names.
-                self.spark.range(3).write.mode("errorifexists").parquet(
-                    f"{self.root}/{target}/attempt=cut-short-{self.stops}")
+                spark.range(3).write.parquet(f"{root}/{point.split(':')[0]}/attempt=cut-short/run=1900-01-01")
             raise Stop(point)
 
-
-def resume_daily_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily batch stopped at several points and restarted until done; returns its report."""
-    inputs = read_inputs(spark, folder)
-    days = run_dates(inputs)
-    root = fresh_dir(spark, "resume")
-    hook = _Interrupts(spark, root, stop_points(days))
-    for _ in range(len(hook.pending) + 2):
-        w = Warehouse(spark, root, stop_hook=hook)
+    while True:
         try:
-            daily_batch_into(w, inputs, days, default_seed_ts(days))
+            run_all_days(Warehouse(spark, root, stop_hook=stop), inputs)
             break
         except Stop:
             continue
-    return Warehouse(spark, root).report().select(*REPORT_COLUMNS)
+    if pending:
+        raise ValueError(f"the run never came to {pending}")
+    return Warehouse(spark, root)
+
+
+def resume_daily_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily batch stopped inside a write, between files and between runs, and restarted; returns its report."""
+    inputs = read_inputs(spark, folder)
+    days = run_dates(inputs)
+    middle = days[len(days) // 2].isoformat() if days else ""
+    points = ["fact_transactions:before-write", f"{middle}:stamped:before-mark"] if days else []
+    return run_with_stops(spark, inputs, points).report().select(*REPORT_COLUMNS)
 
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,11 @@ Layout under one root folder (on the cluster's shared storage):
 
 * ``dim_clients``, ``dim_accounts``, ``dim_cards``: seed dimensions as open
   type-2 versions, written once.
-* ``dim_terminals/version=YYYY-MM-DD``: one full terminal history per
-  applied snapshot (a fixed-size lookup table, rewritten per load).
-* ``fact_transactions/file_date=...``, ``fact_blacklist/file_date=...``:
-  one partition per accepted file.
-* ``report/run=...``: the hits a report run appended.
-* ``freshness/run=...``, ``verdicts/run=...``: load stamps and file verdicts.
+* ``dim_terminals/version=YYYY-MM-DD``: the full terminal history after a
+  load (a fixed-size lookup table, rewritten per load).
+* ``fact_transactions/.../run=...``, ``fact_blacklist/.../run=...``: the rows
+  of each day's accepted file; ``rejected_<feed>`` those of rejected files.
+* ``report/.../run=...``: the hits a report run appended.
 * ``_progress/<run>/<step>``: a marker written after a step's data is
   complete.
 
@@ -22,10 +21,9 @@ skipped, and the report time of a run is derived from its date, so a
 restarted run stamps the same ``report_dt``.  Nothing is overwritten or
 deleted.
 
-The fraud report rescans the whole warehouse each run (new blacklist
-entries and terminal moves affect old transactions), with the rules of
-:mod:`cardwarden.operators.rules`; hits already stored are filtered out
-with a null-safe anti join on all six hit columns.
+Many days can be loaded and reported at once (a first load, or catching up
+after a pause) with the same result as day by day: every stored row carries
+the day of its run, so each report can be computed as of its own day.
 """
 
 from __future__ import annotations
@@ -35,16 +33,13 @@ import json
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import ntz_literal, text_length
 from cardwarden.operators import rules
-from cardwarden.operators.owners import blacklist_listing, card_profiles, current_rows, enrich_with_terminal
-from cardwarden.operators.owners import owned_transactions
-from cardwarden.operators.sequence import chunk_plan, key_stats
+from cardwarden.operators.owners import card_profiles, owned_transactions
 from cardwarden.plans import loads as L
 from cardwarden.schemas import (
     ACCOUNT_HISTORY,
@@ -72,7 +67,6 @@ from cardwarden.schemas import (
     TERMINAL_HISTORY_COLUMNS,
     TRANSACTION,
     TRANSACTION_COLUMNS,
-    TXN_FEED,
 )
 from cardwarden.sources import feeds
 
@@ -127,13 +121,6 @@ class _Storage:
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
 
-@dataclass
-class RunOutcome:
-    run_date: dt.date
-    verdicts: list[L.FileVerdict] = field(default_factory=list)
-    reported: bool = False
-
-
 class Warehouse:
     """A warehouse rooted at ``root``; all state lives in files under it."""
 
@@ -199,22 +186,26 @@ class Warehouse:
         return self.fs.read_text(self.path("_pointers", *parts, max(names)))
 
     def _read_marked(self, table: str, step: str, schema, upto: dt.date | None = None,
-                     before: dt.date | None = None, after: dt.date | None = None,
-                     but: str | None = None) -> DataFrame:
-        """Union of a table's partitions whose step marker exists (runs in the given range, without run ``but``)."""
+                     before: dt.date | None = None,
+                     but: str | None = None, dated: bool = False) -> DataFrame:
+        """Union of a table's partitions whose step marker exists (runs in the given range, without run ``but``).
+
+        ``dated`` adds ``loaded_on``, the day of the run that stored the row.
+        """
         paths = []
         for run in self.runs():
             d = _run_date(run)
             if run == but or (upto is not None and d > upto) or (before is not None and d >= before):
                 continue
-            if after is not None and d <= after:
-                continue
             where = self.data_path(table, f"run={run}") if self.done(run, step) else None
             if where is not None:
                 paths.append(where)
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("loaded_on", F.lit(None).cast("date")) if dated else empty
+        stored = self.spark.read.schema(schema).parquet(*paths)
+        run_day = F.regexp_extract("_metadata.file_path", r"/run=(\d{4}-\d\d-\d\d)", 1).cast("date")
+        return stored.select("*", run_day.alias("loaded_on")) if dated else stored
 
     # ---- creation and seed ---------------------------------------------------
 
@@ -262,19 +253,11 @@ class Warehouse:
 
     # ---- reads of the current state ------------------------------------------
 
-    def fact(self, upto: dt.date | None = None, before: dt.date | None = None,
-             after: dt.date | None = None, but: str | None = None) -> DataFrame:
-        return self._read_marked("fact_transactions", "transactions", TRANSACTION, upto, before, after, but)
-
-    def blacklist(self, upto: dt.date | None = None, before: dt.date | None = None,
-                  after: dt.date | None = None, but: str | None = None) -> DataFrame:
-        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, upto, before, after, but)
+    def fact(self, but: str | None = None, dated: bool = False) -> DataFrame:
+        return self._read_marked("fact_transactions", "transactions", TRANSACTION, but=but, dated=dated)
 
-    def last_report_before(self, day: dt.date) -> dt.date | None:
-        """Date of the latest successful report run before ``day``."""
-        done = [_run_date(r) for r in self.runs() if self.done(r, "report")]
-        earlier = [d for d in done if d < day]
-        return max(earlier) if earlier else None
+    def blacklist(self, but: str | None = None, dated: bool = False) -> DataFrame:
+        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, but=but, dated=dated)
 
     def report(self, before: dt.date | None = None) -> DataFrame:
         return self._read_marked("report", "report", REPORT_ROW, None, before)
@@ -285,7 +268,7 @@ class Warehouse:
         if self.seed_loaded():
             out += _parse_stamps(self.marker("seed", "dimensions"))
         for run in self.runs():
-            for step in ("stamped", *(f"stamp_{feed}" for feed in feeds.FEEDS)):
+            for step in ("stamped", *_LOAD_STEP.values()):
                 if self.done(run, step):
                     out += _parse_stamps(self.marker(run, step))
         return out
@@ -304,10 +287,20 @@ class Warehouse:
         return runs
 
     def terminal_history(self, before: dt.date | None = None) -> DataFrame:
+        """The history after the last snapshot applied (before a day).
+
+        A history holds all earlier ones, so a run of many days stores only
+        its last; an earlier state is that history without later changes.
+        """
         versions = self.terminal_versions(before)
         if not versions:
             return self.spark.createDataFrame([], TERMINAL_HISTORY)
-        return self.spark.read.schema(TERMINAL_HISTORY).parquet(self.data_path("dim_terminals", f"version={versions[-1]}"))
+        later = [v for v in self.terminal_versions() if v >= versions[-1]]
+        path = next(p for p in (self.data_path("dim_terminals", f"version={v}") for v in later) if p)
+        applied = ntz_literal(_run_date(versions[-1]))
+        still_open = F.col("effective_to") >= applied
+        return self.spark.read.schema(TERMINAL_HISTORY).parquet(path).where(F.col("effective_from") <= applied).withColumn(
+            "effective_to", F.when(still_open, ntz_literal(SENTINEL)).otherwise(F.col("effective_to")))
 
     def freshness(self) -> DataFrame:
         """Last load time per registered table; never-loaded tables show 1900-01-01."""
@@ -323,56 +316,81 @@ class Warehouse:
 
     # ---- the daily run -------------------------------------------------------
 
-    def run_day(self, day: dt.date, txn_feed: DataFrame, terminal_snapshots: DataFrame,
-                blacklist_feed: DataFrame, cards_for_checks: DataFrame | None = None,
-                gap: str = rules.COMPONENT, known: dict[str, L.FileVerdict | None] | None = None,
-                plans: tuple[DataFrame, DataFrame] | None = None) -> RunOutcome:
-        """Load the three feeds' files dated ``day``, then report unless a file was rejected.
-
-        ``known`` may hold verdicts already settled for this day's files (by
-        the set-based replay, which gives the same verdicts in date order);
-        a feed absent from it is judged here against the stored state.
-        ``plans`` may pass hot-key chunk plans for the report.
-        """
-        run = day.isoformat()
-        load_ts = dt.datetime(day.year, day.month, day.day)
-        report_ts = load_ts + dt.timedelta(hours=23, minutes=59, seconds=59)
-        out = RunOutcome(day)
-        if self.done(run, "finished"):
-            out.verdicts = self._run_verdicts(run)
-            out.reported = self.done(run, "report")
-            return out
-        cards = cards_for_checks if cards_for_checks is not None else self.dimension("dim_cards")
-
-        for feed, src, step in (
-            (feeds.TRANSACTIONS, txn_feed, self._load_transactions),
-            (feeds.TERMINALS, terminal_snapshots, self._load_terminals),
-            (feeds.BLACKLIST, blacklist_feed, self._load_blacklist),
-        ):
-            verdict_step = f"verdict_{feed}"
-            if self.done(run, verdict_step):
-                continue
+    def run_day(self, day: dt.date, txn_feed: DataFrame, terminal_snapshots: DataFrame, blacklist_feed: DataFrame,
+                gap: str = rules.COMPONENT) -> None:
+        """Judge and load the three feeds' files dated ``day`` against the stored state, then report."""
+        for feed, rows in ((feeds.TRANSACTIONS, txn_feed), (feeds.TERMINALS, terminal_snapshots),
+                           (feeds.BLACKLIST, blacklist_feed)):
             name = FILE_NAME_FORMATS[feed].format(day)
-            rows = src.where(F.col("file_name") == name)
-            if known is not None and feed in known:
-                v = known[feed]
-                if v is not None:
-                    step(run, day, name, rows, load_ts, cards, settled=v)
-            elif rows.limit(1).count() == 0:
-                v = None
-            else:
-                v = step(run, day, name, rows, load_ts, cards)
-            self.mark(run, verdict_step, "" if v is None else json.dumps(_verdict_json(v)))
-        out.verdicts = self._run_verdicts(run)
-        failed = any(not v.accepted for v in out.verdicts)
-        if not failed and not self.done(run, "report"):
-            self._report(run, day, report_ts, gap, plans)
-            self.mark(run, "report")
-        out.reported = not failed
-        if not self.done(run, "stamped"):
-            self.mark(run, "stamped", _stamps([] if failed else [REPORT], report_ts))
-        self.mark(run, "finished")
-        return out
+            rows = rows.where(F.col("file_name") == name)
+            if not self.done(day.isoformat(), f"verdict_{feed}") and not rows.isEmpty():
+                self.load_file(feed, name, day, rows, self.dimension("dim_cards"))
+        self.report_days([day], gap)
+
+    def _write_runs(self, df: DataFrame, table: str) -> None:
+        """Write the rows of many runs (column ``run``) in one job, then a pointer for each run."""
+        self.stop_hook(f"{table}:before-write")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = self.path(table, f"attempt={attempt}")
+        # Rebalancing gives each day few files, and splits a day too large for one.
+        df.hint("rebalance", "run").write.mode("errorifexists").partitionBy("run").parquet(target)
+        self.stop_hook(f"{table}:written")
+        for part in self.fs.children(target):
+            if part.startswith("run="):
+                self.fs.write_text(self.path("_pointers", table, part, attempt), f"{target}/{part}")
+
+    def load_days(self, verdicts: list[L.FileVerdict], txn_feed: DataFrame, terminal_snapshots: DataFrame,
+                  blacklist_feed: DataFrame) -> None:
+        """Load the files of many days at once, given all files' verdicts in date order.
+
+        Rows of rejected files go to ``rejected_<feed>``.  Days that are
+        loaded already are left as they are.
+        """
+        todo = [v for v in verdicts if not self.done(v.file_date.isoformat(), f"verdict_{v.feed}")]
+        if not todo:
+            return
+        run = F.date_format("file_date", "yyyy-MM-dd").alias("run")
+
+        def of(feed: str, accepted: bool) -> list[L.FileVerdict]:
+            return [v for v in todo if v.feed == feed and v.accepted == accepted]
+
+        def rows_of(source: DataFrame, feed: str, files: list[L.FileVerdict]) -> DataFrame:
+            return feeds.routed(source, feed).where(F.col("file_name").isin([v.file_name for v in files]))
+
+        if files := of(feeds.TRANSACTIONS, True):
+            typed = L.typed_transactions(rows_of(txn_feed, feeds.TRANSACTIONS, files))
+            self._write_runs(typed.select(*TRANSACTION_COLUMNS, run), "fact_transactions")
+        if files := of(feeds.BLACKLIST, True):
+            listed = L.stored_blacklist(blacklist_feed, [v for v in verdicts if v.feed == feeds.BLACKLIST])
+            new = listed.where(F.col("loaded_on").isin([v.file_date for v in files])).withColumnRenamed("loaded_on", "file_date")
+            self._write_runs(new.select("passport_num", "entry_dt", run), "fact_blacklist")
+        if files := of(feeds.TERMINALS, True):
+            replay = L.replay_terminal_snapshots(terminal_snapshots, verdicts=[v for v in verdicts if v.feed == feeds.TERMINALS])
+            self._write(replay.history, "dim_terminals", f"version={max(v.file_date for v in files).isoformat()}")
+        for feed, source in ((feeds.TRANSACTIONS, txn_feed), (feeds.TERMINALS, terminal_snapshots), (feeds.BLACKLIST, blacklist_feed)):
+            if files := of(feed, False):
+                self._write_runs(rows_of(source, feed, files).withColumn("run", run).drop("file_date"), f"rejected_{feed}")
+        # Latest first: the newest terminal history must be visible before the days that it covers.
+        for v in sorted(todo, key=lambda v: v.file_date, reverse=True):
+            if v.accepted:
+                self._loaded(v.file_date.isoformat(), v.file_date, v.feed, _LOAD_STEP[v.feed])
+            self.mark(v.file_date.isoformat(), f"verdict_{v.feed}", json.dumps(_verdict_json(v)))
+
+    def report_days(self, days: list[dt.date], gap: str = rules.COMPONENT) -> None:
+        """Write the reports of loaded days in one job; a day with a rejected file gets none."""
+        todo = [d for d in days if not self.done(d.isoformat(), "finished")]
+        good = [d for d in todo if all(v.accepted for v in self._run_verdicts(d.isoformat()))]
+        due = [d for d in good if not self.done(d.isoformat(), "report")]
+        if due:
+            new = unreported(self.first_hits(due, gap), self.report(before=due[0]))
+            report_ts = F.to_timestamp_ntz(F.concat("run", F.lit(" 23:59:59")))
+            self._write_runs(new.withColumn("report_dt", report_ts).select(*REPORT_COLUMNS, "run"), "report")
+        for d in todo:
+            run = d.isoformat()
+            if d in due:
+                self.mark(run, "report")
+            self.mark(run, "stamped", _stamps([REPORT] if d in good else [], dt.datetime(d.year, d.month, d.day, 23, 59, 59)))
+            self.mark(run, "finished")
 
     def load_file(self, feed: str, name: str, day: dt.date, rows: DataFrame, cards: DataFrame) -> L.FileVerdict:
         """Judge and apply one delivered file against the warehouse as it stands (intake streams)."""
@@ -398,17 +416,11 @@ class Warehouse:
         return out
 
     def _loaded(self, run: str, day: dt.date, feed: str, step: str) -> None:
-        """Stamp the loaded table's freshness, then make the step's data visible."""
-        self.mark(run, f"stamp_{feed}", _stamps([_LOADED_TABLE[feed]], dt.datetime(day.year, day.month, day.day)))
-        self.mark(run, step)
+        """Make the step's data visible; its marker carries the loaded table's freshness stamp."""
+        self.mark(run, step, _stamps([_LOADED_TABLE[feed]], dt.datetime(day.year, day.month, day.day)))
 
-    def _load_transactions(self, run, day, name, rows, load_ts, cards, settled=None) -> L.FileVerdict:
+    def _load_transactions(self, run, day, name, rows, load_ts, cards) -> L.FileVerdict:
         rows = rows.withColumn("file_date", F.lit(day))
-        if settled is not None:
-            if settled.accepted and not self.done(run, "transactions"):
-                self._write(L.typed_transactions(rows).select(*TRANSACTION_COLUMNS), "fact_transactions", f"run={run}")
-                self._loaded(run, day, feeds.TRANSACTIONS, "transactions")
-            return settled
         flagged = L.transaction_row_flags(rows, cards)
         f = L._file_flags(flagged, "transaction_id", ["f_null_key", "f_orphan", "f_domain", "f_type", "f_length"]).first()
         ids = rows.where(F.col("transaction_id").isNotNull()).select(F.col("transaction_id").alias("trans_id")).distinct()
@@ -427,8 +439,8 @@ class Warehouse:
             self._loaded(run, day, feeds.TRANSACTIONS, "transactions")
         return v
 
-    def _load_terminals(self, run, day, name, rows, load_ts, cards, settled=None) -> L.FileVerdict:
-        v = settled if settled is not None else L.terminal_verdicts(rows)[0]
+    def _load_terminals(self, run, day, name, rows, load_ts, cards) -> L.FileVerdict:
+        v = L.terminal_verdicts(rows)[0]
         latest = [version for version in self.terminal_versions() if version != run]
         if v.accepted and latest and _run_date(latest[-1]) >= day:
             # A snapshot dated on or before the newest applied one arrived late.
@@ -441,16 +453,9 @@ class Warehouse:
             self._loaded(run, day, feeds.TERMINALS, "terminals_merged")
         return v
 
-    def _load_blacklist(self, run, day, name, rows, load_ts, cards, settled=None) -> L.FileVerdict:
+    def _load_blacklist(self, run, day, name, rows, load_ts, cards) -> L.FileVerdict:
         stored = self.blacklist(but=run).select("passport_num")
         remaining = rows.join(stored, rows["passport"] == stored["passport_num"], "left_anti")
-        if settled is not None:
-            if settled.accepted and not self.done(run, "passport_blacklist"):
-                new = remaining.where(F.col("passport").isNotNull()).select(
-                    F.col("passport").alias("passport_num"), F.to_date("date").alias("entry_dt"))
-                self._write(new, "fact_blacklist", f"run={run}")
-                self._loaded(run, day, feeds.BLACKLIST, "passport_blacklist")
-            return settled
         nonempty = stored.limit(1).count() > 0
         if nonempty:
             remaining = remaining.where(F.col("passport").isNotNull())
@@ -470,75 +475,48 @@ class Warehouse:
 
     # ---- the report ----------------------------------------------------------
 
-    def rule_state(self, upto: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Owned transactions, owned transactions at current terminals, and the profiles."""
-        listing = blacklist_listing(self.blacklist(upto=upto))
-        profiles = card_profiles(self.dimension("dim_cards"), self.dimension("dim_accounts"),
-                                 self.dimension("dim_clients"), listing)
-        txns = self.fact(upto=upto).select(*TRANSACTION_COLUMNS)
-        terms = current_rows(self.terminal_history(before=upto + dt.timedelta(days=1)))
-        return txns, profiles, terms
-
-    def hits(self, upto: dt.date, gap: str = rules.COMPONENT,
-             plans: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-        """All hits of the five rules over the warehouse as loaded by ``upto``."""
-        txns, profiles, terms = self.rule_state(upto)
-        owned = owned_transactions(txns, profiles, self.card_count())
-        card_plan, passport_plan = plans if plans is not None else chunk_plans(txns, profiles)
-        return rules.union_hits(
-            rules.point_rule_hits(owned, (1, 2, 3)),
-            rules.fraud_city_hop(enrich_with_terminal(owned, terms), gap=gap, chunks=passport_plan),
-            rules.fraud_amount_guessing(owned, gap=gap, chunks=card_plan),
-        )
-
-    def new_hit_candidates(self, upto: dt.date, since: dt.date, gap: str = rules.COMPONENT,
-                           plans: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-        """Hits that can be new at run ``upto`` when the last report ran at ``since``.
-
-        Every hit absent from the report at ``since`` comes from data that
-        changed after it: codes 2-3 from transactions loaded since; code 1
-        also from any transaction whose passport was newly stored in the
-        blacklist; code 5 from the full sequences of cards with new rows;
-        code 4 from the full sequences of passports with new rows or with a
-        transaction at a terminal whose current state changed.  Unchanged
-        keys reproduce hits already stored, which the anti join removes.
+    def first_hits(self, days: list[dt.date], gap: str = rules.COMPONENT) -> DataFrame:
+        """Hits of the five rules that the reports of ``days`` can be the first to see, with their ``run``.
+
+        Each report sees the warehouse as loaded by its day.  Codes 1 to 3
+        first show in the first report after both the transaction and its
+        passport's listing were stored.  Codes 4 and 5 depend on neighbouring
+        transactions, so each report replays the sequences that changed since
+        the report before: cards with new transactions, and passports with new
+        transactions or with one at a terminal that changed.  All other hits
+        were seen before.  Of equal hits, those of the earliest run count.
         """
-        txns, profiles, terms = self.rule_state(upto)
-        card_plan, passport_plan = plans if plans is not None else chunk_plans(txns, profiles)
-        fresh = self.fact(upto=upto, after=since).select(*TRANSACTION_COLUMNS)
-        fresh_owned = owned_transactions(fresh, profiles, self.card_count())
-        listed_now = self.blacklist(upto=upto, after=since).select(F.col("passport_num").alias("_lp")).distinct()
-        # Older transactions only: fresh ones are already covered above, and a
-        # hit must be counted once per transaction.
-        older = self.fact(upto=since).select(*TRANSACTION_COLUMNS)
-        relisted = owned_transactions(older, profiles.join(listed_now, profiles["passport_num"] == listed_now["_lp"],
-                                                           "left_semi"), self.card_count())
-        point = rules.point_rule_hits(fresh_owned, (1, 2, 3)).unionByName(
-            rules.point_rule_hits(relisted, (1,)))
-
-        cards = fresh.select(F.col("card_num").alias("_c")).distinct()
-        guessing = txns.join(cards, txns["card_num"] == cards["_c"], "left_semi")
-        guess_hits = rules.fraud_amount_guessing(owned_transactions(guessing, profiles, self.card_count()), gap=gap, chunks=card_plan)
-
-        attrs = ["terminal_id", "terminal_type", "terminal_city", "terminal_address"]
-        before_terms = current_rows(self.terminal_history(before=since + dt.timedelta(days=1))).select(*attrs)
-        now_terms = terms.select(*attrs)
-        changed = before_terms.exceptAll(now_terms).unionByName(now_terms.exceptAll(before_terms)).select(
-            F.col("terminal_id").alias("_t")).distinct()
-        at_changed = txns.join(changed, txns["terminal"] == changed["_t"], "left_semi").select("card_num")
-        touched_cards = fresh.select("card_num").unionByName(at_changed).distinct()
-        passports = profiles.join(touched_cards, "card_num", "left_semi").select(
-            F.col("passport_num").alias("_p")).distinct()
-        hop_profiles = profiles.join(passports, profiles["passport_num"].eqNullSafe(passports["_p"]), "left_semi")
-        hop_rows = enrich_with_terminal(owned_transactions(txns, hop_profiles, self.card_count()), terms)
-        hop_hits = rules.fraud_city_hop(hop_rows, gap=gap, chunks=passport_plan)
-        return rules.union_hits(point, hop_hits, guess_hits)
-
-    def _report(self, run: str, day: dt.date, report_ts: dt.datetime, gap: str, plans=None) -> None:
-        since = self.last_report_before(day)
-        hits = self.hits(day, gap, plans) if since is None else self.new_hit_candidates(day, since, gap, plans)
-        new = unreported(hits, self.report(before=day))
-        self._write(new.withColumn("report_dt", ntz_literal(report_ts)).select(*REPORT_COLUMNS), "report", f"run={run}")
+        loaded = [_run_date(r) for r in self.runs()]
+        reports = sorted({*days, *(d for d in loaded if self.done(d.isoformat(), "report"))})
+        first_report = [(d, next((r for r in reports if r >= d), None)) for d in sorted(set(loaded))]
+        # One row per day of the warehouse's life.
+        due = F.broadcast(self.spark.createDataFrame(
+            [(d, r.isoformat()) for d, r in first_report if r in days], "seen_on date, run string"))
+        listing = self.blacklist(dated=True).groupBy("passport_num").agg(
+            F.min("entry_dt").alias("listed_dt"), F.min("loaded_on").alias("listed_on"))
+        profiles = card_profiles(self.dimension("dim_cards"), self.dimension("dim_accounts"), self.dimension("dim_clients"))
+        owned = owned_transactions(self.fact(dated=True), profiles.join(listing, "passport_num", "left"), self.card_count())
+        new = owned.join(due, F.col("loaded_on") == F.col("seen_on"))
+        point = rules.point_rule_hits(new, (2, 3), ["run"]).unionByName(rules.point_rule_hits(
+            owned.join(due, F.greatest("loaded_on", "listed_on") == F.col("seen_on")), (1,), ["run"]))
+
+        def replayed(rows: DataFrame, key: str, changed: DataFrame) -> DataFrame:
+            """The rows stored by each run's day, for the keys that changed; ``sequence`` tells keys and runs apart."""
+            changed = changed.select(F.col(key).alias("_key"), "run").distinct()
+            return rows.join(changed, rows[key].eqNullSafe(changed["_key"]) & (F.col("loaded_on") <= F.col("run").cast("date"))).withColumn(
+                "sequence", F.concat("run", F.coalesce(F.concat(F.lit("="), "_key"), F.lit(""))))
+
+        guesses = rules.fraud_amount_guessing(replayed(owned, "card_num", new), gap, key="sequence", keep=["run"])
+        terminals = self.terminal_history()
+        placed = owned.join(terminals, owned["terminal"] == terminals["terminal_id"])
+        moved = placed.join(due, F.greatest("loaded_on", F.to_date("effective_from")) == F.col("seen_on"))
+        midnight = F.to_timestamp_ntz(F.concat("run", F.lit(" 00:00:00")))
+        in_service = replayed(placed.where("deleted_flg = 0"), "passport_num", moved).where(
+            midnight.between(F.col("effective_from"), F.col("effective_to")))
+        hops = rules.fraud_city_hop(in_service, gap, key="sequence", keep=["run"])
+        counted = point.unionByName(hops).unionByName(guesses).groupBy(*HIT_COLUMNS, "run").count()
+        first = counted.groupBy(*HIT_COLUMNS).agg(F.min(F.struct("run", "count")).alias("first"))
+        return first.select(*HIT_COLUMNS, "first.run", F.explode(F.sequence(F.lit(1), F.col("first.count")))).drop("col")
 
 
 def unreported(hits: DataFrame, report: DataFrame) -> DataFrame:
@@ -583,6 +561,8 @@ def seed_problems(holders: DataFrame, accounts: DataFrame, cards: DataFrame) ->
 
 
 
+# The step whose marker makes a feed's loaded rows visible.
+_LOAD_STEP = {feeds.TRANSACTIONS: "transactions", feeds.TERMINALS: "terminals_merged", feeds.BLACKLIST: "passport_blacklist"}
 _LOADED_TABLE = {feeds.TRANSACTIONS: FACT_TRANSACTIONS, feeds.TERMINALS: DIM_TERMINALS, feeds.BLACKLIST: FACT_BLACKLIST}
 
 
@@ -607,17 +587,3 @@ def _verdict_json(v: L.FileVerdict) -> dict:
 def _verdict_from_json(d: dict) -> L.FileVerdict:
     return L.FileVerdict(d["file_name"], d["feed"], dt.date.fromisoformat(d["file_date"]), d["accepted"], d["reason"])
 
-
-def chunk_plans(txns: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Hot-key plans for cards and passports from one pass over card and time columns."""
-    parts = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stats = key_stats(txns, "card_num", "trans_date").persist()
-    try:
-        card_plan = chunk_plan(stats, TXN_FEED["card_num"].dataType, parts)
-        owners = profiles.select(F.col("card_num").alias("_hk"), "passport_num")
-        pstats = stats.join(owners, "_hk").groupBy(F.col("passport_num").alias("_hk")).agg(
-            F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-        passport_plan = chunk_plan(pstats, TXN_FEED["card_num"].dataType, parts)
-    finally:
-        stats.unpersist()
-    return card_plan, passport_plan
