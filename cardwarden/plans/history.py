@@ -119,6 +119,27 @@ def terminal_moves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def turnover(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Number and amount of operations per day, place, terminal type, operation and result.
+
+    Each transaction counts at the place its terminal had at that time; the
+    place is null where no version of the terminal covers it.
+    """
+    placed = fact.join(history, (fact["terminal"] == history["terminal_id"]) & fact["trans_date"].between(
+        history["effective_from"], history["effective_to"]), "left")
+    return placed.groupBy(
+        F.to_date("trans_date").alias("day"), "terminal_city", "terminal_type", "oper_type", "oper_result").agg(
+        F.count("*").alias("transactions"), F.sum("amt").cast("decimal(26,2)").alias("amount"),
+        F.count_distinct("card_num").alias("cards"))
+
+
+def turnover_by_city_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily turnover over all loaded transactions."""
+    inp = read_inputs(spark, folder)
+    fact, _ = L.load_transaction_files(inp.txn_feed, inp.cards)
+    return turnover(fact, L.replay_terminal_snapshots(inp.terminal_snapshots).history)
+
+
 def history_violations(history: DataFrame) -> DataFrame:
     """Terminals whose versions break a type-2 law, one row per (terminal, law)."""
     sentinel = ntz_literal(SENTINEL)
