@@ -112,7 +112,7 @@ def fraud_invalid_contract(owned: DataFrame) -> DataFrame:
 
 
 def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None,
-              key: str = "passport_num", keep: Sequence[str] = ()) -> DataFrame:
+              key: str = "passport_num", keep: Sequence[str] = (), context: Sequence[str] = ()) -> DataFrame:
     """Every adjacent pair of one passport's transactions in different cities.
 
     The input is owned transactions joined to terminals in service (rows at
@@ -123,13 +123,14 @@ def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataF
     first row's passport, name and phone.
 
     ``key`` may name a finer sequence than the passport, such as a passport on
-    one day of a replay; ``keep`` names columns to carry along.
+    one day of a replay; ``keep`` names columns to carry along, and ``context``
+    columns whose earlier values ``keep`` may name (``prev_<column>_1``).
     """
     seq = previous_rows(
         owned_at_terminals,
         key=key,
         order=SEQUENCE_ORDER + TERMINAL_TIEBREAK,
-        columns=["trans_date", "terminal_city", "fio", "phone"],
+        columns=["trans_date", "terminal_city", "fio", "phone", *context],
         depth=1,
         chunks=chunks,
     )
@@ -159,20 +160,21 @@ def fraud_city_hop(owned_at_terminals: DataFrame, gap: str = COMPONENT, first_on
 
 
 def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None,
-                          key: str = "card_num", keep: Sequence[str] = ()) -> DataFrame:
+                          key: str = "card_num", keep: Sequence[str] = (), context: Sequence[str] = ()) -> DataFrame:
     """Code 5: three rejected attempts with falling amounts, then a success.
 
     Per card, row r hits when its three predecessors p3, p2, p1 are all
     REJECT, r is SUCCESS, amounts fall strictly p3 > p2 > p1 > r (none null),
     r is a WITHDRAW or PAYMENT (the predecessors' types do not matter), and
     every gap has minute component at most 20 (``component``) or is at most
-    20 minutes (``elapsed``).
+    20 minutes (``elapsed``).  ``key``, ``keep`` and ``context`` are those of
+    :func:`city_hops`, with three earlier rows.
     """
     seq = previous_rows(
         owned,
         key=key,
         order=SEQUENCE_ORDER,
-        columns=["amt", "trans_date", "oper_result"],
+        columns=["amt", "trans_date", "oper_result", *context],
         depth=3,
         chunks=chunks,
     )

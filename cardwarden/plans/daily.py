@@ -10,19 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import ntz_literal
 from cardwarden.operators import rules
+from cardwarden.operators.owners import blacklist_listing, card_profiles, current_rows
 from cardwarden.plans import fraud
 from cardwarden.plans import loads as L
-from cardwarden.plans.tables import Inputs, read_inputs
+from cardwarden.plans.tables import Inputs, read_inputs, read_table
 from cardwarden.plans.warehouse import FILE_NAME_FORMATS, Stop, Warehouse, unreported
-from cardwarden.schemas import REPORT, REPORT_COLUMNS, TERMINAL_HISTORY_COLUMNS, TRANSACTION_COLUMNS
+from cardwarden.schemas import HIT_COLUMNS, REPORT, REPORT_COLUMNS, TERMINAL_HISTORY_COLUMNS, TRANSACTION_COLUMNS
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
+from cardwarden.sources.delivered import feed_rows, sheets, with_problem
 
 
 def run_dates(inputs: Inputs) -> list[dt.date]:
@@ -37,18 +41,21 @@ def default_seed_ts(days: list[dt.date]) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day)
 
 
-def run_all_days(w: Warehouse, inputs: Inputs, gap: str = rules.COMPONENT) -> None:
+def run_all_days(w: Warehouse, inputs: Inputs, gap: str = rules.COMPONENT, days: list[dt.date] | None = None,
+                 unusable: Sequence[L.FileVerdict] = ()) -> None:
     """Create the warehouse, load the seed once, then load and report every delivery day in date order.
 
     Finished steps are skipped, so a repeated call resumes after a stop.
+    ``days`` and ``unusable`` name delivery days and rejected files that left
+    no rows in the feeds.
     """
-    days = run_dates(inputs)
+    days = days or run_dates(inputs)
     w.init()
     if not w.load_seed(inputs.holders, inputs.accounts, inputs.cards, default_seed_ts(days)):
         raise ValueError("the seed dimensions break a key, reference or length rule")
     if not all(w.done(d.isoformat(), "finished") for d in days):
         verdicts = (L.transaction_verdicts(inputs.txn_feed, inputs.cards) + L.terminal_verdicts(inputs.terminal_snapshots)
-                    + L.blacklist_verdicts(inputs.blacklist_feed))
+                    + L.blacklist_verdicts(inputs.blacklist_feed) + list(unusable))
         w.load_days(verdicts, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
         w.report_days(days, gap)
     w.write_freshness_table()
@@ -70,6 +77,66 @@ def record_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return _finished_warehouse(spark, folder).freshness()
 
 
+def publish_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the warehouse's tables to SQL after the daily runs; returns each table's columns and row count."""
+    counts = [
+        spark.table(name).agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), F.array(*[F.lit(c) for c in sorted(spark.table(name).columns)]).alias("columns"), "rows")
+        for name in _finished_warehouse(spark, folder).publish()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def current_hits(w: Warehouse, gap: str = rules.COMPONENT) -> DataFrame:
+    """All hits of the five rules on the warehouse as it stands, reported or not."""
+    profiles = card_profiles(w.dimension("dim_cards"), w.dimension("dim_accounts"), w.dimension("dim_clients"),
+                             blacklist_listing(w.blacklist()))
+    return fraud.fraud_hits(fraud.RuleInputs(w.fact(), profiles, current_rows(w.terminal_history()), w.card_count()), gap)
+
+
+def reconcile(report: DataFrame, hits: DataFrame) -> DataFrame:
+    """Distinct hits that only one side has: ``outdated`` (reported only) or ``unreported``; nulls are equal."""
+    sides = report.select(*HIT_COLUMNS, "report_dt", F.lit(True).alias("_reported")).unionByName(
+        hits.select(*HIT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("report_dt"), F.lit(False).alias("_reported")))
+    per_hit = sides.groupBy(*HIT_COLUMNS).agg(
+        F.bool_or("_reported").alias("_reported"), F.bool_and("_reported").alias("_only"), F.min("report_dt").alias("first_report_dt"))
+    return per_hit.where(F.col("_only") | ~F.col("_reported")).select(
+        *HIT_COLUMNS, F.when(F.col("_only"), F.lit("outdated")).otherwise(F.lit("unreported")).alias("status"), "first_report_dt")
+
+
+def reconcile_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the accumulated report and a fresh run of the rules disagree, after the daily runs."""
+    w = _finished_warehouse(spark, folder)
+    return reconcile(w.report(), current_hits(w))
+
+
+def run_files(w: Warehouse, delivered: DataFrame, holders: DataFrame, accounts: DataFrame, cards: DataFrame) -> None:
+    """The daily runs over delivered files (``file_name``, ``content``), each loaded once.
+
+    Rows are decoded once and kept as tables.  Files that can't be used as a
+    whole are rejected and kept as delivered in ``unusable_files``.
+    """
+    unusable, days, rows = [], set(), {}
+    for feed in feeds.FEEDS:
+        files = with_problem(sheets(delivered, feed), feed)
+        for f in files.select("file_name", "file_date", "problem").collect():  # one row per file
+            days.add(f["file_date"])
+            if f["problem"] is not None:
+                unusable.append(L.FileVerdict(f["file_name"], feed, f["file_date"], False, f["problem"]))
+        rows[feed] = w.spark.read.parquet(w._write(feed_rows(files, feed), f"delivered_{feed}"))
+    if unusable:
+        w._write(delivered.where(F.col("file_name").isin([v.file_name for v in unusable])), "unusable_files")
+    inputs = Inputs(holders, accounts, cards, rows[feeds.TRANSACTIONS], rows[feeds.TERMINALS], rows[feeds.BLACKLIST])
+    run_all_days(w, inputs, days=sorted(days), unusable=unusable)
+
+
+def run_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after the daily runs over the delivered text files and workbooks."""
+    w = Warehouse(spark, fresh_dir(spark, "delivered"))
+    run_files(w, *[read_table(spark, folder, name) for name in ("delivered_files", "holders", "accounts", "cards")])
+    return w.report().select(*REPORT_COLUMNS)
+
+
 def run_with_stops(spark: SparkSession, inputs: Inputs, points: list[str]) -> Warehouse:
     """Run all days, stopped once at each of ``points`` and restarted until done."""
     root, pending = fresh_dir(spark, "resume"), list(points)

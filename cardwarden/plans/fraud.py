@@ -103,6 +103,31 @@ def fraud_hits(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
     )
 
 
+def hit_evidence(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
+    """The transactions behind every hit, one row each, oldest first (``position`` from 1).
+
+    One transaction for codes 1 to 3, the two of a hop for code 4 (all hops at
+    a group's earliest time), the four of a run for code 5.
+    """
+    behind = F.struct(*TRANSACTION_COLUMNS)
+    owned = ri.owned.withColumn("txn", behind)
+    point = rules.point_rule_hits(owned, (1, 2, 3), ["txn"]).withColumn("behind", F.array("txn"))
+    hops = rules.city_hops(ri.owned_at_terminals.withColumn("txn", behind), gap, ri.chunk_plans()[1],
+                           keep=["prev_txn_1", "txn"], context=["txn"])
+    first = hops.groupBy(F.col("passport").alias("_p"), F.col("fio").alias("_f"), F.col("phone").alias("_t")).agg(
+        F.min("event_dt").alias("_first"))
+    hops = hops.join(first, F.col("passport").eqNullSafe(F.col("_p")) & F.col("fio").eqNullSafe(F.col("_f"))
+                     & F.col("phone").eqNullSafe(F.col("_t")) & (F.col("event_dt") == F.col("_first")), "left_semi")
+    guesses = rules.fraud_amount_guessing(owned, gap, ri.chunk_plans()[0], context=["txn"],
+                                          keep=["prev_txn_3", "prev_txn_2", "prev_txn_1", "txn"])
+    parts = [point, hops.withColumn("behind", F.array("prev_txn_1", "txn")),
+             guesses.withColumn("behind", F.array("prev_txn_3", "prev_txn_2", "prev_txn_1", "txn"))]
+    hit = ["event_code", "event_dt", "passport", "fio", "phone"]
+    rows = [p.select(*hit, F.posexplode("behind").alias("_pos", "txn")) for p in parts]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).select(
+        *hit, (F.col("_pos") + 1).cast("int").alias("position"), "txn.*")
+
+
 # ---- jobs over an input folder -------------------------------------------------
 
 
@@ -142,6 +167,11 @@ def all_fraud_hits(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_hits(rule_inputs(read_inputs(spark, folder)))
 
 
+def fraud_hit_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """For investigators: every hit with the transactions that triggered it."""
+    return hit_evidence(rule_inputs(read_inputs(spark, folder)))
+
+
 def transactions_with_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with its card, account and client details."""
     inp = read_inputs(spark, folder)

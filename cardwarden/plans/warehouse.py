@@ -55,6 +55,7 @@ from cardwarden.schemas import (
     FRESHNESS,
     FRESHNESS_TABLES,
     HIT_COLUMNS,
+    METADATA,
     NEVER_LOADED,
     REPORT,
     REPORT_COLUMNS,
@@ -314,6 +315,27 @@ class Warehouse:
         """Materialize the freshness table from the recorded stamps."""
         self._write(self.freshness().coalesce(1), "freshness", "current")
 
+    def staging(self, feed: str) -> DataFrame:
+        """Typed rows of the feed's newest file at the last load of many days."""
+        schema, path = self.TABLES[f"stg_{feed}"], self.data_path(f"stg_{feed}", "latest")
+        return self.spark.createDataFrame([], schema) if path is None else self.spark.read.schema(schema).parquet(path)
+
+    def rejected(self, feed: str, schema) -> DataFrame:
+        """Rows of the feed's rejected files, as delivered."""
+        return self._read_marked(f"rejected_{feed}", f"verdict_{feed}", schema)
+
+    def publish(self) -> list[str]:
+        """Open the finished tables to SQL in this session, as views under their own names."""
+        tables = {
+            DIM_CLIENTS: self.dimension("dim_clients"), DIM_ACCOUNTS: self.dimension("dim_accounts"),
+            DIM_CARDS: self.dimension("dim_cards"), DIM_TERMINALS: self.terminal_history(),
+            FACT_TRANSACTIONS: self.fact(), FACT_BLACKLIST: self.blacklist(),
+            REPORT: self.report(), METADATA: self.freshness(),
+        }
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return list(tables)
+
     # ---- the daily run -------------------------------------------------------
 
     def run_day(self, day: dt.date, txn_feed: DataFrame, terminal_snapshots: DataFrame, blacklist_feed: DataFrame,
@@ -370,6 +392,13 @@ class Warehouse:
         for feed, source in ((feeds.TRANSACTIONS, txn_feed), (feeds.TERMINALS, terminal_snapshots), (feeds.BLACKLIST, blacklist_feed)):
             if files := of(feed, False):
                 self._write_runs(rows_of(source, feed, files).withColumn("run", run).drop("file_date"), f"rejected_{feed}")
+        for feed, typed in ((feeds.TRANSACTIONS, lambda: L.typed_transactions(feeds.routed(txn_feed, feeds.TRANSACTIONS))),
+                            (feeds.TERMINALS, lambda: feeds.read_terminals(terminal_snapshots)),
+                            (feeds.BLACKLIST, lambda: feeds.read_blacklist(blacklist_feed))):
+            if any(v.feed == feed for v in todo):
+                newest = max((v for v in verdicts if v.feed == feed), key=lambda v: v.file_date)
+                columns = [f.name for f in self.TABLES[f"stg_{feed}"].fields]
+                self._write(typed().where(F.col("file_name") == newest.file_name).select(*columns), f"stg_{feed}", "latest")
         # Latest first: the newest terminal history must be visible before the days that it covers.
         for v in sorted(todo, key=lambda v: v.file_date, reverse=True):
             if v.accepted:
@@ -402,6 +431,8 @@ class Warehouse:
         loader = {feeds.TRANSACTIONS: self._load_transactions, feeds.TERMINALS: self._load_terminals,
                   feeds.BLACKLIST: self._load_blacklist}[feed]
         v = loader(run, day, name, rows, load_ts, cards)
+        if not v.accepted:
+            self._write(rows, f"rejected_{feed}", f"run={run}")
         self.mark(run, step, json.dumps(_verdict_json(v)))
         return v
 

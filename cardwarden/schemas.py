@@ -57,6 +57,7 @@ DIM_CARDS = "DWH_DIM_CARDS_HIST"
 DIM_ACCOUNTS = "DWH_DIM_ACCOUNTS_HIST"
 DIM_CLIENTS = "DWH_DIM_CLIENTS_HIST"
 REPORT = "REP_FRAUD"
+METADATA = "META_DATA"
 FRESHNESS_TABLES = (
     FACT_TRANSACTIONS,
     FACT_BLACKLIST,
