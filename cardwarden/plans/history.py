@@ -14,23 +14,40 @@ from pyspark.sql import functions as F
 from cardwarden.functions.columns import ntz_literal
 from cardwarden.operators.owners import current_rows
 from cardwarden.plans import loads as L
-from cardwarden.plans.tables import read_inputs
-from cardwarden.schemas import SENTINEL, TERMINAL_ATTRS, TRANSACTION_COLUMNS
+from cardwarden.plans.tables import Inputs, read_inputs
+from cardwarden.plans.warehouse import Warehouse
+from cardwarden.schemas import SENTINEL, TERMINAL_ATTRS
+from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
 
 
+def _loaded(spark: SparkSession, inputs: Inputs, verdicts: list[L.FileVerdict]) -> Warehouse:
+    """A new warehouse with the judged files loaded and its freshness table written."""
+    w = Warehouse(spark, fresh_dir(spark, "loads"))
+    w.load_days(verdicts, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
+    w.write_freshness_table()
+    return w
+
+
 def load_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every transaction file into a stored fact table; returns the table."""
     inp = read_inputs(spark, folder)
-    fact, _ = L.load_transaction_files(inp.txn_feed, inp.cards)
-    return fact.select(*TRANSACTION_COLUMNS)
+    return _loaded(spark, inp, L.transaction_verdicts(inp.txn_feed, inp.cards)).fact()
 
 
 def load_blacklist_files(spark: SparkSession, folder: str) -> DataFrame:
-    stored, _ = L.load_blacklist_files(read_inputs(spark, folder).blacklist_feed)
-    return stored.select("passport_num", "entry_dt")
+    """Load every blacklist file into a stored table of passports; returns the table."""
+    inp = read_inputs(spark, folder)
+    return _loaded(spark, inp, L.blacklist_verdicts(inp.blacklist_feed)).blacklist()
 
 
 def load_terminal_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every terminal snapshot into a stored history; returns the history."""
+    inp = read_inputs(spark, folder)
+    return _loaded(spark, inp, L.terminal_verdicts(inp.terminal_snapshots)).terminal_history()
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
     return L.replay_terminal_snapshots(read_inputs(spark, folder).terminal_snapshots).history
 
 
@@ -39,7 +56,7 @@ def load_terminal_snapshots_null_safe(spark: SparkSession, folder: str) -> DataF
 
 
 def current_terminals(spark: SparkSession, folder: str) -> DataFrame:
-    hist = load_terminal_snapshots(spark, folder)
+    hist = _history(spark, folder)
     return current_rows(hist).select("terminal_id", *TERMINAL_ATTRS, "effective_from")
 
 
@@ -110,7 +127,7 @@ def terminal_moves(spark: SparkSession, folder: str) -> DataFrame:
     A terminal has at most one version per applied snapshot, so each window
     partition is bounded by the number of snapshot files.
     """
-    hist = load_terminal_snapshots(spark, folder).where(F.col("deleted_flg") == 0)
+    hist = _history(spark, folder).where(F.col("deleted_flg") == 0)
     w = Window.partitionBy("terminal_id").orderBy("effective_from")
     seq = hist.withColumn("from_city", F.lag("terminal_city").over(w))
     moved = seq.where(F.col("from_city") != F.col("terminal_city"))
@@ -177,7 +194,7 @@ def history_violations(history: DataFrame) -> DataFrame:
 
 
 def check_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    return history_violations(load_terminal_snapshots(spark, folder))
+    return history_violations(_history(spark, folder))
 
 
 def transactions_with_terminal_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators import validation as V
 from cardwarden.plans import loads as L
-from cardwarden.plans.tables import read_inputs
+from cardwarden.plans.tables import read_inputs, stored
 from cardwarden.schemas import (
     ACCOUNT_LENGTHS,
     BLACKLIST_LENGTHS,
@@ -116,18 +116,18 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per routed file, the verdict of its daily load and the first failing check."""
+    """Per routed file, the verdict of its daily load and the first failing check; stored as an audit table."""
     inp = read_inputs(spark, folder)
     verdicts = (
         L.transaction_verdicts(inp.txn_feed, inp.cards)
         + L.terminal_verdicts(inp.terminal_snapshots)
         + L.blacklist_verdicts(inp.blacklist_feed)
     )
-    return L.verdict_frame(spark, verdicts)
+    return stored(L.verdict_frame(spark, verdicts), "file-verdicts")
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction rows breaking a row-level rule, one row per reason."""
+    """Transaction rows breaking a row-level rule, one row per reason; stored as a table for review."""
     inp = read_inputs(spark, folder)
     rows = feeds.routed(inp.txn_feed, feeds.TRANSACTIONS)
     flagged = L.transaction_row_flags(rows, inp.cards)
@@ -148,10 +148,10 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
         "length": F.col("f_length"),
     }
     picked = F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in reasons.items()]), lambda x: x.isNotNull())
-    return j.select(
+    return stored(j.select(
         "transaction_id", "file_name", F.explode(picked).alias("reason"),
         "transaction_date", "card_num", "oper_type", "amount", "oper_result", "terminal",
-    )
+    ), "quarantined-rows")
 
 
 def relisted_passports(spark: SparkSession, folder: str) -> DataFrame:

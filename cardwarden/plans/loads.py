@@ -131,8 +131,10 @@ def transaction_file_checks(txn_feed: DataFrame, cards: DataFrame) -> tuple[list
     id_files = rows.where(F.col("transaction_id").isNotNull()).select("transaction_id", "file_name", "file_date").distinct()
     shared = (
         id_files.groupBy("transaction_id")
-        .agg(F.collect_set(F.struct("file_date", "file_name")).alias("fs"))
+        .agg(F.sort_array(F.collect_set(F.struct("file_date", "file_name"))).alias("fs"))
         .where(F.size("fs") > 1)
+        .select("fs")
+        .distinct()  # many ids share one list of files
     )
     pairs = (
         shared.select(F.explode("fs").alias("a"), "fs")

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.session import fresh_dir
+
 INPUT_TABLES = ("holders", "accounts", "cards", "txn_feed", "terminal_snapshots", "blacklist_feed")
 
 
@@ -19,6 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a result as a table of its own on the shared storage, and read it back."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The six raw inputs of the card warehouse."""
