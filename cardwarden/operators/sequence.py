@@ -10,9 +10,10 @@ the window semantics exactly but splits hot keys:
    more rows than half an average shuffle partition.  There are at most
    ``2 * P`` such keys for ``P`` shuffle partitions, so their statistics are
    collected and broadcast with a proven size bound.
-2. Rows of a hot key are cut into chunks by equal-width ranges of the first
-   order column (a timestamp, nulls last in their own final chunk); rows of
-   other keys stay in chunk 0.  A single window partitioned by
+2. Rows of a hot key are cut into chunks at approximate percentiles of the
+   first order column (a timestamp, nulls last in their own final chunk), so
+   that stray dates and bursts still give even chunks; rows of other keys
+   stay in chunk 0.  A single window partitioned by
    ``(key, chunk)`` then computes in-chunk lags.
 3. The last ``depth`` rows of every hot chunk form a small context table
    (bounded by the number of chunks), which supplies the predecessors of a
@@ -60,59 +61,51 @@ def plain_previous(
     return out
 
 
-def key_stats(df: DataFrame, key: str, time_col: str) -> DataFrame:
-    """Per-key row count and time range ``(_hk, _n, _lo, _hi)``, partially aggregated."""
-    secs = seconds_between(_epoch(), F.col(time_col))
-    return df.groupBy(F.col(key).alias("_hk")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi")
-    )
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Per-key row count ``(_hk, _n)``, partially aggregated."""
+    return df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def chunk_plan(stats: DataFrame, key_type: T.DataType, partitions: int) -> DataFrame:
-    """Chunking plan for the keys too large for one task, from :func:`key_stats` rows.
+def chunk_plan(counts: DataFrame, rows: DataFrame, key: str, time_col: str, partitions: int) -> DataFrame:
+    """Chunking plan for the keys of ``rows`` too large for one task, from their :func:`key_counts`.
 
-    A key is hot when it holds more than ``total / (2 * partitions)`` rows;
-    it is cut into ``ceil(n / that)`` time chunks.  There are at most
-    ``2 * partitions`` hot keys, so the plan is collected and returned as a
-    small local DataFrame ``(_hk, _lo, _width, _chunks)``.  The statistics
+    A key is hot when it holds more than ``total / (2 * partitions)`` rows.
+    There are at most ``2 * partitions`` hot keys with as many boundaries
+    each, so the plan is collected and returned as a small local DataFrame
+    ``(_hk, _bounds)``: ascending seconds at which chunks begin.  The
+    boundaries come from a partially aggregated sketch over the hot rows and
     only steer balance: any plan gives the same, exact result.
     """
-    spark = stats.sparkSession
-    schema = T.StructType(
-        [
-            T.StructField("_hk", key_type),
-            T.StructField("_lo", T.LongType()),
-            T.StructField("_width", T.LongType()),
-            T.StructField("_chunks", T.LongType()),
-        ]
-    )
+    spark, key_type = rows.sparkSession, rows.schema[key].dataType
+    schema = T.StructType([T.StructField("_hk", key_type), T.StructField("_bounds", T.ArrayType(T.LongType()))])
     # Every hot key is among the 2 * partitions largest, so one job returns
     # those candidates and the total (the shared aggregation is reused).
-    top = stats.orderBy(F.col("_n").desc()).limit(2 * partitions).withColumns(
-        {"_total": F.lit(None).cast("bigint"), "_is_total": F.lit(False)}
-    )
-    total_row = stats.agg(F.sum("_n").alias("_total")).select(
-        F.lit(None).cast(key_type).alias("_hk"), F.lit(None).cast("bigint").alias("_n"),
-        F.lit(None).cast("bigint").alias("_lo"), F.lit(None).cast("bigint").alias("_hi"), "_total",
-        F.lit(True).alias("_is_total"),
-    )
+    top = counts.orderBy(F.col("_n").desc()).limit(2 * partitions).withColumn("_is_total", F.lit(False))
+    total_row = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(None).cast(key_type).alias("_hk"), "_n", F.lit(True).alias("_is_total"))
     got = top.unionByName(total_row).collect()
-    total = next((r["_total"] for r in got if r["_is_total"]), 0) or 0
+    total = next((r["_n"] for r in got if r["_is_total"]), 0) or 0
     target = max(1, total // (2 * partitions))
-    hot = [r for r in got if not r["_is_total"] and r["_n"] > target]
-    rows = []
-    for r in hot:
-        chunks = max(1, math.ceil(r["_n"] / target))
-        lo = r["_lo"] if r["_lo"] is not None else 0
-        span = (r["_hi"] - lo + 1) if r["_hi"] is not None else 1
-        width = max(1, math.ceil(span / chunks))
-        rows.append((r["_hk"], lo, width, chunks))
-    return spark.createDataFrame(rows, schema)
+    hot = {r["_hk"]: math.ceil(r["_n"] / target) for r in got if not r["_is_total"] and r["_n"] > target}
+    if not hot:
+        return spark.createDataFrame([], schema)
+    most = max(hot.values())
+    secs = seconds_between(_epoch(), F.col(time_col))
+    marks = F.percentile_approx(secs, [i / most for i in range(1, most)], 100 * most)
+    bounds = rows.where(_is_one_of(key, list(hot))).groupBy(F.col(key).alias("_hk")).agg(marks.alias("_bounds")).collect()
+    return spark.createDataFrame([(r["_hk"], sorted(set(r["_bounds"] or []))) for r in bounds], schema)
+
+
+def _is_one_of(key: str, values: list) -> Column:
+    """Null-safe membership of a column in a short list."""
+    listed = [v for v in values if v is not None]
+    found = F.coalesce(F.col(key).isin(listed), F.lit(False)) if listed else F.lit(False)
+    return found if len(listed) == len(values) else found | F.col(key).isNull()
 
 
 def hot_key_chunks(df: DataFrame, key: str, time_col: str, partitions: int | None = None) -> DataFrame:
-    """Chunking plan computed from ``df`` itself (one extra pass over it)."""
-    return chunk_plan(key_stats(df, key, time_col), df.schema[key].dataType, partitions or _shuffle_partitions(df))
+    """Chunking plan computed from ``df`` itself (a count of all rows, then a sketch over the hot ones)."""
+    return chunk_plan(key_counts(df, key), df, key, time_col, partitions or _shuffle_partitions(df))
 
 
 def previous_rows(
@@ -138,21 +131,18 @@ def previous_rows(
     hot = [r["_hk"] for r in chunks.select("_hk").collect()]
     if not hot:
         return plain_previous(df, key, order, columns, depth, descending)
-    listed = [h for h in hot if h is not None]
-    is_hot = F.col(key).isin(listed) if listed else F.lit(False)
-    if len(listed) < len(hot):
-        is_hot = is_hot | F.col(key).isNull()
+    is_hot = _is_one_of(key, hot)
     time_col = order[0]
     secs = seconds_between(_epoch(), F.col(time_col))
     plan = F.broadcast(chunks)
     tagged = df.join(plan, df[key].eqNullSafe(plan["_hk"]), "left")
-    offset = F.floor((secs - F.col("_lo")) / F.col("_width")) + F.lit(1)
     # Chunk numbers follow the row order: ascending time, nulls in a last chunk.
-    chunk_asc = F.when(secs.isNull(), F.col("_chunks") + F.lit(1)).otherwise(F.least(offset, F.col("_chunks")))
-    chunk = F.when(F.col("_hk").isNull() & F.col("_chunks").isNull(), F.lit(0)).otherwise(
-        (F.col("_chunks") + F.lit(2) - chunk_asc) if descending else chunk_asc
+    begun = F.size(F.filter("_bounds", lambda start: start <= secs))
+    chunk_asc = F.when(secs.isNull(), F.size("_bounds") + F.lit(2)).otherwise(begun + F.lit(1))
+    chunk = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+        (F.size("_bounds") + F.lit(3) - chunk_asc) if descending else chunk_asc
     )
-    tagged = tagged.withColumn("_chunk", chunk.cast("bigint")).drop("_hk", "_lo", "_width", "_chunks")
+    tagged = tagged.withColumn("_chunk", chunk.cast("bigint")).drop("_hk", "_bounds")
 
     # An explicit exchange on (key, chunk): reusing an upstream partitioning
     # on the key alone would put a hot key back into a single task.

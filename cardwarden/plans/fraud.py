@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwarden.operators import rules
 from cardwarden.operators.owners import (
@@ -27,7 +26,7 @@ from cardwarden.operators.owners import (
     enrich_with_terminal,
     owned_transactions,
 )
-from cardwarden.operators.sequence import chunk_plan, key_stats, previous_rows
+from cardwarden.operators.sequence import chunk_plan, key_counts, previous_rows
 from cardwarden.plans.tables import Inputs, read_inputs
 from cardwarden.schemas import TRANSACTION_COLUMNS
 from cardwarden.sources.feeds import TERMINALS, latest_file_rows, read_blacklist, read_transactions, routed
@@ -37,9 +36,9 @@ from cardwarden.functions.columns import seconds_between
 class RuleInputs:
     """Typed transactions, card profiles and terminals in service: the start of every rule.
 
-    The chunking plans for hot cards and hot passports both come from one
-    cheap pass over the transactions' card and time columns, aggregated per
-    card and then mapped to passports through the (dimension-sized) profiles.
+    The chunking plans for hot cards and hot passports share one count per
+    card, mapped to passports through the (dimension-sized) profiles; each
+    then sketches the times of its hot rows.
     """
 
     def __init__(self, txns: DataFrame, profiles: DataFrame, terminals: DataFrame, profile_rows: int | None = None):
@@ -61,18 +60,14 @@ class RuleInputs:
         """Hot-key plans ``(cards, passports)`` for :func:`previous_rows`."""
         if self._plans is None:
             parts = int(self.txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            card_stats = key_stats(self.txns, "card_num", "trans_date").persist()
+            per_card = key_counts(self.txns, "card_num").persist()
             try:
-                cards = chunk_plan(card_stats, T.StringType(), parts)
+                cards = chunk_plan(per_card, self.txns, "card_num", "trans_date", parts)
                 owners = self.profiles.select(F.col("card_num").alias("_hk"), "passport_num")
-                passport_stats = (
-                    card_stats.join(owners, "_hk")
-                    .groupBy(F.col("passport_num").alias("_hk"))
-                    .agg(F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-                )
-                passports = chunk_plan(passport_stats, T.StringType(), parts)
+                per_passport = per_card.join(owners, "_hk").groupBy(F.col("passport_num").alias("_hk")).agg(F.sum("_n").alias("_n"))
+                passports = chunk_plan(per_passport, self.owned, "passport_num", "trans_date", parts)
             finally:
-                card_stats.unpersist()
+                per_card.unpersist()
             self._plans = (cards, passports)
         return self._plans
 

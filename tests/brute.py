@@ -170,3 +170,26 @@ def replay_terminals(rows, null_safe=False):
         hist.extend(new_rows)
     cols = ("terminal_id",) + attrs + ("effective_from", "effective_to", "deleted_flg")
     return verdicts, [tuple(h[c] for c in cols) for h in hist], changes
+
+
+def replay_repair(rows, card_nums):
+    """Repair the rejected transaction files one by one: the rows appended, with their file's name."""
+    verdicts, fact = replay_transactions(rows, card_nums)
+    stored, appended = {r[0] for r in fact}, []
+    for d, name, rs in files_of(rows, "transactions"):
+        if verdicts[name][2] == "accepted":
+            continue
+        sound = set()
+        for r in rs:
+            # A file of this row alone is accepted exactly when the row breaks no row-level rule.
+            alone, _ = replay_transactions([r], card_nums)
+            if r["transaction_id"] not in stored and alone[name][2] == "accepted":
+                sound.add(tuple(r.items()))
+        versions = [dict(r) for r in sound]
+        ids = [r["transaction_id"] for r in versions]
+        for r in versions:
+            if ids.count(r["transaction_id"]) == 1:
+                stored.add(r["transaction_id"])
+                appended.append((r["transaction_id"], parse_ts(r["transaction_date"]), r["card_num"], r["oper_type"],
+                                 parse_amt(r["amount"]), r["oper_result"], r["terminal"], name))
+    return appended

@@ -52,3 +52,17 @@ def test_sparse_chunks_take_context_from_further_back(spark):
     assert spark_rows(got.select(*sel)) == spark_rows(want.select(*sel))
     first_b = got.where(F.col("id") == 100).select("prev_id_1", "prev_id_2", "prev_id_3").first()
     assert tuple(first_b) == (49, 48, 47)
+
+
+def test_stray_date_and_burst_still_give_even_chunks(spark):
+    burst = dt.datetime(2025, 3, 1)
+    times = [dt.datetime(1970, 1, 1)] + [burst + dt.timedelta(seconds=i) for i in range(2000)]
+    df = spark.createDataFrame([(i, "hot", t) for i, t in enumerate(times)], "id long, k string, ts timestamp_ntz")
+    bounds = hot_key_chunks(df, "k", "ts", partitions=4).first()["_bounds"]
+    epoch = dt.datetime(1970, 1, 1)
+    seconds = [(t - epoch).total_seconds() for t in times]
+    sizes = [sum(1 for s in seconds if sum(b <= s for b in bounds) == i) for i in range(len(bounds) + 1)]
+    assert sum(sizes) == 2001 and max(sizes) < 1.2 * 2001 / 8
+    got = previous_rows(df, "k", ["ts", "id"], ["id"], 2, chunks=hot_key_chunks(df, "k", "ts", partitions=4))
+    want = plain_previous(df, "k", ["ts", "id"], ["id"], 2)
+    assert spark_rows(got.select("id", "prev_id_1", "prev_id_2")) == spark_rows(want.select("id", "prev_id_1", "prev_id_2"))
