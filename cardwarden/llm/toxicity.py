@@ -1,6 +1,7 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Tokens are word stems.  Their weights are log-odds between toxic and clean
+Tokens are whole words, or short character sequences in scripts that put no
+spaces between words.  Their weights are log-odds between toxic and clean
 labelled documents under a Dirichlet prior.  One linear scan finds all maximal
 segments of positive weight in a text; extreme-value statistics of the best
 segments by chance turn their scores into one calibrated document score.
@@ -9,6 +10,7 @@ segments by chance turn their scores into one calibrated document score.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,18 +22,32 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.common import saved
 
-STEM = 4
 PRIOR = 10.0
 MIN_COUNT = 3
 MIN_WEIGHT = 1.0
 TRAINING_ROWS = 100_000
 THRESHOLD = 0.7
-TOKEN = re.compile(r"[^\W\d_]+")
+# Vowel signs and accents that are characters of their own belong to the word around them.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c)[0] == "M")
+WORD = re.compile(rf"[^\W\d_]+(?:[{MARKS}]+[^\W\d_]*)*")
+# Scripts without spaces between words: Han and kana, where a word has about two
+# characters, and the alphabets of Southeast Asia, where it has about four.
+HAN = "\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+THAI = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua9e0-\ua9ff\uaa60-\uaadf"
+UNSPACED = re.compile(f"[{HAN}{THAI}]")
+PARTS = re.compile(f"([{HAN}]+)|([{THAI}]+)|[^{HAN}{THAI}]+")
 
 
 def tokens(text: str) -> list[str]:
-    """Lower-case letter runs, cut to their stems."""
-    return [w[:STEM] for w in TOKEN.findall(text.lower())]
+    """Whole lower-case words; in scripts without spaces, all overlapping sequences of 2 or 4 characters."""
+    words = WORD.findall(text.lower())
+    if text.isascii() or not UNSPACED.search(text):
+        return words
+    found = []
+    for part in (p for w in words for p in PARTS.finditer(w)):
+        run, n = part[0], 2 if part[1] else 4 if part[2] else len(part[0])
+        found += [run[i:i + n] for i in range(max(1, len(run) - n + 1))]
+    return found
 
 
 def segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
@@ -62,7 +78,7 @@ def segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int,
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of toxic stems, the weight of any other token, and the calibration."""
+    """Weights of toxic tokens, the weight of any other token, and the calibration."""
 
     weights: dict[str, float]
     gap: float
@@ -86,28 +102,34 @@ class ToxicityModel:
 
 
 def token_counts(rows: DataFrame) -> DataFrame:
-    """Per stem: occurrences in toxic and in clean rows (text, toxic)."""
+    """Per token: occurrences in clean and in toxic rows (text, toxic), and the number of such rows that have it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (Counter(), Counter())
+        counts, texts = (Counter(), Counter()), (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-                counts[toxic.as_py()].update(tokens(text.as_py() or ""))
+                found = Counter(tokens(text.as_py() or ""))
+                counts[toxic.as_py()].update(found)
+                texts[toxic.as_py()].update(found.keys())
         seen = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen, pa.string()), *(pa.array([c[t] for t in seen], pa.int64()) for c in counts)], ["token", "clean", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), *(pa.array([c[t] for t in seen], pa.int64()) for c in counts + texts)],
+                                         ["token", "clean", "toxic", "clean_texts", "toxic_texts"])
 
-    return rows.select("text", "toxic").mapInArrow(run, "token string, clean long, toxic long").groupBy("token").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return rows.select("text", "toxic").mapInArrow(run, "token string, clean long, toxic long, clean_texts long, toxic_texts long").groupBy("token").agg(
+        *(F.sum(c).alias(c) for c in ("clean", "toxic", "clean_texts", "toxic_texts")))
 
 
-def token_weights(counts: DataFrame) -> ToxicityModel:
-    """Log-odds of each stem with a Dirichlet prior in proportion to its overall frequency.
+def token_weights(counts: DataFrame, toxic_share: float) -> ToxicityModel:
+    """Log-odds of each token with a Dirichlet prior in proportion to its overall frequency.
 
-    Only stems that speak for toxicity are kept, and counted in at least
-    MIN_COUNT toxic places; the others share one small negative weight.
+    Only tokens that speak for toxicity are kept, and counted in at least
+    MIN_COUNT toxic places; the others share one small negative weight.  Most
+    words are rare, and some rare ones meet only toxic texts by accident.  So a
+    token must also lie in toxic texts more often than ``toxic_share``, the
+    share of toxic texts, lets expect of any one token in the whole vocabulary
+    (Chernoff's bound).
     """
-    clean, toxic = (float(x or 0) for x in counts.agg(F.sum("clean"), F.sum("toxic")).first())
+    clean, toxic, vocabulary = (float(x or 0) for x in counts.agg(F.sum("clean"), F.sum("toxic"), F.count("token")).first())
     if not clean or not toxic:
         return ToxicityModel({}, 1.0)
     prior = PRIOR * (F.col("clean") + F.col("toxic")) / (clean + toxic)
@@ -115,8 +137,14 @@ def token_weights(counts: DataFrame) -> ToxicityModel:
     def log_odds(column: str, total: float):
         return F.log((F.col(column) + prior) / (total + PRIOR - F.col(column) - prior))
 
+    def surprise(column: str, share: float):
+        n = F.col(column)
+        return F.when(n > 0, n * F.log(n / (F.col("clean_texts") + F.col("toxic_texts")) / share)).otherwise(0.0)
+
     weighed = counts.withColumn("weight", log_odds("toxic", toxic) - log_odds("clean", clean))
-    chosen = weighed.where((F.col("weight") >= MIN_WEIGHT) & (F.col("toxic") >= MIN_COUNT)).select("token", "weight", "toxic", "clean").collect()
+    by_chance = (F.col("toxic_texts") <= toxic_share * (F.col("clean_texts") + F.col("toxic_texts"))) | (
+        surprise("toxic_texts", toxic_share) + surprise("clean_texts", 1 - toxic_share) < float(np.log(vocabulary)))
+    chosen = weighed.where((F.col("weight") >= MIN_WEIGHT) & (F.col("toxic") >= MIN_COUNT) & ~by_chance).select("token", "weight", "toxic", "clean").collect()
     share = [sum(r[c] for r in chosen) / n for c, n in (("toxic", toxic), ("clean", clean))]
     return ToxicityModel({r["token"]: r["weight"] for r in chosen}, max(0.05, float(np.log((1 - share[1]) / (1 - min(share[0], 0.9))))))
 
@@ -167,7 +195,8 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # The sample's bound is also the broadcast's: a dozen bytes for each training row. So no text is shuffled.
     rows = saved(docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select("text", "toxic"), "toxicity-training")
-    return calibrate(token_weights(token_counts(rows)), rows)
+    toxic_share = rows.agg(F.avg("toxic")).first()[0] or 0.0
+    return calibrate(token_weights(saved(token_counts(rows), "token-counts"), toxic_share), rows)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

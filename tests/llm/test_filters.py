@@ -117,6 +117,36 @@ def test_held_out_toxic_texts_are_found(spark):
     assert all(r["passages"] for r in got if r["doc_id"] < 600 and r["doc_id"] % 4 == 0)
 
 
+def test_clean_words_that_begin_like_insults_stay_clean(spark):
+    rng, rows = random.Random(8), []
+    common = "the house by river was old and we walked home after dinner with friends".split()
+    # Made-up texts: mild insults, and everyday words with the same first letters.
+    for i in range(600):
+        words = rng.choices(common, k=rng.randint(20, 80))
+        words[5:5] = rng.choices(["pathetic", "loser", "worthless"] if i % 4 == 0 else ["path", "lose", "worth"], k=6)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score(docs, toxicity.train(docs.drop("toxic"), docs.drop("text").where("doc_id % 3 <> 1"))).collect()
+    assert {r["doc_id"] for r in got if r["score"] >= toxicity.THRESHOLD} == set(range(0, 600, 4))
+
+
+@pytest.mark.parametrize(("letters", "rude"), [("山川田木水火土日月人口手足目耳", "石頭"), ("กขคงจชดตนบปมยรลวสหอ", "หัวดื้อ")])
+def test_texts_without_spaces_are_read_to_the_end(spark, letters, rude):
+    rng, rows = random.Random(9), []
+    # Made-up runs of letters; the stand-in for an insult comes late in the run.
+    for i in range(400):
+        run = "".join(rng.choices(letters, k=rng.randint(30, 60)))
+        rows.append((i, run + rude * 3 + run[:9] if i % 4 == 0 else run, int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score(docs, toxicity.train(docs.drop("toxic"), docs.drop("text").where("doc_id % 3 <> 1"))).collect()
+    assert {r["doc_id"] for r in got if r["score"] >= toxicity.THRESHOLD} == set(range(0, 400, 4))
+
+
+def test_tokens_are_whole_words():
+    assert toxicity.tokens("Worthless, worth 12 it's हिन्दी") == ["worthless", "worth", "it", "s", "हिन्दी"]
+    assert toxicity.tokens("ab日本語c 字") == ["ab", "日本", "本語", "c", "字"]
+
+
 def test_no_labels_still_scores(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
