@@ -8,6 +8,7 @@ online best fit.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from array import array
@@ -27,6 +28,9 @@ OPEN_BINS = 4096
 PIECES_PER_TASK = 16_384
 CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
+# White space to Python, but not to tokenizers, which give these characters ids.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"(?:\S|[{SEPARATORS}])+")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -74,7 +78,7 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
                 cache[w] = cache[w[:-1]] + cache[w[-1]]
 
     def encode(text: str) -> bytes:
-        parts = text.split()
+        parts = WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
         if new := [w for w in set(parts) if w not in cache]:
             learn(new)
             if not all(w in cache for w in parts):  # the cache was emptied
