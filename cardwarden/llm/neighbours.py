@@ -31,12 +31,13 @@ def usable_vectors(vectors: DataFrame, key: str, value: str) -> DataFrame:
     """Rows (vec_id, vector as doubles) that have a direction: finite components, not all zero.
 
     Rows without an id, and vectors shorter or longer than most, take no part.
+    Repeated rows count once, so that later limits on rows are limits on ids.
     """
     v = F.col("vector")
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(value).cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(v, lambda x: x != 0))
-    rows = saved(rows, "vectors")
+    rows = saved(rows.distinct(), "vectors")
     size = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return rows.where(F.size("vector") == (size["n"] if size else 0))
 

@@ -61,6 +61,15 @@ def test_recall_and_ties(spark):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = vectors(200)
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows * 7, VECTORS), F.col("vec_id") % 50 == 0, probed_share=1.0)
+    found = collections.defaultdict(list)
+    for r in got.orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    assert found == {q: [i for i, _ in near] for q, near in plain_neighbours(rows).items()}
+
+
 def test_cells_are_visited_by_summed_distance():
     rng = np.random.default_rng(1)
     a, b, sizes = rng.random(6), rng.random(5), np.ones(30, int)
