@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.llm import archives, language_model, mixing, neighbours, packing, quality, simhash, suffixes, toxicity, url_rules
+from cardwarden.llm import (
+    additive_quality,
+    archives,
+    language_model,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    suffixes,
+    toxicity,
+    url_rules,
+)
 from cardwarden.llm.common import crc_remainder, table
 
 
@@ -71,3 +83,12 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """All documents packed into training sequences; ``tokenizers`` defaults to the folder in TOKENIZER_DIR."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     return packing.pack(table(spark, folder, "documents"), path)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out from training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = additive_quality.train(docs, labels.where(crc_remainder("doc_id", 5) != 0))
+    return additive_quality.score(docs, model).select(
+        "doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= additive_quality.THRESHOLD).cast("int").alias("predicted"))
