@@ -2,28 +2,25 @@
 
 Each job takes ``(spark, folder)`` with the input tables in ``folder`` and
 keeps its warehouse in a new folder under the session's shared storage
-(``spark.checkpoint.dir``).  The feed tables stand in for the landing area:
-a run for day D picks the rows of the files named for D.
+(``spark.checkpoint.dir``).  The feed tables stand in for the landing area.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.columns import ntz_literal
 from cardwarden.operators import rules
 from cardwarden.operators.owners import blacklist_listing, card_profiles, current_rows
 from cardwarden.plans import fraud
 from cardwarden.plans import loads as L
-from cardwarden.plans.tables import Inputs, read_inputs, read_table
-from cardwarden.plans.warehouse import FILE_NAME_FORMATS, Stop, Warehouse, unreported
-from cardwarden.schemas import HIT_COLUMNS, REPORT, REPORT_COLUMNS, TERMINAL_HISTORY_COLUMNS, TRANSACTION_COLUMNS
+from cardwarden.plans.tables import Inputs, read_inputs, read_table, stored
+from cardwarden.plans.warehouse import Stop, Warehouse
+from cardwarden.schemas import HIT_COLUMNS, REPORT_COLUMNS
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
 from cardwarden.sources.delivered import feed_rows, sheets, with_problem
@@ -41,29 +38,27 @@ def default_seed_ts(days: list[dt.date]) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day)
 
 
-def run_all_days(w: Warehouse, inputs: Inputs, gap: str = rules.COMPONENT, days: list[dt.date] | None = None,
-                 unusable: Sequence[L.FileVerdict] = ()) -> None:
-    """Create the warehouse, load the seed once, then load and report every delivery day in date order.
+def run_delivery(w: Warehouse, inputs: Inputs, gap: str = rules.COMPONENT, settled: Sequence[L.FileVerdict] = (),
+                 delivered: DataFrame | None = None) -> None:
+    """Load and report a delivery of one or more days on top of what the warehouse holds.
 
-    Finished steps are skipped, so a repeated call resumes after a stop.
-    ``days`` and ``unusable`` name delivery days and rejected files that left
-    no rows in the feeds.
+    The first delivery creates the warehouse and loads the seed.  Files judged
+    before are skipped, so a repeated call resumes after a stop.  ``settled``
+    and ``delivered`` are those of :meth:`Warehouse.load`.
     """
-    days = days or run_dates(inputs)
     w.init()
-    if not w.load_seed(inputs.holders, inputs.accounts, inputs.cards, default_seed_ts(days)):
-        raise ValueError("the seed dimensions break a key, reference or length rule")
-    if not all(w.done(d.isoformat(), "finished") for d in days):
-        verdicts = (L.transaction_verdicts(inputs.txn_feed, inputs.cards) + L.terminal_verdicts(inputs.terminal_snapshots)
-                    + L.blacklist_verdicts(inputs.blacklist_feed) + list(unusable))
-        w.load_days(verdicts, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
-        w.report_days(days, gap)
+    if not w.store.marks("seed"):
+        days = run_dates(inputs) or [v.file_date for v in settled]
+        if not w.load_seed(inputs.holders, inputs.accounts, inputs.cards, default_seed_ts(sorted({*days, *(v.file_date for v in settled)}))):
+            raise ValueError("the seed dimensions break a key, reference or length rule")
+    w.load({feed: inputs.of(feed) for feed in feeds.FEEDS}, w.dimension("dim_cards"), settled, delivered)
+    w.write_reports(gap)
     w.write_freshness_table()
 
 
 def _finished_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     w = Warehouse(spark, fresh_dir(spark, "daily-batch"))
-    run_all_days(w, read_inputs(spark, folder))
+    run_delivery(w, read_inputs(spark, folder))
     return w
 
 
@@ -110,24 +105,23 @@ def reconcile_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(w.report(), current_hits(w))
 
 
-def run_files(w: Warehouse, delivered: DataFrame, holders: DataFrame, accounts: DataFrame, cards: DataFrame) -> None:
-    """The daily runs over delivered files (``file_name``, ``content``), each loaded once.
+def run_files(w: Warehouse, delivered: DataFrame, holders: DataFrame, accounts: DataFrame, cards: DataFrame) -> list[L.FileVerdict]:
+    """Load and report delivered files (``file_name``, ``content``), each once; returns the verdicts of new ones.
 
-    Rows are decoded once and kept as tables.  Files that can't be used as a
-    whole are rejected and kept as delivered in ``unusable_files``.
+    Rows are decoded once and kept as tables.  Accepted files go to the
+    warehouse's ``archive``, rejected ones to its ``quarantine``.
     """
-    unusable, days, rows = [], set(), {}
+    settled, rows = [], {}
     for feed in feeds.FEEDS:
         files = with_problem(sheets(delivered, feed), feed)
-        for f in files.select("file_name", "file_date", "problem").collect():  # one row per file
-            days.add(f["file_date"])
-            if f["problem"] is not None:
-                unusable.append(L.FileVerdict(f["file_name"], feed, f["file_date"], False, f["problem"]))
-        rows[feed] = w.spark.read.parquet(w._write(feed_rows(files, feed), f"delivered_{feed}"))
-    if unusable:
-        w._write(delivered.where(F.col("file_name").isin([v.file_name for v in unusable])), "unusable_files")
-    inputs = Inputs(holders, accounts, cards, rows[feeds.TRANSACTIONS], rows[feeds.TERMINALS], rows[feeds.BLACKLIST])
-    run_all_days(w, inputs, days=sorted(days), unusable=unusable)
+        rows[feed] = stored(feed_rows(files, feed), f"delivered-{feed}")
+        filled = rows[feed].select("file_name").distinct().withColumn("_filled", F.lit(True))
+        # One row per file.
+        for f in files.select("file_name", "file_date", "problem").join(filled, "file_name", "left").where("_filled is null").collect():
+            settled.append(L.FileVerdict(f["file_name"], feed, f["file_date"], f["problem"] is None, f["problem"]))
+    before = {v.file_name for files in w.files().values() for v in files}
+    run_delivery(w, Inputs(holders, accounts, cards, *(rows[feed] for feed in feeds.FEEDS)), settled=settled, delivered=delivered)
+    return [v for files in w.files().values() for v in files if v.file_name not in before]
 
 
 def run_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,21 +131,28 @@ def run_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return w.report().select(*REPORT_COLUMNS)
 
 
+def load_later_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after the daily runs and a later delivery of files onto the filled warehouse."""
+    w = _finished_warehouse(spark, folder)
+    run_files(w, *[read_table(spark, folder, name) for name in ("delivered_files", "holders", "accounts", "cards")])
+    return w.report().select(*REPORT_COLUMNS)
+
+
 def run_with_stops(spark: SparkSession, inputs: Inputs, points: list[str]) -> Warehouse:
-    """Run all days, stopped once at each of ``points`` and restarted until done."""
+    """Run a delivery, stopped once at each of ``points`` and restarted until done."""
     root, pending = fresh_dir(spark, "resume"), list(points)
 
     def stop(point: str) -> None:
         if point in pending:
             pending.remove(point)
             if point.endswith(":before-write"):
-                # A write cut short: some rows on storage that no pointer names.
-                spark.range(3).write.parquet(f"{root}/{point.split(':')[0]}/attempt=cut-short/run=1900-01-01")
+                # A write cut short: some rows in the partition of the first run.
+                spark.range(3).selectExpr("id AS trans_id").write.parquet(f"{root}/{point.split(':')[0]}/run=000001-{run_dates(inputs)[0]}")
             raise Stop(point)
 
     while True:
         try:
-            run_all_days(Warehouse(spark, root, stop_hook=stop), inputs)
+            run_delivery(Warehouse(spark, root, stop_hook=stop), inputs)
             break
         except Stop:
             continue
@@ -161,11 +162,9 @@ def run_with_stops(spark: SparkSession, inputs: Inputs, points: list[str]) -> Wa
 
 
 def resume_daily_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily batch stopped inside a write, between files and between runs, and restarted; returns its report."""
+    """The daily batch stopped inside a write, after a load and before its report is finished; returns the report."""
     inputs = read_inputs(spark, folder)
-    days = run_dates(inputs)
-    middle = days[len(days) // 2].isoformat() if days else ""
-    points = ["fact_transactions:before-write", f"{middle}:stamped:before-mark"] if days else []
+    points = ["fact_transactions:before-write", "load-000001:marked", "report:written"] if run_dates(inputs) else []
     return run_with_stops(spark, inputs, points).report().select(*REPORT_COLUMNS)
 
 
@@ -174,7 +173,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, fresh_dir(spark, "init"))
     w.init()
     w.init()
-    rows = [(name, len(schema.fields), w.fs.exists(w.path(name, "_empty"))) for name, schema in w.TABLES.items()]
+    rows = [(name, len(schema.fields), w.store.exists(name, "_empty")) for name, schema in w.TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, columns int, created boolean")
 
 
@@ -205,23 +204,11 @@ def report_run(spark: SparkSession, folder: str, gap: str, report_ts: dt.datetim
     inputs = read_inputs(spark, folder)
     ts = report_ts or default_report_ts(inputs)
     w = Warehouse(spark, fresh_dir(spark, "report"))
-    w.init(["report", "freshness"])
-    hits = fraud.fraud_hits(fraud.rule_inputs(inputs), gap=gap)
-    append_report(w, hits, ts)
+    w.append_report(fraud.fraud_hits(fraud.rule_inputs(inputs), gap=gap), ts)
+    w.write_freshness_table()
     return w.report().select(*REPORT_COLUMNS)
 
 
-def append_report(w: Warehouse, hits: DataFrame, report_ts: dt.datetime) -> None:
-    """Append hits not stored before this run, stamped with ``report_ts``; a rerun appends nothing."""
-    run = f"{report_ts:%Y-%m-%dT%H%M%S}"
-    if w.done(run, "report"):
-        return
-    new = unreported(hits, w.report()).withColumn("report_dt", ntz_literal(report_ts))
-    w._write(new.select(*REPORT_COLUMNS), "report", f"run={run}")
-    w.mark(run, "report")
-    w.mark(run, "stamped", json.dumps([[REPORT, report_ts.isoformat(sep=" ")]]))
-
-
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_run(spark, folder, rules.COMPONENT)
 
@@ -231,73 +218,36 @@ def fraud_report_elapsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _last_file_date(df: DataFrame, feed: str) -> dt.date | None:
-    r = feeds.routed(df, feed).agg(F.max("file_date")).first()[0]
-    return r
-
+    return feeds.routed(df, feed).agg(F.max("file_date")).first()[0]
 
-def _before(df: DataFrame, feed: str, day: dt.date) -> DataFrame:
-    return feeds.routed(df, feed).where(F.col("file_date") < F.lit(day)).drop("file_date")
 
-
-def _seeded(spark: SparkSession, inputs: Inputs, label: str) -> Warehouse:
-    w = Warehouse(spark, fresh_dir(spark, label))
-    w.init()
-    w.load_seed(inputs.holders, inputs.accounts, inputs.cards, default_seed_ts(run_dates(inputs)))
-    return w
+def _last_day_alone(spark: SparkSession, folder: str, feed: str, day: dt.date | None) -> tuple[Warehouse, DataFrame, list[L.FileVerdict]]:
+    """A warehouse with the feed's files before ``day`` (default: the last), which then takes in the file of that day."""
+    inputs = read_inputs(spark, folder)
+    day = day or _last_file_date(inputs.of(feed), feed)
+    w = Warehouse(spark, fresh_dir(spark, "one-day"))
+    dated = feeds.routed(inputs.of(feed), feed)
+    w.load({feed: dated.where(F.col("file_date") < F.lit(day)).drop("file_date")}, inputs.cards)
+    rows = dated.where(F.col("file_date") == F.lit(day)).drop("file_date")
+    return w, rows, w.load({feed: rows}, inputs.cards)
 
 
 def merge_terminal_snapshot(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
-    """History of the files before ``day`` (replayed), then the daily merge of the file dated ``day``."""
-    inputs = read_inputs(spark, folder)
-    day = day or _last_file_date(inputs.terminal_snapshots, feeds.TERMINALS)
-    w = _seeded(spark, inputs, "merge")
-    before = L.replay_terminal_snapshots(_before(inputs.terminal_snapshots, feeds.TERMINALS, day)).history
-    prev = (day - dt.timedelta(days=1)).isoformat()
-    w._write(before, "dim_terminals", f"version={prev}")
-    w.mark(prev, "terminals_merged")
-    name = FILE_NAME_FORMATS[feeds.TERMINALS].format(day)
-    rows = inputs.terminal_snapshots.where(F.col("file_name") == name)
-    if rows.limit(1).count() > 0:
-        w._load_terminals(day.isoformat(), day, name, rows, dt.datetime(day.year, day.month, day.day), None)
-    return w.terminal_history().select(*TERMINAL_HISTORY_COLUMNS)
+    """The stored history of earlier snapshots after the daily merge of the one dated ``day``."""
+    return _last_day_alone(spark, folder, feeds.TERMINALS, day)[0].terminal_history()
 
 
 def append_transaction_file(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """Judge the transaction file dated ``day`` against the fact of the earlier files, and append it."""
-    inputs = read_inputs(spark, folder)
-    day = day or _last_file_date(inputs.txn_feed, feeds.TRANSACTIONS)
-    w = _seeded(spark, inputs, "append-txn")
-    fact, _ = L.load_transaction_files(_before(inputs.txn_feed, feeds.TRANSACTIONS, day), inputs.cards)
-    prev = (day - dt.timedelta(days=1)).isoformat()
-    w._write(fact.select(*TRANSACTION_COLUMNS), "fact_transactions", f"run={prev}")
-    w.mark(prev, "transactions")
-    name = FILE_NAME_FORMATS[feeds.TRANSACTIONS].format(day)
-    rows = inputs.txn_feed.where(F.col("file_name") == name)
-    n = rows.count()
-    if n == 0:
-        return spark.createDataFrame([], "file_name string, verdict string, rows_in_file bigint, rows_appended bigint, fact_rows bigint")
-    v = w._load_transactions(day.isoformat(), day, name, rows, None, inputs.cards)
-    total = w.fact().count()
+    w, rows, verdicts = _last_day_alone(spark, folder, feeds.TRANSACTIONS, day)
+    n, total = rows.count(), w.fact().count()
     return spark.createDataFrame(
-        [(name, "accepted" if v.accepted else "rejected", n, n if v.accepted else 0, total)],
-        "file_name string, verdict string, rows_in_file bigint, rows_appended bigint, fact_rows bigint",
-    )
+        [(v.file_name, "accepted" if v.accepted else "rejected", n, n if v.accepted else 0, total) for v in verdicts],
+        "file_name string, verdict string, rows_in_file bigint, rows_appended bigint, fact_rows bigint")
 
 
 def append_blacklist_file(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """Passports that the blacklist file dated ``day`` adds to the blacklist of the earlier files."""
-    inputs = read_inputs(spark, folder)
-    day = day or _last_file_date(inputs.blacklist_feed, feeds.BLACKLIST)
-    w = _seeded(spark, inputs, "append-bl")
-    stored, _ = L.load_blacklist_files(_before(inputs.blacklist_feed, feeds.BLACKLIST, day))
-    prev = (day - dt.timedelta(days=1)).isoformat()
-    w._write(stored.select("passport_num", "entry_dt"), "fact_blacklist", f"run={prev}")
-    w.mark(prev, "passport_blacklist")
-    name = FILE_NAME_FORMATS[feeds.BLACKLIST].format(day)
-    rows = inputs.blacklist_feed.where(F.col("file_name") == name)
-    run = day.isoformat()
-    if rows.limit(1).count() > 0:
-        w._load_blacklist(run, day, name, rows, None, None)
-    if not w.done(run, "passport_blacklist"):
-        return spark.createDataFrame([], "passport_num string, entry_dt date")
-    return spark.read.parquet(w.data_path("fact_blacklist", f"run={run}")).select("passport_num", "entry_dt")
+    w, _, verdicts = _last_day_alone(spark, folder, feeds.BLACKLIST, day)
+    newest = sorted(w.files())[-1:] if verdicts else []
+    return w.blacklist(by_run=True).where(F.col("run").isin(newest)).select("passport_num", "entry_dt")

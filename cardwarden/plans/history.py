@@ -21,30 +21,27 @@ from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
 
 
-def _loaded(spark: SparkSession, inputs: Inputs, verdicts: list[L.FileVerdict]) -> Warehouse:
-    """A new warehouse with the judged files loaded and its freshness table written."""
+def _loaded(spark: SparkSession, inputs: Inputs, feed: str) -> Warehouse:
+    """A new warehouse with the files of one feed loaded and its freshness table written."""
     w = Warehouse(spark, fresh_dir(spark, "loads"))
-    w.load_days(verdicts, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
+    w.load({feed: inputs.of(feed)}, inputs.cards)
     w.write_freshness_table()
     return w
 
 
 def load_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every transaction file into a stored fact table; returns the table."""
-    inp = read_inputs(spark, folder)
-    return _loaded(spark, inp, L.transaction_verdicts(inp.txn_feed, inp.cards)).fact()
+    return _loaded(spark, read_inputs(spark, folder), feeds.TRANSACTIONS).fact()
 
 
 def load_blacklist_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every blacklist file into a stored table of passports; returns the table."""
-    inp = read_inputs(spark, folder)
-    return _loaded(spark, inp, L.blacklist_verdicts(inp.blacklist_feed)).blacklist()
+    return _loaded(spark, read_inputs(spark, folder), feeds.BLACKLIST).blacklist()
 
 
 def load_terminal_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Load every terminal snapshot into a stored history; returns the history."""
-    inp = read_inputs(spark, folder)
-    return _loaded(spark, inp, L.terminal_verdicts(inp.terminal_snapshots)).terminal_history()
+    return _loaded(spark, read_inputs(spark, folder), feeds.TERMINALS).terminal_history()
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,7 +130,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction rows breaking a row-level rule, one row per reason; stored as a table for review."""
     inp = read_inputs(spark, folder)
     rows = feeds.routed(inp.txn_feed, feeds.TRANSACTIONS)
-    flagged = L.transaction_row_flags(rows, inp.cards)
+    flagged = L.transaction_row_flags(rows.withColumn("unreadable", L.unreadable()), inp.cards)
     in_file = rows.groupBy("file_name", "transaction_id").agg(F.count(F.lit(1)).alias("_n_in_file"))
     first = rows.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.min("file_date").alias("_first_date")

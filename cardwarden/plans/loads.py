@@ -10,12 +10,13 @@ would cost one Spark job per file over the growing fact.  Instead:
    joins, row predicates) and the cross-file dependencies (which earlier
    files share an id, or list a repeated passport).
 2. Only per-file metadata reaches the driver: one row per file plus the
-   dependency lists, whose size is bounded by the number of files (and, for
-   the blacklist, by a size check with a per-file Spark fallback).  The
-   driver walks the files in date order and settles each verdict.
+   dependency lists between files.  The driver walks the files in date order
+   and settles each verdict.
 3. Spark then selects the rows of accepted files: the fact, the blacklist,
    the snapshots to apply.
 
+What a warehouse has stored already counts as loaded before the first file.
+
 The terminal history replay is a per-terminal state machine (a version's
 attributes only change when a snapshot differs from the *version*, not from
 the previous snapshot), run with ``applyInPandas`` grouped by terminal: a
@@ -30,7 +31,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +40,8 @@ from cardwarden.schemas import (
     OPER_RESULTS,
     OPER_TYPES,
     SENTINEL,
+    TERMINAL,
     TERMINAL_ATTRS,
-    TERMINAL_HISTORY,
     TERMINAL_HISTORY_COLUMNS,
     TERMINAL_TYPES,
     TXN_LENGTHS,
@@ -85,22 +86,27 @@ def _first_reason(flags: dict[str, bool]) -> str | None:
 # ---- transactions ---------------------------------------------------------------
 
 
-def transaction_row_flags(txn_rows: DataFrame, cards: DataFrame) -> DataFrame:
-    """Routed transaction rows with one boolean column per row-level check.
+def unreadable() -> Column:
+    """Whether a raw transaction row has a time or an amount that can't be read."""
+    return (F.col("transaction_date").isNotNull() & parse_timestamp("transaction_date").isNull()) | (
+        F.col("amount").isNotNull() & parse_amount("amount").isNull())
+
+
+def transaction_row_flags(txn_rows: DataFrame, cards: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Transaction rows with one boolean column per row-level check.
 
-    ``txn_rows`` are raw feed rows with ``file_date``.  The orphan check is a
-    left join to the distinct card numbers (dimension-sized).
+    The rows, raw or typed, have :func:`unreadable` as a column.  The orphan
+    check is a left join to the distinct card numbers (dimension-sized).
     """
     keys = cards.select(F.col("card_num").alias("_card")).where(F.col("_card").isNotNull()).distinct()
     j = txn_rows.join(keys, txn_rows["card_num"] == keys["_card"], "left")
     return j.withColumns(
         {
-            "f_null_key": F.col("transaction_id").isNull(),
+            "f_null_key": F.col(key).isNull(),
             "f_orphan": F.col("card_num").isNotNull() & F.col("_card").isNull(),
             "f_domain": (F.col("oper_type").isNotNull() & ~F.col("oper_type").isin(*OPER_TYPES))
             | (F.col("oper_result").isNotNull() & ~F.col("oper_result").isin(*OPER_RESULTS)),
-            "f_type": (F.col("transaction_date").isNotNull() & parse_timestamp("transaction_date").isNull())
-            | (F.col("amount").isNotNull() & parse_amount("amount").isNull()),
+            "f_type": F.col("unreadable"),
             "f_length": reduce(lambda a, b: a | b, [text_length(c) > n for c, n in TXN_LENGTHS.items()]),
         }
     ).drop("_card")
@@ -117,20 +123,30 @@ def _file_flags(flagged: DataFrame, key: str, flag_cols: list[str]) -> DataFrame
     )
 
 
-def transaction_file_checks(txn_feed: DataFrame, cards: DataFrame) -> tuple[list[dict], dict[str, set[str]]]:
+def transaction_file_checks(rows: DataFrame, cards: DataFrame, stored: DataFrame | None = None) -> tuple[list[dict], dict[str, set[str]]]:
     """Per-file check results and, per file, the earlier files sharing an id.
 
-    Both are collected: one row per file, and id-sharing pairs bounded by the
-    square of the number of files.
+    ``rows`` are those of :func:`typed_transactions`; ``stored`` the fact that
+    they join.  Both results are collected: one row per file, and id-sharing
+    pairs bounded by the square of the number of files.
     """
-    rows = routed(txn_feed, TRANSACTIONS)
-    flagged = transaction_row_flags(rows, cards)
+    flagged = transaction_row_flags(rows, cards, "trans_id")
     flags = ["f_null_key", "f_orphan", "f_domain", "f_type", "f_length"]
-    per_file = [r.asDict() for r in _file_flags(flagged, "transaction_id", flags).collect()]
-
-    id_files = rows.where(F.col("transaction_id").isNotNull()).select("transaction_id", "file_name", "file_date").distinct()
+    per_file = [r.asDict() for r in _file_flags(flagged, "trans_id", flags).collect()]
+    ids = rows.where(F.col("trans_id").isNotNull())
+    repeated: set[str] = set()
+    if stored is not None:
+        low, high = ids.agg(F.min("trans_id"), F.max("trans_id")).first()
+        if low is not None:
+            # Ids rise with time and files are sorted by them, so most stored files can't hold an id of this range.
+            near = stored.where(F.col("trans_id").between(low, high)).select("trans_id")
+            repeated = {r[0] for r in ids.join(near, "trans_id", "left_semi").select("file_name").distinct().collect()}
+    for f in per_file:
+        f["f_dup"] = f["f_dup"] or f["file_name"] in repeated
+
+    id_files = ids.select("trans_id", "file_name", "file_date").distinct()
     shared = (
-        id_files.groupBy("transaction_id")
+        id_files.groupBy("trans_id")
         .agg(F.sort_array(F.collect_set(F.struct("file_date", "file_name"))).alias("fs"))
         .where(F.size("fs") > 1)
         .select("fs")
@@ -174,11 +190,11 @@ def resolve_transaction_verdicts(per_file: list[dict], conflicts: dict[str, set[
 
 
 def transaction_verdicts(txn_feed: DataFrame, cards: DataFrame) -> list[FileVerdict]:
-    return resolve_transaction_verdicts(*transaction_file_checks(txn_feed, cards))
+    return resolve_transaction_verdicts(*transaction_file_checks(typed_transactions(routed(txn_feed, TRANSACTIONS)), cards))
 
 
 def typed_transactions(rows: DataFrame) -> DataFrame:
-    """Raw feed rows as fact columns (plus ``file_date`` and ``file_name``)."""
+    """Raw feed rows as fact columns, plus ``file_date``, ``file_name`` and whether a value was ``unreadable``."""
     return rows.select(
         F.col("transaction_id").cast("bigint").alias("trans_id"),
         parse_timestamp("transaction_date").alias("trans_date"),
@@ -189,6 +205,7 @@ def typed_transactions(rows: DataFrame) -> DataFrame:
         "terminal",
         "file_date",
         "file_name",
+        unreadable().alias("unreadable"),
     )
 
 
@@ -205,54 +222,60 @@ def load_transaction_files(txn_feed: DataFrame, cards: DataFrame) -> tuple[DataF
     spark = txn_feed.sparkSession
     verdicts = transaction_verdicts(txn_feed, cards)
     fact = accepted_rows(typed_transactions(routed(txn_feed, TRANSACTIONS)), spark, verdicts)
-    return fact, verdicts
+    return fact.drop("unreadable"), verdicts
 
 
 # ---- blacklist ------------------------------------------------------------------
 
 
-def blacklist_file_checks(rows: DataFrame) -> list[dict]:
-    """One row of flags per routed blacklist file."""
-    per_passport = rows.groupBy("file_name", "file_date", "passport").count()
-    listed = F.col("passport").isNotNull()
-    return [r.asDict() for r in per_passport.groupBy("file_name", "file_date").agg(
-        F.bool_or(~listed).alias("has_null"), F.coalesce(F.bool_or(text_length("passport") > 11), F.lit(False)).alias("too_long"),
-        F.bool_or(listed).alias("has_passport"), F.bool_or(listed & (F.col("count") > 1)).alias("repeats")).collect()]
-
-
-def blacklist_verdicts(blacklist_feed: DataFrame) -> list[FileVerdict]:
-    """Verdicts of the blacklist files in date order.
+def blacklist_verdicts(blacklist_feed: DataFrame, stored: DataFrame | None = None) -> list[FileVerdict]:
+    """Verdicts of the blacklist files in date order, joining the passports ``stored`` before.
 
     A passport repeated within a file is harmless if a file accepted earlier
-    listed it; only files that repeat a passport need a job of their own.
+    listed it.  Most files repeat none, so their verdict is clear at once; what
+    reaches the driver about the others is, for each repeated passport that no
+    such file listed, the set of other earlier files that did.  Cumulative files
+    list a passport in one stretch, so few sets are different.
     """
     rows = routed(blacklist_feed, BLACKLIST)
-    accepted: list[str] = []
-    stored_any = False
+    known = rows.select(F.lit(None).cast("string").alias("passport"), F.lit(True).alias("_stored")).limit(0) if stored is None else (
+        stored.select(F.col("passport_num").alias("passport"), F.lit(True).alias("_stored")))
+    per_passport = rows.groupBy("file_name", "file_date", "passport").count().join(known, "passport", "left")
+    listed, new = F.col("passport").isNotNull(), F.col("_stored").isNull()
+    files = per_passport.groupBy("file_name", "file_date").agg(
+        F.bool_or(~listed).alias("has_null"), F.coalesce(F.bool_or(text_length("passport") > 11), F.lit(False)).alias("too_long"),
+        F.bool_or(listed).alias("has_passport"), F.bool_or(listed & new & (F.col("count") > 1)).alias("repeats")).collect()
+    clear = [f["file_name"] for f in files if not (f["has_null"] or f["too_long"] or f["repeats"])]
+    unsettled: dict[str, list[set[str]]] = {}
+    if any(f["repeats"] for f in files):
+        repeated = per_passport.where(listed & new & (F.col("count") > 1)).select("passport", F.col("file_name").alias("later"), F.col("file_date").alias("_date"))
+        before = per_passport.select("passport", F.col("file_name").alias("earlier"), "file_date")
+        sets = repeated.join(before, "passport").groupBy("passport", "later").agg(
+            F.collect_set(F.when(F.col("file_date") < F.col("_date"), F.col("earlier"))).alias("earlier"))
+        for r in sets.where(~F.arrays_overlap("earlier", F.lit(clear).cast("array<string>"))).select("later", F.sort_array("earlier").alias("earlier")).distinct().collect():
+            unsettled.setdefault(r["later"], []).append(set(r["earlier"]))
+    accepted: set[str] = set()
+    stored_any = stored is not None and not stored.isEmpty()
     out = []
-    for f in sorted(blacklist_file_checks(rows), key=lambda r: (r["file_date"], r["file_name"])):
-        unstored_repeat = False
-        if f["repeats"]:
-            mine = rows.where((F.col("file_name") == f["file_name"]) & F.col("passport").isNotNull()).groupBy("passport").count()
-            stored = rows.where(F.col("file_name").isin(accepted)).select("passport").distinct()
-            unstored_repeat = not mine.where("count > 1").join(stored, "passport", "left_anti").isEmpty()
-        reason = _first_reason(
-            {"null_key": f["has_null"] and not stored_any, "duplicate_key": unstored_repeat, "length": f["too_long"]})
+    for f in sorted(files, key=lambda r: (r["file_date"], r["file_name"])):
+        reason = _first_reason({
+            "null_key": f["has_null"] and not stored_any, "length": f["too_long"],
+            "duplicate_key": any(not earlier & accepted for earlier in unsettled.get(f["file_name"], []))})
         if reason is None:
-            accepted.append(f["file_name"])
+            accepted.add(f["file_name"])
             stored_any = stored_any or f["has_passport"]
         out.append(FileVerdict(f["file_name"], BLACKLIST, f["file_date"], reason is None, reason))
     return out
 
 
 def stored_blacklist(blacklist_feed: DataFrame, verdicts: list[FileVerdict]) -> DataFrame:
-    """Passports of accepted files, each with the entry day of its first accepted file."""
+    """Passports of accepted files, each with the entry day and the file date of its first accepted file."""
     spark = blacklist_feed.sparkSession
     rows = accepted_rows(routed(blacklist_feed, BLACKLIST), spark, verdicts).where(F.col("passport").isNotNull())
     first = rows.groupBy(F.col("passport").alias("passport_num")).agg(
         F.min_by(F.struct(F.to_date("date").alias("entry_dt"), "file_date"), F.col("file_date")).alias("_f")
     )
-    return first.select("passport_num", F.col("_f.entry_dt").alias("entry_dt"), F.col("_f.file_date").alias("loaded_on"))
+    return first.select("passport_num", "_f.entry_dt", "_f.file_date")
 
 
 def load_blacklist_files(blacklist_feed: DataFrame) -> tuple[DataFrame, list[FileVerdict]]:
@@ -291,88 +314,42 @@ def terminal_verdicts(terminal_snapshots: DataFrame) -> list[FileVerdict]:
     return out
 
 
-_REPLAY_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("terminal_id", T.StringType()),
-        T.StructField("terminal_type", T.StringType()),
-        T.StructField("terminal_city", T.StringType()),
-        T.StructField("terminal_address", T.StringType()),
-        T.StructField("from_idx", T.IntegerType()),
-        T.StructField("to_idx", T.IntegerType()),
-        T.StructField("deleted_flg", T.IntegerType()),
-        T.StructField("change", T.StringType()),
-    ]
-)
+CHANGES = T.StructType([*TERMINAL.fields, T.StructField("idx", T.IntegerType()), T.StructField("change", T.StringType())])
 
 
 def _replay_group(n_snapshots: int, null_safe: bool):
     """The per-terminal state machine over applied snapshots (indices 0..n-1).
 
-    Emits ``version`` records (attributes, first and closing snapshot index,
-    deleted flag) and ``event`` records (new, returned, deleted, updated),
-    ordered by snapshot index.
+    A row of index -1 is the terminal's stored open version.  Each change
+    (new, returned, updated, deleted) opens a version, so the changes are the
+    history; a deleted terminal keeps its last attributes.
     """
 
     def differs(old, new) -> bool:
-        for a, b in zip(old, new):
-            if null_safe:
-                if (a is None) != (b is None) or (a is not None and a != b):
-                    return True
-            elif a is not None and b is not None and a != b:
-                return True
-        return False
-
-    def clean(v):
-        return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+        if null_safe:
+            return old != new
+        return any(a is not None and b is not None and a != b for a, b in zip(old, new))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
-        tid = pdf["terminal_id"].iloc[0]
-        out = []
-        cur = None  # [attrs, from_idx]
-        tomb = None  # [attrs, from_idx]
-        seen = False
-        prev = None
-
-        def close(rec, at, deleted):
-            out.append(("version", tid, *rec[0], rec[1], at, deleted, None))
-
-        def event(at, change, attrs):
-            out.append(("event", tid, *attrs, at, None, None, change))
+        tid, out = pdf["terminal_id"].iloc[0], []
+        attrs, seen, live, last = (), False, False, -1
 
         for row in pdf.itertuples(index=False):
-            i = int(row.idx)
-            attrs = tuple(clean(getattr(row, a)) for a in TERMINAL_ATTRS)
-            if cur is not None and prev is not None and i > prev + 1:
-                gone = prev + 1
-                close(cur, gone, 0)
-                event(gone, "deleted", cur[0])
-                tomb = [cur[0], gone]
-                cur = None
-            if cur is None:
-                if tomb is not None:
-                    close(tomb, i, 1)
-                    tomb = None
-                event(i, "returned" if seen else "new", attrs)
-                cur = [attrs, i]
-            elif differs(cur[0], attrs):
-                close(cur, i, 0)
-                event(i, "updated", attrs)
-                cur = [attrs, i]
-            seen = True
-            prev = i
-        if cur is not None and prev is not None and prev + 1 < n_snapshots:
-            gone = prev + 1
-            close(cur, gone, 0)
-            event(gone, "deleted", cur[0])
-            tomb = [cur[0], gone]
-            cur = None
-        if cur is not None:
-            out.append(("version", tid, *cur[0], cur[1], None, 0, None))
-        if tomb is not None:
-            out.append(("version", tid, *tomb[0], tomb[1], None, 1, None))
-        return pd.DataFrame(out, columns=[f.name for f in _REPLAY_SCHEMA.fields])
+            i, now = int(row.idx), tuple(None if pd.isna(v) else v for v in (getattr(row, a) for a in TERMINAL_ATTRS))
+            if i < 0:
+                attrs, seen, live = now, True, not row.deleted_flg
+                continue
+            if live and i > last + 1:
+                out.append((tid, *attrs, last + 1, "deleted"))
+                live = False
+            if not live or differs(attrs, now):
+                out.append((tid, *now, i, "updated" if live else "returned" if seen else "new"))
+                attrs = now
+            seen, live, last = True, True, i
+        if live and last + 1 < n_snapshots:
+            out.append((tid, *attrs, last + 1, "deleted"))
+        return pd.DataFrame(out, columns=CHANGES.names)
 
     return run
 
@@ -387,6 +364,31 @@ class TerminalReplay:
     dates: list[dt.date]
 
 
+def terminal_changes(terminal_snapshots: DataFrame, applied: list[FileVerdict], null_safe: bool = False,
+                     current: DataFrame | None = None) -> DataFrame:
+    """What each applied snapshot changed, against the snapshots before it and the ``current`` open versions."""
+    spark = terminal_snapshots.sparkSession
+    index = F.broadcast(spark.createDataFrame([(v.file_name, i, v.file_date) for i, v in enumerate(applied)],
+                                              "file_name string, idx int, snapshot_date date"))
+    rows = routed(terminal_snapshots, TERMINALS).join(index, "file_name").select("terminal_id", *TERMINAL_ATTRS, "idx", F.lit(0).alias("deleted_flg"))
+    if current is not None:
+        rows = rows.unionByName(current.select("terminal_id", *TERMINAL_ATTRS, F.lit(-1).alias("idx"), "deleted_flg"))
+    changes = rows.groupBy("terminal_id").applyInPandas(_replay_group(len(applied), null_safe), CHANGES)
+    return changes.join(index, "idx").select("snapshot_date", "terminal_id", "change", *TERMINAL_ATTRS)
+
+
+def versions(changes: DataFrame) -> DataFrame:
+    """Each change as the version that it opens."""
+    return changes.select("terminal_id", *TERMINAL_ATTRS, day_start("snapshot_date").alias("effective_from"),
+                          (F.col("change") == "deleted").cast("int").alias("deleted_flg"))
+
+
+def with_ends(opened: DataFrame) -> DataFrame:
+    """Versions with their end: one second before the terminal's next version, which one terminal has at most one of per snapshot."""
+    later = F.lead("effective_from").over(Window.partitionBy("terminal_id").orderBy("effective_from"))
+    return opened.withColumn("effective_to", F.coalesce((later - F.expr("INTERVAL 1 SECOND")).cast("timestamp_ntz"), ntz_literal(SENTINEL)))
+
+
 def replay_terminal_snapshots(terminal_snapshots: DataFrame, null_safe: bool = False,
                               verdicts: list[FileVerdict] | None = None) -> TerminalReplay:
     """Type-2 history of terminals after applying every valid snapshot in date order.
@@ -396,98 +398,7 @@ def replay_terminal_snapshots(terminal_snapshots: DataFrame, null_safe: bool = F
     snapshot are closed and get an open tombstone (deleted_flg 1) with their
     last attributes; a returning id closes its tombstone.
     """
-    spark = terminal_snapshots.sparkSession
     verdicts = verdicts if verdicts is not None else terminal_verdicts(terminal_snapshots)
     applied = [v for v in verdicts if v.accepted]
-    dates = [v.file_date for v in applied]
-    index = spark.createDataFrame([(v.file_name, i) for i, v in enumerate(applied)], "file_name string, idx int")
-    rows = routed(terminal_snapshots, TERMINALS).join(F.broadcast(index), "file_name")
-    rows = rows.select("terminal_id", *TERMINAL_ATTRS, "idx")
-    replay = rows.groupBy("terminal_id").applyInPandas(_replay_group(len(dates), null_safe), _REPLAY_SCHEMA)
-    date_of = spark.createDataFrame([(i, d) for i, d in enumerate(dates)], "i int, d date")
-
-    def to_date(col: str, name: str) -> DataFrame:
-        return date_of.select(F.col("i").alias(col), F.col("d").alias(name))
-
-    with_dates = replay.join(F.broadcast(to_date("from_idx", "from_date")), "from_idx", "left").join(
-        F.broadcast(to_date("to_idx", "to_date")), "to_idx", "left"
-    )
-    with_dates = with_dates.persist()
-    history = with_dates.where(F.col("kind") == "version").select(
-        "terminal_id",
-        *TERMINAL_ATTRS,
-        day_start("from_date").alias("effective_from"),
-        F.when(F.col("to_date").isNull(), ntz_literal(SENTINEL))
-        .otherwise(day_start("to_date") - F.expr("INTERVAL 1 SECOND"))
-        .cast("timestamp_ntz")
-        .alias("effective_to"),
-        "deleted_flg",
-    )
-    changes = with_dates.where(F.col("kind") == "event").select(
-        F.col("from_date").alias("snapshot_date"), "terminal_id", "change", *TERMINAL_ATTRS
-    )
-    return TerminalReplay(history.select(*TERMINAL_HISTORY_COLUMNS), changes, verdicts, dates)
-
-
-# ---- the daily merge of one snapshot -------------------------------------------
-
-
-def merge_terminal_snapshot(history: DataFrame, snapshot: DataFrame, load_ts: dt.datetime,
-                            null_safe: bool = False) -> DataFrame:
-    """Merge one full snapshot into a stored type-2 history (the daily upsert).
-
-    Joins only: the snapshot against the current versions on terminal_id
-    decides new, deleted and updated ids; one pass over the history closes
-    the versions of deleted and updated ids and the open tombstones of
-    returning ids; new versions and tombstones are appended.
-    """
-    L = ntz_literal(load_ts)
-    sentinel = ntz_literal(SENTINEL)
-    open_ = F.col("effective_to") == sentinel
-    cur = history.where(open_ & (F.col("deleted_flg") == 0)).select(
-        "terminal_id", *[F.col(a).alias(f"c_{a}") for a in TERMINAL_ATTRS]
-    )
-    snap = snapshot.select("terminal_id", *TERMINAL_ATTRS)
-    s_present = F.col("s_mark").isNotNull()
-    c_present = F.col("c_mark").isNotNull()
-    snap_m = snap.withColumn("s_mark", F.lit(1))
-    cur_m = cur.withColumn("c_mark", F.lit(1))
-    both = snap_m.join(cur_m, "terminal_id", "full_outer")
-    if null_safe:
-        changed = F.lit(False)
-        for a in TERMINAL_ATTRS:
-            changed = changed | ~F.col(a).eqNullSafe(F.col(f"c_{a}"))
-    else:
-        changed = F.lit(False)
-        for a in TERMINAL_ATTRS:
-            changed = changed | F.coalesce(F.col(a) != F.col(f"c_{a}"), F.lit(False))
-    both = both.withColumn(
-        "change",
-        F.when(s_present & ~c_present, F.lit("new"))
-        .when(~s_present & c_present, F.lit("deleted"))
-        .when(s_present & c_present & changed, F.lit("updated")),
-    ).where(F.col("change").isNotNull())
-    close_ids = both.select("terminal_id", "change")
-    # Close open current versions of deleted/updated ids, and open tombstones of returning ids.
-    h = history.join(close_ids, "terminal_id", "left")
-    closing = open_ & (
-        ((F.col("deleted_flg") == 0) & F.col("change").isin("deleted", "updated"))
-        | ((F.col("deleted_flg") == 1) & (F.col("change") == "new"))
-    )
-    kept = h.withColumn(
-        "effective_to", F.when(closing, (L - F.expr("INTERVAL 1 SECOND")).cast("timestamp_ntz")).otherwise(F.col("effective_to"))
-    ).select(*TERMINAL_HISTORY_COLUMNS)
-    opened = both.where(F.col("change").isin("new", "updated")).select(
-        "terminal_id", *TERMINAL_ATTRS, L.alias("effective_from"), sentinel.alias("effective_to"),
-        F.lit(0).alias("deleted_flg"),
-    )
-    tombs = both.where(F.col("change") == "deleted").select(
-        "terminal_id", *[F.col(f"c_{a}").alias(a) for a in TERMINAL_ATTRS], L.alias("effective_from"),
-        sentinel.alias("effective_to"), F.lit(1).alias("deleted_flg"),
-    )
-    return kept.unionByName(opened).unionByName(tombs)
-
-
-def empty_terminal_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TERMINAL_HISTORY)
-
+    changes = terminal_changes(terminal_snapshots, applied, null_safe)
+    return TerminalReplay(with_ends(versions(changes)).select(*TERMINAL_HISTORY_COLUMNS), changes, verdicts, [v.file_date for v in applied])

@@ -8,21 +8,19 @@ version of it.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwarden.plans import loads as L
 from cardwarden.plans.tables import read_inputs
 from cardwarden.plans.warehouse import Warehouse
-from cardwarden.schemas import TRANSACTION, TRANSACTION_COLUMNS, TXN_FEED
+from cardwarden.schemas import FACT_TRANSACTIONS, TRANSACTION, TRANSACTION_COLUMNS, TXN_FEED
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
 
 CONTENT = [f.name for f in TXN_FEED.fields if f.name != "file_name"]
-REPAIRED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION.fields) + ", file_name string"
+REPAIRED = T.StructType([*TRANSACTION.fields, T.StructField("file_name", T.StringType())])
 
 
 def sort_out(rejected: DataFrame, cards: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +30,7 @@ def sort_out(rejected: DataFrame, cards: DataFrame, fact: DataFrame) -> tuple[Da
     that a file gives different rows for, makes its rows ``duplicate_key``.
     """
     stored = fact.select(F.col("trans_id").alias("_stored")).distinct()
-    rows = L.transaction_row_flags(feeds.routed(rejected, feeds.TRANSACTIONS), cards)
+    rows = L.transaction_row_flags(feeds.routed(rejected, feeds.TRANSACTIONS).withColumn("unreadable", L.unreadable()), cards)
     rows = rows.join(stored, rows["transaction_id"] == stored["_stored"], "left")
     reason = F.when(F.col("f_null_key"), "null_key").when(F.col("_stored").isNotNull(), "duplicate_key")
     for name in ("orphan", "domain", "type", "length"):
@@ -54,31 +52,27 @@ def sort_out(rejected: DataFrame, cards: DataFrame, fact: DataFrame) -> tuple[Da
 def repair(w: Warehouse, cards: DataFrame) -> DataFrame:
     """Append the sound rows of files rejected since the last repair; returns the rows appended.
 
-    The rows count as loaded on the day after the last run, so that the next
-    report looks at them.  Faulty rows are kept in ``repair_faults``.  A
-    repeated call, also after a stop, appends nothing twice.
+    They join the fact between two deliveries, so that the next report looks at
+    them.  Faulty rows are kept in ``repair_faults``.  A repeated call, also
+    after a stop, appends nothing twice.
     """
-    done = {name for run in w.runs() if w.done(run, "repaired") for name in json.loads(w.marker(run, "repaired"))}
-    names = sorted({r["file_name"] for r in w.verdicts().where(
-        (F.col("verdict") == "rejected") & (F.col("feed") == feeds.TRANSACTIONS)).collect()} - done)
+    rejected = {v.file_name for files in w.files().values() for v in files if v.feed == feeds.TRANSACTIONS and not v.accepted}
+    done = w.store.marks("repair")
+    names = sorted(rejected - {name for mark in done.values() for name in mark["files"]})
     if not names:
-        return w.spark.createDataFrame([], REPAIRED_SCHEMA)
-    last = max(dt.date.fromisoformat(run) for run in w.runs() if len(run) == len("2000-01-01"))
-    day = last + dt.timedelta(days=1)
-    run = f"{day}-repair-{len(done)}"
-    if not w.done(run, "transactions"):
-        rejected = w.rejected(feeds.TRANSACTIONS, TXN_FEED).where(F.col("file_name").isin(names))
-        sound, faulty = sort_out(rejected, cards, w.fact())
-        w._write(faulty, "repair_faults", f"run={run}")
-        w._write(sound, "fact_transactions", f"run={run}")
-        w._loaded(run, day, feeds.TRANSACTIONS, "transactions")
-    w.mark(run, "repaired", json.dumps(names))
-    return w.spark.read.schema(REPAIRED_SCHEMA).parquet(w.data_path("fact_transactions", f"run={run}"))
+        return w.spark.createDataFrame([], REPAIRED)
+    run = f"{len(w.store.marks('load')):06d}-repair-{len(done) + 1:03d}"
+    sound, faulty = sort_out(w.rejected(feeds.TRANSACTIONS).where(F.col("file_name").isin(names)), cards, w.fact())
+    w._put(faulty.withColumn("run", F.lit(run)), "repair_faults")
+    w._put(sound.withColumn("run", F.lit(run)), "fact_transactions", "trans_id")
+    newest = max(v.file_date for files in w.files().values() for v in files if v.file_name in names)
+    w._mark(f"repair-{run}", {"runs": [run], "files": names, "stamps": [[FACT_TRANSACTIONS, f"{newest} 00:00:00"]]})
+    return w.store.rows("fact_transactions", REPAIRED, [run]).drop("run")
 
 
 def repair_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all transaction files, then repair the rejected ones; returns the repaired rows."""
     inputs = read_inputs(spark, folder)
     w = Warehouse(spark, fresh_dir(spark, "repair"))
-    w.load_days(L.transaction_verdicts(inputs.txn_feed, inputs.cards), inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
+    w.load({feeds.TRANSACTIONS: inputs.txn_feed}, inputs.cards)
     return repair(w, inputs.cards)

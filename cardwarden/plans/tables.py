@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.session import fresh_dir
+from cardwarden.sources import feeds
 
 INPUT_TABLES = ("holders", "accounts", "cards", "txn_feed", "terminal_snapshots", "blacklist_feed")
 
@@ -39,6 +40,10 @@ class Inputs:
     terminal_snapshots: DataFrame
     blacklist_feed: DataFrame
 
+    def of(self, feed: str) -> DataFrame:
+        """The rows of one feed."""
+        return {feeds.TRANSACTIONS: self.txn_feed, feeds.TERMINALS: self.terminal_snapshots, feeds.BLACKLIST: self.blacklist_feed}[feed]
+
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(**{name: read_table(spark, folder, name) for name in INPUT_TABLES})

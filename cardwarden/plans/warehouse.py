@@ -1,49 +1,41 @@
-"""The card warehouse on shared storage, and its daily run.
+"""The card warehouse on shared storage, and its runs.
 
-Layout under one root folder (on the cluster's shared storage):
+A delivery brings files of one or more days.  It is loaded in one go, with the
+same result as file by file in date order, and joins what earlier deliveries
+stored.  Every table grows by run, one for each delivered day, so that each
+report can be computed as of its own run:
 
-* ``dim_clients``, ``dim_accounts``, ``dim_cards``: seed dimensions as open
+* ``dim_clients``, ``dim_accounts``, ``dim_cards``: the seed dimensions as open
   type-2 versions, written once.
-* ``dim_terminals/version=YYYY-MM-DD``: the full terminal history after a
-  load (a fixed-size lookup table, rewritten per load).
-* ``fact_transactions/.../run=...``, ``fact_blacklist/.../run=...``: the rows
-  of each day's accepted file; ``rejected_<feed>`` those of rejected files.
-* ``report/.../run=...``: the hits a report run appended.
-* ``_progress/<run>/<step>``: a marker written after a step's data is
-  complete.
-
-Every write goes once into a new ``attempt=`` folder of a location owned by
-one step; a pointer file names the attempt after it completes, and the data
-becomes visible to readers only through the step's marker.  A run stopped
-anywhere (even inside a write) is resumed by repeating the steps without a
-marker: an attempt cut short is simply never referenced, finished steps are
-skipped, and the report time of a run is derived from its date, so a
-restarted run stamps the same ``report_dt``.  Nothing is overwritten or
-deleted.
-
-Many days can be loaded and reported at once (a first load, or catching up
-after a pause) with the same result as day by day: every stored row carries
-the day of its run, so each report can be computed as of its own day.
+* ``fact_transactions``, ``fact_blacklist``: the rows of accepted files.
+* ``terminal_versions``: the versions that each terminal snapshot opened; a
+  version ends where the terminal's next one begins.
+* ``rejected_<feed>``: rows of rejected files as delivered; ``archive``: the
+  accepted files themselves, where a delivery consists of files.
+* ``report``: the hits that each run was the first to find.
+
+:mod:`cardwarden.plans.store` keeps the tables and the markers of finished
+steps.  A stopped run is resumed by calling it again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwarden.functions.columns import ntz_literal, text_length
 from cardwarden.operators import rules
 from cardwarden.operators.owners import card_profiles, owned_transactions
 from cardwarden.plans import loads as L
+from cardwarden.plans.store import Store
 from cardwarden.schemas import (
     ACCOUNT_HISTORY,
     BLACKLIST,
+    BLACKLIST_FEED,
     CARD_HISTORY,
     CLIENT_HISTORY,
     DIM_ACCOUNTS,
@@ -64,72 +56,31 @@ from cardwarden.schemas import (
     SEED_FROM_CLIENTS,
     SENTINEL,
     TERMINAL,
-    TERMINAL_HISTORY,
+    TERMINAL_FEED,
     TERMINAL_HISTORY_COLUMNS,
     TRANSACTION,
     TRANSACTION_COLUMNS,
+    TXN_FEED,
 )
 from cardwarden.sources import feeds
 
-FILE_NAME_FORMATS = {
-    feeds.TRANSACTIONS: "transactions_{:%d%m%Y}.txt",
-    feeds.TERMINALS: "terminals_{:%d%m%Y}.xlsx",
-    feeds.BLACKLIST: "passport_blacklist_{:%d%m%Y}.xlsx",
-}
+VERSION = T.StructType([*TERMINAL.fields, T.StructField("effective_from", T.TimestampNTZType()), T.StructField("deleted_flg", T.IntegerType())])
+FEED_SCHEMAS = {feeds.TRANSACTIONS: TXN_FEED, feeds.TERMINALS: TERMINAL_FEED, feeds.BLACKLIST: BLACKLIST_FEED}
+LOADED_TABLES = {feeds.TRANSACTIONS: FACT_TRANSACTIONS, feeds.TERMINALS: DIM_TERMINALS, feeds.BLACKLIST: FACT_BLACKLIST}
 
 
 class Stop(Exception):
     """Raised by a stop hook to interrupt a run (used to exercise restarts)."""
 
 
-class _Storage:
-    """Small helpers over the Hadoop file system of the session (works on any shared store)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
-
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
-    def write_text(self, path: str, text: str = "") -> None:
-        """Write under another name and rename, so that a file is seen whole or not at all."""
-        part, target = self._Path(f"{self.root}/_parts/{uuid.uuid4().hex}"), self._Path(path)
-        out = self._fs.create(part, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(part, target) and not self._fs.exists(target):
-            raise OSError(f"could not write {path}")
-
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._Path(path))
-        try:
-            return str(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def children(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p)]
-
-
 class Warehouse:
-    """A warehouse rooted at ``root``; all state lives in files under it."""
+    """A warehouse rooted at ``root``; all state lies in files under it."""
 
     TABLES = {
         "dim_clients": CLIENT_HISTORY,
         "dim_accounts": ACCOUNT_HISTORY,
         "dim_cards": CARD_HISTORY,
-        "dim_terminals": TERMINAL_HISTORY,
+        "terminal_versions": VERSION,
         "fact_transactions": TRANSACTION,
         "fact_blacklist": BLACKLIST,
         "report": REPORT_ROW,
@@ -141,188 +92,101 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, stop_hook: Callable[[str], None] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.fs = _Storage(spark, self.root)
+        self.store = Store(spark, root)
         self.stop_hook = stop_hook or (lambda point: None)
 
-    # ---- paths and progress ------------------------------------------------
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def done(self, run: str, step: str) -> bool:
-        return self.fs.exists(self.path("_progress", run, step))
-
-    def mark(self, run: str, step: str, content: str = "") -> None:
-        """Record that a step finished; small metadata (verdicts, stamps) rides in the marker."""
-        self.stop_hook(f"{run}:{step}:before-mark")
-        self.fs.write_text(self.path("_progress", run, step), content)
-        self.stop_hook(f"{run}:{step}:marked")
-
-    def marker(self, run: str, step: str) -> str:
-        return self.fs.read_text(self.path("_progress", run, step))
-
-    def runs(self) -> list[str]:
-        return sorted(r for r in self.fs.children(self.path("_progress")) if r[:1].isdigit())
-
-    def _write(self, df: DataFrame, *parts: str) -> str:
-        """Write once into a new attempt folder, then record a pointer to it.
+    def _put(self, df: DataFrame, table: str, *order: str) -> None:
+        self.stop_hook(f"{table}:before-write")
+        self.store.put(df, table, *order)
+        self.stop_hook(f"{table}:written")
 
-        Nothing is overwritten or removed: an attempt cut short leaves an
-        unreferenced folder that readers never see.
-        """
-        self.stop_hook(f"{'/'.join(parts)}:before-write")
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = self.path(*parts, f"attempt={attempt}")
-        df.write.mode("errorifexists").parquet(target)
-        self.fs.write_text(self.path("_pointers", *parts, attempt), target)
-        self.stop_hook(f"{'/'.join(parts)}:written")
-        return target
-
-    def data_path(self, *parts: str) -> str | None:
-        """The newest complete attempt written for a location, or None."""
-        names = self.fs.children(self.path("_pointers", *parts))
-        if not names:
-            return None
-        return self.fs.read_text(self.path("_pointers", *parts, max(names)))
-
-    def _read_marked(self, table: str, step: str, schema, upto: dt.date | None = None,
-                     before: dt.date | None = None,
-                     but: str | None = None, dated: bool = False) -> DataFrame:
-        """Union of a table's partitions whose step marker exists (runs in the given range, without run ``but``).
-
-        ``dated`` adds ``loaded_on``, the day of the run that stored the row.
-        """
-        paths = []
-        for run in self.runs():
-            d = _run_date(run)
-            if run == but or (upto is not None and d > upto) or (before is not None and d >= before):
-                continue
-            where = self.data_path(table, f"run={run}") if self.done(run, step) else None
-            if where is not None:
-                paths.append(where)
-        if not paths:
-            empty = self.spark.createDataFrame([], schema)
-            return empty.withColumn("loaded_on", F.lit(None).cast("date")) if dated else empty
-        stored = self.spark.read.schema(schema).parquet(*paths)
-        run_day = F.regexp_extract("_metadata.file_path", r"/run=(\d{4}-\d\d-\d\d)", 1).cast("date")
-        return stored.select("*", run_day.alias("loaded_on")) if dated else stored
+    def _mark(self, step: str, content: dict) -> None:
+        self.stop_hook(f"{step}:before-mark")
+        self.store.mark(step, content)
+        self.stop_hook(f"{step}:marked")
 
     # ---- creation and seed ---------------------------------------------------
 
-    def init(self, tables: list[str] | None = None) -> None:
-        """Create every table (or the named ones) as a typed empty Parquet folder when absent."""
+    def init(self) -> None:
+        """Create every table as a typed empty Parquet folder when absent."""
         for name, schema in self.TABLES.items():
-            if tables is not None and name not in tables:
-                continue
-            if not self.fs.exists(self.path(name, "_empty")):
-                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name, "_empty"))
-
-    def seed_loaded(self) -> bool:
-        return self.done("seed", "dimensions")
+            if not self.store.exists(name, "_empty"):
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.store.root}/{name}/_empty")
 
     def load_seed(self, holders: DataFrame, accounts: DataFrame, cards: DataFrame, seed_ts: dt.datetime) -> bool:
         """Validate and load the three master tables once; False when rejected."""
-        if self.seed_loaded():
+        if self.store.marks("seed"):
             return True
         if seed_problems(holders, accounts, cards):
             return False
-        sentinel = ntz_literal(SENTINEL)
-
-        def hist(df: DataFrame, start: dt.datetime) -> DataFrame:
-            return df.withColumns(
-                {"effective_from": ntz_literal(start), "effective_to": sentinel, "deleted_flg": F.lit(0)}
-            )
-
-        self._write(hist(holders.select(*[f.name for f in CLIENT_HISTORY.fields[:8]]), SEED_FROM_CLIENTS), "dim_clients", "seed")
-        self._write(hist(accounts.select("account_num", "valid_to", "client"), SEED_FROM_CLIENTS), "dim_accounts", "seed")
-        self._write(hist(cards.select("card_num", "account_num"), SEED_FROM_CARDS), "dim_cards", "seed")
-        self.mark("seed", "dimensions", _stamps([DIM_CLIENTS, DIM_ACCOUNTS, DIM_CARDS], seed_ts))
+        for name, df, start in (("dim_clients", holders, SEED_FROM_CLIENTS), ("dim_accounts", accounts, SEED_FROM_CLIENTS),
+                                ("dim_cards", cards, SEED_FROM_CARDS)):
+            rows = df.withColumns({"effective_from": ntz_literal(start), "effective_to": ntz_literal(SENTINEL), "deleted_flg": F.lit(0)})
+            self._put(rows.select(*self.TABLES[name].names, F.lit("seed").alias("run")), name)
+        self._mark("seed", {"stamps": [[t, str(seed_ts)] for t in (DIM_CLIENTS, DIM_ACCOUNTS, DIM_CARDS)]})
         return True
 
+    def dimension(self, name: str) -> DataFrame:
+        return self.store.rows(name, self.TABLES[name], self.store.marks("seed")).drop("run")
+
     def card_count(self) -> int:
-        """Rows of the card dimension (from Parquet footers): the bound on card profiles."""
+        """Rows of the card dimension: the bound on card profiles."""
         if not hasattr(self, "_cards"):
             self._cards = self.dimension("dim_cards").count()
         return self._cards
 
-    def dimension(self, name: str) -> DataFrame:
-        schema = self.TABLES[name]
-        if not self.seed_loaded():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.data_path(name, "seed"))
+    # ---- the stored state ------------------------------------------------------
+
+    def files(self) -> dict[str, list[L.FileVerdict]]:
+        """The files judged so far with their verdicts, by run and in the order of the runs."""
+        return {run: [L.FileVerdict(name, feed, dt.date.fromisoformat(day), ok, reason) for name, feed, day, ok, reason in files]
+                for load in self.store.marks("load").values() for run, files in load["runs"].items()}
 
-    # ---- reads of the current state ------------------------------------------
+    def verdicts(self) -> DataFrame:
+        """Verdict of every file the runs judged."""
+        return L.verdict_frame(self.spark, [v for files in self.files().values() for v in files])
 
-    def fact(self, but: str | None = None, dated: bool = False) -> DataFrame:
-        return self._read_marked("fact_transactions", "transactions", TRANSACTION, but=but, dated=dated)
+    def _runs(self, feed: str, accepted: bool = True) -> list[str]:
+        return [run for run, files in self.files().items() if any(v.feed == feed and v.accepted == accepted for v in files)]
 
-    def blacklist(self, but: str | None = None, dated: bool = False) -> DataFrame:
-        return self._read_marked("fact_blacklist", "passport_blacklist", BLACKLIST, but=but, dated=dated)
+    def fact(self, by_run: bool = False) -> DataFrame:
+        """All stored transactions; ``by_run`` keeps the run that stored each row."""
+        runs = self._runs(feeds.TRANSACTIONS) + [r for repair in self.store.marks("repair").values() for r in repair["runs"]]
+        rows = self.store.rows("fact_transactions", TRANSACTION, runs)
+        return rows if by_run else rows.drop("run")
 
-    def report(self, before: dt.date | None = None) -> DataFrame:
-        return self._read_marked("report", "report", REPORT_ROW, None, before)
+    def blacklist(self, by_run: bool = False) -> DataFrame:
+        rows = self.store.rows("fact_blacklist", BLACKLIST, self._runs(feeds.BLACKLIST))
+        return rows if by_run else rows.drop("run")
 
-    def stamps(self) -> list[tuple[str, dt.datetime]]:
-        """Every load stamp recorded by finished steps (metadata: a few per run)."""
-        out = []
-        if self.seed_loaded():
-            out += _parse_stamps(self.marker("seed", "dimensions"))
-        for run in self.runs():
-            for step in ("stamped", *_LOAD_STEP.values()):
-                if self.done(run, step):
-                    out += _parse_stamps(self.marker(run, step))
-        return out
+    def terminal_history(self, by_run: bool = False) -> DataFrame:
+        rows = L.with_ends(self.store.rows("terminal_versions", VERSION, self._runs(feeds.TERMINALS)))
+        return rows.select(*TERMINAL_HISTORY_COLUMNS, *(["run"] if by_run else []))
 
-    def verdicts(self) -> DataFrame:
-        """Verdict of every file the runs judged."""
-        rows = [v.row() for run in self.runs() for v in self._run_verdicts(run)]
-        return self.spark.createDataFrame(rows, L.VERDICT_SCHEMA)
-
-    def terminal_versions(self, before: dt.date | None = None) -> list[str]:
-        runs = []
-        for run in sorted(self.fs.children(self.path("_progress"))):
-            if run[:1].isdigit() and self.done(run, "terminals_merged"):
-                if before is None or _run_date(run) < before:
-                    runs.append(run)
-        return runs
-
-    def terminal_history(self, before: dt.date | None = None) -> DataFrame:
-        """The history after the last snapshot applied (before a day).
-
-        A history holds all earlier ones, so a run of many days stores only
-        its last; an earlier state is that history without later changes.
-        """
-        versions = self.terminal_versions(before)
-        if not versions:
-            return self.spark.createDataFrame([], TERMINAL_HISTORY)
-        later = [v for v in self.terminal_versions() if v >= versions[-1]]
-        path = next(p for p in (self.data_path("dim_terminals", f"version={v}") for v in later) if p)
-        applied = ntz_literal(_run_date(versions[-1]))
-        still_open = F.col("effective_to") >= applied
-        return self.spark.read.schema(TERMINAL_HISTORY).parquet(path).where(F.col("effective_from") <= applied).withColumn(
-            "effective_to", F.when(still_open, ntz_literal(SENTINEL)).otherwise(F.col("effective_to")))
+    def report(self) -> DataFrame:
+        return self.store.rows("report", REPORT_ROW, self._reported()).drop("run")
+
+    def _reported(self) -> list[str]:
+        return [run for report in self.store.marks("report").values() for run in report["runs"]]
+
+    def rejected(self, feed: str) -> DataFrame:
+        """Rows of the feed's rejected files, as delivered."""
+        return self.store.rows(f"rejected_{feed}", FEED_SCHEMAS[feed], self._runs(feed, accepted=False)).drop("run")
+
+    def staging(self, feed: str) -> DataFrame:
+        """Typed rows of the feed's newest file, accepted or not."""
+        runs = sorted(self._runs(feed) + self._runs(feed, accepted=False))[-1:]
+        return self.store.rows(f"stg_{feed}", self.TABLES[f"stg_{feed}"], runs).drop("run")
 
     def freshness(self) -> DataFrame:
         """Last load time per registered table; never-loaded tables show 1900-01-01."""
-        latest: dict[str, dt.datetime] = {}
-        for t, ts in self.stamps():
-            latest[t] = max(ts, latest.get(t, ts))
-        rows = [(t, latest.get(t, NEVER_LOADED)) for t in FRESHNESS_TABLES]
-        return self.spark.createDataFrame(rows, FRESHNESS)
+        stamps = [stamp for kind in ("seed", "load", "repair", "report") for mark in self.store.marks(kind).values() for stamp in mark["stamps"]]
+        latest = {table: max(dt.datetime.fromisoformat(at) for name, at in stamps if name == table) for table, _ in stamps}
+        return self.spark.createDataFrame([(t, latest.get(t, NEVER_LOADED)) for t in FRESHNESS_TABLES], FRESHNESS)
 
     def write_freshness_table(self) -> None:
         """Materialize the freshness table from the recorded stamps."""
-        self._write(self.freshness().coalesce(1), "freshness", "current")
-
-    def staging(self, feed: str) -> DataFrame:
-        """Typed rows of the feed's newest file at the last load of many days."""
-        schema, path = self.TABLES[f"stg_{feed}"], self.data_path(f"stg_{feed}", "latest")
-        return self.spark.createDataFrame([], schema) if path is None else self.spark.read.schema(schema).parquet(path)
-
-    def rejected(self, feed: str, schema) -> DataFrame:
-        """Rows of the feed's rejected files, as delivered."""
-        return self._read_marked(f"rejected_{feed}", f"verdict_{feed}", schema)
+        self._put(self.freshness().withColumn("run", F.lit("current")), "freshness")
 
     def publish(self) -> list[str]:
         """Open the finished tables to SQL in this session, as views under their own names."""
@@ -336,180 +200,113 @@ class Warehouse:
             table.createOrReplaceTempView(name)
         return list(tables)
 
-    # ---- the daily run -------------------------------------------------------
-
-    def run_day(self, day: dt.date, txn_feed: DataFrame, terminal_snapshots: DataFrame, blacklist_feed: DataFrame,
-                gap: str = rules.COMPONENT) -> None:
-        """Judge and load the three feeds' files dated ``day`` against the stored state, then report."""
-        for feed, rows in ((feeds.TRANSACTIONS, txn_feed), (feeds.TERMINALS, terminal_snapshots),
-                           (feeds.BLACKLIST, blacklist_feed)):
-            name = FILE_NAME_FORMATS[feed].format(day)
-            rows = rows.where(F.col("file_name") == name)
-            if not self.done(day.isoformat(), f"verdict_{feed}") and not rows.isEmpty():
-                self.load_file(feed, name, day, rows, self.dimension("dim_cards"))
-        self.report_days([day], gap)
-
-    def _write_runs(self, df: DataFrame, table: str) -> None:
-        """Write the rows of many runs (column ``run``) in one job, then a pointer for each run."""
-        self.stop_hook(f"{table}:before-write")
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = self.path(table, f"attempt={attempt}")
-        # Rebalancing gives each day few files, and splits a day too large for one.
-        df.hint("rebalance", "run").write.mode("errorifexists").partitionBy("run").parquet(target)
-        self.stop_hook(f"{table}:written")
-        for part in self.fs.children(target):
-            if part.startswith("run="):
-                self.fs.write_text(self.path("_pointers", table, part, attempt), f"{target}/{part}")
+    # ---- loading a delivery ------------------------------------------------------
 
-    def load_days(self, verdicts: list[L.FileVerdict], txn_feed: DataFrame, terminal_snapshots: DataFrame,
-                  blacklist_feed: DataFrame) -> None:
-        """Load the files of many days at once, given all files' verdicts in date order.
+    def load(self, rows: dict[str, DataFrame], cards: DataFrame, settled: Sequence[L.FileVerdict] = (),
+             delivered: DataFrame | None = None) -> list[L.FileVerdict]:
+        """Judge and load the files of a delivery that were not judged before.
 
-        Rows of rejected files go to ``rejected_<feed>``.  Days that are
-        loaded already are left as they are.
+        ``rows`` are feed rows by feed.  ``settled`` are the verdicts of files
+        that left no rows: unusable ones, and empty ones.  ``delivered`` are the files themselves, if the
+        delivery consists of files; accepted ones are archived.
         """
-        todo = [v for v in verdicts if not self.done(v.file_date.isoformat(), f"verdict_{v.feed}")]
-        if not todo:
-            return
-        run = F.date_format("file_date", "yyyy-MM-dd").alias("run")
-
-        def of(feed: str, accepted: bool) -> list[L.FileVerdict]:
-            return [v for v in todo if v.feed == feed and v.accepted == accepted]
-
-        def rows_of(source: DataFrame, feed: str, files: list[L.FileVerdict]) -> DataFrame:
-            return feeds.routed(source, feed).where(F.col("file_name").isin([v.file_name for v in files]))
-
-        if files := of(feeds.TRANSACTIONS, True):
-            typed = L.typed_transactions(rows_of(txn_feed, feeds.TRANSACTIONS, files))
-            self._write_runs(typed.select(*TRANSACTION_COLUMNS, run), "fact_transactions")
-        if files := of(feeds.BLACKLIST, True):
-            listed = L.stored_blacklist(blacklist_feed, [v for v in verdicts if v.feed == feeds.BLACKLIST])
-            new = listed.where(F.col("loaded_on").isin([v.file_date for v in files])).withColumnRenamed("loaded_on", "file_date")
-            self._write_runs(new.select("passport_num", "entry_dt", run), "fact_blacklist")
-        if files := of(feeds.TERMINALS, True):
-            replay = L.replay_terminal_snapshots(terminal_snapshots, verdicts=[v for v in verdicts if v.feed == feeds.TERMINALS])
-            self._write(replay.history, "dim_terminals", f"version={max(v.file_date for v in files).isoformat()}")
-        for feed, source in ((feeds.TRANSACTIONS, txn_feed), (feeds.TERMINALS, terminal_snapshots), (feeds.BLACKLIST, blacklist_feed)):
-            if files := of(feed, False):
-                self._write_runs(rows_of(source, feed, files).withColumn("run", run).drop("file_date"), f"rejected_{feed}")
-        for feed, typed in ((feeds.TRANSACTIONS, lambda: L.typed_transactions(feeds.routed(txn_feed, feeds.TRANSACTIONS))),
-                            (feeds.TERMINALS, lambda: feeds.read_terminals(terminal_snapshots)),
-                            (feeds.BLACKLIST, lambda: feeds.read_blacklist(blacklist_feed))):
-            if any(v.feed == feed for v in todo):
-                newest = max((v for v in verdicts if v.feed == feed), key=lambda v: v.file_date)
-                columns = [f.name for f in self.TABLES[f"stg_{feed}"].fields]
-                self._write(typed().where(F.col("file_name") == newest.file_name).select(*columns), f"stg_{feed}", "latest")
-        # Latest first: the newest terminal history must be visible before the days that it covers.
-        for v in sorted(todo, key=lambda v: v.file_date, reverse=True):
-            if v.accepted:
-                self._loaded(v.file_date.isoformat(), v.file_date, v.feed, _LOAD_STEP[v.feed])
-            self.mark(v.file_date.isoformat(), f"verdict_{v.feed}", json.dumps(_verdict_json(v)))
-
-    def report_days(self, days: list[dt.date], gap: str = rules.COMPONENT) -> None:
-        """Write the reports of loaded days in one job; a day with a rejected file gets none."""
-        todo = [d for d in days if not self.done(d.isoformat(), "finished")]
-        good = [d for d in todo if all(v.accepted for v in self._run_verdicts(d.isoformat()))]
-        due = [d for d in good if not self.done(d.isoformat(), "report")]
-        if due:
-            new = unreported(self.first_hits(due, gap), self.report(before=due[0]))
-            report_ts = F.to_timestamp_ntz(F.concat("run", F.lit(" 23:59:59")))
-            self._write_runs(new.withColumn("report_dt", report_ts).select(*REPORT_COLUMNS, "run"), "report")
-        for d in todo:
-            run = d.isoformat()
-            if d in due:
-                self.mark(run, "report")
-            self.mark(run, "stamped", _stamps([REPORT] if d in good else [], dt.datetime(d.year, d.month, d.day, 23, 59, 59)))
-            self.mark(run, "finished")
-
-    def load_file(self, feed: str, name: str, day: dt.date, rows: DataFrame, cards: DataFrame) -> L.FileVerdict:
-        """Judge and apply one delivered file against the warehouse as it stands (intake streams)."""
-        run = day.isoformat()
-        step = f"verdict_{feed}"
-        if self.done(run, step):
-            return _verdict_from_json(json.loads(self.marker(run, step)))
-        load_ts = dt.datetime(day.year, day.month, day.day)
-        loader = {feeds.TRANSACTIONS: self._load_transactions, feeds.TERMINALS: self._load_terminals,
-                  feeds.BLACKLIST: self._load_blacklist}[feed]
-        v = loader(run, day, name, rows, load_ts, cards)
-        if not v.accepted:
-            self._write(rows, f"rejected_{feed}", f"run={run}")
-        self.mark(run, step, json.dumps(_verdict_json(v)))
-        return v
-
-    def _run_verdicts(self, run: str) -> list[L.FileVerdict]:
-        out = []
-        for feed in feeds.FEEDS:
-            step = f"verdict_{feed}"
-            if self.done(run, step):
-                text = self.marker(run, step)
-                if text:
-                    out.append(_verdict_from_json(json.loads(text)))
-        return out
-
-    def _loaded(self, run: str, day: dt.date, feed: str, step: str) -> None:
-        """Make the step's data visible; its marker carries the loaded table's freshness stamp."""
-        self.mark(run, step, _stamps([_LOADED_TABLE[feed]], dt.datetime(day.year, day.month, day.day)))
-
-    def _load_transactions(self, run, day, name, rows, load_ts, cards) -> L.FileVerdict:
-        rows = rows.withColumn("file_date", F.lit(day))
-        flagged = L.transaction_row_flags(rows, cards)
-        f = L._file_flags(flagged, "transaction_id", ["f_null_key", "f_orphan", "f_domain", "f_type", "f_length"]).first()
-        ids = rows.where(F.col("transaction_id").isNotNull()).select(F.col("transaction_id").alias("trans_id")).distinct()
-        # Against every stored file: a late one may repeat ids of files dated after it.
-        stored = self.fact(but=run).select("trans_id")
-        stored_dup = ids.join(stored, "trans_id", "left_semi").limit(1).count() > 0
-        reason = L._first_reason({
-            "null_key": bool(f["f_null_key"]), "duplicate_key": bool(f["f_dup"]) or stored_dup,
-            "orphan": bool(f["f_orphan"]), "domain": bool(f["f_domain"]), "type": bool(f["f_type"]),
-            "length": bool(f["f_length"]),
-        })
-        v = L.FileVerdict(name, feeds.TRANSACTIONS, day, reason is None, reason)
-        if v.accepted and not self.done(run, "transactions"):
-            typed = L.typed_transactions(rows).select(*TRANSACTION_COLUMNS)
-            self._write(typed, "fact_transactions", f"run={run}")
-            self._loaded(run, day, feeds.TRANSACTIONS, "transactions")
-        return v
-
-    def _load_terminals(self, run, day, name, rows, load_ts, cards) -> L.FileVerdict:
-        v = L.terminal_verdicts(rows)[0]
-        latest = [version for version in self.terminal_versions() if version != run]
-        if v.accepted and latest and _run_date(latest[-1]) >= day:
-            # A snapshot dated on or before the newest applied one arrived late.
-            v = L.FileVerdict(name, feeds.TERMINALS, day, False, "out_of_order")
-        if v.accepted and not self.done(run, "terminals_merged"):
-            hist = self.terminal_history(before=day)
-            merged = L.merge_terminal_snapshot(hist, rows.select("terminal_id", "terminal_type", "terminal_city",
-                                                                 "terminal_address"), load_ts)
-            self._write(merged.select(*TERMINAL_HISTORY_COLUMNS), "dim_terminals", f"version={run}")
-            self._loaded(run, day, feeds.TERMINALS, "terminals_merged")
-        return v
-
-    def _load_blacklist(self, run, day, name, rows, load_ts, cards) -> L.FileVerdict:
-        stored = self.blacklist(but=run).select("passport_num")
-        remaining = rows.join(stored, rows["passport"] == stored["passport_num"], "left_anti")
-        nonempty = stored.limit(1).count() > 0
-        if nonempty:
-            remaining = remaining.where(F.col("passport").isNotNull())
-        f = remaining.groupBy("passport").count().agg(
-            F.max(F.col("passport").isNull().cast("int")).alias("has_null"),
-            F.max((F.col("passport").isNotNull() & (F.col("count") > 1)).cast("int")).alias("dup"),
-            F.max((text_length("passport") > 11).cast("int")).alias("long"),
-        ).first()
-        reason = L._first_reason({"null_key": bool(f["has_null"]), "duplicate_key": bool(f["dup"]),
-                                  "length": bool(f["long"])})
-        v = L.FileVerdict(name, feeds.BLACKLIST, day, reason is None, reason)
-        if v.accepted and not self.done(run, "passport_blacklist"):
-            new = remaining.select(F.col("passport").alias("passport_num"), F.to_date("date").alias("entry_dt"))
-            self._write(new, "fact_blacklist", f"run={run}")
-            self._loaded(run, day, feeds.BLACKLIST, "passport_blacklist")
-        return v
+        judged = [v.file_name for files in self.files().values() for v in files]
+        new = {feed: df.where(~F.col("file_name").isin(judged)) if judged else df for feed, df in rows.items()}
+        number = f"{len(self.store.marks('load')) + 1:06d}"
+        run = F.concat(F.lit(f"{number}-"), F.date_format("file_date", "yyyy-MM-dd")).alias("run")
+        settled = [v for v in settled if v.file_name not in judged]
+        verdicts = [v for v in settled if v.feed != feeds.TERMINALS]
+        if feeds.TRANSACTIONS in new:
+            verdicts += self._load_transactions(new[feeds.TRANSACTIONS], cards, run, f"{number}-")
+        if feeds.TERMINALS in new:
+            verdicts += self._load_terminals(new[feeds.TERMINALS], run, [v for v in settled if v.feed == feeds.TERMINALS])
+        if feeds.BLACKLIST in new:
+            verdicts += self._load_blacklist(new[feeds.BLACKLIST], run)
+        if not verdicts:
+            return []
+        for feed, df in new.items():
+            names = [v.file_name for v in verdicts if v.feed == feed and not v.accepted]
+            if names:
+                self._put(feeds.routed(df.where(F.col("file_name").isin(names)), feed).select(*FEED_SCHEMAS[feed].names, run), f"rejected_{feed}")
+        if delivered is not None:
+            by_run = F.lit(f"{number}").alias("run")
+            for table, accepted in (("archive", True), ("quarantine", False)):
+                names = [v.file_name for v in verdicts if v.accepted == accepted]
+                self._put(delivered.where(F.col("file_name").isin(names)).select("file_name", "content", by_run), table)
+        runs: dict[str, list] = {}
+        for v in sorted(verdicts, key=lambda v: (v.file_date, v.file_name)):
+            runs.setdefault(f"{number}-{v.file_date}", []).append([v.file_name, v.feed, str(v.file_date), v.accepted, v.reason])
+        stamps = [[LOADED_TABLES[v.feed], f"{v.file_date} 00:00:00"] for v in verdicts if v.accepted]
+        self._mark(f"load-{number}", {"runs": runs, "stamps": stamps})
+        return verdicts
+
+    def _stage(self, df: DataFrame, feed: str, verdicts: list[L.FileVerdict], run: Column) -> None:
+        if verdicts:
+            newest = max(verdicts, key=lambda v: v.file_date).file_name
+            self._put(df.where(F.col("file_name") == newest).select(*self.TABLES[f"stg_{feed}"].names, run), f"stg_{feed}")
+
+    def _load_transactions(self, feed: DataFrame, cards: DataFrame, run: Column, prefix: str) -> list[L.FileVerdict]:
+        """Rows are parsed once, into the fact's own partitions; those of rejected files stay out of sight there."""
+        typed = L.typed_transactions(feeds.routed(feed, feeds.TRANSACTIONS))
+        self._put(typed.select("*", run), "fact_transactions", "trans_id")
+        extra = [T.StructField("file_date", T.DateType()), T.StructField("file_name", T.StringType()), T.StructField("unreadable", T.BooleanType())]
+        days = [r[0] for r in feeds.routed(feed.select("file_name").distinct(), feeds.TRANSACTIONS).select("file_date").collect()]
+        written = self.store.rows("fact_transactions", T.StructType([*TRANSACTION.fields, *extra]), [f"{prefix}{d}" for d in days])
+        verdicts = L.resolve_transaction_verdicts(*L.transaction_file_checks(written, cards, self.fact() if self.files() else None))
+        self._stage(written.drop("run"), feeds.TRANSACTIONS, verdicts, run)
+        return verdicts
+
+    def _load_terminals(self, feed: DataFrame, run: Column, settled: list[L.FileVerdict]) -> list[L.FileVerdict]:
+        """A snapshot that is not newer than the newest applied one came too late and is rejected."""
+        latest = max((v.file_date for files in self.files().values() for v in files if v.feed == feeds.TERMINALS and v.accepted), default=dt.date.min)
+        verdicts = [L.FileVerdict(v.file_name, v.feed, v.file_date, False, "out_of_order") if v.accepted and v.file_date <= latest else v
+                    for v in sorted([*L.terminal_verdicts(feed), *settled], key=lambda v: v.file_date)]
+        applied = [v for v in verdicts if v.accepted]
+        if applied:
+            current = self.terminal_history().where(F.col("effective_to") == ntz_literal(SENTINEL))
+            changes = L.terminal_changes(feed, applied, current=current)
+            self._put(L.versions(changes).withColumn("file_date", F.to_date("effective_from")).select(*VERSION.names, run), "terminal_versions")
+        self._stage(feeds.routed(feed, feeds.TERMINALS), feeds.TERMINALS, verdicts, run)
+        return verdicts
+
+    def _load_blacklist(self, feed: DataFrame, run: Column) -> list[L.FileVerdict]:
+        stored = self.blacklist().select("passport_num")
+        verdicts = L.blacklist_verdicts(feed, stored)
+        if any(v.accepted for v in verdicts):
+            new = L.stored_blacklist(feed, verdicts).join(stored, "passport_num", "left_anti")
+            self._put(new.select(*BLACKLIST.names, run), "fact_blacklist")
+        self._stage(feeds.read_blacklist(feed), feeds.BLACKLIST, verdicts, run)
+        return verdicts
 
     # ---- the report ----------------------------------------------------------
 
-    def first_hits(self, days: list[dt.date], gap: str = rules.COMPONENT) -> DataFrame:
-        """Hits of the five rules that the reports of ``days`` can be the first to see, with their ``run``.
+    def write_reports(self, gap: str = rules.COMPONENT) -> None:
+        """Report every run loaded since the last report, all in one job; a run with a rejected file gets none."""
+        seen = {run for report in self.store.marks("report").values() for run in (*report["runs"], *report["skipped"])}
+        due = {run: all(v.accepted for v in files) for run, files in self.files().items() if run not in seen}
+        if not due:
+            return
+        good = [run for run, ok in due.items() if ok]
+        if good:
+            new = unreported(self.first_hits(good, gap), self.report())
+            report_dt = F.to_timestamp_ntz(F.concat(F.substring("run", 8, 10), F.lit(" 23:59:59")))
+            self._put(new.withColumn("report_dt", report_dt).select(*REPORT_COLUMNS, "run"), "report")
+        self._mark(f"report-{max(due)}", {"runs": good, "skipped": [r for r in due if r not in good],
+                                          "stamps": [[REPORT, f"{run[7:]} 23:59:59"] for run in good]})
+
+    def append_report(self, hits: DataFrame, report_ts: dt.datetime) -> None:
+        """Append hits not stored before this run, stamped with ``report_ts``; a rerun appends nothing."""
+        run = f"at-{report_ts:%Y-%m-%dT%H%M%S}"
+        if f"report-{run}" in self.store.marks("report"):
+            return
+        new = unreported(hits, self.report()).withColumn("report_dt", ntz_literal(report_ts))
+        self._put(new.select(*REPORT_COLUMNS, F.lit(run).alias("run")), "report")
+        self._mark(f"report-{run}", {"runs": [run], "skipped": [], "stamps": [[REPORT, str(report_ts)]]})
+
+    def first_hits(self, due: Collection[str], gap: str = rules.COMPONENT) -> DataFrame:
+        """Hits of the five rules that the reports of the ``due`` runs can be the first to see, with their ``run``.
 
-        Each report sees the warehouse as loaded by its day.  Codes 1 to 3
+        Each report sees the warehouse as loaded by its run.  Codes 1 to 3
         first show in the first report after both the transaction and its
         passport's listing were stored.  Codes 4 and 5 depend on neighbouring
         transactions, so each report replays the sequences that changed since
@@ -517,37 +314,37 @@ class Warehouse:
         transactions or with one at a terminal that changed.  All other hits
         were seen before.  Of equal hits, those of the earliest run count.
         """
-        loaded = [_run_date(r) for r in self.runs()]
-        reports = sorted({*days, *(d for d in loaded if self.done(d.isoformat(), "report"))})
-        first_report = [(d, next((r for r in reports if r >= d), None)) for d in sorted(set(loaded))]
-        # One row per day of the warehouse's life.
-        due = F.broadcast(self.spark.createDataFrame(
-            [(d, r.isoformat()) for d, r in first_report if r in days], "seen_on date, run string"))
-        listing = self.blacklist(dated=True).groupBy("passport_num").agg(
-            F.min("entry_dt").alias("listed_dt"), F.min("loaded_on").alias("listed_on"))
+        stored = sorted({*self.files(), *(r for repair in self.store.marks("repair").values() for r in repair["runs"])})
+        reports = sorted({*due, *(r for r in self._reported() if r[:1].isdigit())})
+        first_report = {run: next((r for r in reports if r >= run), None) for run in stored}
+        seen = {run: report for run, report in first_report.items() if report in due}
+        # One row per run of the warehouse's life.
+        now = F.broadcast(self.spark.createDataFrame(list(seen.items()), "seen_in string, report string"))
+        listing = self.blacklist(by_run=True).groupBy("passport_num").agg(F.min("entry_dt").alias("listed_dt"), F.min("run").alias("listed_in"))
         profiles = card_profiles(self.dimension("dim_cards"), self.dimension("dim_accounts"), self.dimension("dim_clients"))
-        owned = owned_transactions(self.fact(dated=True), profiles.join(listing, "passport_num", "left"), self.card_count())
-        new = owned.join(due, F.col("loaded_on") == F.col("seen_on"))
-        point = rules.point_rule_hits(new, (2, 3), ["run"]).unionByName(rules.point_rule_hits(
-            owned.join(due, F.greatest("loaded_on", "listed_on") == F.col("seen_on")), (1,), ["run"]))
+        owned = owned_transactions(self.fact(by_run=True), profiles.join(listing, "passport_num", "left"), self.card_count())
+        new = owned.where(F.col("run").isin(list(seen))).join(now, F.col("run") == F.col("seen_in"))
+        listed = owned.where("listed_in is not null").join(now, F.greatest("run", "listed_in") == F.col("seen_in"))
+        point = rules.point_rule_hits(new, (2, 3), ["report"]).unionByName(rules.point_rule_hits(listed, (1,), ["report"]))
 
         def replayed(rows: DataFrame, key: str, changed: DataFrame) -> DataFrame:
-            """The rows stored by each run's day, for the keys that changed; ``sequence`` tells keys and runs apart."""
-            changed = changed.select(F.col(key).alias("_key"), "run").distinct()
-            return rows.join(changed, rows[key].eqNullSafe(changed["_key"]) & (F.col("loaded_on") <= F.col("run").cast("date"))).withColumn(
-                "sequence", F.concat("run", F.coalesce(F.concat(F.lit("="), "_key"), F.lit(""))))
-
-        guesses = rules.fraud_amount_guessing(replayed(owned, "card_num", new), gap, key="sequence", keep=["run"])
-        terminals = self.terminal_history()
+            """The rows stored by each report's run, for the keys that changed; ``sequence`` tells keys and reports apart."""
+            changed = changed.select(F.col(key).alias("_key"), "report").distinct()
+            return rows.join(changed, rows[key].eqNullSafe(changed["_key"]) & (F.col("run") <= F.col("report"))).withColumn(
+                "sequence", F.concat("report", F.coalesce(F.concat(F.lit("="), "_key"), F.lit(""))))
+
+        guesses = rules.fraud_amount_guessing(replayed(owned, "card_num", new), gap, key="sequence", keep=["report"])
+        terminals = self.terminal_history(by_run=True).withColumnRenamed("run", "opened_in")
+        closed_in = F.lead("opened_in").over(Window.partitionBy("terminal_id").orderBy("effective_from"))
+        terminals = terminals.withColumn("closed_in", closed_in)
         placed = owned.join(terminals, owned["terminal"] == terminals["terminal_id"])
-        moved = placed.join(due, F.greatest("loaded_on", F.to_date("effective_from")) == F.col("seen_on"))
-        midnight = F.to_timestamp_ntz(F.concat("run", F.lit(" 00:00:00")))
+        moved = placed.join(now, F.greatest("run", "opened_in") == F.col("seen_in"))
         in_service = replayed(placed.where("deleted_flg = 0"), "passport_num", moved).where(
-            midnight.between(F.col("effective_from"), F.col("effective_to")))
-        hops = rules.fraud_city_hop(in_service, gap, key="sequence", keep=["run"])
-        counted = point.unionByName(hops).unionByName(guesses).groupBy(*HIT_COLUMNS, "run").count()
-        first = counted.groupBy(*HIT_COLUMNS).agg(F.min(F.struct("run", "count")).alias("first"))
-        return first.select(*HIT_COLUMNS, "first.run", F.explode(F.sequence(F.lit(1), F.col("first.count")))).drop("col")
+            "opened_in <= report and (closed_in is null or closed_in > report)")
+        hops = rules.fraud_city_hop(in_service, gap, key="sequence", keep=["report"])
+        counted = point.unionByName(hops).unionByName(guesses).groupBy(*HIT_COLUMNS, "report").count()
+        first = counted.groupBy(*HIT_COLUMNS).agg(F.min(F.struct("report", "count")).alias("first"))
+        return first.select(*HIT_COLUMNS, F.col("first.report").alias("run"), F.explode(F.sequence(F.lit(1), F.col("first.count")))).drop("col")
 
 
 def unreported(hits: DataFrame, report: DataFrame) -> DataFrame:
@@ -589,32 +386,3 @@ def seed_problems(holders: DataFrame, accounts: DataFrame, cards: DataFrame) ->
     for c in checks[1:]:
         any_bad = any_bad.unionByName(c)
     return any_bad.limit(1).count() > 0
-
-
-
-# The step whose marker makes a feed's loaded rows visible.
-_LOAD_STEP = {feeds.TRANSACTIONS: "transactions", feeds.TERMINALS: "terminals_merged", feeds.BLACKLIST: "passport_blacklist"}
-_LOADED_TABLE = {feeds.TRANSACTIONS: FACT_TRANSACTIONS, feeds.TERMINALS: DIM_TERMINALS, feeds.BLACKLIST: FACT_BLACKLIST}
-
-
-def _run_date(run: str) -> dt.date:
-    """The day of a run; report runs beside the daily one carry a time behind it."""
-    return dt.date.fromisoformat(run[:10])
-
-
-def _stamps(tables: list[str], ts: dt.datetime) -> str:
-    return json.dumps([[t, ts.isoformat(sep=" ")] for t in tables])
-
-
-def _parse_stamps(text: str) -> list[tuple[str, dt.datetime]]:
-    return [(t, dt.datetime.fromisoformat(ts)) for t, ts in json.loads(text or "[]")]
-
-
-def _verdict_json(v: L.FileVerdict) -> dict:
-    return {"file_name": v.file_name, "feed": v.feed, "file_date": v.file_date.isoformat(),
-            "accepted": v.accepted, "reason": v.reason}
-
-
-def _verdict_from_json(d: dict) -> L.FileVerdict:
-    return L.FileVerdict(d["file_name"], d["feed"], dt.date.fromisoformat(d["file_date"]), d["accepted"], d["reason"])
-

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.plans import daily, fraud
 from cardwarden.plans.tables import Inputs, read_inputs
 from cardwarden.plans.warehouse import Warehouse
-from cardwarden.schemas import HIT_COLUMNS, REPORT_COLUMNS
+from cardwarden.schemas import BLACKLIST_FEED, HIT_COLUMNS, REPORT_COLUMNS, TERMINAL_FEED, TXN_FEED
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
 from tests.conftest import bag, duck, folder, spark_rows
@@ -24,8 +24,9 @@ def first_days(inputs: Inputs, n: int) -> Inputs:
 
 def replay(con: duckdb.DuckDBPyConnection, w: Warehouse, days: list[dt.date]) -> list[tuple]:
     """The report by one SQL run of all rules per day over the feeds as stored by that day."""
-    fact = w.fact(dated=True).select("trans_id", "loaded_on").toPandas()
-    listed = w.blacklist(dated=True).toPandas()
+    loaded_on = F.substring("run", 8, 10).alias("loaded_on")
+    fact = w.fact(by_run=True).select("trans_id", loaded_on).toPandas()
+    listed = w.blacklist(by_run=True).select("passport_num", "entry_dt", loaded_on).toPandas()
     history = w.terminal_history().withColumn("effective_to", F.least("effective_to", F.lit(dt.datetime(2200, 1, 1)).cast("timestamp_ntz"))).toPandas()
     for name, frame in (("fact", fact), ("listed", listed), ("history", history)):
         con.register(f"{name}_frame", frame)
@@ -52,28 +53,55 @@ def replay(con: duckdb.DuckDBPyConnection, w: Warehouse, days: list[dt.date]) ->
 def test_batch_report_equals_daily_replay(spark):
     inputs = first_days(read_inputs(spark, folder("sf0.001")), 12)
     w = Warehouse(spark, fresh_dir(spark, "all-days"))
-    daily.run_all_days(w, inputs)
+    daily.run_delivery(w, inputs)
     got = spark_rows(w.report().select(*REPORT_COLUMNS))
     assert len({row[-1] for row in got}) > 3
     assert got == replay(duck(folder("sf0.001")), w, daily.run_dates(inputs))
 
 
-def test_restarted_and_single_day_runs_end_with_the_same_warehouse(spark):
+TABLES = ("report", "fact", "terminal_history", "blacklist", "freshness", "verdicts")
+
+
+def test_restarted_runs_end_with_the_same_warehouse(spark):
     inputs = first_days(read_inputs(spark, folder("sf0.001")), 4)
-    days = daily.run_dates(inputs)
     whole = Warehouse(spark, fresh_dir(spark, "whole"))
-    daily.run_all_days(whole, inputs)
-    run = days[1].isoformat()
+    daily.run_delivery(whole, inputs)
     restarted = daily.run_with_stops(spark, inputs, [
-        "fact_transactions:before-write", "fact_blacklist:written", f"{run}:verdict_terminals:before-mark",
-        "report:written", f"{run}:report:marked", f"{days[-1]}:finished:before-mark"])
-    single = Warehouse(spark, fresh_dir(spark, "single"))
-    single.init()
-    single.load_seed(inputs.holders, inputs.accounts, inputs.cards, daily.default_seed_ts(days))
-    for day in days:
-        single.run_day(day, inputs.txn_feed, inputs.terminal_snapshots, inputs.blacklist_feed)
-    for table in ("report", "fact", "terminal_history", "blacklist", "freshness", "verdicts"):
-        want = spark_rows(getattr(whole, table)())
-        assert want
-        assert spark_rows(getattr(restarted, table)()) == want, table
-        assert spark_rows(getattr(single, table)()) == want, table
+        "fact_transactions:before-write", "fact_blacklist:written", "load-000001:before-mark", "load-000001:marked", "report:written"])
+    for table in TABLES:
+        assert spark_rows(getattr(restarted, table)()) == spark_rows(getattr(whole, table)()) != [], table
+
+
+def made_up_days(spark, masters: Inputs) -> Inputs:
+    """Three made-up days: an id sent again, a passport listed again, a terminal that leaves, returns and moves."""
+    card = masters.cards.join(masters.accounts, "account_num").join(masters.holders, F.col("client") == F.col("client_id")).where(
+        "passport_num is not null").orderBy("card_num").select("card_num", "passport_num").first()
+
+    def txn(i, day, time, amount, result, terminal, file_day):
+        return (i, f"2025-06-0{day} {time}", card["card_num"], "PAYMENT", amount, result, terminal, f"transactions_0{file_day}062025.txt")
+
+    txns = [txn(1, 1, "10:00:00", "90,00", "REJECT", "A0001", 1), txn(2, 1, "10:05:00", "80,00", "REJECT", "P0001", 1),
+            txn(4, 1, "10:15:00", "60,00", "SUCCESS", "A0001", 1),
+            txn(3, 1, "10:10:00", "70,00", "REJECT", "A0001", 2), txn(5, 2, "09:00:00", "5,00", "SUCCESS", "P0001", 2),
+            txn(5, 2, "09:00:00", "5,00", "SUCCESS", "P0001", 3), txn(6, 3, "09:00:00", "5,00", "SUCCESS", "P0001", 3),
+            txn(7, 4, "09:00:00", "5,00", "SUCCESS", "P0001", 4)]
+    places = {1: [("A0001", "Omsk"), ("P0001", "Tomsk")], 2: [("A0001", "Omsk")], 3: [("A0001", "Omsk"), ("P0001", "Tomsk")], 4: [("A0001", "Perm"), ("P0001", "Tomsk")]}
+    terminals = [(t, "ATM", city, "Street", f"terminals_0{day}062025.xlsx") for day, rows in places.items() for t, city in rows]
+    passports = [(card["passport_num"], dt.datetime(2025, 6, d), f"passport_blacklist_0{day}062025.xlsx") for day, d in ((1, 2), (2, 2), (2, 1), (4, 3))]
+    return Inputs(masters.holders, masters.accounts, masters.cards, spark.createDataFrame(txns, TXN_FEED),
+                  spark.createDataFrame(terminals, TERMINAL_FEED), spark.createDataFrame(passports, BLACKLIST_FEED))
+
+
+def test_deliveries_in_a_row_equal_one_joint_delivery(spark):
+    inputs = made_up_days(spark, read_inputs(spark, folder("sf0.001")))
+    joint, apart = (Warehouse(spark, fresh_dir(spark, name)) for name in ("joint", "apart"))
+    daily.run_delivery(joint, inputs)
+    for days in ("0[12]", "0[123]", "03", "04"):  # the second delivery brings old files again
+        part = {name: getattr(inputs, name).where(F.col("file_name").rlike(f"_{days}062025")) for name in ("txn_feed", "terminal_snapshots", "blacklist_feed")}
+        daily.run_delivery(apart, Inputs(inputs.holders, inputs.accounts, inputs.cards, **part))
+    for table in TABLES:
+        assert spark_rows(getattr(apart, table)()) == spark_rows(getattr(joint, table)()) != [], table
+    verdicts = {r["file_name"]: r["reason"] for r in joint.verdicts().where("verdict = 'rejected'").collect()}
+    assert verdicts == {"transactions_03062025.txt": "duplicate_key"}
+    assert joint.terminal_history().where("terminal_id = 'P0001'").count() == 3
+    assert {r["event_code"] for r in joint.report().collect()} >= {1, 5}

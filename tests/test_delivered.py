@@ -78,7 +78,7 @@ def test_run_over_files_equals_run_over_their_rows(spark):
     w = Warehouse(spark, fresh_dir(spark, "files"))
     daily.run_files(w, files_in(spark, d), inputs.holders, inputs.accounts, inputs.cards)
     plain = Warehouse(spark, fresh_dir(spark, "rows"))
-    daily.run_all_days(plain, Inputs(inputs.holders, inputs.accounts, inputs.cards, txn, terminals, inputs.blacklist_feed.limit(0)))
+    daily.run_delivery(plain, Inputs(inputs.holders, inputs.accounts, inputs.cards, txn, terminals, inputs.blacklist_feed.limit(0)))
     for table in ("fact", "terminal_history"):
         assert spark_rows(getattr(w, table)()) == spark_rows(getattr(plain, table)()) != []
     second = dt.datetime.combine(days[1], dt.time(23, 59, 59))

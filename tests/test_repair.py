@@ -2,12 +2,12 @@
 
 import pytest
 
-from cardwarden.plans import loads as L
 from cardwarden.plans.repair import repair, repair_rejected_files
 from cardwarden.plans.tables import read_inputs
 from cardwarden.plans.warehouse import Warehouse
-from cardwarden.schemas import TERMINAL_FEED, BLACKLIST_FEED, TXN_FEED
+from cardwarden.schemas import TXN_FEED
 from cardwarden.session import fresh_dir
+from cardwarden.sources import feeds
 from tests import brute
 from tests.conftest import bag, folder, spark_rows
 
@@ -29,11 +29,10 @@ def test_conflicting_copies_wait_for_a_later_file_and_nothing_is_appended_twice(
             row(1, "9,00", 2), row(2, "4,00", 3), row(3, "8,00", 3), row(4, "4,00", 3, "unknown"), row(None, None, 3)]
     feed, cards = spark.createDataFrame(rows, TXN_FEED), spark.createDataFrame([("c1",)], "card_num string")
     w = Warehouse(spark, fresh_dir(spark, "repair-test"))
-    w.load_days(L.transaction_verdicts(feed, cards), feed, spark.createDataFrame([], TERMINAL_FEED), spark.createDataFrame([], BLACKLIST_FEED))
+    w.load({feeds.TRANSACTIONS: feed}, cards)
     assert sorted((r["trans_id"], str(r["amt"])) for r in repair(w, cards).collect()) == [(2, "4.00"), (3, "3.00")]
     assert repair(w, cards).isEmpty()
     assert sorted(r["trans_id"] for r in w.fact().collect()) == [1, 2, 3]
-    run = next(r for r in w.runs() if "repair" in r)
-    faults = spark.read.parquet(w.data_path("repair_faults", f"run={run}")).select("transaction_id", "amount", "reason")
+    faults = spark.read.parquet(f"{w.store.root}/repair_faults").select("transaction_id", "amount", "reason")
     assert spark_rows(faults) == bag([(2, "1,00", "duplicate_key"), (2, "2,00", "duplicate_key"), (1, "9,00", "duplicate_key"),
                                       (3, "8,00", "duplicate_key"), (4, "4,00", "orphan"), (None, None, "null_key")])

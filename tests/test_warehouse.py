@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import parse_amount
 from cardwarden.operators.validation import check_types
-from cardwarden.plans.daily import append_report
 from cardwarden.plans.warehouse import Stop, Warehouse
-from cardwarden.schemas import HIT, REPORT, TERMINAL_FEED, TXN_FEED
+from cardwarden.schemas import BLACKLIST_FEED, HIT, REPORT, TERMINAL_FEED, TXN_FEED
 from cardwarden.sources import feeds
 from cardwarden.sources.files import read_transaction_files
 from tests.conftest import spark_rows
@@ -31,11 +30,11 @@ def _hits(spark):
 def test_report_rerun_appends_nothing_and_keeps_run_duplicates(spark):
     w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     w.init()
-    append_report(w, _hits(spark), TS)
+    w.append_report(_hits(spark), TS)
     first = spark_rows(w.report())
     assert len(first) == 3
-    append_report(w, _hits(spark), TS)
-    append_report(w, _hits(spark), TS + dt.timedelta(days=1))
+    w.append_report(_hits(spark), TS)
+    w.append_report(_hits(spark), TS + dt.timedelta(days=1))
     assert spark_rows(w.report()) == first
     assert w.report().where(F.col("report_dt") != F.lit(TS)).count() == 0
     fresh = {r["table_name"]: r["last_update"] for r in w.freshness().collect()}
@@ -47,17 +46,17 @@ def test_interrupted_write_leaves_nothing_visible(spark):
     root = tempfile.mkdtemp(prefix="wh-")
 
     def stop(point):
-        if point.startswith("report/") and point.endswith(":written"):
+        if point == "report:written":
             raise Stop(point)
 
     w = Warehouse(spark, root, stop_hook=stop)
     w.init()
     try:
-        append_report(w, _hits(spark), TS)
+        w.append_report(_hits(spark), TS)
     except Stop:
         pass
     assert Warehouse(spark, root).report().count() == 0
-    append_report(Warehouse(spark, root), _hits(spark), TS)
+    Warehouse(spark, root).append_report(_hits(spark), TS)
     assert Warehouse(spark, root).report().count() == 3
 
 
@@ -65,8 +64,8 @@ def test_two_reports_on_one_day_keep_both_runs_hits(spark):
     w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     w.init()
     hits = _hits(spark)
-    append_report(w, hits.where("event_code = 1"), TS - dt.timedelta(hours=3))
-    append_report(w, hits, TS)
+    w.append_report(hits.where("event_code = 1"), TS - dt.timedelta(hours=3))
+    w.append_report(hits, TS)
     assert w.report().count() == 3
     assert w.report().where(F.col("report_dt") == F.lit(TS)).count() == 2
 
@@ -79,27 +78,40 @@ def _transactions(spark, name, ids):
 
 def test_files_that_arrive_late_neither_repeat_keys_nor_get_lost(spark):
     w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    w.init()
     cards = spark.createDataFrame([("1111 1111 1111 1111",)], "card_num string")
-    second, first = dt.date(2025, 3, 2), dt.date(2025, 3, 1)
-    assert w.load_file(feeds.TRANSACTIONS, "b", second, _transactions(spark, "b", [1, 2]), cards).accepted
-    late = w.load_file(feeds.TRANSACTIONS, "a", first, _transactions(spark, "a", [2, 3]), cards)
-    assert (late.accepted, late.reason) == (False, "duplicate_key")
-    assert sorted(r[0] for r in w.fact().select("trans_id").collect()) == [1, 2]
 
-    for day, reason in ((second, None), (first, "out_of_order")):
-        name = f"terminals_{day:%d%m%Y}.xlsx"
-        rows = spark.createDataFrame([("A0001", "ATM", "City", "Street", name)], TERMINAL_FEED)
-        assert w.load_file(feeds.TERMINALS, name, day, rows, cards).reason == reason
+    def reason(feed, rows):
+        (verdict,) = w.load({feed: rows}, cards)
+        return verdict.reason
 
-    listed = spark.createDataFrame([("0001 000001", dt.datetime(2025, 3, 1), "x")], "passport string, date timestamp, file_name string")
+    names = {feeds.TRANSACTIONS: "transactions_{}.txt", feeds.TERMINALS: "terminals_{}.xlsx", feeds.BLACKLIST: "passport_blacklist_{}.xlsx"}
+    second, first = "02032025", "01032025"
+    assert reason(feeds.TRANSACTIONS, _transactions(spark, names[feeds.TRANSACTIONS].format(second), [1, 2])) is None
+    assert reason(feeds.TRANSACTIONS, _transactions(spark, names[feeds.TRANSACTIONS].format(first), [2, 3])) == "duplicate_key"
+    assert sorted(r[0] for r in w.fact().select("trans_id").collect()) == [1, 2]
+    for day, want in ((second, None), (first, "out_of_order")):
+        rows = spark.createDataFrame([("A0001", "ATM", "City", "Street", names[feeds.TERMINALS].format(day))], TERMINAL_FEED)
+        assert reason(feeds.TERMINALS, rows) == want
+        assert w.load({feeds.TERMINALS: rows}, cards) == []
     for day in (second, first):
-        assert w.load_file(feeds.BLACKLIST, str(day), day, listed, cards).accepted
+        rows = [("0001 000001", dt.datetime(2025, 3, 1), names[feeds.BLACKLIST].format(day))]
+        assert reason(feeds.BLACKLIST, spark.createDataFrame(rows, BLACKLIST_FEED)) is None
     assert w.blacklist().count() == 1
     fresh = {r["table_name"]: r["last_update"] for r in w.freshness().collect()}
     assert fresh["DWH_FACT_TRANSACTIONS"] == fresh["DWH_DIM_TERMINALS_HIST"] == dt.datetime(2025, 3, 2)
 
 
+def test_blacklist_files_that_repeat_passports_depend_on_each_other(spark):
+    # Made-up files: the second repeats a passport that only it lists, the third one that only the rejected second
+    # listed before, the fourth one that the first stored.
+    days = {1: ["a"], 2: ["b", "b"], 3: ["b", "b", "c"], 4: ["a", "a", "c"], 5: ["c", "c", "d", None]}
+    rows = [(p, dt.datetime(2025, 3, d), f"passport_blacklist_0{d}032025.xlsx") for d, listed in days.items() for p in listed]
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    feed = spark.createDataFrame(rows, BLACKLIST_FEED)
+    assert [v.accepted for v in w.load({feeds.BLACKLIST: feed}, feed)] == [True, False, False, True, True]
+    assert spark_rows(w.blacklist().select("passport_num")) == [("a",), ("c",), ("d",)]
+
+
 @pytest.mark.parametrize("text,ok", [("2025-02-28 23:59:59", True), ("2025-02-30 10:00:00", False), ("2025-02-28 25:00:00", False),
                                      ("2025-02-28 10:00:00\n", False)])
 def test_times_must_exist(spark, text, ok):
