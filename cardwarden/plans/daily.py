@@ -105,12 +105,8 @@ def reconcile_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(w.report(), current_hits(w))
 
 
-def run_files(w: Warehouse, delivered: DataFrame, holders: DataFrame, accounts: DataFrame, cards: DataFrame) -> list[L.FileVerdict]:
-    """Load and report delivered files (``file_name``, ``content``), each once; returns the verdicts of new ones.
-
-    Rows are decoded once and kept as tables.  Accepted files go to the
-    warehouse's ``archive``, rejected ones to its ``quarantine``.
-    """
+def decoded(delivered: DataFrame) -> tuple[dict[str, DataFrame], list[L.FileVerdict]]:
+    """The feed rows of delivered files, decoded once and kept as tables, and the verdicts of files without rows."""
     settled, rows = [], {}
     for feed in feeds.FEEDS:
         files = with_problem(sheets(delivered, feed), feed)
@@ -119,9 +115,16 @@ def run_files(w: Warehouse, delivered: DataFrame, holders: DataFrame, accounts:
         # One row per file.
         for f in files.select("file_name", "file_date", "problem").join(filled, "file_name", "left").where("_filled is null").collect():
             settled.append(L.FileVerdict(f["file_name"], feed, f["file_date"], f["problem"] is None, f["problem"]))
-    before = {v.file_name for files in w.files().values() for v in files}
+    return rows, settled
+
+
+def run_files(w: Warehouse, delivered: DataFrame, holders: DataFrame, accounts: DataFrame, cards: DataFrame) -> None:
+    """Load and report delivered files (``file_name``, ``content``), each once.
+
+    Accepted files go to the warehouse's ``archive``, rejected ones to its ``quarantine``.
+    """
+    rows, settled = decoded(delivered)
     run_delivery(w, Inputs(holders, accounts, cards, *(rows[feed] for feed in feeds.FEEDS)), settled=settled, delivered=delivered)
-    return [v for files in w.files().values() for v in files if v.file_name not in before]
 
 
 def run_delivered_files(spark: SparkSession, folder: str) -> DataFrame:

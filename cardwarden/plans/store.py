@@ -27,7 +27,10 @@ class Store:
         self._read: dict[str, dict] = {}
 
     def exists(self, *parts: str) -> bool:
-        return bool(self._files.exists(self._path("/".join([self.root, *parts]))))
+        return self.exists_at("/".join([self.root, *parts]))
+
+    def exists_at(self, path: str) -> bool:
+        return bool(self._files.exists(self._path(path)))
 
     def put(self, df: DataFrame, table: str, *order: str) -> None:
         """Write rows under their ``run``, sorted by ``order``; what a repeated step left there before is replaced."""

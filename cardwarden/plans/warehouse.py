@@ -203,12 +203,13 @@ class Warehouse:
     # ---- loading a delivery ------------------------------------------------------
 
     def load(self, rows: dict[str, DataFrame], cards: DataFrame, settled: Sequence[L.FileVerdict] = (),
-             delivered: DataFrame | None = None) -> list[L.FileVerdict]:
+             delivered: DataFrame | None = None, archive: bool = True) -> list[L.FileVerdict]:
         """Judge and load the files of a delivery that were not judged before.
 
         ``rows`` are feed rows by feed.  ``settled`` are the verdicts of files
         that left no rows: unusable ones, and empty ones.  ``delivered`` are the files themselves, if the
-        delivery consists of files; accepted ones are archived.
+        delivery consists of files: accepted ones go to the table ``archive``
+        unless it is left to the caller, rejected ones to ``quarantine``.
         """
         judged = [v.file_name for files in self.files().values() for v in files]
         new = {feed: df.where(~F.col("file_name").isin(judged)) if judged else df for feed, df in rows.items()}
@@ -230,7 +231,7 @@ class Warehouse:
                 self._put(feeds.routed(df.where(F.col("file_name").isin(names)), feed).select(*FEED_SCHEMAS[feed].names, run), f"rejected_{feed}")
         if delivered is not None:
             by_run = F.lit(f"{number}").alias("run")
-            for table, accepted in (("archive", True), ("quarantine", False)):
+            for table, accepted in (("archive", True), ("quarantine", False))[not archive:]:
                 names = [v.file_name for v in verdicts if v.accepted == accepted]
                 self._put(delivered.where(F.col("file_name").isin(names)).select("file_name", "content", by_run), table)
         runs: dict[str, list] = {}

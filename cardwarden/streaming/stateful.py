@@ -1,29 +1,14 @@
-"""Stateful streaming detection of city hops and amount guessing.
+"""City hops and amount guessing on a stream of transactions, right however late a row arrives.
 
-Both rules need a key's whole ordered sequence: a late row can create or
-break a hop or a guessing run anywhere in it.  Each micro-batch therefore
-appends its owned rows to a durable row-state table (one Parquet partition
-per batch, visible once marked) and recomputes only the keys it can affect:
-
-* City hops: every passport touched by the batch is recomputed over its
-  full sequence, and its rows in the result table are replaced (an upsert by
-  passport, written as a new version of the result table).
-* Amount guessing: rows arrive at most ``lateness_days`` file days after
-  their own day, so once files up to day W have arrived no later row can be
-  placed before ``W - lateness_days``.  A batch emits exactly the hits whose
-  time falls in the newly closed range ``[T_prev, T_new)``; ranges never
-  overlap, so no hit is emitted twice.  When the input ends, the open range
-  is flushed.
-
-Recomputation uses the same hot-key-safe operators as the batch rules.
+Both rules look at a key's whole ordered sequence: a late row can complete a
+hit or break one anywhere in it.  Each batch adds its owned rows to the stored
+sequences and judges the touched keys again.  Their hits replace the stored
+ones, so a hit that a late row breaks is withdrawn.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import time
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,169 +16,51 @@ from pyspark.sql import types as T
 
 from cardwarden.operators import rules
 from cardwarden.operators.owners import enrich_with_terminal, owned_transactions
-from cardwarden.operators.sequence import hot_key_chunks
-from cardwarden.plans.warehouse import _Storage
+from cardwarden.plans.store import Store
 from cardwarden.schemas import HIT, HIT_COLUMNS, TRANSACTION_COLUMNS
 from cardwarden.sources.feeds import read_transactions
 
-_FAR_PAST = dt.datetime(1, 1, 1)
-
-
-class BatchTables:
-    """Per-batch Parquet partitions and markers under one root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fs = _Storage(spark, self.root)
-
-    def marked(self, kind: str) -> list[int]:
-        names = self.fs.children(f"{self.root}/_marks/{kind}")
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def mark(self, kind: str, batch_id: int, content: dict | None = None) -> None:
-        self.fs.write_text(f"{self.root}/_marks/{kind}/{batch_id}", json.dumps(content or {}))
-
-    def marker(self, kind: str, batch_id: int) -> dict:
-        return json.loads(self.fs.read_text(f"{self.root}/_marks/{kind}/{batch_id}") or "{}")
-
-    def write(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        """Write once into a new attempt folder and point to it; nothing is overwritten."""
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.root}/{kind}/batch={batch_id}/attempt={attempt}"
-        df.write.mode("errorifexists").parquet(target)
-        self.fs.write_text(f"{self.root}/_pointers/{kind}/{batch_id}/{attempt}", target)
-
-    def where(self, kind: str, batch_id: int) -> str:
-        names = self.fs.children(f"{self.root}/_pointers/{kind}/{batch_id}")
-        return self.fs.read_text(f"{self.root}/_pointers/{kind}/{batch_id}/{max(names)}")
-
-    def read(self, kind: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-        ids = [b for b in self.marked(kind) if upto is None or b <= upto]
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.where(kind, b) for b in ids])
-
-    def latest(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        ids = [b for b in self.marked(kind) if before is None or b < before]
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.where(kind, ids[-1]))
-
 
-def _owned_rows(batch: DataFrame, profiles: DataFrame) -> DataFrame:
-    txns = read_transactions(batch).select(*TRANSACTION_COLUMNS, "file_date")
-    return owned_transactions(txns, profiles)
+class SequenceRuleStream:
+    """Stored transactions and hits of one rule, by key (card or passport).
 
+    Tables under ``root``: ``rows`` by batch; ``hits`` with a row or more for
+    every key that a batch touched, without a hit where the key has none.  The
+    newest batch of a key counts.
+    """
 
-class CityHopStream:
-    """Earliest city hop per (passport, fio, phone), upserted as transactions arrive."""
-
-    def __init__(self, spark: SparkSession, root: str, profiles: DataFrame, terminals: DataFrame):
-        self.t = BatchTables(spark, root)
-        self.profiles = profiles
-        self.terminals = terminals
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.t.marked("result"):
-            return
-        new = enrich_with_terminal(_owned_rows(batch, self.profiles), self.terminals)
-        if batch_id not in self.t.marked("rows"):
-            self.t.write(new, "rows", batch_id)
-            self.t.mark("rows", batch_id)
-        touched = new.select(F.col("passport_num").alias("_p")).distinct()
-        rows = self.t.read("rows", new.schema, upto=batch_id)
-        seq = rows.join(touched, rows["passport_num"].eqNullSafe(touched["_p"]), "left_semi")
-        fresh = rules.fraud_city_hop(seq, chunks=hot_key_chunks(seq, "passport_num", "trans_date"))
-        old = self.t.latest("result", HIT, before=batch_id)
-        kept = old.join(touched, old["passport"].eqNullSafe(touched["_p"]), "left_anti")
-        self.t.write(kept.select(*HIT_COLUMNS).unionByName(fresh.select(*HIT_COLUMNS)), "result", batch_id)
-        self.t.mark("result", batch_id)
-
-    def result(self) -> DataFrame:
-        return self.t.latest("result", HIT)
-
-
-class AmountGuessingStream:
-    """Amount-guessing hits, each emitted once its card's order around it is final."""
-
-    def __init__(self, spark: SparkSession, root: str, profiles: DataFrame, lateness_days: int = 3):
-        self.t = BatchTables(spark, root)
-        self.profiles = profiles
-        self.lateness = dt.timedelta(days=lateness_days)
-
-    def _closed_before(self, batch_id: int) -> tuple[dt.datetime, dt.date | None]:
-        prev = [b for b in self.t.marked("emitted") if b < batch_id]
-        if not prev:
-            return _FAR_PAST, None
-        m = self.t.marker("emitted", prev[-1])
-        newest = dt.date.fromisoformat(m["newest_file"]) if m.get("newest_file") else None
-        return dt.datetime.fromisoformat(m["closed"]), newest
-
-    def _emit(self, seq_all: DataFrame, lo: dt.datetime, hi: dt.datetime | None) -> DataFrame:
-        in_range = F.col("trans_date") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        if hi is not None:
-            in_range = in_range & (F.col("trans_date") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
-        cards = seq_all.where(in_range).select(F.col("card_num").alias("_c")).distinct()
-        seq = seq_all.join(cards, seq_all["card_num"] == cards["_c"], "left_semi")
-        hits = rules.fraud_amount_guessing(seq, chunks=hot_key_chunks(seq, "card_num", "trans_date"))
-        keep = F.col("event_dt") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        if hi is not None:
-            keep = keep & (F.col("event_dt") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
-        return hits.where(keep)
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.t.marked("emitted"):
-            return
-        new = _owned_rows(batch, self.profiles)
-        if batch_id not in self.t.marked("rows"):
-            self.t.write(new, "rows", batch_id)
-            self.t.mark("rows", batch_id)
-        closed, newest = self._closed_before(batch_id)
-        got = new.agg(F.max("file_date")).first()[0]
-        seen = [d for d in (newest, got) if d is not None]
-        newest = max(seen) if seen else None
-        if newest is None:
-            self.t.write(self.t.spark.createDataFrame([], HIT), "emitted", batch_id)
-            self.t.mark("emitted", batch_id, {"closed": closed.isoformat(sep=" "), "newest_file": None})
-            return
-        close_to = dt.datetime(newest.year, newest.month, newest.day) - self.lateness
-        close_to = max(close_to, closed)
-        out = self._emit(self.t.read("rows", new.schema, upto=batch_id), closed, close_to) if close_to > closed \
-            else self.t.spark.createDataFrame([], HIT)
-        self.t.write(out.select(*HIT_COLUMNS), "emitted", batch_id)
-        self.t.mark("emitted", batch_id, {"closed": close_to.isoformat(sep=" "), "newest_file": newest.isoformat()})
+    def __init__(self, spark: SparkSession, root: str, key: str, prepare: Callable[[DataFrame], DataFrame], rule: Callable[..., DataFrame]):
+        self.store = Store(spark, root)
+        self.key, self.prepare, self.rule = key, prepare, rule
 
-    def flush(self, schema: T.StructType) -> None:
-        """The input has ended: emit every hit not yet emitted."""
-        done = self.t.marked("emitted")
-        last = (done[-1] + 1) if done else 0
-        if self.t.marked("final"):
+    def on_rows(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in feed rows of whole files; a repeated batch changes nothing."""
+        step = f"batch-{batch_id:09d}"
+        done = self.store.marks("batch")
+        if step in done:
             return
-        closed, _ = self._closed_before(last)
-        out = self._emit(self.t.read("rows", schema), closed, None)
-        self.t.write(out.select(*HIT_COLUMNS), "final", 0)
-        self.t.mark("final", 0)
+        new = self.prepare(read_transactions(rows).select(*TRANSACTION_COLUMNS))
+        self.store.put(new.withColumn("run", F.lit(step)), "rows")
+        touched = self.store.rows("rows", new.schema, [step]).select(F.col(self.key).alias("_key")).distinct()
+        held = self.store.rows("rows", new.schema, [*done, step])
+        hits = self.rule(held.join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi"), keep=[self.key])
+        self.store.put(touched.join(hits, F.col("_key").eqNullSafe(F.col(self.key)), "left").select(
+            F.col("_key").cast("string").alias("key"), *HIT_COLUMNS, F.lit(step).alias("run")), "hits")
+        self.store.mark(step, {})
 
     def result(self) -> DataFrame:
-        return self.t.read("emitted", HIT).unionByName(self.t.read("final", HIT))
+        """The hits as they stand."""
+        hits = self.store.rows("hits", T.StructType([T.StructField("key", T.StringType()), *HIT.fields]), self.store.marks("batch"))
+        newest = hits.groupBy(F.col("key").alias("_key")).agg(F.max("run").alias("_run"))
+        return hits.where("event_code is not null").join(
+            newest, F.col("key").eqNullSafe(F.col("_key")) & (F.col("run") == F.col("_run")), "left_semi").select(*HIT_COLUMNS)
 
 
-def run_stream(spark: SparkSession, landing: str, schema: T.StructType, handler, checkpoint: str,
-               max_files_per_trigger: int = 3, fail_after_batches: int | None = None) -> None:
-    """Drive ``handler.on_batch`` over every file in ``landing`` (``availableNow``)."""
-    seen = {"n": 0}
+def city_hops(spark: SparkSession, root: str, profiles: DataFrame, terminals: DataFrame) -> SequenceRuleStream:
+    """Earliest city hop per client, upserted as transactions arrive."""
+    return SequenceRuleStream(spark, root, "passport_num", lambda txns: enrich_with_terminal(owned_transactions(txns, profiles), terminals), rules.fraud_city_hop)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handler.on_batch(batch, batch_id)
-        seen["n"] += 1
-        if fail_after_batches is not None and seen["n"] >= fail_after_batches:
-            raise RuntimeError(f"stopped after batch {batch_id}")
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    q = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True).start()
-    try:
-        q.awaitTermination()
-    finally:
-        q.stop()
+def amount_guessing(spark: SparkSession, root: str, profiles: DataFrame) -> SequenceRuleStream:
+    """Amount-guessing hits, added and withdrawn as transactions arrive."""
+    return SequenceRuleStream(spark, root, "card_num", lambda txns: owned_transactions(txns, profiles), rules.fraud_amount_guessing)
