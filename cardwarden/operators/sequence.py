@@ -108,6 +108,41 @@ def hot_key_chunks(df: DataFrame, key: str, time_col: str, partitions: int | Non
     return chunk_plan(key_counts(df, key), df, key, time_col, partitions or _shuffle_partitions(df))
 
 
+def in_chunks(df: DataFrame, key: str, time_col: str, chunks: DataFrame, descending: bool = False) -> DataFrame:
+    """Adds ``_chunk``: numbers that follow the row order within a hot key, 0 for all rows of other keys."""
+    secs = seconds_between(_epoch(), F.col(time_col))
+    plan = F.broadcast(chunks)
+    tagged = df.join(plan, df[key].eqNullSafe(plan["_hk"]), "left")
+    # Ascending time, nulls in a last chunk.
+    begun = F.size(F.filter("_bounds", lambda start: start <= secs))
+    chunk_asc = F.when(secs.isNull(), F.size("_bounds") + F.lit(2)).otherwise(begun + F.lit(1))
+    chunk = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+        (F.size("_bounds") + F.lit(3) - chunk_asc) if descending else chunk_asc
+    )
+    return tagged.withColumn("_chunk", chunk.cast("bigint")).drop("_hk", "_bounds")
+
+
+def running_totals(df: DataFrame, key: str, order: Sequence[str], value: str, total_type: str) -> DataFrame:
+    """Adds ``line`` (1, 2, 3 and so on) and ``total`` (of ``value`` up to the row) within each key.
+
+    Rows are ordered by ``order``, nulls last; ``order[0]`` must be a timestamp.
+    Hot keys are cut into chunks of it: each chunk counts and adds up its own
+    rows, and then what all earlier chunks came to.
+    """
+    tagged = in_chunks(df, key, order[0], hot_key_chunks(df, key, order[0]))
+    w = Window.partitionBy(key, "_chunk").orderBy(*_order(order, False)).rowsBetween(Window.unboundedPreceding, 0)
+    own = tagged.repartition(key, "_chunk").withColumns({"_line": F.count(F.lit(1)).over(w), "_total": F.sum(value).over(w)})
+    # Only hot keys have chunks beyond 0; their number is bounded by the plan.
+    earlier = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = tagged.where("_chunk > 0").groupBy(F.col(key).alias("_key"), "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum")).select(
+        "_key", F.col("_chunk").alias("_at"), F.sum("_n").over(earlier).alias("_lines_before"), F.sum("_sum").over(earlier).alias("_before"))
+    joined = own.join(F.broadcast(before), own[key].eqNullSafe(before["_key"]) & (F.col("_chunk") == F.col("_at")), "left")
+    return joined.withColumns({
+        "line": F.col("_line") + F.coalesce("_lines_before", F.lit(0)),
+        "total": (F.col("_total") + F.coalesce("_before", F.lit(0))).cast(total_type),
+    }).drop("_chunk", "_line", "_total", "_key", "_at", "_lines_before", "_before")
+
+
 def previous_rows(
     df: DataFrame,
     key: str,
@@ -132,17 +167,7 @@ def previous_rows(
     if not hot:
         return plain_previous(df, key, order, columns, depth, descending)
     is_hot = _is_one_of(key, hot)
-    time_col = order[0]
-    secs = seconds_between(_epoch(), F.col(time_col))
-    plan = F.broadcast(chunks)
-    tagged = df.join(plan, df[key].eqNullSafe(plan["_hk"]), "left")
-    # Chunk numbers follow the row order: ascending time, nulls in a last chunk.
-    begun = F.size(F.filter("_bounds", lambda start: start <= secs))
-    chunk_asc = F.when(secs.isNull(), F.size("_bounds") + F.lit(2)).otherwise(begun + F.lit(1))
-    chunk = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-        (F.size("_bounds") + F.lit(3) - chunk_asc) if descending else chunk_asc
-    )
-    tagged = tagged.withColumn("_chunk", chunk.cast("bigint")).drop("_hk", "_bounds")
+    tagged = in_chunks(df, key, order[0], chunks, descending)
 
     # An explicit exchange on (key, chunk): reusing an upstream partitioning
     # on the key alone would put a hot key back into a single task.
