@@ -61,10 +61,10 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     def learn(new: list[str]) -> None:
         if len(cache) > CACHED_WORDS:
             cache.clear()
-        # A full stop or comma after a plain word is a token of its own.
-        plain = [w for w in new if not (w[-1] in ".," and w[:-1].isalpha())]
-        stems = {w[:-1] for w in new if w[-1] in ".," and w[:-1].isalpha()}
-        missing = [w for w in {*plain, *stems, ".", ","} if w not in cache]
+        # A full stop or comma after a plain word is a token of its own. After other words it
+        # can join the word's last characters, such as an accent that lower-casing splits off.
+        stopped = {w for w in new if w[-1] in ".," and is_plain(w[:-1])}
+        missing = [w for w in {*(set(new) - stopped), *(w[:-1] for w in stopped), ".", ","} if w not in cache]
         slow = []
         for w in missing:
             if is_plain(w):
@@ -73,9 +73,8 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
                 slow.append(w)
         for w, e in zip(slow, tokenizer.encode_batch_fast(slow, add_special_tokens=False), strict=True):
             cache[w] = array("I", e.ids).tobytes()
-        for w in new:
-            if w not in cache:
-                cache[w] = cache[w[:-1]] + cache[w[-1]]
+        for w in stopped:
+            cache[w] = cache[w[:-1]] + cache[w[-1]]
 
     def encode(text: str) -> bytes:
         parts = WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()

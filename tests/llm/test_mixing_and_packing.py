@@ -63,6 +63,8 @@ def test_mix_of_nothing(spark):
 def test_pieces_hold_the_tokenizers_ids(spark):
     rows = documents(5)
     separated = ["a\x1cb", "\x1c", " \x1d\x1e x\x1f. one,\x1c two\x85three\xa0\x1ffour\u2028\x1d", "\x1f\n\x1f" * 3000]
+    # Letters that change their length or their marks when the tokenizer normalises them.
+    separated += ["BELEDİYESİ, ŞİRKETİ. İ, İ.", "\ufb46, \ufb46. \u0f57. a\u0f57,", "Straße. É, e\u0301. ΣΑΣ. ſ. K, ŉ."]
     rows += [(len(rows) + i, t, "en", "web", len(t)) for i, t in enumerate(separated)]
     tokenizer = Tokenizer.from_file(TOKENIZER)
     packed = packing.pack(spark.createDataFrame(rows, DOCUMENTS), TOKENIZER).collect()
