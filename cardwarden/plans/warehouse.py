@@ -59,7 +59,6 @@ from cardwarden.schemas import (
     TERMINAL_FEED,
     TERMINAL_HISTORY_COLUMNS,
     TRANSACTION,
-    TRANSACTION_COLUMNS,
     TXN_FEED,
 )
 from cardwarden.sources import feeds
