@@ -308,10 +308,11 @@ class Warehouse:
 
         Each report sees the warehouse as loaded by its run.  Codes 1 to 3
         first show in the first report after both the transaction and its
-        passport's listing were stored.  Codes 4 and 5 depend on neighbouring
-        transactions, so each report replays the sequences that changed since
-        the report before: cards with new transactions, and passports with new
-        transactions or with one at a terminal that changed.  All other hits
+        passport's listing were stored.  A new hit of code 5 has a new
+        transaction among its four, so each report judges new transactions
+        with their neighbours only.  For code 4 each report replays the
+        passports with new transactions or with one at a terminal that
+        changed, as a change can bring an older hop forward.  All other hits
         were seen before.  Of equal hits, those of the earliest run count.
         """
         stored = sorted({*self.files(), *(r for repair in self.store.marks("repair").values() for r in repair["runs"])})
@@ -333,7 +334,11 @@ class Warehouse:
             return rows.join(changed, rows[key].eqNullSafe(changed["_key"]) & (F.col("run") <= F.col("report"))).withColumn(
                 "sequence", F.concat("report", F.coalesce(F.concat(F.lit("="), "_key"), F.lit(""))))
 
-        guesses = rules.fraud_amount_guessing(replayed(owned, "card_num", new), gap, key="sequence", keep=["report"])
+        near = near_new_rows(owned, new, "card_num", 3).join(now.select("seen_in", F.col("report").alias("seen_by")), F.col("run") == F.col("seen_in"), "left")
+        near = near.withColumn("fresh", F.coalesce(F.col("seen_by") == F.col("report"), F.lit(False)))
+        fresh = ["fresh", *[f"prev_fresh_{k}" for k in (1, 2, 3)]]
+        guesses = rules.fraud_amount_guessing(near, gap, key="sequence", keep=["report", *fresh], context=["fresh"]).where(
+            " or ".join(fresh)).drop(*fresh)
         terminals = self.terminal_history(by_run=True).withColumnRenamed("run", "opened_in")
         closed_in = F.lead("opened_in").over(Window.partitionBy("terminal_id").orderBy("effective_from"))
         terminals = terminals.withColumn("closed_in", closed_in)
@@ -347,6 +352,37 @@ class Warehouse:
         return first.select(*HIT_COLUMNS, F.col("first.report").alias("run"), F.explode(F.sequence(F.lit(1), F.col("first.count")))).drop("col")
 
 
+def near_new_rows(rows: DataFrame, new: DataFrame, key: str, depth: int) -> DataFrame:
+    """For every report, its new rows and at least ``depth`` rows on either side of each, from whole days.
+
+    ``rows`` have the ``run`` that stored them and ``new`` the ``report`` that
+    sees them first; a report sees the rows of runs up to its own.  Returns
+    rows with ``report`` and ``sequence``, which tells keys and reports apart.
+    Neighbours of a new row are exact; those of other rows may be missing.
+
+    The days to look at are found from row counts per key, day and run, so the
+    rows of a key that is active every day are not repeated for every report.
+    """
+    day = F.coalesce(F.unix_date(F.to_date("trans_date")).cast("long"), F.lit(1 << 40))  # no date: after all others
+    fresh = new.groupBy(F.col(key).alias("_key")).agg(F.collect_set(F.struct(day.alias("day"), "report")).alias("_new"))
+    counts = rows.groupBy(F.col(key).alias("_held_key"), day.alias("day"), "run").agg(F.count(F.lit(1)).alias("n"))
+    held = counts.groupBy("_held_key").agg(F.collect_list(F.struct("day", "run", "n")).alias("_held"))
+
+    def nearest(t: Column, side: int) -> Column:
+        """The next days with rows on one side of a day, up to the first that has enough by itself."""
+        seen = F.filter("_held", lambda e: ((e["day"] - t["day"]) * side > 0) & (e["run"] <= t["report"]))
+        away = F.array_sort(F.array_distinct(F.transform(seen, lambda e: (e["day"] - t["day"]) * side)))
+        enough = F.array_min(F.transform(F.filter(seen, lambda e: e["n"] >= depth), lambda e: (e["day"] - t["day"]) * side))
+        return F.transform(F.filter(F.slice(away, 1, depth), lambda d: F.coalesce(d <= enough, F.lit(True))), lambda d: t["day"] + d * side)
+
+    days = F.transform("_new", lambda t: F.transform(
+        F.concat(F.array(t["day"]), nearest(t, -1), nearest(t, 1)), lambda d: F.struct(d.alias("day"), t["report"].alias("report"))))
+    wanted = fresh.join(held, F.col("_key").eqNullSafe(F.col("_held_key"))).select("_key", F.explode(F.array_distinct(F.flatten(days))).alias("_at"))
+    wanted = wanted.select("_key", F.col("_at.day").alias("_day"), F.col("_at.report").alias("report"))
+    return rows.join(wanted, rows[key].eqNullSafe(wanted["_key"]) & (day == F.col("_day")) & (F.col("run") <= F.col("report"))).withColumn(
+        "sequence", F.concat("report", F.coalesce(F.concat(F.lit("="), "_key"), F.lit("")))).drop("_key", "_day")
+
+
 def unreported(hits: DataFrame, report: DataFrame) -> DataFrame:
     """Hits with no equal stored row on all six hit columns (nulls equal); duplicates kept."""
     stored = report.select(*[F.col(c).alias(f"_r_{c}") for c in HIT_COLUMNS]).distinct()
