@@ -1,13 +1,14 @@
-"""Score texts with a smoothed bigram model compiled into a backoff automaton.
+"""Score texts with smoothed n-grams compiled into a weighted backoff automaton.
 
-States of the automaton are the words that may come before; an arc reads a
-seen next word, and a failure arc leads to the root state, which reads any
-word.  A text is scored in one pass from left to right that carries the state
-and adds up log-probabilities.
+States of the automaton are the contexts that may come before a word: the last
+``order - 1`` words or fewer.  An arc reads a next word seen in that context, a
+failure arc leads to the context without its first word, and the root state
+reads any word.  A text is scored in one pass from left to right that carries
+the state and adds up log-probabilities.
 
 The model grows with the corpus and is never in one place: each block of
-documents gathers the corpus-wide counts of just the words and word pairs it
-contains and builds its own part of the automaton.
+documents gathers the corpus-wide counts of just the n-grams it contains and
+builds its own part of the automaton.
 """
 
 from __future__ import annotations
@@ -23,18 +24,23 @@ from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_counts,
 
 DISCOUNT = 0.5
 PRIOR = 20.0
-END = 0  # local number of the end token, which is also the state before a text
+ORDER = 3
+END = 0    # local number of the end token, which is also the state before a text
+ROOT = -1  # the state without context
 
 
 @dataclass
 class Grams:
-    """The words and word pairs of one block and their counts in its training documents."""
+    """The n-grams of one block, words first, then pairs and so on, and their counts in its training documents."""
 
     texts: list[np.ndarray]  # local word numbers of each document, with the end token
-    keys: np.ndarray         # corpus-wide keys of all words, then of all pairs
+    keys: np.ndarray         # corpus-wide keys
     counts: np.ndarray       # training counts in the order of keys
-    pairs: np.ndarray        # word before * number of words + word
+    context: np.ndarray      # number of the n-gram without its last word; ROOT for words
+    word: np.ndarray         # its last word
+    shorter: np.ndarray      # number of the n-gram without its first word; ROOT for words
     width: int               # number of words
+    ends: list[int]          # where the n-grams of each order end
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -42,10 +48,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def count_grams(block: pd.DataFrame) -> Grams:
-    """Words (A-Z in lower case) and pairs of a block in the order of ``in_order``.
+def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
+    """Words (A-Z in lower case) and n-grams up to ``order`` of a block in the order of ``in_order``.
 
-    Keys are 64-bit hashes; the lowest bit tells pairs from words.
+    Keys are 64-bit hashes; the lowest bit tells longer n-grams from words.
     """
     number: dict[bytes, int] = {b"": END}
     texts = []
@@ -56,22 +62,34 @@ def count_grams(block: pd.DataFrame) -> Grams:
     width = len(number)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, width)
     after = np.concatenate(texts)
-    before = np.concatenate([np.concatenate(([END], t[:-1])) for t in texts])
-    learned = np.repeat(~block["held_out"].to_numpy(bool), [len(t) for t in texts])
-    pairs, which = np.unique(before * width + after, return_inverse=True)
-    pair_keys = _mixed(_mixed(hashes[pairs // width]) + hashes[pairs % width])
-    keys = np.concatenate((hashes & ~np.uint64(1), pair_keys | np.uint64(1)))
-    counts = np.concatenate((np.bincount(after[learned], minlength=width), np.bincount(which[learned], minlength=len(pairs))))
-    return Grams(texts, keys, counts, pairs, width)
-
-
-def _send(shards: int):
+    lengths = np.array([len(t) for t in texts])
+    place = np.arange(len(after)) - np.repeat(np.cumsum(lengths) - lengths, lengths)  # of a word in its text
+    learned = np.repeat(~block["held_out"].to_numpy(bool), lengths)
+    keys, counts = [hashes & ~np.uint64(1)], [np.bincount(after[learned], minlength=width)]
+    context, word, shorter = [np.full(width, ROOT)], [np.arange(width)], [np.full(width, ROOT)]
+    ending, ends = after, [width]  # ``ending``: the longest n-gram so far that ends at each word
+    for n in range(2, order + 1):
+        before = np.where(place > 0, np.roll(ending, 1), END)
+        at = np.flatnonzero(place >= n - 2)  # the start of a text counts as one word before it
+        grams, first, which = np.unique(before[at] * width + after[at], return_index=True, return_inverse=True)
+        context.append(grams // width)
+        word.append(grams % width)
+        shorter.append(ending[at][first])
+        keys.append(_mixed(_mixed(np.concatenate(keys)[context[-1]] if n > 2 else hashes[context[-1]]) + hashes[word[-1]]) | np.uint64(1))
+        counts.append(np.bincount(which[learned[at]], minlength=len(grams)))
+        ending = ending.copy()
+        ending[at] = ends[-1] + which
+        ends.append(ends[-1] + len(grams))
+    return Grams(texts, *map(np.concatenate, (keys, counts, context, word, shorter)), width, ends)
+
+
+def _send(shards: int, order: int):
     """A block's distinct keys and counts, one row for every shard."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        grams = count_grams(in_order(block))
-        order = np.argsort(grams.keys, kind="stable")
-        keys, counts = grams.keys[order], grams.counts[order]
+        grams = count_grams(in_order(block), order)
+        by_key = np.argsort(grams.keys, kind="stable")
+        keys, counts = grams.keys[by_key], grams.counts[by_key]
         at = shard_bounds(keys, shards)
         return pd.DataFrame([(int(block["block"].iloc[0]), s, pack_keys(keys[a:b]), pack_counts(counts[a:b]))
                              for s, (a, b) in enumerate(zip(at, at[1:], strict=False))], columns=["block", "shard", "keys", "counts"])
@@ -93,66 +111,90 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 class BackoffAutomaton:
-    """Arcs and failure arcs with log10 weights.
+    """Arcs and failure arcs with log10 weights, from the corpus-wide counts of a block's n-grams.
 
     A word seen c times of n in training has probability (c - DISCOUNT) / n at
     the root; what the discounts leave is the probability of an unknown word.
-    After a word seen c times, a next word seen s times there has probability
-    (s + PRIOR * root) / (c + PRIOR), so the probabilities in a state sum to 1.
+    In a context seen c times, a next word seen s times there has probability
+    (s + PRIOR * p) / (c + PRIOR), p being its probability in the context
+    without its first word, so the probabilities in a state sum to 1.
     """
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, seen: np.ndarray, vocabulary: int, tokens: int):
-        self.width = len(words)
+    def __init__(self, grams: Grams, counts: np.ndarray, vocabulary: int, tokens: int):
+        self.width, words = grams.width, counts[:grams.width]
         unknown = DISCOUNT * vocabulary / tokens if tokens else 1.0
-        root = np.where(words > 0, (words - DISCOUNT) / max(tokens, 1), unknown)
-        pairs, seen = pairs[seen > 0], seen[seen > 0]
-        arcs = np.log10((seen + PRIOR * root[pairs % self.width]) / (words[pairs // self.width] + PRIOR))
-        self.root = np.log10(root).tolist()
-        self.failure = np.log10(PRIOR / (words + PRIOR)).tolist()
-        self.arcs = dict(zip(pairs.tolist(), arcs.tolist(), strict=True))
+        chance = np.empty(len(counts))
+        chance[:self.width] = np.where(words > 0, (words - DISCOUNT) / max(tokens, 1), unknown)
+        self.root = np.log10(chance[:self.width]).tolist()
+        for part in map(slice, grams.ends, grams.ends[1:]):  # pairs first
+            chance[part] = (counts[part] + PRIOR * chance[grams.shorter[part]]) / (counts[grams.context[part]] + PRIOR)
+        inner = grams.ends[-2]  # n-grams of the highest order are arcs but no states
+        seen = self.width + np.flatnonzero(counts[self.width:] > 0)
+        self.arcs = dict(zip((grams.context[seen] * self.width + grams.word[seen]).tolist(), range(len(seen)), strict=True))
+        self.weight = np.log10(chance[seen]).tolist()
+        self.target = np.where(seen < inner, seen, grams.shorter[seen]).tolist()
+        self.failure = np.log10(PRIOR / (counts[:inner] + PRIOR)).tolist()
+        self.shorter = grams.shorter[:inner].tolist()
+
+    def step(self, state: int, word: int) -> tuple[float, int]:
+        """The log10 probability of a word in a state, and the next state."""
+        total = 0.0
+        while state != ROOT:
+            arc = self.arcs.get(state * self.width + word)
+            if arc is not None:
+                return total + self.weight[arc], self.target[arc]
+            total += self.failure[state]
+            state = self.shorter[state]
+        return total + self.root[word], word
 
     def score(self, text: list[int]) -> float:
         """log10 probability of a text given as word numbers."""
-        arcs, failure, root, width = self.arcs.get, self.failure, self.root, self.width
         total, state = 0.0, END
         for word in text:
-            step = arcs(state * width + word)
-            total += failure[state] + root[word] if step is None else step
-            state = word
+            weight, state = self.step(state, word)
+            total += weight
         return total
 
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    names = [c.split()[0] for c in SCORES.split(", ")]
-    if block.empty:
-        return pd.DataFrame(columns=names)
-    block, answers = in_order(block), answers.sort_values("shard")
-    grams = count_grams(block)
-    counts = np.empty(len(grams.keys), np.int64)
-    counts[np.argsort(grams.keys, kind="stable")] = np.concatenate(
-        [unpack_counts(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
-    vocabulary, tokens = int(answers["vocabulary"].sum()), int(answers["tokens"].sum())
-    words = counts[:grams.width]
-    model = BackoffAutomaton(words, grams.pairs, counts[grams.width:], vocabulary, tokens)
-    plain = np.log10((words + 1) / (tokens + vocabulary + 1))
-    return pd.DataFrame([(key, held, len(t), int((words[t] > 0).sum()), tokens, float(plain[t].sum()), model.score(t.tolist()))
-                         for key, held, t in zip(block["doc_id"], block["held_out"], grams.texts, strict=True)], columns=names)
-
-
-def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _score(order: int):
+    """Score a block's texts with its part of the automaton."""
+
+    def run(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        names = [c.split()[0] for c in SCORES.split(", ")]
+        if block.empty:
+            return pd.DataFrame(columns=names)
+        block, answers = in_order(block), answers.sort_values("shard")
+        grams = count_grams(block, order)
+        counts = np.empty(len(grams.keys), np.int64)
+        counts[np.argsort(grams.keys, kind="stable")] = np.concatenate(
+            [unpack_counts(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
+        vocabulary, tokens = int(answers["vocabulary"].sum()), int(answers["tokens"].sum())
+        words = counts[:grams.width]
+        model = BackoffAutomaton(grams, counts, vocabulary, tokens)
+        plain = np.log10((words + 1) / (tokens + vocabulary + 1))
+        return pd.DataFrame([(key, held, len(t), int((words[t] > 0).sum()), tokens, float(plain[t].sum()), model.score(t.tolist()))
+                             for key, held, t in zip(block["doc_id"], block["held_out"], grams.texts, strict=True)], columns=names)
+
+    return run
+
+
+def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, order: int = ORDER) -> DataFrame:
     """Score every whole text with a model of the rows whose ``held_out`` is false.
 
     Columns in: doc_id, text, held_out.  Out: n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (log10
     probability under add-one word counts) and score (under the automaton).
+    ``order`` is the length of the longest n-grams, 2 or more.
     A null text is empty and has its end token only; repeated rows are scored,
     and learned from, as often as they occur.
     """
+    if order < 2:
+        raise ValueError("the automaton needs at least word pairs")
     blocks, count = in_blocks(docs, "held_out", block_bytes=block_bytes)
-    sent = blocks.groupBy("block").applyInPandas(_send(count), "block int, shard int, keys binary, counts binary")
+    sent = blocks.groupBy("block").applyInPandas(_send(count, order), "block int, shard int, keys binary, counts binary")
     answers = sent.groupBy("shard").applyInPandas(
         _answer, "block int, shard int, n long, counts binary, vocabulary long, tokens long")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score, SCORES)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score(order), SCORES)

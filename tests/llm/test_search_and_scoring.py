@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,29 +108,32 @@ def test_loser_tree_merges(runs):
     assert list(archives.LoserTree(lists)) == sorted(x for run in lists for x in run)
 
 
-def plain_scores(rows):
-    """Word and pair counts of the whole corpus in one place."""
+def plain_scores(rows, order):
+    """N-gram counts of the whole corpus in one place."""
     texts = {r[0]: [w.decode("utf-8", "replace") for w in (r[1] or "").encode().lower().split()] + [None] for r in rows}
     learned = [t for i, t in texts.items() if i % 7 != 2]
     words = collections.Counter(w for t in learned for w in t)
-    pairs = collections.Counter(p for t in learned for p in zip([None, *t], t, strict=False))
+    grams = collections.Counter(g for t in learned for n in range(2, order + 1) for g in zip(*[[None, *t][k:] for k in range(n)], strict=False))
     n, v = words.total(), len(words)
 
-    def root(w):
-        return (words[w] - 0.5) / n if words[w] else 0.5 * v / n
+    def chance(before, w):
+        if not before:
+            return (words[w] - 0.5) / n if words[w] else 0.5 * v / n
+        seen = words[before[0]] if len(before) == 1 else grams[before]
+        return (grams[*before, w] + 20 * chance(before[1:], w)) / (seen + 20)
 
     def score(t):
-        return sum(math.log10((pairs[a, b] + 20 * root(b)) / (words[a] + 20)) for a, b in zip([None, *t], t, strict=False))
+        return sum(math.log10(chance(tuple([None, *t][max(0, i + 2 - order):i + 1]), w)) for i, w in enumerate(t))
 
     return {i: (len(t), sum(words[w] > 0 for w in t), n, sum(math.log10((words[w] + 1) / (n + v + 1)) for w in t), score(t)) for i, t in texts.items()}
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 10_000])
-def test_scores_equal_a_model_in_one_place(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "order"), [(8 << 20, 2), (10_000, 2), (10_000, 3), (50_000, 5)])
+def test_scores_equal_a_model_in_one_place(spark, block_bytes, order):
     rows = documents(6)
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("held_out", F.col("doc_id") % 7 == 2)
-    got = language_model.score_texts(docs, block_bytes).collect()
-    want = plain_scores(rows)
+    got = language_model.score_texts(docs, block_bytes, order).collect()
+    want = plain_scores(rows, order)
     assert len(got) == len(rows)
     for r in got:
         assert (r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"], r["score"]) == pytest.approx(want[r["doc_id"]], rel=1e-9)
@@ -137,12 +141,16 @@ def test_scores_equal_a_model_in_one_place(spark, block_bytes):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_probabilities_in_every_state_sum_to_one():
-    words, pairs, seen = np.array([3, 5, 0, 2]), np.array([1, 3, 4, 5, 7, 13]), np.array([2, 1, 2, 3, 0, 2])
-    model = language_model.BackoffAutomaton(words, pairs, seen, vocabulary=3, tokens=10)
-    for state in range(4):
-        steps = [10 ** (model.arcs[state * 4 + w] if state * 4 + w in model.arcs else model.failure[state] + model.root[w]) for w in range(4)]
-        assert sum(steps) == pytest.approx(1)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_in_every_state_sum_to_one(order):
+    block = pd.DataFrame({"text": [b"a b a b c", b"b a b a", b"", b"c c a b d"], "held_out": [False, False, False, True]})
+    grams = language_model.count_grams(block, order)
+    words = grams.counts[:grams.width]
+    model = language_model.BackoffAutomaton(grams, grams.counts, vocabulary=int((words > 0).sum()), tokens=int(words.sum()))
+    unseen = int((words == 0).sum())
+    assert unseen == 1
+    for state in (s for s in range(grams.ends[-2]) if s < grams.width or grams.word[s] != language_model.END):
+        assert sum(10 ** model.step(state, w)[0] for w in range(grams.width)) == pytest.approx(1)
 
 
 def test_scoring_nothing(spark):
