@@ -23,8 +23,8 @@ DOMAIN_RULES = (
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.8
 DEFAULT_VERDICT = "allow"
-HOST_TOKENS = 4
-PATH_TOKENS = 3
+MAX_ANTECEDENT = 3
+BASKET_TOKENS = 8
 
 _AUTHORITY = r"(?s)://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,24 +50,34 @@ def explicit_rule(host: Column, path: Column, rules=DOMAIN_RULES) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens of a URL: its last host labels and first path segments, digits generalised."""
-    labels = F.transform(F.slice(F.reverse(F.split(host, r"\.")), 1, HOST_TOKENS), lambda x: F.concat(F.lit("host:"), x))
-    segments = F.transform(F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, PATH_TOKENS),
-                           lambda x: F.concat(F.lit("path:"), F.regexp_replace(x, r"\d+", "#")))
+    """Distinct tokens of a URL: all host labels from the last to the first, then all path segments, digits generalised."""
+    labels = F.transform(F.reverse(F.split(host, r"\.")), lambda x: F.concat(F.lit("host:"), x))
+    segments = F.transform(F.filter(F.split(path, "/"), lambda x: x != ""), lambda x: F.concat(F.lit("path:"), F.regexp_replace(x, r"\d+", "#")))
     return F.array_distinct(F.concat(labels, segments))
 
 
+def baskets(tokens: Column) -> Column:
+    """A URL's tokens as one basket, or as overlapping baskets if there are more than BASKET_TOKENS.
+
+    Every token is mined, and so is every combination of tokens up to half a basket apart.
+    """
+    half = BASKET_TOKENS // 2
+    last = F.ceil(F.greatest(F.size(tokens) - BASKET_TOKENS, F.lit(0)) / half).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(tokens, i * half + 1, BASKET_TOKENS))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Association rules token set -> verdict from rows (tokens, verdict).
 
-    Returns antecedent, verdict, confidence and support.  A URL has at most
-    HOST_TOKENS + PATH_TOKENS + 1 items, hence at most 256 item sets, so no
-    more than 256 / min_support item sets are frequent, whatever the input.
+    Returns antecedent (at most MAX_ANTECEDENT tokens), verdict, confidence and
+    support, the latter two by baskets.  A basket of 8 tokens has 92 such
+    antecedents, so there are at most 92 / min_support rules, whatever the input.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    items = labelled.select(F.explode(baskets(F.col("tokens"))).alias("basket"), "verdict").select(
+        F.concat("basket", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     target = F.col("consequent")[0]
-    return model.associationRules.where(target.startswith("verdict:")).select(
+    return model.associationRules.where(target.startswith("verdict:") & (F.size("antecedent") <= MAX_ANTECEDENT)).select(
         "antecedent", F.substring(target, 9, 100).alias("verdict"), "confidence", "support")
 
 

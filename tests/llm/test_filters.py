@@ -1,6 +1,7 @@
 """Quality rules, URL rules and toxicity."""
 
 import collections
+import itertools
 import random
 import re
 
@@ -81,6 +82,49 @@ def test_mined_rules_judge_other_hosts(spark):
         ("pills.example.net", "block"), ("news.example.net", "allow"), ("blog.example.net", "allow")}
 
 
+def test_rules_are_mined_from_every_label_and_segment(spark):
+    rng = random.Random(3)
+    rows, labelled = [], (("block", "site.com/"), ("allow", "site.org/"))
+    for i in range(400):
+        bad = i % 2 == 0
+        end = ("com" if bad else "org") if i % 4 < 2 else "net"  # half of the URLs have no explicit rule
+        deep = [f"{'shady' if bad else 'fine'}.c.b.a", "c.b.a"][i % 3 == 0]
+        segments = ["x"] * 4 + (["spam" if bad else "ham"] if i % 3 == 0 else [])
+        rows.append((i, f"http://{deep}.site.{end}/{'/'.join(segments)}/{rng.choice('pq')}"))
+    rows.append((400, "http://site.com/" + "/".join(f"s{'i' * k}" for k in range(800))))
+    got = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), labelled).collect()
+    assert all(r["verdict"] == ("block" if r["page_id"] % 2 == 0 else "allow") for r in got)
+
+
+def test_mined_verdicts_equal_counts_of_all_token_sets(spark):
+    rng = random.Random(4)
+    rules, rows = (("block", "com/"), ("allow", "org/")), []
+    for i in range(500):
+        end = rng.choice(["com", "org", "net"])
+        host = rng.choice(["a", "b", "c"] if end == "com" else ["b", "c", "d", "d"])
+        rows.append((i, f"http://{host}.{end}/{rng.choice('klm')}/{rng.choice('uvw' if end == 'org' else 'wxy')}"))
+
+    def tokens(url):
+        host, *path = url.removeprefix("http://").split("/")
+        return {*("host:" + x for x in host.split(".")), *("path:" + x for x in path)}
+
+    def subsets(found):
+        return [frozenset(c) for n in (1, 2, 3) for c in itertools.combinations(sorted(found), n)]
+
+    label = {"com": "block", "org": "allow"}
+    known = [(tokens(u), label[u[9:12]]) for _, u in rows if u[9:12] in label]
+    all_sets = collections.Counter(a for t, _ in known for a in subsets(t))
+    with_verdict = collections.Counter((a, v) for t, v in known for a in subsets(t))
+    want = {}
+    for i, url in rows:
+        fits = [(with_verdict[a, v] / all_sets[a], with_verdict[a, v], v) for a in subsets(tokens(url)) for v in ("allow", "block")
+                if with_verdict[a, v] >= 0.02 * len(known) and with_verdict[a, v] >= 0.7 * all_sets[a]]
+        want[i] = label.get(url[9:12]) or max(fits, default=(0, 0, "allow"))[2]
+    got = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules, 0.02, 0.7).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == want
+    assert len({want[i] for i, u in rows if ".net" in u}) == 2
+
+
 def plain_segments(weights):
     """All maximal scoring segments by definition: take the best one, then look left and right of it."""
     best = max(((sum(weights[i:j]), i - j, i, j) for i in range(len(weights)) for j in range(i + 1, len(weights) + 1)), default=(0,))
