@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.common import SPACES, saved
+from cardwarden.llm.common import SPACES, saved, unused
 
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -122,6 +122,7 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
 
     Rows that share a doc_id share its number of copies.
     """
+    key, at = unused(docs, "taken_id"), unused(docs, "taken_at")
     taken = weighted_mix(docs, **options).where(F.size("taken_at") > 0).dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_id"), F.explode("taken_at").alias("_at"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("_at", "_id").select(*docs.columns)
+        F.col("doc_id").alias(key), F.explode("taken_at").alias(at))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key))).orderBy(at, key).select(*docs.columns)

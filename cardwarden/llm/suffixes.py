@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_keys, shard_bounds, unpack_keys
+from cardwarden.llm.common import unused
 
 WINDOW = 200
 ANCHOR = 100
@@ -380,8 +381,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A cut may fall inside a character; what is left of such a character goes
     too.  Rows that share a doc_id get the same text.
     """
+    key, left = unused(docs, "cut_id"), unused(docs, "cut_text")
     cut = remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_id"), F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("_text"))
-    text = F.when(F.col("_text").isNotNull(), F.col("_text")).otherwise(F.col("text"))
+        F.col("doc_id").alias(key), F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias(left))
+    text = F.when(F.col(left).isNotNull(), F.col(left)).otherwise(F.col("text"))
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumns(changed).select(*docs.columns)
+    return docs.join(cut, F.col("doc_id").eqNullSafe(F.col(key)), "left").withColumns(changed).select(*docs.columns)

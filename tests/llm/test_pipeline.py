@@ -1,5 +1,7 @@
 """The stages one after another on a small corpus."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cardwarden.llm import suffixes
 from tests.llm.corpus import DOCUMENTS, documents
@@ -31,6 +33,17 @@ def test_stages_take_empty_tables(spark):
         assert stage(spark, docs, "").count() == 0
 
 
+def test_stages_keep_columns_whatever_their_names(spark):
+    names = ["_id", "_text", "_at", "taken_id", "taken_at", "Cut_ID", "cut_text", "size", "bucket", "fingerprint", "component_id", "block", "failed"]
+    docs = spark.createDataFrame(documents(12, 60), DOCUMENTS).withColumns({n: F.col("doc_id") for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.saved(stage(spark, docs, ""), name)
+        rows = docs.collect()
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *names]
+        assert rows and all(r[n] == r["doc_id"] for r in rows for n in names)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len({r["doc_id"] for r in rows})
+
+
 def test_cut_characters_leave_no_fragments(spark):
     # é and ĩ end in the same byte, so the repeated bytes begin inside a character.
     shared = "".join(chr(97 + i * i % 26) for i in range(300))
