@@ -19,12 +19,14 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_counts, pack_keys, shard_bounds, unpack_counts, unpack_keys
 
 DISCOUNT = 0.5
 PRIOR = 20.0
 ORDER = 3
+FALSE_MATCH_BITS = 20  # an unseen n-gram passes for a seen one at most once in 2**20 times
 END = 0    # local number of the end token, which is also the state before a text
 ROOT = -1  # the state without context
 
@@ -51,7 +53,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
     """Words (A-Z in lower case) and n-grams up to ``order`` of a block in the order of ``in_order``.
 
-    Keys are 64-bit hashes; the lowest bit tells longer n-grams from words.
+    Keys are 64-bit hashes.
     """
     number: dict[bytes, int] = {b"": END}
     texts = []
@@ -65,7 +67,7 @@ def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
     lengths = np.array([len(t) for t in texts])
     place = np.arange(len(after)) - np.repeat(np.cumsum(lengths) - lengths, lengths)  # of a word in its text
     learned = np.repeat(~block["held_out"].to_numpy(bool), lengths)
-    keys, counts = [hashes & ~np.uint64(1)], [np.bincount(after[learned], minlength=width)]
+    keys, counts = [hashes], [np.bincount(after[learned], minlength=width)]
     context, word, shorter = [np.full(width, ROOT)], [np.arange(width)], [np.full(width, ROOT)]
     ending, ends = after, [width]  # ``ending``: the longest n-gram so far that ends at each word
     for n in range(2, order + 1):
@@ -75,7 +77,7 @@ def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
         context.append(grams // width)
         word.append(grams % width)
         shorter.append(ending[at][first])
-        keys.append(_mixed(_mixed(np.concatenate(keys)[context[-1]] if n > 2 else hashes[context[-1]]) + hashes[word[-1]]) | np.uint64(1))
+        keys.append(_mixed(_mixed(np.concatenate(keys)[context[-1]] if n > 2 else hashes[context[-1]]) + hashes[word[-1]]))
         counts.append(np.bincount(which[learned[at]], minlength=len(grams)))
         ending = ending.copy()
         ending[at] = ends[-1] + which
@@ -83,31 +85,52 @@ def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
     return Grams(texts, *map(np.concatenate, (keys, counts, context, word, shorter)), width, ends)
 
 
-def _send(shards: int, order: int):
-    """A block's distinct keys and counts, one row for every shard."""
+def spare_bits(docs: DataFrame, order: int) -> int:
+    """How many low bits the keys of longer n-grams can do without.
+
+    A corpus of n bytes has about n / 4 words, and as many n-grams of each
+    order.  Words always keep their whole keys, so that their counts are exact.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 64 - min(64, max(48, (total * (order - 1) // 4).bit_length() + FALSE_MATCH_BITS))
+
+
+def _parts(grams: Grams, spare: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys of the words and of all longer n-grams, each with the n-grams' numbers in that order."""
+    parts = []
+    for first, keys in ((0, grams.keys[:grams.width]), (grams.width, grams.keys[grams.width:] >> np.uint64(spare) << np.uint64(spare))):
+        by_key = np.argsort(keys, kind="stable")
+        parts.append((keys[by_key], first + by_key))
+    return parts
+
+
+def _send(shards: int, order: int, spare: int):
+    """A block's distinct keys and counts, one row for every shard of the words and of the longer n-grams."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        grams = count_grams(in_order(block), order)
-        by_key = np.argsort(grams.keys, kind="stable")
-        keys, counts = grams.keys[by_key], grams.counts[by_key]
-        at = shard_bounds(keys, shards)
-        return pd.DataFrame([(int(block["block"].iloc[0]), s, pack_keys(keys[a:b]), pack_counts(counts[a:b]))
-                             for s, (a, b) in enumerate(zip(at, at[1:], strict=False))], columns=["block", "shard", "keys", "counts"])
+        grams, rows = count_grams(in_order(block), order), []
+        for part, (keys, which) in enumerate(_parts(grams, spare)):
+            at, counts = shard_bounds(keys, shards), grams.counts[which]
+            keys_spare = np.uint64(spare if part else 0)
+            rows += [(int(block["block"].iloc[0]), s, part, pack_keys(keys[a:b] >> keys_spare), pack_counts(counts[a:b]))
+                     for s, (a, b) in enumerate(zip(at, at[1:], strict=False))]
+        return pd.DataFrame(rows, columns=["block", "shard", "part", "keys", "counts"])
 
     return run
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """To every block of a shard: the corpus-wide counts of its keys, in its order, and the shard's totals."""
+    """To every block of a shard: the corpus-wide counts of its keys, in its order, and the shard's word totals."""
     keys = [unpack_keys(k) for k in rows["keys"]]
     counts = np.concatenate([unpack_counts(c, len(k)) for c, k in zip(rows["counts"], keys, strict=True)])
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
-    words, ends = distinct & np.uint64(1) == 0, np.cumsum([len(k) for k in keys])
-    vocabulary, tokens = int((totals[words] > 0).sum()), int(totals[words].sum())
-    return pd.DataFrame([(block, rows["shard"].iloc[0], len(k), pack_counts(totals[which[end - len(k):end]]), vocabulary, tokens)
+    shard, part = int(rows["shard"].iloc[0]), int(rows["part"].iloc[0])
+    vocabulary, tokens = (0, 0) if part else (int((totals > 0).sum()), int(totals.sum()))
+    ends = np.cumsum([len(k) for k in keys])
+    return pd.DataFrame([(block, shard, part, len(k), pack_counts(totals[which[end - len(k):end]]), vocabulary, tokens)
                          for block, k, end in zip(rows["block"], keys, ends, strict=True)],
-                        columns=["block", "shard", "n", "counts", "vocabulary", "tokens"])
+                        columns=["block", "shard", "part", "n", "counts", "vocabulary", "tokens"])
 
 
 class BackoffAutomaton:
@@ -159,17 +182,17 @@ class BackoffAutomaton:
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _score(order: int):
+def _score(order: int, spare: int):
     """Score a block's texts with its part of the automaton."""
 
     def run(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         names = [c.split()[0] for c in SCORES.split(", ")]
         if block.empty:
             return pd.DataFrame(columns=names)
-        block, answers = in_order(block), answers.sort_values("shard")
+        block, answers = in_order(block), answers.sort_values(["part", "shard"])
         grams = count_grams(block, order)
         counts = np.empty(len(grams.keys), np.int64)
-        counts[np.argsort(grams.keys, kind="stable")] = np.concatenate(
+        counts[np.concatenate([which for _, which in _parts(grams, spare)])] = np.concatenate(
             [unpack_counts(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
         vocabulary, tokens = int(answers["vocabulary"].sum()), int(answers["tokens"].sum())
         words = counts[:grams.width]
@@ -194,7 +217,8 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, order: int = OR
     if order < 2:
         raise ValueError("the automaton needs at least word pairs")
     blocks, count = in_blocks(docs, "held_out", block_bytes=block_bytes)
-    sent = blocks.groupBy("block").applyInPandas(_send(count, order), "block int, shard int, keys binary, counts binary")
-    answers = sent.groupBy("shard").applyInPandas(
-        _answer, "block int, shard int, n long, counts binary, vocabulary long, tokens long")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score(order), SCORES)
+    spare = spare_bits(docs, order)
+    sent = blocks.groupBy("block").applyInPandas(_send(count, order, spare), "block int, shard int, part int, keys binary, counts binary")
+    answers = sent.groupBy("shard", "part").applyInPandas(
+        _answer, "block int, shard int, part int, n long, counts binary, vocabulary long, tokens long")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score(order, spare), SCORES)
