@@ -13,7 +13,8 @@ builds its own part of the automaton.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_counts,
 DISCOUNT = 0.5
 PRIOR = 20.0
 ORDER = 3
+SLICE_WORDS = 1 << 17
 FALSE_MATCH_BITS = 20  # an unseen n-gram passes for a seen one at most once in 2**20 times
 END = 0    # local number of the end token, which is also the state before a text
 ROOT = -1  # the state without context
@@ -43,6 +45,24 @@ class Grams:
     shorter: np.ndarray      # number of the n-gram without its first word; ROOT for words
     width: int               # number of words
     ends: list[int]          # where the n-grams of each order end
+    found: np.ndarray        # by order and place in the joined texts: the n-gram that ends there, or ROOT
+
+    def slices(self, words: int = SLICE_WORDS) -> Iterator[Grams]:
+        """The same for a few texts at a time, with numbers of their own, so that an automaton stays small."""
+        ends = np.cumsum([len(t) for t in self.texts])
+        first = begin = 0
+        while first < len(self.texts):
+            last = max(first + 1, int(np.searchsorted(ends, begin + words, "right")))
+            used = np.unique(self.found[:, begin:ends[last - 1]])
+            used = used[used != ROOT]
+
+            def own(numbers: np.ndarray, used: np.ndarray = used) -> np.ndarray:
+                return np.where(numbers == ROOT, ROOT, np.searchsorted(used, numbers))
+
+            bounds = np.searchsorted(used, [self.width, *self.ends]).tolist()
+            yield Grams([own(t) for t in self.texts[first:last]], self.keys[used], self.counts[used], own(self.context[used]),
+                        own(self.word[used]), own(self.shorter[used]), bounds[0], bounds[1:], own(self.found[:, begin:ends[last - 1]]))
+            first, begin = last, int(ends[last - 1])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -69,6 +89,8 @@ def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
     learned = np.repeat(~block["held_out"].to_numpy(bool), lengths)
     keys, counts = [hashes], [np.bincount(after[learned], minlength=width)]
     context, word, shorter = [np.full(width, ROOT)], [np.arange(width)], [np.full(width, ROOT)]
+    found = np.full((order, len(after)), ROOT)
+    found[0] = after
     ending, ends = after, [width]  # ``ending``: the longest n-gram so far that ends at each word
     for n in range(2, order + 1):
         before = np.where(place > 0, np.roll(ending, 1), END)
@@ -80,9 +102,9 @@ def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
         keys.append(_mixed(_mixed(np.concatenate(keys)[context[-1]] if n > 2 else hashes[context[-1]]) + hashes[word[-1]]))
         counts.append(np.bincount(which[learned[at]], minlength=len(grams)))
         ending = ending.copy()
-        ending[at] = ends[-1] + which
+        ending[at] = found[n - 1, at] = ends[-1] + which
         ends.append(ends[-1] + len(grams))
-    return Grams(texts, *map(np.concatenate, (keys, counts, context, word, shorter)), width, ends)
+    return Grams(texts, *map(np.concatenate, (keys, counts, context, word, shorter)), width, ends, found)
 
 
 def spare_bits(docs: DataFrame, order: int) -> int:
@@ -143,8 +165,9 @@ class BackoffAutomaton:
     without its first word, so the probabilities in a state sum to 1.
     """
 
-    def __init__(self, grams: Grams, counts: np.ndarray, vocabulary: int, tokens: int):
-        self.width, words = grams.width, counts[:grams.width]
+    def __init__(self, grams: Grams, vocabulary: int, tokens: int):
+        counts, self.width = grams.counts, grams.width
+        words = counts[:self.width]
         unknown = DISCOUNT * vocabulary / tokens if tokens else 1.0
         chance = np.empty(len(counts))
         chance[:self.width] = np.where(words > 0, (words - DISCOUNT) / max(tokens, 1), unknown)
@@ -195,11 +218,12 @@ def _score(order: int, spare: int):
         counts[np.concatenate([which for _, which in _parts(grams, spare)])] = np.concatenate(
             [unpack_counts(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
         vocabulary, tokens = int(answers["vocabulary"].sum()), int(answers["tokens"].sum())
-        words = counts[:grams.width]
-        model = BackoffAutomaton(grams, counts, vocabulary, tokens)
-        plain = np.log10((words + 1) / (tokens + vocabulary + 1))
-        return pd.DataFrame([(key, held, len(t), int((words[t] > 0).sum()), tokens, float(plain[t].sum()), model.score(t.tolist()))
-                             for key, held, t in zip(block["doc_id"], block["held_out"], grams.texts, strict=True)], columns=names)
+        scores = []
+        for part in replace(grams, counts=counts).slices():
+            model, words = BackoffAutomaton(part, vocabulary, tokens), part.counts[:part.width]
+            plain = np.log10((words + 1) / (tokens + vocabulary + 1))
+            scores += [(len(t), int((words[t] > 0).sum()), tokens, float(plain[t].sum()), model.score(t.tolist())) for t in part.texts]
+        return pd.DataFrame([(key, held, *s) for key, held, s in zip(block["doc_id"], block["held_out"], scores, strict=True)], columns=names)
 
     return run
 

@@ -142,11 +142,21 @@ def test_scores_equal_a_model_in_one_place(spark, block_bytes, order):
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
+def test_slices_score_like_the_whole_block():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefg", k=rng.randrange(40))).encode() for _ in range(30)]
+    grams = language_model.count_grams(pd.DataFrame({"text": texts, "held_out": [False] * 30}), 3)
+    whole = language_model.BackoffAutomaton(grams, 8, 500)
+    parts = list(grams.slices(50))
+    got = [language_model.BackoffAutomaton(p, 8, 500).score(t.tolist()) for p in parts for t in p.texts]
+    assert len(parts) > 5 and got == pytest.approx([whole.score(t.tolist()) for t in grams.texts])
+
+
 def test_probabilities_in_every_state_sum_to_one(order):
     block = pd.DataFrame({"text": [b"a b a b c", b"b a b a", b"", b"c c a b d"], "held_out": [False, False, False, True]})
     grams = language_model.count_grams(block, order)
     words = grams.counts[:grams.width]
-    model = language_model.BackoffAutomaton(grams, grams.counts, vocabulary=int((words > 0).sum()), tokens=int(words.sum()))
+    model = language_model.BackoffAutomaton(grams, vocabulary=int((words > 0).sum()), tokens=int(words.sum()))
     unseen = int((words == 0).sum())
     assert unseen == 1
     for state in (s for s in range(grams.ends[-2]) if s < grams.width or grams.word[s] != language_model.END):
