@@ -50,18 +50,17 @@ class Grams:
     def slices(self, words: int = SLICE_WORDS) -> Iterator[Grams]:
         """The same for a few texts at a time, with numbers of their own, so that an automaton stays small."""
         ends = np.cumsum([len(t) for t in self.texts])
+        own = np.full(len(self.keys) + 1, ROOT, np.int32)  # own numbers; the last place is that of ROOT
         first = begin = 0
         while first < len(self.texts):
             last = max(first + 1, int(np.searchsorted(ends, begin + words, "right")))
-            used = np.unique(self.found[:, begin:ends[last - 1]])
-            used = used[used != ROOT]
-
-            def own(numbers: np.ndarray, used: np.ndarray = used) -> np.ndarray:
-                return np.where(numbers == ROOT, ROOT, np.searchsorted(used, numbers))
-
+            found, here = self.found[:, begin:ends[last - 1]], np.zeros(len(own), bool)
+            here[found] = True
+            used = np.flatnonzero(here[:-1])
+            own[used] = np.arange(len(used))
             bounds = np.searchsorted(used, [self.width, *self.ends]).tolist()
-            yield Grams([own(t) for t in self.texts[first:last]], self.keys[used], self.counts[used], own(self.context[used]),
-                        own(self.word[used]), own(self.shorter[used]), bounds[0], bounds[1:], own(self.found[:, begin:ends[last - 1]]))
+            yield Grams([own[t] for t in self.texts[first:last]], self.keys[used], self.counts[used], own[self.context[used]],
+                        own[self.word[used]], own[self.shorter[used]], bounds[0], bounds[1:], own[found])
             first, begin = last, int(ends[last - 1])
 
 
@@ -88,17 +87,18 @@ def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
     place = np.arange(len(after)) - np.repeat(np.cumsum(lengths) - lengths, lengths)  # of a word in its text
     learned = np.repeat(~block["held_out"].to_numpy(bool), lengths)
     keys, counts = [hashes], [np.bincount(after[learned], minlength=width)]
-    context, word, shorter = [np.full(width, ROOT)], [np.arange(width)], [np.full(width, ROOT)]
-    found = np.full((order, len(after)), ROOT)
+    context, word, shorter = [np.full(width, ROOT, np.int32)], [np.arange(width, dtype=np.int32)], [np.full(width, ROOT, np.int32)]
+    found = np.full((order, len(after)), ROOT, np.int32)
     found[0] = after
     ending, ends = after, [width]  # ``ending``: the longest n-gram so far that ends at each word
     for n in range(2, order + 1):
         before = np.where(place > 0, np.roll(ending, 1), END)
         at = np.flatnonzero(place >= n - 2)  # the start of a text counts as one word before it
-        grams, first, which = np.unique(before[at] * width + after[at], return_index=True, return_inverse=True)
-        context.append(grams // width)
-        word.append(grams % width)
-        shorter.append(ending[at][first])
+        grams, which = np.unique(before[at] * width + after[at], return_inverse=True)
+        context.append((grams // width).astype(np.int32))
+        word.append((grams % width).astype(np.int32))
+        shorter.append(np.empty(len(grams), np.int32))
+        shorter[-1][which] = ending[at]  # the same wherever the n-gram stands
         keys.append(_mixed(_mixed(np.concatenate(keys)[context[-1]] if n > 2 else hashes[context[-1]]) + hashes[word[-1]]))
         counts.append(np.bincount(which[learned[at]], minlength=len(grams)))
         ending = ending.copy()
@@ -176,29 +176,28 @@ class BackoffAutomaton:
             chance[part] = (counts[part] + PRIOR * chance[grams.shorter[part]]) / (counts[grams.context[part]] + PRIOR)
         inner = grams.ends[-2]  # n-grams of the highest order are arcs but no states
         seen = self.width + np.flatnonzero(counts[self.width:] > 0)
-        self.arcs = dict(zip((grams.context[seen] * self.width + grams.word[seen]).tolist(), range(len(seen)), strict=True))
+        self.arcs = dict(zip((grams.context[seen].astype(np.int64) * self.width + grams.word[seen]).tolist(), range(len(seen)), strict=True))
         self.weight = np.log10(chance[seen]).tolist()
         self.target = np.where(seen < inner, seen, grams.shorter[seen]).tolist()
         self.failure = np.log10(PRIOR / (counts[:inner] + PRIOR)).tolist()
         self.shorter = grams.shorter[:inner].tolist()
 
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """The log10 probability of a word in a state, and the next state."""
+    def score(self, text: list[int], state: int = END) -> float:
+        """log10 probability of a text given as word numbers, read from a state on."""
+        arcs, weight, target, failure, shorter, root, width = (
+            self.arcs.get, self.weight, self.target, self.failure, self.shorter, self.root, self.width)
         total = 0.0
-        while state != ROOT:
-            arc = self.arcs.get(state * self.width + word)
-            if arc is not None:
-                return total + self.weight[arc], self.target[arc]
-            total += self.failure[state]
-            state = self.shorter[state]
-        return total + self.root[word], word
-
-    def score(self, text: list[int]) -> float:
-        """log10 probability of a text given as word numbers."""
-        total, state = 0.0, END
         for word in text:
-            weight, state = self.step(state, word)
-            total += weight
+            while (arc := arcs(state * width + word)) is None:
+                total += failure[state]
+                state = shorter[state]
+                if state == ROOT:
+                    total += root[word]
+                    state = word
+                    break
+            else:
+                total += weight[arc]
+                state = target[arc]
         return total
 
 

@@ -141,7 +141,6 @@ def test_scores_equal_a_model_in_one_place(spark, block_bytes, order):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
 def test_slices_score_like_the_whole_block():
     rng = random.Random(5)
     texts = [" ".join(rng.choices("abcdefg", k=rng.randrange(40))).encode() for _ in range(30)]
@@ -152,6 +151,7 @@ def test_slices_score_like_the_whole_block():
     assert len(parts) > 5 and got == pytest.approx([whole.score(t.tolist()) for t in grams.texts])
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
 def test_probabilities_in_every_state_sum_to_one(order):
     block = pd.DataFrame({"text": [b"a b a b c", b"b a b a", b"", b"c c a b d"], "held_out": [False, False, False, True]})
     grams = language_model.count_grams(block, order)
@@ -160,7 +160,7 @@ def test_probabilities_in_every_state_sum_to_one(order):
     unseen = int((words == 0).sum())
     assert unseen == 1
     for state in (s for s in range(grams.ends[-2]) if s < grams.width or grams.word[s] != language_model.END):
-        assert sum(10 ** model.step(state, w)[0] for w in range(grams.width)) == pytest.approx(1)
+        assert sum(10 ** model.score([w], state) for w in range(grams.width)) == pytest.approx(1)
 
 
 def test_scoring_nothing(spark):
