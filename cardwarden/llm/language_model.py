@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ DISCOUNT = 0.5
 PRIOR = 20.0
 ORDER = 3
 SLICE_WORDS = 1 << 17
+STRETCH = 64  # words of a long text that are read in one go
 FALSE_MATCH_BITS = 20  # an unseen n-gram passes for a seen one at most once in 2**20 times
 END = 0    # local number of the end token, which is also the state before a text
 ROOT = -1  # the state without context
@@ -69,21 +71,32 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Numbers of all words (A-Z in lower case) with an end token behind each text, the texts' lengths, and the words by number.
+
+    All texts are cut at once: what is left without white space is one Arrow
+    column of words, which Arrow numbers.
+    """
+    data = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
+    letter = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.diff(letter, prepend=False)  # where words begin and end; the last byte is a space
+    begin, end = np.flatnonzero(edges & letter), np.flatnonzero(edges & ~letter)
+    offsets = np.concatenate(([0], np.cumsum(end - begin)))
+    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(data[letter])])
+    found = column.dictionary_encode()
+    last = np.searchsorted(begin, np.cumsum([len(t) + 1 for t in texts]))  # number of words up to the end of each text
+    ids = np.insert(found.indices.to_numpy().astype(np.int64) + 1, last, END)
+    return ids, np.diff(last, prepend=0) + 1, [b"", *found.dictionary.to_pylist()]
+
+
 def count_grams(block: pd.DataFrame, order: int = ORDER) -> Grams:
     """Words (A-Z in lower case) and n-grams up to ``order`` of a block in the order of ``in_order``.
 
     Keys are 64-bit hashes.
     """
-    number: dict[bytes, int] = {b"": END}
-    texts = []
-    for text in block["text"]:
-        parts = text.lower().split()
-        ids = np.fromiter((number.setdefault(w, len(number)) for w in parts), np.int64, len(parts))
-        texts.append(np.append(ids, END))
-    width = len(number)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, width)
-    after = np.concatenate(texts)
-    lengths = np.array([len(t) for t in texts])
+    after, lengths, vocabulary = numbered_words(block["text"].tolist())
+    texts, width = np.split(after, np.cumsum(lengths)[:-1]), len(vocabulary)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), np.uint64, width)
     place = np.arange(len(after)) - np.repeat(np.cumsum(lengths) - lengths, lengths)  # of a word in its text
     learned = np.repeat(~block["held_out"].to_numpy(bool), lengths)
     keys, counts = [hashes], [np.bincount(after[learned], minlength=width)]
@@ -171,34 +184,62 @@ class BackoffAutomaton:
         unknown = DISCOUNT * vocabulary / tokens if tokens else 1.0
         chance = np.empty(len(counts))
         chance[:self.width] = np.where(words > 0, (words - DISCOUNT) / max(tokens, 1), unknown)
-        self.root = np.log10(chance[:self.width]).tolist()
         for part in map(slice, grams.ends, grams.ends[1:]):  # pairs first
             chance[part] = (counts[part] + PRIOR * chance[grams.shorter[part]]) / (counts[grams.context[part]] + PRIOR)
         inner = grams.ends[-2]  # n-grams of the highest order are arcs but no states
         seen = self.width + np.flatnonzero(counts[self.width:] > 0)
-        self.arcs = dict(zip((grams.context[seen].astype(np.int64) * self.width + grams.word[seen]).tolist(), range(len(seen)), strict=True))
-        self.weight = np.log10(chance[seen]).tolist()
-        self.target = np.where(seen < inner, seen, grams.shorter[seen]).tolist()
-        self.failure = np.log10(PRIOR / (counts[:inner] + PRIOR)).tolist()
-        self.shorter = grams.shorter[:inner].tolist()
-
-    def score(self, text: list[int], state: int = END) -> float:
-        """log10 probability of a text given as word numbers, read from a state on."""
-        arcs, weight, target, failure, shorter, root, width = (
-            self.arcs.get, self.weight, self.target, self.failure, self.shorter, self.root, self.width)
-        total = 0.0
-        for word in text:
-            while (arc := arcs(state * width + word)) is None:
-                total += failure[state]
-                state = shorter[state]
-                if state == ROOT:
-                    total += root[word]
-                    state = word
-                    break
-            else:
-                total += weight[arc]
-                state = target[arc]
-        return total
+        self.root = np.log10(chance[:self.width])
+        # N-grams are numbered by context and word, so the arcs are in order and can be searched.  The last one is never read.
+        self.arcs = np.append(grams.context[seen].astype(np.int64) * self.width + grams.word[seen], np.iinfo(np.int64).max)
+        self.weight = np.log10(chance[seen])
+        self.target = np.where(seen < inner, seen, grams.shorter[seen])
+        self.failure = np.log10(PRIOR / (counts[:inner] + PRIOR))
+        self.shorter = grams.shorter[:inner]
+        self.memory = len(grams.ends) - 1  # words that a state can hold
+
+    def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word from each state: the next states and the log10 probabilities."""
+        after, total = word.astype(np.int64), np.zeros(len(word))
+        open_, state = np.arange(len(word)), state.copy()
+        while len(open_):
+            at_root = state == ROOT
+            total[open_[at_root]] += self.root[word[at_root]]
+            open_, state, word = open_[~at_root], state[~at_root], word[~at_root]
+            key = state * self.width + word
+            arc = np.searchsorted(self.arcs, key)
+            known = self.arcs[arc] == key
+            total[open_[known]] += self.weight[arc[known]]
+            after[open_[known]] = self.target[arc[known]]
+            open_, state, word = open_[~known], state[~known], word[~known]
+            total[open_] += self.failure[state]
+            state = self.shorter[state].astype(np.int64)
+        return after, total
+
+    def score(self, texts: list[np.ndarray], state: int = END) -> np.ndarray:
+        """log10 probabilities of texts given as word numbers, each read from a state on.
+
+        Texts are read side by side, one word of each at a time.  A long text is
+        cut into stretches; a state holds ``memory`` words at most, so reading as
+        many words before a stretch leads to the state in which it begins.
+        """
+        lengths = np.array([len(t) for t in texts])
+        words, first = np.concatenate(texts), np.cumsum(lengths) - lengths
+        stretch = max(STRETCH, self.memory)
+        parts = -(-lengths // stretch)
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)  # of a stretch in its text
+        begin = np.repeat(first, parts) + number * stretch
+        end = np.minimum(begin + stretch, np.repeat(first + lengths, parts))
+        place = np.where(number > 0, begin - self.memory, begin)
+        longest_first = np.argsort(place - end, kind="stable")
+        begin, end, place, number = (x[longest_first] for x in (begin, end, place, number))
+        states, chances = np.where(number > 0, ROOT, state).astype(np.int64), np.zeros(len(words))
+        while active := int((place < end).sum()):
+            begin, end, place = begin[:active], end[:active], place[:active]
+            states, chance = self.read(states[:active], words[place])
+            counted = place >= begin
+            chances[place[counted]] = chance[counted]
+            place = place + 1
+        return np.add.reduceat(chances, first)
 
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
@@ -221,7 +262,8 @@ def _score(order: int, spare: int):
         for part in replace(grams, counts=counts).slices():
             model, words = BackoffAutomaton(part, vocabulary, tokens), part.counts[:part.width]
             plain = np.log10((words + 1) / (tokens + vocabulary + 1))
-            scores += [(len(t), int((words[t] > 0).sum()), tokens, float(plain[t].sum()), model.score(t.tolist())) for t in part.texts]
+            scores += [(len(t), int((words[t] > 0).sum()), tokens, float(plain[t].sum()), s)
+                       for t, s in zip(part.texts, model.score(part.texts).tolist(), strict=True)]
         return pd.DataFrame([(key, held, *s) for key, held, s in zip(block["doc_id"], block["held_out"], scores, strict=True)], columns=names)
 
     return run

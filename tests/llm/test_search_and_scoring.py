@@ -147,8 +147,19 @@ def test_slices_score_like_the_whole_block():
     grams = language_model.count_grams(pd.DataFrame({"text": texts, "held_out": [False] * 30}), 3)
     whole = language_model.BackoffAutomaton(grams, 8, 500)
     parts = list(grams.slices(50))
-    got = [language_model.BackoffAutomaton(p, 8, 500).score(t.tolist()) for p in parts for t in p.texts]
-    assert len(parts) > 5 and got == pytest.approx([whole.score(t.tolist()) for t in grams.texts])
+    got = np.concatenate([language_model.BackoffAutomaton(p, 8, 500).score(p.texts) for p in parts])
+    assert len(parts) > 5 and got == pytest.approx(whole.score(grams.texts))
+
+
+@pytest.mark.parametrize("order", [2, 3, 5])
+def test_long_texts_read_in_stretches(monkeypatch, order):
+    rng = random.Random(order)
+    texts = [" ".join(rng.choices("abcdefghij", k=n)).encode() for n in (0, 1, 500, 63, 64, 65, 3, 1000)]
+    grams = language_model.count_grams(pd.DataFrame({"text": texts, "held_out": [i % 3 == 0 for i in range(8)]}), order)
+    model = language_model.BackoffAutomaton(grams, 11, 1500)
+    got = model.score(grams.texts)
+    monkeypatch.setattr(language_model, "STRETCH", 10_000)
+    assert got == pytest.approx(model.score(grams.texts))
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -160,7 +171,7 @@ def test_probabilities_in_every_state_sum_to_one(order):
     unseen = int((words == 0).sum())
     assert unseen == 1
     for state in (s for s in range(grams.ends[-2]) if s < grams.width or grams.word[s] != language_model.END):
-        assert sum(10 ** model.score([w], state) for w in range(grams.width)) == pytest.approx(1)
+        assert sum(10 ** x for x in model.score([np.array([w]) for w in range(grams.width)], state)) == pytest.approx(1)
 
 
 def test_scoring_nothing(spark):
