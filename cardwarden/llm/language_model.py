@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_counts, pack_keys, shard_bounds, unpack_counts, unpack_keys
+from cardwarden.llm.blocks import BLOCK_BYTES, Exchange, in_blocks, in_order, pack_counts, pack_keys, shard_bounds, unpack_counts, unpack_keys
 
 DISCOUNT = 0.5
 PRIOR = 20.0
@@ -154,18 +154,49 @@ def _send(shards: int, order: int, spare: int):
     return run
 
 
-def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """To every block of a shard: the corpus-wide counts of its keys, in its order, and the shard's word totals."""
+def _added_up(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of all rows, their summed counts, and where each row's keys are among them."""
     keys = [unpack_keys(k) for k in rows["keys"]]
     counts = np.concatenate([unpack_counts(c, len(k)) for c, k in zip(rows["counts"], keys, strict=True)])
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
-    shard, part = int(rows["shard"].iloc[0]), int(rows["part"].iloc[0])
-    vocabulary, tokens = (0, 0) if part else (int((totals > 0).sum()), int(totals.sum()))
-    ends = np.cumsum([len(k) for k in keys])
-    return pd.DataFrame([(block, shard, part, len(k), pack_counts(totals[which[end - len(k):end]]), vocabulary, tokens)
-                         for block, k, end in zip(rows["block"], keys, ends, strict=True)],
-                        columns=["block", "shard", "part", "n", "counts", "vocabulary", "tokens"])
+    return distinct, totals, np.split(which, np.cumsum([len(k) for k in keys])[:-1])
+
+
+ANSWERS = "block int, shard int, part int, n long, counts binary, vocabulary long, tokens long"
+
+
+def _told(rows: pd.DataFrame, totals: np.ndarray, places: list[np.ndarray], vocabulary: int, tokens: int) -> pd.DataFrame:
+    """To every block: the totals of its keys in its order, and the shard's word totals."""
+    return pd.DataFrame([(block, shard, part, len(at), pack_counts(totals[at]), vocabulary, tokens)
+                         for block, shard, part, at in zip(rows["block"], rows["shard"], rows["part"], places, strict=True)],
+                        columns=[c.split()[0] for c in ANSWERS.split(", ")])
+
+
+def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+    _, totals, places = _added_up(rows)
+    is_words = rows["part"].iloc[0] == 0
+    return _told(rows, totals, places, int((totals > 0).sum()) if is_words else 0, int(totals.sum()) if is_words else 0)
+
+
+def _merge(exchange: Exchange, spare: int):
+    """A team's distinct keys and counts for each final shard."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, totals, _ = _added_up(rows)
+        team, shard, part = (int(rows[c].iloc[0]) for c in ("team", "shard", "part"))
+        return pd.DataFrame([(team, final, part, pack_keys(keys[a:b]), pack_counts(totals[a:b]))
+                             for final, a, b in exchange.bounds(keys << np.uint64(spare if part else 0), shard)],
+                            columns=["block", "shard", "part", "keys", "counts"])
+
+    return run
+
+
+def _pass_on(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """The answers to a team, as answers to its blocks."""
+    answers = answers.sort_values("shard")
+    totals = np.concatenate([unpack_counts(c, n) for c, n in zip(answers["counts"], answers["n"], strict=True)])
+    return _told(rows, totals, _added_up(rows)[2], int(answers["vocabulary"].sum()), int(answers["tokens"].sum()))
 
 
 class BackoffAutomaton:
@@ -283,7 +314,8 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, order: int = OR
         raise ValueError("the automaton needs at least word pairs")
     blocks, count = in_blocks(docs, "held_out", block_bytes=block_bytes)
     spare = spare_bits(docs, order)
-    sent = blocks.groupBy("block").applyInPandas(_send(count, order, spare), "block int, shard int, part int, keys binary, counts binary")
-    answers = sent.groupBy("shard", "part").applyInPandas(
-        _answer, "block int, shard int, part int, n long, counts binary, vocabulary long, tokens long")
+    exchange = Exchange.between(count)
+    sent = blocks.groupBy("block").applyInPandas(
+        _send(exchange.wide, order, spare), "block int, shard int, part int, keys binary, counts binary")
+    answers = exchange.answers(sent, ["shard", "part"], _answer, _merge(exchange, spare), _pass_on, ANSWERS)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score(order, spare), SCORES)

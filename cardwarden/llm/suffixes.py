@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.blocks import BLOCK_BYTES, in_blocks, in_order, pack_keys, shard_bounds, unpack_keys
+from cardwarden.llm.blocks import BLOCK_BYTES, Exchange, in_blocks, in_order, pack_keys, shard_bounds, unpack_keys
 from cardwarden.llm.common import unused
 
 WINDOW = 200
@@ -156,26 +156,71 @@ def _send_runs(shards: int):
     return run
 
 
+@dataclass
+class SentRuns:
+    """The runs that several blocks sent, sorted by (anchor, text, block)."""
+
+    rows: pd.DataFrame
+    sizes: list[int]        # number of runs in each row
+    order: np.ndarray       # place of each sorted run in the rows as sent
+    anchor: np.ndarray
+    text: np.ndarray
+    flags: np.ndarray
+    new_anchor: np.ndarray  # whether a run is the first with its anchor
+    new_text: np.ndarray    # whether it is the first of its kind, that is with its anchor and text
+    kind: np.ndarray        # number of its kind
+    copies: np.ndarray      # by kind
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> SentRuns:
+        rows = rows.sort_values("block")
+        each = [unpack_keys(k) for k in rows["anchor"]]
+        anchor = np.concatenate(each)
+        text = np.concatenate([np.frombuffer(t, np.uint64) for t in rows["text"]])
+        order = np.lexsort((text, anchor))
+        a, t, f = anchor[order], text[order], np.concatenate([np.frombuffer(f, np.uint8) for f in rows["flags"]])[order]
+        new_anchor = np.concatenate(([True], a[1:] != a[:-1]))
+        new_text = new_anchor | np.concatenate(([True], t[1:] != t[:-1]))
+        kind = np.cumsum(new_text) - 1
+        return cls(rows, [len(k) for k in each], order, a, t, f, new_anchor, new_text, kind, np.bincount(kind, weights=f & 3))
+
+    def told(self, state: np.ndarray) -> pd.DataFrame:
+        """The runs' states, to each block in its order."""
+        states = np.empty(len(self.order), np.uint8)
+        states[self.order] = state
+        return pd.DataFrame({"block": self.rows["block"], "shard": self.rows["shard"],
+                             "states": [s.tobytes() for s in np.split(states, np.cumsum(self.sizes)[:-1])]})
+
+
 def _judge_runs(rows: pd.DataFrame) -> pd.DataFrame:
     """Tell each block what is known about its runs, and which texts to send on."""
-    rows = rows.sort_values("block")
-    each = [unpack_keys(k) for k in rows["anchor"]]
-    anchor = np.concatenate(each)
-    text = np.concatenate([np.frombuffer(t, np.uint64) for t in rows["text"]])
-    flags = np.concatenate([np.frombuffer(f, np.uint8) for f in rows["flags"]])
-    order = np.lexsort((text, anchor))
-    a, t, f = anchor[order], text[order], flags[order]
-    new_anchor = np.concatenate(([True], a[1:] != a[:-1]))
-    new_text = new_anchor | np.concatenate(([True], t[1:] != t[:-1]))
-    group, kind = np.cumsum(new_anchor) - 1, np.cumsum(new_text) - 1
-    copies = np.bincount(kind, weights=f & 3)[kind]
-    open_anchor = (np.bincount(group, weights=new_text)[group] > 1) | (np.bincount(group, weights=f >> 2)[group] > 0)
-    state = np.where(copies > 1, np.where(open_anchor & new_text, FULL_SEND, FULL), np.where(open_anchor, SEND, UNIQUE))
-    states = np.empty(len(order), np.uint8)
-    states[order] = state
-    ends = np.cumsum([len(k) for k in each])
-    return pd.DataFrame([(block, rows["shard"].iloc[0], states[end - len(k):end].tobytes())
-                         for block, k, end in zip(rows["block"], each, ends, strict=True)], columns=["block", "shard", "states"])
+    runs = SentRuns.of(rows)
+    group = np.cumsum(runs.new_anchor) - 1
+    open_anchor = (np.bincount(group, weights=runs.new_text)[group] > 1) | (np.bincount(group, weights=runs.flags >> 2)[group] > 0)
+    full = np.where(open_anchor & runs.new_text, FULL_SEND, FULL)
+    return runs.told(np.where(runs.copies[runs.kind] > 1, full, np.where(open_anchor, SEND, UNIQUE)))
+
+
+def _merge_runs(exchange: Exchange):
+    """A team's distinct runs for each final shard."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        runs, team = SentRuns.of(rows), int(rows["team"].iloc[0])
+        again = np.bincount(runs.kind, weights=runs.flags >> 2) > 0
+        flags = np.minimum(runs.copies, 2).astype(np.uint8) | (again.astype(np.uint8) << 2)
+        anchor, text = runs.anchor[runs.new_text], runs.text[runs.new_text]
+        return pd.DataFrame([(team, final, pack_keys(anchor[a:b]), text[a:b].tobytes(), flags[a:b].tobytes())
+                             for final, a, b in exchange.bounds(anchor, int(rows["shard"].iloc[0])) if a < b],
+                            columns=["block", "shard", "anchor", "text", "flags"])
+
+    return run
+
+
+def _pass_on_states(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """The answers to a team, as answers to its blocks; the first block that has a text sends it."""
+    runs = SentRuns.of(rows)
+    state = _states(answers)[runs.kind]
+    return runs.told(np.where((state == FULL_SEND) & ~runs.new_text, FULL, state))
 
 
 def _states(answers: pd.DataFrame) -> np.ndarray:
@@ -365,9 +410,9 @@ def remove_repeats(docs: DataFrame, with_text: bool = True, block_bytes: int = B
     they are; repeated rows repeat each other's text.
     """
     blocks, count = in_blocks(docs, block_bytes=block_bytes)
-    by_block = blocks.groupBy("block")
-    judged = by_block.applyInPandas(_send_runs(count), "block int, shard int, anchor binary, text binary, flags binary").groupBy(
-        "shard").applyInPandas(_judge_runs, "block int, shard int, states binary")
+    by_block, exchange = blocks.groupBy("block"), Exchange.between(count)
+    runs = by_block.applyInPandas(_send_runs(exchange.wide), "block int, shard int, anchor binary, text binary, flags binary")
+    judged = exchange.answers(runs, ["shard"], _judge_runs, _merge_runs(exchange), _pass_on_states, "block int, shard int, states binary")
     sent = by_block.cogroup(judged.groupBy("block")).applyInPandas(
         _send_texts(count), "block int, shard int, run int, anchor long, windows long, full boolean, text binary")
     partly = sent.groupBy("shard").applyInPandas(_sort_texts, "block int, run int, repeats binary")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cardwarden.llm import simhash, suffixes
+from cardwarden.llm import blocks, simhash, suffixes
 from cardwarden.llm.components import connected_components
 from tests.llm.corpus import DOCUMENTS, documents
 
@@ -88,8 +88,9 @@ def plain_removal(texts):
     return out
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 20_000])
-def test_removal_equals_a_count_of_all_strings(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "direct"), [(8 << 20, 256), (20_000, 256), (20_000, 4)])
+def test_removal_equals_a_count_of_all_strings(spark, monkeypatch, block_bytes, direct):
+    monkeypatch.setattr(blocks, "DIRECT_BLOCKS", direct)
     rows = documents(2)
     # Edits at every distance from each other, so that repeats begin and end everywhere.
     rng, base = random.Random(9), rows[5][1] or ""

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.llm import archives, language_model, neighbours
+from cardwarden.llm import archives, blocks, language_model, neighbours
 from tests.llm.corpus import DOCUMENTS, documents
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -128,8 +128,9 @@ def plain_scores(rows, order):
     return {i: (len(t), sum(words[w] > 0 for w in t), n, sum(math.log10((words[w] + 1) / (n + v + 1)) for w in t), score(t)) for i, t in texts.items()}
 
 
-@pytest.mark.parametrize(("block_bytes", "order"), [(8 << 20, 2), (10_000, 2), (10_000, 3), (50_000, 5)])
-def test_scores_equal_a_model_in_one_place(spark, block_bytes, order):
+@pytest.mark.parametrize(("block_bytes", "order", "direct"), [(8 << 20, 2, 256), (10_000, 3, 256), (10_000, 3, 4), (50_000, 5, 1)])
+def test_scores_equal_a_model_in_one_place(spark, monkeypatch, block_bytes, order, direct):
+    monkeypatch.setattr(blocks, "DIRECT_BLOCKS", direct)
     rows = documents(6)
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("held_out", F.col("doc_id") % 7 == 2)
     got = language_model.score_texts(docs, block_bytes, order).collect()
@@ -174,6 +175,17 @@ def test_probabilities_in_every_state_sum_to_one(order):
         assert sum(10 ** x for x in model.score([np.array([w]) for w in range(grams.width)], state)) == pytest.approx(1)
 
 
+def test_exchanged_rows_grow_slower_than_pairs_of_blocks():
+    def rows(n):
+        exchange = blocks.Exchange.between(n)
+        assert exchange.wide * exchange.splits >= n
+        teams = -(-n // exchange.wide) if exchange.splits > 1 else 0
+        return n * exchange.wide + teams * exchange.wide * exchange.splits
+
+    assert rows(200) == 200 ** 2
+    assert rows(125_000) < 2.1 * 125_000 ** 1.5
+
+
 def test_scoring_nothing(spark):
     docs = spark.createDataFrame([], DOCUMENTS).withColumn("held_out", F.lit(False))
     assert language_model.score_texts(docs).count() == 0
