@@ -3,7 +3,9 @@
 Each half of a normalised vector is quantised by its own centroids, so a pair
 of centroids names one of centroids**2 cells.  A query visits cells in order
 of the summed distance of its halves until it has seen enough entries, and
-the entries found are ranked by their exact cosine.
+the entries found are ranked by their exact cosine.  Entries lie in blocks by
+cell and queries in blocks by the cell they fall into, so a query meets only
+the blocks that hold cells it visits, and is compared with those cells alone.
 """
 
 from __future__ import annotations
@@ -81,20 +83,55 @@ def visit_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough
     return cells
 
 
+def deal_cells(sizes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """First block and number of blocks of each cell, for blocks of about ``rows`` rows.
+
+    Small cells share a block with the cells next to them; a cell of more rows has several blocks to itself.
+    """
+    first, parts = np.zeros(len(sizes), int), np.maximum(1, -(-sizes // rows))
+    block = filled = 0
+    for cell, size in enumerate(sizes.tolist()):
+        if filled and filled + size > rows:
+            block, filled = block + 1, 0
+        first[cell], filled = block, filled + size
+        if parts[cell] > 1:
+            block, filled = block + int(parts[cell]), 0
+    return first, parts
+
+
+def _in_blocks(rows: DataFrame, key: str, block: str, sizes: np.ndarray, limit: int) -> DataFrame:
+    """Rows with the block that their cell is dealt to; a cell's blocks share its rows by a hash of the key."""
+    first, parts = deal_cells(sizes, limit)
+    places = rows.sparkSession.createDataFrame([(c, int(f), int(p)) for c, (f, p) in enumerate(zip(first, parts, strict=True))],
+                                               "cell int, first int, parts int")
+    # One row per cell, so the broadcast has a fixed size.
+    return rows.join(F.broadcast(places), "cell").withColumn(
+        block, (F.col("first") + F.pmod(F.xxhash64(key), F.col("parts"))).cast("int")).drop("first", "parts")
+
+
+def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
+    sizes = np.zeros(cells, int)
+    for r in rows.groupBy("cell").count().collect():
+        sizes[r["cell"]] = r["count"]
+    return sizes
+
+
 def _nearest(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k nearest entries of each query in its cells, within one block of entries."""
     if entries.empty or queries.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     entries = entries.sort_values(["cell", "vec_id"])
-    ids, cell = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    ids, (held, begin) = entries["vec_id"].to_numpy(), np.unique(entries["cell"], return_index=True)
     raw, asked = np.stack(entries["vector"]), np.stack(queries["vector"])
     norms, asked_norms = np.sqrt((raw * raw).sum(1)), np.sqrt((asked * asked).sum(1))
     unit, asked_unit = raw / norms[:, None], asked / asked_norms[:, None]
+    visits = np.stack([np.isin(held, cells) for cells in queries["cells"]])
     query_ids, found = queries["query_id"].to_numpy(), []
     for at in range(0, len(queries), 256):
-        rough = asked_unit[at:at + 256] @ unit.T
-        for i, cells in enumerate(queries["cells"].iloc[at:at + 256]):
-            rough[i, ~np.isin(cell, cells)] = -np.inf
+        rough = np.full((len(asked_unit[at:at + 256]), len(ids)), -np.inf)
+        for cell, (a, b) in enumerate(zip(begin, [*begin[1:], len(ids)], strict=True)):
+            visitors = np.flatnonzero(visits[at:at + 256, cell])
+            rough[visitors, a:b] = asked_unit[at + visitors] @ unit[a:b].T
         rough[query_ids[at:at + 256, None] == ids[None, :]] = -np.inf
         least = np.partition(rough, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
         # A little slack, so that rounding in the matrix product drops no tie.
@@ -137,9 +174,8 @@ def nearest_neighbours(vectors: DataFrame, queries, k: int = NEIGHBOURS, key: st
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32())], ["vec_id", "vector", "cell"])
 
     index = saved(entries.mapInArrow(assign, "vec_id long, vector array<double>, cell int"), "vector-index")
-    sizes = np.zeros(len(first) * len(second), int)
-    for r in index.groupBy("cell").count().collect():
-        sizes[r["cell"]] = r["count"]
+    sizes = _cell_sizes(index, len(first) * len(second))
+    first_block, parts = deal_cells(sizes, ROWS_PER_BLOCK)
     enough = max(int(np.ceil(probed_share * sizes.sum())), 20 * k)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,17 +183,19 @@ def nearest_neighbours(vectors: DataFrame, queries, k: int = NEIGHBOURS, key: st
             if batch.num_rows:
                 rows = _matrix(batch.column("vector"))
                 a, b = _distances(rows[:, :middle], first), _distances(rows[:, middle:], second)
-                cells = [visit_cells(x, y, sizes, enough) for x, y in zip(a, b, strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], ["query_id", "vector", "cells"])
+                cells = [[c for c in visit_cells(x, y, sizes, enough) if sizes[c]] for x, y in zip(a, b, strict=True)]
+                blocks = [sorted({int(first_block[c]) + i for c in visited for i in range(parts[c])}) for visited in cells]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array([c[0] for c in cells], pa.int32()), *(pa.array(x, pa.list_(pa.int32())) for x in (cells, blocks))],
+                    ["query_id", "vector", "cell", "cells", "blocks"])
 
     asked = usable.where(queries).select(F.col("vec_id").alias("query_id"), "vector")
-    probes = saved(asked.mapInArrow(probe, "query_id long, vector array<double>, cells array<int>"), "vector-probes")
-    blocks, query_blocks = -(-int(sizes.sum()) // ROWS_PER_BLOCK), max(1, -(-probes.count() // QUERIES_PER_BLOCK))
-    dealt = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    wanted = probes.withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = dealt.groupBy("block", "query_block").cogroup(wanted.groupBy("block", "query_block")).applyInPandas(
+    probes = saved(asked.mapInArrow(probe, "query_id long, vector array<double>, cell int, cells array<int>, blocks array<int>"), "vector-probes")
+    wanted = _in_blocks(probes, "query_id", "query_block", _cell_sizes(probes, len(sizes)), QUERIES_PER_BLOCK).withColumn(
+        "block", F.explode("blocks")).drop("blocks", "cell")
+    meetings = wanted.select("block", F.col("query_block").alias("met_by")).distinct()
+    dealt = _in_blocks(index, "vec_id", "block", sizes, ROWS_PER_BLOCK).join(meetings, "block")
+    found = dealt.groupBy("block", "met_by").cogroup(wanted.groupBy("block", "query_block")).applyInPandas(
         lambda e, q: _nearest(e, q, k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

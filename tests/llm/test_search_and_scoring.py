@@ -71,6 +71,22 @@ def test_repeated_rows_take_no_places(spark):
     assert found == {q: [i for i, _ in near] for q, near in plain_neighbours(rows).items()}
 
 
+def test_small_blocks_by_cell_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_BLOCK", 40)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 3)
+    rows = vectors(900)
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0, centroids=4, probed_share=1.0)
+    found = collections.defaultdict(list)
+    for r in got.orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    assert found == {q: [i for i, _ in near] for q, near in plain_neighbours(rows).items()}
+
+
+def test_cells_share_blocks_or_have_several():
+    first, parts = neighbours.deal_cells(np.array([3, 4, 9, 25, 0, 1]), 10)
+    assert (first.tolist(), parts.tolist()) == ([0, 0, 1, 2, 5, 5], [1, 1, 1, 3, 1, 1])
+
+
 def test_cells_are_visited_by_summed_distance():
     rng = np.random.default_rng(1)
     a, b, sizes = rng.random(6), rng.random(5), np.ones(30, int)
