@@ -79,11 +79,13 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one anchor: start, number of windows, anchor, hash of the text, again.
+    """Runs of neighbouring windows with one anchor: start, number of windows, anchor, digest of the text, again.
 
     ``data`` holds documents that end at ``ends``; no window crosses an end.
     ``again`` tells that the anchor's substring may occur more than once in
-    the document, so that windows may repeat inside one run.  The text is
+    the document, so that windows may repeat inside one run.  Runs count as equal
+    by a cryptographic digest of their bytes, as texts can be built whose
+    polynomial hashes collide.  The text is
     worked through in chunks that fit the processor's cache.
     """
     found, width = [], WINDOW - ANCHOR + 1
@@ -107,7 +109,9 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         anchors = anchors[np.argsort(grams[anchors], kind="stable")]
         value, doc = grams[anchors], np.searchsorted(inner, anchors, "right")
         twice = value[1:][(value[1:] == value[:-1]) & (doc[1:] == doc[:-1])]
-        text = _scrambled(hashes.of(starts, counts + WINDOW - 1)) + counts.astype(np.uint64)
+        view = memoryview(part)
+        text = np.frombuffer(b"".join(hashlib.blake2b(view[a:b], digest_size=8).digest() for a, b in zip(
+            starts.tolist(), (starts + counts + WINDOW - 1).tolist(), strict=True)), np.uint64)
         # Scrambled again, because the smallest hashes are all small.
         found.append((starts + at, counts, _scrambled(least[starts]), text, np.isin(least[starts], twice)))
     if not found:
