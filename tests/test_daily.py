@@ -1,13 +1,16 @@
 """All delivery days at once give the reports that separate daily runs would give."""
 
 import datetime as dt
+import random
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.operators import rules
 from cardwarden.plans import daily, fraud
 from cardwarden.plans.tables import Inputs, read_inputs
-from cardwarden.plans.warehouse import Warehouse
+from cardwarden.plans.warehouse import Warehouse, first_hops
 from cardwarden.schemas import BLACKLIST_FEED, HIT_COLUMNS, REPORT_COLUMNS, TERMINAL_FEED, TXN_FEED
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
@@ -105,3 +108,23 @@ def test_deliveries_in_a_row_equal_one_joint_delivery(spark):
     assert verdicts == {"transactions_03062025.txt": "duplicate_key"}
     assert joint.terminal_history().where("terminal_id = 'P0001'").count() == 3
     assert {r["event_code"] for r in joint.report().collect()} >= {1, 5}
+
+
+@pytest.mark.parametrize("depth", [1, 8])
+def test_hops_of_all_reports_equal_a_replay_of_each(spark, depth):
+    """Made-up rows that some reports see and others do not; null passports and times included."""
+    draw, rows = random.Random(7), []
+    for i in range(240):
+        since = draw.randrange(6)
+        at = None if i % 40 == 0 else dt.datetime(2025, 6, 1 + i % 5, draw.randrange(24), draw.randrange(60))
+        person = draw.choice(["A", "B", "C", "D", "E", None])
+        rows.append((at, i, f"card {person}", "PAYMENT", 1, "SUCCESS", "T", "ATM", draw.choice(["Omsk", "Perm", None]), "Street", person,
+                     f"name {draw.randrange(2)}", None, since, draw.choice([6, draw.randint(since + 1, 6)])))
+    placed = spark.createDataFrame(rows, """trans_date timestamp_ntz, trans_id long, card_num string, oper_type string, amt int, oper_result string,
+        terminal string, terminal_type string, terminal_city string, terminal_address string, passport_num string, fio string, phone string,
+        since int, until int""")
+    expected = []
+    for report in range(6):
+        hops = rules.fraud_city_hop(placed.where(F.lit(report).between(F.col("since"), F.col("until") - 1)))
+        expected += [(*r, report) for r in hops.select(*HIT_COLUMNS).collect()]
+    assert spark_rows(first_hops(placed, depth=depth).select(*HIT_COLUMNS, "report")) == bag(expected) != []
