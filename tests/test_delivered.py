@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from cardwarden.plans import daily, fraud
 from cardwarden.plans.tables import Inputs, read_inputs
@@ -109,3 +112,14 @@ def test_evidence_covers_every_hit(spark):
     assert {r["event_code"] for r in rows} == set(last)
     assert all(r["trans_date"] == r["event_dt"] for r in rows if r["position"] == last[r["event_code"]])
     assert all(r["oper_result"] == ("SUCCESS" if r["position"] == 4 else "REJECT") for r in rows if r["event_code"] == 5)
+
+
+def test_long_text_file_is_read_in_time_that_grows_with_its_rows(spark):
+    """A made-up file; reading its header again for every row would take minutes."""
+    lines = [f"{i};2025-05-01 10:00:00;9000 0000 0000 0101;PAYMENT;1,00;SUCCESS;P0001" for i in range(20_000)]
+    delivered = spark.createDataFrame([("transactions_01052025.txt", bytearray("\n".join([HEADER, *lines]), "utf-8"))], "file_name string, content binary")
+    begun = time.monotonic()
+    files = with_problem(sheets(delivered, feeds.TRANSACTIONS), feeds.TRANSACTIONS)
+    assert [r["problem"] for r in files.select("problem").collect()] == [None]
+    assert feed_rows(files, feeds.TRANSACTIONS).agg(F.count_distinct("transaction_id")).first()[0] == len(lines)
+    assert time.monotonic() - begun < 60
