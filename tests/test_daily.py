@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwarden.operators import rules
 from cardwarden.plans import daily, fraud
 from cardwarden.plans.tables import Inputs, read_inputs
-from cardwarden.plans.warehouse import Warehouse, first_hops
+from cardwarden.plans.warehouse import Warehouse, first_guesses, first_hops
 from cardwarden.schemas import BLACKLIST_FEED, HIT_COLUMNS, REPORT_COLUMNS, TERMINAL_FEED, TXN_FEED
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
@@ -128,3 +128,22 @@ def test_hops_of_all_reports_equal_a_replay_of_each(spark, depth):
         hops = rules.fraud_city_hop(placed.where(F.lit(report).between(F.col("since"), F.col("until") - 1)))
         expected += [(*r, report) for r in hops.select(*HIT_COLUMNS).collect()]
     assert spark_rows(first_hops(placed, depth=depth).select(*HIT_COLUMNS, "report")) == bag(expected) != []
+
+
+@pytest.mark.parametrize("depth", [3, 8])
+def test_guesses_of_all_reports_equal_a_replay_of_each(spark, depth):
+    """Made-up attempts, many of them stored late; some were stored before the first report."""
+    draw, rows = random.Random(11), []
+    for i in range(900):
+        at = None if i % 90 == 0 else dt.datetime(2025, 6, 1) + dt.timedelta(minutes=7 * (i // 3))
+        rows.append((at, i, f"card {draw.randrange(3)}", draw.choice(["PAYMENT", "WITHDRAW"]), 1000 - i + draw.randrange(5),
+                     "SUCCESS" if draw.random() < 0.25 else "REJECT", "T", draw.choice([-1, 0, 1, 1, 1, 2, 3])))
+    txns = spark.createDataFrame(rows, "trans_date timestamp_ntz, trans_id long, card_num string, oper_type string, amt int, oper_result string, terminal string, since int")
+    profiles = spark.createDataFrame([(f"card {k}", f"passport {k}", f"name {k}", None) for k in range(2)], "card_num string, passport_num string, fio string, phone string")
+    seen, expected = [], set()
+    for report in range(-1, 4):  # what is seen before the first report is not new
+        hits = rules.fraud_amount_guessing(txns.where(F.col("since") <= report).join(profiles, "card_num")).select(*HIT_COLUMNS)
+        seen.append({tuple(r) for r in hits.collect()})
+        expected |= {(*h, report) for h in seen[-1] - set().union(*seen[:-1]) if report >= 0}
+    got = first_guesses(txns, profiles, depth=depth).groupBy(*HIT_COLUMNS).agg(F.min("report"))
+    assert [r for r in spark_rows(got) if r[:-1] not in seen[0]] == bag(expected) != []
