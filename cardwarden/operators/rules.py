@@ -119,7 +119,7 @@ def _is_hop(earlier: Column, city: Column, gap: str) -> Column:
 
 
 def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None,
-              key: str = "passport_num", keep: Sequence[str] = (), context: Sequence[str] = ()) -> DataFrame:
+              key: str = "passport_num", keep: Sequence[str] = (), context: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Every adjacent pair of one passport's transactions in different cities.
 
     The input is owned transactions joined to terminals in service (rows at
@@ -140,6 +140,7 @@ def city_hops(owned_at_terminals: DataFrame, gap: str = COMPONENT, chunks: DataF
         columns=["trans_date", "terminal_city", "fio", "phone", *context],
         depth=1,
         chunks=chunks,
+        tasks=tasks,
     )
     hops = seq.where(_is_hop(F.col("prev_trans_date_1"), F.col("prev_terminal_city_1"), gap))
     return tag_events(hops, 4, fio="prev_fio_1", phone="prev_phone_1", keep=keep)
@@ -181,13 +182,13 @@ def city_hops_by_report(rows: DataFrame, gap: str, depth: int, chunks: DataFrame
 
 
 def fraud_city_hop(owned_at_terminals: DataFrame, gap: str = COMPONENT, first_only: bool = True,
-                   chunks: DataFrame | None = None, key: str = "passport_num", keep: Sequence[str] = ()) -> DataFrame:
+                   chunks: DataFrame | None = None, key: str = "passport_num", keep: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Code 4: per (passport, fio, phone) of the first row, the earliest hop.
 
     With ``first_only=False`` every hop is reported.  ``key`` and ``keep`` are
     those of :func:`city_hops`; hops are told apart by the kept columns too.
     """
-    hops = city_hops(owned_at_terminals, gap, chunks, key, keep)
+    hops = city_hops(owned_at_terminals, gap, chunks, key, keep, tasks=tasks)
     if not first_only:
         return hops
     first = hops.groupBy("passport", "fio", "phone", *keep).agg(F.min("event_dt").alias("event_dt"))
@@ -210,17 +211,24 @@ def fraud_amount_guessing(owned: DataFrame, gap: str = COMPONENT, chunks: DataFr
     20 minutes (``elapsed``).  ``key``, ``keep`` and ``context`` are those of
     :func:`city_hops`, with three earlier rows.
     """
+    return tag_events(guessed_amounts(owned, gap, chunks, key, context), 5, keep=keep)
+
+
+def guessed_amounts(txns: DataFrame, gap: str = COMPONENT, chunks: DataFrame | None = None, key: str = "card_num",
+                    context: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """The transactions that end a run of code 5, with the columns of their three predecessors; owners are not needed."""
     seq = previous_rows(
-        owned,
+        txns,
         key=key,
         order=SEQUENCE_ORDER,
         columns=["amt", "trans_date", "oper_result", *context],
         depth=3,
         chunks=chunks,
+        tasks=tasks,
     )
 
     attempts = [F.struct(*[F.col(f"prev_{c}_{k}").alias(c) for c in ("amt", "trans_date", "oper_result")]) for k in (1, 2, 3)]
-    return tag_events(seq.where(_ends_guessing() & _guessed(attempts, gap)), 5, keep=keep)
+    return seq.where(_ends_guessing() & _guessed(attempts, gap))
 
 
 def _ends_guessing() -> Column:

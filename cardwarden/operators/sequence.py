@@ -49,6 +49,15 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Rows of one key or chunk group that a task sorts at a time, at most about.
+ROWS_PER_TASK = 1_000_000
+
+
+def enough_tasks(df: DataFrame, rows: int) -> int:
+    """How many tasks to deal ``rows`` out to, so that a task's memory does not grow with the input."""
+    return max(_shuffle_partitions(df), -(-rows // ROWS_PER_TASK))
+
+
 def plain_previous(
     df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], depth: int, descending: bool = False
 ) -> DataFrame:
@@ -151,6 +160,7 @@ def previous_rows(
     depth: int,
     descending: bool = False,
     chunks: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Attach ``prev_{c}_{k}``: column ``c`` of the k-th previous row of the same key.
 
@@ -158,14 +168,15 @@ def previous_rows(
     reverse when ``descending``), so with ``descending=True`` the "previous"
     rows are the next ones in the ascending order.  ``order[0]`` must be a
     timestamp; it drives the chunking of hot keys.  ``chunks`` may pass a
-    precomputed :func:`hot_key_chunks` plan.
+    precomputed :func:`hot_key_chunks` plan, and ``tasks`` the number of tasks
+    to deal the rows out to (see :func:`enough_tasks`).
     """
     if chunks is None:
         chunks = hot_key_chunks(df, key, order[0])
     # The plan is a small local table (at most 2 * P rows).
     hot = [r["_hk"] for r in chunks.select("_hk").collect()]
     if not hot:
-        return plain_previous(df, key, order, columns, depth, descending)
+        return plain_previous(df.repartition(tasks, key) if tasks else df, key, order, columns, depth, descending)
     is_hot = _is_one_of(key, hot)
     tagged = in_chunks(df, key, order[0], chunks, descending)
 
@@ -176,7 +187,8 @@ def previous_rows(
     for k in range(1, depth + 1):
         for c in columns:
             lags[f"_lag_{c}_{k}"] = F.lag(c, k).over(w)
-    windowed = tagged.repartition(key, "_chunk").withColumns({"_pos": F.row_number().over(w), **lags})
+    dealt = tagged.repartition(tasks, key, "_chunk") if tasks else tagged.repartition(key, "_chunk")
+    windowed = dealt.withColumns({"_pos": F.row_number().over(w), **lags})
 
     # Context: the last `depth` rows before each hot chunk, from earlier chunks.
     # Only rows of hot keys are shuffled here (the filter applies before the

@@ -207,7 +207,7 @@ def report_run(spark: SparkSession, folder: str, gap: str, report_ts: dt.datetim
     inputs = read_inputs(spark, folder)
     ts = report_ts or default_report_ts(inputs)
     w = Warehouse(spark, fresh_dir(spark, "report"))
-    w.append_report(fraud.fraud_hits(fraud.rule_inputs(inputs), gap=gap), ts)
+    w.append_report(fraud.fraud_hits(fraud.rule_inputs(inputs, keep=True), gap=gap), ts)
     w.write_freshness_table()
     return w.report().select(*REPORT_COLUMNS)
 

@@ -15,6 +15,8 @@ tests compare both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from cardwarden.operators.owners import (
     enrich_with_terminal,
     owned_transactions,
 )
-from cardwarden.operators.sequence import chunk_plan, key_counts, previous_rows
-from cardwarden.plans.tables import Inputs, read_inputs
+from cardwarden.operators.sequence import chunk_plan, enough_tasks, key_counts, previous_rows
+from cardwarden.plans.tables import Inputs, read_inputs, stored
 from cardwarden.schemas import TRANSACTION_COLUMNS
 from cardwarden.sources.feeds import TERMINALS, latest_file_rows, read_blacklist, read_transactions, routed
 from cardwarden.functions.columns import seconds_between
@@ -47,6 +49,7 @@ class RuleInputs:
         self.terminals = terminals
         self.profile_rows = profile_rows
         self._plans: tuple[DataFrame, DataFrame] | None = None
+        self._tasks: int | None = None
 
     @property
     def owned(self) -> DataFrame:
@@ -56,6 +59,20 @@ class RuleInputs:
     def owned_at_terminals(self) -> DataFrame:
         return enrich_with_terminal(self.owned, self.terminals)
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the sequence rules deal the transactions out to."""
+        if self._tasks is None:
+            self._tasks = enough_tasks(self.txns, self.txns.count())
+        return self._tasks
+
+    def guessed_amounts(self, gap: str = rules.COMPONENT, context: Sequence[str] = ()) -> DataFrame:
+        """Transactions that end a run of amount guessing; only these are joined to their owners."""
+        txns = self.txns.where("card_num is not null")
+        if "txn" in context:
+            txns = txns.withColumn("txn", F.struct(*TRANSACTION_COLUMNS))
+        return owned_transactions(rules.guessed_amounts(txns, gap, self.chunk_plans()[0], context=context, tasks=self.tasks), self.profiles, self.profile_rows)
+
     def chunk_plans(self) -> tuple[DataFrame, DataFrame]:
         """Hot-key plans ``(cards, passports)`` for :func:`previous_rows`."""
         if self._plans is None:
@@ -72,8 +89,11 @@ class RuleInputs:
         return self._plans
 
 
-def rule_inputs(inputs: Inputs) -> RuleInputs:
+def rule_inputs(inputs: Inputs, keep: bool = False) -> RuleInputs:
+    """The rules' inputs from the delivered feeds; ``keep`` stores the typed transactions, for jobs that go over them several times."""
     txns = read_transactions(inputs.txn_feed).select(*TRANSACTION_COLUMNS)
+    if keep:
+        txns = stored(txns, "typed-transactions")
     listing = blacklist_listing(read_blacklist(inputs.blacklist_feed))
     profiles = card_profiles(inputs.cards, inputs.accounts, inputs.holders, listing)
     terminals = latest_file_rows(inputs.terminal_snapshots, TERMINALS, "snapshot_date")
@@ -82,11 +102,11 @@ def rule_inputs(inputs: Inputs) -> RuleInputs:
 
 
 def city_hop_rule(ri: RuleInputs, gap: str = rules.COMPONENT, first_only: bool = True) -> DataFrame:
-    return rules.fraud_city_hop(ri.owned_at_terminals, gap=gap, first_only=first_only, chunks=ri.chunk_plans()[1])
+    return rules.fraud_city_hop(ri.owned_at_terminals, gap=gap, first_only=first_only, chunks=ri.chunk_plans()[1], tasks=ri.tasks)
 
 
 def amount_guessing_rule(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
-    return rules.fraud_amount_guessing(ri.owned, gap=gap, chunks=ri.chunk_plans()[0])
+    return rules.tag_events(ri.guessed_amounts(gap), 5)
 
 
 def fraud_hits(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
@@ -108,13 +128,12 @@ def hit_evidence(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
     owned = ri.owned.withColumn("txn", behind)
     point = rules.point_rule_hits(owned, (1, 2, 3), ["txn"]).withColumn("behind", F.array("txn"))
     hops = rules.city_hops(ri.owned_at_terminals.withColumn("txn", behind), gap, ri.chunk_plans()[1],
-                           keep=["prev_txn_1", "txn"], context=["txn"])
+                           keep=["prev_txn_1", "txn"], context=["txn"], tasks=ri.tasks)
     first = hops.groupBy(F.col("passport").alias("_p"), F.col("fio").alias("_f"), F.col("phone").alias("_t")).agg(
         F.min("event_dt").alias("_first"))
     hops = hops.join(first, F.col("passport").eqNullSafe(F.col("_p")) & F.col("fio").eqNullSafe(F.col("_f"))
                      & F.col("phone").eqNullSafe(F.col("_t")) & (F.col("event_dt") == F.col("_first")), "left_semi")
-    guesses = rules.fraud_amount_guessing(owned, gap, ri.chunk_plans()[0], context=["txn"],
-                                          keep=["prev_txn_3", "prev_txn_2", "prev_txn_1", "txn"])
+    guesses = rules.tag_events(ri.guessed_amounts(gap, ["txn"]), 5, keep=["prev_txn_3", "prev_txn_2", "prev_txn_1", "txn"])
     parts = [point, hops.withColumn("behind", F.array("prev_txn_1", "txn")),
              guesses.withColumn("behind", F.array("prev_txn_3", "prev_txn_2", "prev_txn_1", "txn"))]
     hit = ["event_code", "event_dt", "passport", "fio", "phone"]
@@ -139,32 +158,32 @@ def invalid_contract_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_hop_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return city_hop_rule(rule_inputs(read_inputs(spark, folder)))
+    return city_hop_rule(rule_inputs(read_inputs(spark, folder), keep=True))
 
 
 def city_hop_elapsed_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return city_hop_rule(rule_inputs(read_inputs(spark, folder)), gap=rules.ELAPSED)
+    return city_hop_rule(rule_inputs(read_inputs(spark, folder), keep=True), gap=rules.ELAPSED)
 
 
 def city_hop_all_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return city_hop_rule(rule_inputs(read_inputs(spark, folder)), first_only=False)
+    return city_hop_rule(rule_inputs(read_inputs(spark, folder), keep=True), first_only=False)
 
 
 def amount_guessing_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return amount_guessing_rule(rule_inputs(read_inputs(spark, folder)))
+    return amount_guessing_rule(rule_inputs(read_inputs(spark, folder), keep=True))
 
 
 def amount_guessing_elapsed_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return amount_guessing_rule(rule_inputs(read_inputs(spark, folder)), gap=rules.ELAPSED)
+    return amount_guessing_rule(rule_inputs(read_inputs(spark, folder), keep=True), gap=rules.ELAPSED)
 
 
 def all_fraud_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_hits(rule_inputs(read_inputs(spark, folder)))
+    return fraud_hits(rule_inputs(read_inputs(spark, folder), keep=True))
 
 
 def fraud_hit_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """For investigators: every hit with the transactions that triggered it."""
-    return hit_evidence(rule_inputs(read_inputs(spark, folder)))
+    return hit_evidence(rule_inputs(read_inputs(spark, folder), keep=True))
 
 
 def transactions_with_owner(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +243,7 @@ def previous_events_per_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_summary_by_rule_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count of hits and distinct passports per rule."""
-    hits = fraud_hits(rule_inputs(read_inputs(spark, folder)))
+    hits = fraud_hits(rule_inputs(read_inputs(spark, folder), keep=True))
     return hits.groupBy(F.to_date("event_dt").alias("event_day"), "event_code").agg(
         F.first("event_type").alias("event_type"),
         F.count(F.lit(1)).alias("hits"),
@@ -234,7 +253,7 @@ def fraud_summary_by_rule_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_rule_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Clients (passport, name, phone) hit by two or more different rules."""
-    hits = fraud_hits(rule_inputs(read_inputs(spark, folder)))
+    hits = fraud_hits(rule_inputs(read_inputs(spark, folder), keep=True))
     grouped = hits.groupBy("passport", "fio", "phone").agg(
         F.sort_array(F.collect_set("event_code")).alias("codes"),
         F.count(F.lit(1)).alias("hits"),

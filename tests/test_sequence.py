@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.operators.sequence import hot_key_chunks, plain_previous, previous_rows
+from cardwarden.operators.sequence import ROWS_PER_TASK, enough_tasks, hot_key_chunks, plain_previous, previous_rows
 from tests.conftest import spark_rows
 
 
@@ -66,3 +66,12 @@ def test_stray_date_and_burst_still_give_even_chunks(spark):
     got = previous_rows(df, "k", ["ts", "id"], ["id"], 2, chunks=hot_key_chunks(df, "k", "ts", partitions=4))
     want = plain_previous(df, "k", ["ts", "id"], ["id"], 2)
     assert spark_rows(got.select("id", "prev_id_1", "prev_id_2")) == spark_rows(want.select("id", "prev_id_1", "prev_id_2"))
+
+
+def test_more_rows_get_more_tasks_and_the_same_neighbours(spark):
+    df = spark.createDataFrame(_rows(4, 300), "id long, k string, ts timestamp_ntz, city string, amt int")
+    assert enough_tasks(df, 50 * ROWS_PER_TASK) == 50
+    sel = ["id", "prev_id_1", "prev_id_2"]
+    for partitions in (1, 8):  # without and with hot keys
+        got = previous_rows(df, "k", ["ts", "id"], ["id"], 2, chunks=hot_key_chunks(df, "k", "ts", partitions), tasks=13)
+        assert spark_rows(got.select(*sel)) == spark_rows(plain_previous(df, "k", ["ts", "id"], ["id"], 2).select(*sel))
