@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.operators import rules
 from cardwarden.operators.sequence import running_totals
 from cardwarden.plans import loads as L
 from cardwarden.plans.fraud import RuleInputs, rule_inputs
@@ -48,11 +47,11 @@ def compromise_points(ri: RuleInputs) -> DataFrame:
     data may have been stolen.
     """
     dates = ["prev_trans_date_3", "prev_trans_date_2", "prev_trans_date_1"]
-    runs = rules.fraud_amount_guessing(ri.owned, chunks=ri.chunk_plans()[0], keep=["card_num", *dates])
-    misused = runs.groupBy("card_num").agg(F.min(F.least("event_dt", *dates)).alias("began"))
-    uses = ri.owned.where("terminal is not null and trans_date is not null").groupBy("terminal", "card_num", "trans_date").count()
+    misused = ri.guessed_amounts().groupBy("card_num").agg(F.min(F.least("trans_date", *dates)).alias("began"))
+    # Dealt out first, so that no task counts more than its share of the pairs.
+    uses = ri.owned.where("terminal is not null and trans_date is not null").select("terminal", "card_num", "trans_date").repartition(ri.tasks, "card_num", "terminal")
     exposed = F.when(F.col("trans_date") < F.col("began"), F.col("trans_date"))
-    per_card = uses.join(misused, "card_num", "left").groupBy("terminal", "card_num").agg(F.min(exposed).alias("first"), F.max(exposed).alias("last"))
+    per_card = uses.join(F.broadcast(misused), "card_num", "left").groupBy("terminal", "card_num").agg(F.min(exposed).alias("first"), F.max(exposed).alias("last"))
     return per_card.groupBy("terminal").agg(
         F.count("*").alias("cards"), F.count("first").alias("exposed_cards"), (F.count("first") / F.count("*")).alias("share"),
         F.min("first").alias("first_exposure"), F.max("last").alias("last_exposure"))
@@ -60,7 +59,7 @@ def compromise_points(ri: RuleInputs) -> DataFrame:
 
 def common_points_of_compromise(spark: SparkSession, folder: str) -> DataFrame:
     """Terminals with their share of later misused cards, over everything delivered."""
-    return compromise_points(rule_inputs(read_inputs(spark, folder)))
+    return compromise_points(rule_inputs(read_inputs(spark, folder), keep=True))
 
 
 def phone_number(phone: Column | str) -> Column:
