@@ -7,10 +7,11 @@ after the input tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwarden.operators import validation as V
+from cardwarden.operators.sequence import enough_tasks
 from cardwarden.plans import loads as L
 from cardwarden.plans.tables import read_inputs, stored
 from cardwarden.schemas import (
@@ -97,22 +98,18 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Null keys, keys repeated in a file, and transaction ids delivered in an earlier file."""
     txn, term, bl = _routed_all(read_inputs(spark, folder))
     parts = []
-    for table, df, key in (("txn_feed", txn, "transaction_id"), ("terminal_snapshots", term, "terminal_id"),
+    for table, df, key in (("txn_feed", txn.where("transaction_id is null"), "transaction_id"), ("terminal_snapshots", term, "terminal_id"),
                            ("blacklist_feed", bl, "passport")):
         parts.append(V.key_problems(df, key, ["file_name"]).select(F.lit(table).alias("table_name"), "*"))
-    per_file = txn.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id", "file_name", "file_date").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    first = per_file.groupBy("transaction_id").agg(F.min("file_date").alias("_first"))
-    earlier = per_file.join(first, "transaction_id").where(F.col("file_date") > F.col("_first")).select(
-        F.lit("txn_feed").alias("table_name"),
-        "file_name",
-        F.col("transaction_id").cast("string").alias("key_value"),
-        F.lit("earlier_file").alias("kind"),
-        F.col("occurrences").cast("bigint"),
-    )
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(earlier)
-    return out
+    # Most ids are different, so counting before the exchange would save nothing and hold them all in memory.
+    ids = txn.where("transaction_id is not null").select("transaction_id", "file_date", "file_name").repartition(enough_tasks(txn, txn.count()), "transaction_id")
+    per_file = ids.groupBy("transaction_id", "file_date", "file_name").agg(F.count(F.lit(1)).alias("occurrences"))
+    first = F.min("file_date").over(Window.partitionBy("transaction_id"))
+    kinds = F.array(F.when(F.col("occurrences") > 1, F.lit("within_file")), F.when(F.col("file_date") > F.col("_first"), F.lit("earlier_file")))
+    repeated = per_file.withColumn("_first", first).select(
+        F.lit("txn_feed").alias("table_name"), "file_name", F.col("transaction_id").cast("string").alias("key_value"),
+        F.explode(F.array_compact(kinds)).alias("kind"), F.col("occurrences").cast("bigint"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(repeated)
 
 
 def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
