@@ -8,7 +8,7 @@ ones, so a hit that a late row breaks is withdrawn.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cardwarden.operators import rules
 from cardwarden.operators.owners import enrich_with_terminal, owned_transactions
+from cardwarden.operators.sequence import enough_tasks, hot_key_chunks
 from cardwarden.plans.store import Store
 from cardwarden.schemas import HIT, HIT_COLUMNS, TRANSACTION_COLUMNS
 from cardwarden.sources.feeds import read_transactions
@@ -43,7 +44,9 @@ class SequenceRuleStream:
         self.store.put(new.withColumn("run", F.lit(step)), "rows")
         touched = self.store.rows("rows", new.schema, [step]).select(F.col(self.key).alias("_key")).distinct()
         held = self.store.rows("rows", new.schema, [*done, step])
-        hits = self.rule(held.join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi"), keep=[self.key])
+        # The hot keys are found from all stored rows: one column of a table, without a join.
+        chunks, tasks = hot_key_chunks(held, self.key, "trans_date"), enough_tasks(held, held.count())
+        hits = self.rule(held.join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi"), keep=[self.key], chunks=chunks, tasks=tasks)
         self.store.put(touched.join(hits, F.col("_key").eqNullSafe(F.col(self.key)), "left").select(
             F.col("_key").cast("string").alias("key"), *HIT_COLUMNS, F.lit(step).alias("run")), "hits")
         self.store.mark(step, {})
@@ -62,5 +65,8 @@ def city_hops(spark: SparkSession, root: str, profiles: DataFrame, terminals: Da
 
 
 def amount_guessing(spark: SparkSession, root: str, profiles: DataFrame) -> SequenceRuleStream:
-    """Amount-guessing hits, added and withdrawn as transactions arrive."""
-    return SequenceRuleStream(spark, root, "card_num", lambda txns: owned_transactions(txns, profiles), rules.fraud_amount_guessing)
+    """Amount-guessing hits, added and withdrawn as transactions arrive; only hits are joined to their owners."""
+    def rule(txns: DataFrame, keep: Sequence[str], **dealt) -> DataFrame:
+        return rules.tag_events(owned_transactions(rules.guessed_amounts(txns, **dealt), profiles), 5, keep=keep)
+
+    return SequenceRuleStream(spark, root, "card_num", lambda txns: txns.join(profiles.select("card_num"), "card_num", "left_semi"), rule)
