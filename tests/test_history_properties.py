@@ -38,3 +38,11 @@ def test_replay_equals_file_by_file(spark, rows, null_safe):
     got = L.replay_terminal_snapshots(df, null_safe=null_safe).history
     assert spark_rows(got) == bag(hist)
     assert H.history_violations(got).count() == 0
+
+
+def test_many_terminals_are_replayed_without_a_python_call_for_each(spark, capsys):
+    feed = spark.createDataFrame([("A0001", "ATM", "X", None, "terminals_01032025.xlsx")], TERMINAL_FEED)
+    changes = L.terminal_changes(feed, [v for v in L.terminal_verdicts(feed) if v.accepted])
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "InPandas" not in plan
