@@ -75,3 +75,18 @@ def test_more_rows_get_more_tasks_and_the_same_neighbours(spark):
     for partitions in (1, 8):  # without and with hot keys
         got = previous_rows(df, "k", ["ts", "id"], ["id"], 2, chunks=hot_key_chunks(df, "k", "ts", partitions), tasks=13)
         assert spark_rows(got.select(*sel)) == spark_rows(plain_previous(df, "k", ["ts", "id"], ["id"], 2).select(*sel))
+
+
+def test_made_columns_do_not_move_between_tasks(spark, capsys):
+    rows = [(k, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=7 * i % 400), i) for i in range(300) for k in ("hot", f"k{i % 40}")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id int")
+    pair = F.struct("ts", "id")
+    for partitions in (1, 8):  # without and with chunks
+        plan = hot_key_chunks(df, "k", "ts", partitions)
+        got = previous_rows(df, "k", ["ts", "id"], ["both"], 2, chunks=plan, made={"both": pair})
+        want = plain_previous(df.withColumn("both", pair), "k", ["ts", "id"], ["both"], 2)
+        assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+        capsys.readouterr()
+        got.explain("formatted")
+        moved = [text.split("\n")[1] for text in capsys.readouterr().out.split(") Exchange")[1:] if "hashpartitioning(k" in text.split("\n\n")[0]]
+        assert moved and not any("both" in columns for columns in moved)
