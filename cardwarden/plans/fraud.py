@@ -131,8 +131,8 @@ def hit_evidence(ri: RuleInputs, gap: str = rules.COMPONENT) -> DataFrame:
     behind = F.struct(*TRANSACTION_COLUMNS)
     owned = ri.owned.withColumn("txn", behind)
     point = rules.point_rule_hits(owned, (1, 2, 3), ["txn"]).withColumn("behind", F.array("txn"))
-    hops = rules.city_hops(ri.owned_at_terminals.withColumn("txn", behind), gap, ri.chunk_plans()[1],
-                           keep=["prev_txn_1", "txn"], context=["txn"], tasks=ri.tasks)
+    hops = rules.city_hops(ri.owned_at_terminals, gap, ri.chunk_plans()[1], keep=["prev_txn_1", "txn"], context=["txn"],
+                           tasks=ri.tasks, order=ri.hop_order, made={"txn": behind})
     first = hops.groupBy(F.col("passport").alias("_p"), F.col("fio").alias("_f"), F.col("phone").alias("_t")).agg(
         F.min("event_dt").alias("_first"))
     hops = hops.join(first, F.col("passport").eqNullSafe(F.col("_p")) & F.col("fio").eqNullSafe(F.col("_f"))
