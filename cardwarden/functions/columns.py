@@ -34,17 +34,11 @@ def is_timestamp_text(col: Column | str) -> Column:
 def parse_timestamp(col: Column | str) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` text to timestamp_ntz; null when it does not match.
 
-    Built from the matched parts so the result does not depend on the session
-    time zone, and impossible dates such as February 30 give null.
+    The shape leaves no room for a time zone, so the result does not depend on
+    the session's; impossible dates such as February 30 give null.
     """
     c = _c(col)
-
-    def part(pos: int, n: int) -> Column:
-        # The shape check guarantees the digits sit at fixed positions.
-        return F.substring(c, pos, n).cast("int")
-
-    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(is_timestamp_text(c), made).cast("timestamp_ntz")
+    return F.when(is_timestamp_text(c), c.try_cast("timestamp_ntz"))
 
 
 def is_amount_text(col: Column | str) -> Column:
