@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwarden.operators import rules
 from cardwarden.plans import daily, fraud
 from cardwarden.plans.tables import Inputs, read_inputs
-from cardwarden.plans.warehouse import Warehouse, first_guesses, first_hops
+from cardwarden.plans.warehouse import Stop, Warehouse, first_guesses, first_hops
 from cardwarden.schemas import BLACKLIST_FEED, HIT_COLUMNS, REPORT_COLUMNS, TERMINAL_FEED, TXN_FEED
 from cardwarden.session import fresh_dir
 from cardwarden.sources import feeds
@@ -95,6 +95,24 @@ def made_up_days(spark, masters: Inputs) -> Inputs:
                   spark.createDataFrame(terminals, TERMINAL_FEED), spark.createDataFrame(passports, BLACKLIST_FEED))
 
 
+def test_a_report_cut_short_goes_on_from_the_hits_it_had_found(spark, monkeypatch):
+    inputs = made_up_days(spark, read_inputs(spark, folder("sf0.001")))
+
+    def stop(point: str) -> None:
+        if point == "report:written":
+            raise Stop(point)
+
+    root = fresh_dir(spark, "cut-short")
+    with pytest.raises(Stop):
+        daily.run_delivery(Warehouse(spark, root, stop_hook=stop), inputs)
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "first_hits", lambda *_: pytest.fail("looked for the hits again"))
+        daily.run_delivery(Warehouse(spark, root), inputs)
+    whole = Warehouse(spark, fresh_dir(spark, "whole"))
+    daily.run_delivery(whole, inputs)
+    assert spark_rows(Warehouse(spark, root).report()) == spark_rows(whole.report()) != []
+
+
 def test_deliveries_in_a_row_equal_one_joint_delivery(spark):
     inputs = made_up_days(spark, read_inputs(spark, folder("sf0.001")))
     joint, apart = (Warehouse(spark, fresh_dir(spark, name)) for name in ("joint", "apart"))
