@@ -29,14 +29,15 @@ def statement_lines(fact: DataFrame, cards: DataFrame) -> DataFrame:
     change = F.when(F.col("oper_type") == "DEPOSIT", F.col("amt")).otherwise(-F.col("amt")).cast("decimal(16,2)")
     lines = fact.where("oper_result = 'SUCCESS' and oper_type is not null and amt is not null").join(accounts, "card_num").select(
         "account_num", "trans_id", "trans_date", "card_num", "oper_type", change.alias("change"))
-    return running_totals(lines, "account_num", ["trans_date", "trans_id"], "change", "decimal(26,2)").select(
+    # Stored, since hot accounts are looked for before the totals are made.
+    return running_totals(stored(lines, "statement-lines"), "account_num", ["trans_date", "trans_id"], "change", "decimal(26,2)").select(
         "account_num", "line", "trans_id", "trans_date", "card_num", "oper_type", "change", "total")
 
 
 def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Statement of every account over all loaded transactions."""
     inp = read_inputs(spark, folder)
-    return statement_lines(stored(L.load_transaction_files(inp.txn_feed, inp.cards)[0], "fact"), inp.cards)
+    return statement_lines(L.load_transaction_files(inp.txn_feed, inp.cards)[0], inp.cards)
 
 
 def compromise_points(ri: RuleInputs) -> DataFrame:

@@ -9,7 +9,7 @@ import duckdb
 
 from cardwarden.operators.rules import fraud_amount_guessing
 from cardwarden.operators.sequence import running_totals
-from cardwarden.plans import fraud, history, insight
+from cardwarden.plans import fraud, history, insight, loads
 from cardwarden.plans.tables import read_inputs
 from tests.conftest import bag, folder, spark_rows
 
@@ -31,6 +31,12 @@ def test_statements_equal_sql(spark):
     assert got == bag(con.execute(STATEMENTS_SQL).fetchall()) != []
 
 
+def test_statements_read_the_text_of_transactions_once(spark):
+    inp = read_inputs(spark, folder("sf0.001"))
+    fact, _ = loads.load_transaction_files(inp.txn_feed, inp.cards)
+    assert fact.inputFiles() and not set(fact.inputFiles()) & set(inp.txn_feed.inputFiles())
+
+
 def test_totals_of_hot_and_null_keys(spark):
     rng = random.Random(2)
     start = dt.datetime(2025, 3, 1)
