@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.operators import rules
+from cardwarden.operators import owners, rules
 from cardwarden.operators.owners import (
     blacklist_listing,
     card_profiles,
@@ -42,10 +42,13 @@ class RuleInputs:
     card, mapped to passports through the (dimension-sized) profiles; each
     then sketches the times of its hot rows.  ``unique_ids`` says that no two
     transactions share an id and no two terminals either, as in the warehouse;
-    ids then suffice to order transactions of one time.
+    ids then suffice to order transactions of one time.  ``keep`` stores the
+    owned transactions where there are too many profiles to broadcast, so that
+    the rules don't each move all transactions to their profiles.
     """
 
-    def __init__(self, txns: DataFrame, profiles: DataFrame, terminals: DataFrame, profile_rows: int | None = None, unique_ids: bool = False):
+    def __init__(self, txns: DataFrame, profiles: DataFrame, terminals: DataFrame, profile_rows: int | None = None, unique_ids: bool = False,
+                 keep: bool = False):
         self.card_order, self.hop_order = (rules.ID_ORDER, rules.ID_ORDER) if unique_ids else (rules.SEQUENCE_ORDER, rules.PLACED_ORDER)
         self.txns = txns
         self.profiles = profiles
@@ -53,10 +56,15 @@ class RuleInputs:
         self.profile_rows = profile_rows
         self._plans: tuple[DataFrame, DataFrame] | None = None
         self._tasks: int | None = None
+        self._keep = keep and profile_rows is not None and profile_rows > owners.MAX_BROADCAST_PROFILES
+        self._owned: DataFrame | None = None
 
     @property
     def owned(self) -> DataFrame:
-        return owned_transactions(self.txns, self.profiles, self.profile_rows)
+        if self._owned is None:
+            owned = owned_transactions(self.txns, self.profiles, self.profile_rows)
+            self._owned = stored(owned, "owned-transactions") if self._keep else owned
+        return self._owned
 
     @property
     def owned_at_terminals(self) -> DataFrame:
@@ -83,8 +91,8 @@ class RuleInputs:
             per_card = key_counts(self.txns, "card_num").persist()
             try:
                 cards = chunk_plan(per_card, self.txns, "card_num", "trans_date", parts)
-                owners = self.profiles.select(F.col("card_num").alias("_hk"), "passport_num")
-                per_passport = per_card.join(owners, "_hk").groupBy(F.col("passport_num").alias("_hk")).agg(F.sum("_n").alias("_n"))
+                holders = self.profiles.select(F.col("card_num").alias("_hk"), "passport_num")
+                per_passport = per_card.join(holders, "_hk").groupBy(F.col("passport_num").alias("_hk")).agg(F.sum("_n").alias("_n"))
                 passports = chunk_plan(per_passport, self.owned, "passport_num", "trans_date", parts)
             finally:
                 per_card.unpersist()
@@ -101,7 +109,7 @@ def rule_inputs(inputs: Inputs, keep: bool = False) -> RuleInputs:
     profiles = card_profiles(inputs.cards, inputs.accounts, inputs.holders, listing)
     terminals = latest_file_rows(inputs.terminal_snapshots, TERMINALS, "snapshot_date")
     # One profile row per card at most; the count comes from Parquet footers.
-    return RuleInputs(txns, profiles, terminals, inputs.cards.count())
+    return RuleInputs(txns, profiles, terminals, inputs.cards.count(), keep=keep)
 
 
 def city_hop_rule(ri: RuleInputs, gap: str = rules.COMPONENT, first_only: bool = True) -> DataFrame:

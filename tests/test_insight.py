@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
+from cardwarden.operators import owners
 from cardwarden.operators.rules import fraud_amount_guessing
 from cardwarden.operators.sequence import running_totals
 from cardwarden.plans import fraud, history, insight, loads
@@ -37,6 +38,15 @@ def test_statements_read_the_text_of_transactions_once(spark):
     assert fact.inputFiles() and not set(fact.inputFiles()) & set(inp.txn_feed.inputFiles())
 
 
+def test_rules_share_stored_owned_transactions_where_profiles_are_many(spark, monkeypatch):
+    inp = read_inputs(spark, folder("sf0.001"))
+    want = spark_rows(fraud.fraud_hits(fraud.rule_inputs(inp, keep=True)))
+    monkeypatch.setattr(owners, "MAX_BROADCAST_PROFILES", 0)
+    ri = fraud.rule_inputs(inp, keep=True)
+    assert spark_rows(fraud.fraud_hits(ri)) == want != []
+    assert all("owned-transactions" in name for name in ri.owned.inputFiles())
+
+
 def test_totals_of_hot_and_null_keys(spark):
     rng = random.Random(2)
     start = dt.datetime(2025, 3, 1)
