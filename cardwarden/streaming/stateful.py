@@ -9,15 +9,17 @@ ones, so a hit that a late row breaks is withdrawn.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwarden.operators import rules
+from cardwarden.operators import owners, rules
 from cardwarden.operators.owners import enrich_with_terminal, owned_transactions
 from cardwarden.operators.sequence import enough_tasks, hot_key_chunks
 from cardwarden.plans.store import Store
+from cardwarden.plans.tables import stored
 from cardwarden.schemas import HIT, HIT_COLUMNS, TRANSACTION_COLUMNS
 from cardwarden.sources.feeds import read_transactions
 
@@ -46,7 +48,10 @@ class SequenceRuleStream:
         held = self.store.rows("rows", new.schema, [*done, step])
         # The hot keys are found from all stored rows: one column of a table, without a join.
         chunks, tasks = hot_key_chunks(held, self.key, "trans_date"), enough_tasks(held, held.count())
-        hits = self.rule(held.join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi"), keep=[self.key], chunks=chunks, tasks=tasks)
+        # Picking the rows of very many keys would move all rows once more than judging every key does.
+        few = touched.count() <= owners.MAX_BROADCAST_PROFILES
+        judged = held.join(F.broadcast(touched), F.col(self.key).eqNullSafe(F.col("_key")), "left_semi") if few else held
+        hits = self.rule(judged, keep=[self.key], chunks=chunks, tasks=tasks)
         self.store.put(touched.join(hits, F.col("_key").eqNullSafe(F.col(self.key)), "left").select(
             F.col("_key").cast("string").alias("key"), *HIT_COLUMNS, F.lit(step).alias("run")), "hits")
         self.store.mark(step, {})
@@ -60,8 +65,14 @@ class SequenceRuleStream:
 
 
 def city_hops(spark: SparkSession, root: str, profiles: DataFrame, terminals: DataFrame) -> SequenceRuleStream:
-    """Earliest city hop per client, upserted as transactions arrive."""
-    return SequenceRuleStream(spark, root, "passport_num", lambda txns: enrich_with_terminal(owned_transactions(txns, profiles), terminals), rules.fraud_city_hop)
+    """Earliest city hop per client, upserted as transactions arrive; only the columns that the rule reads are stored."""
+    profiles = stored(profiles.select("card_num", "passport_num", "fio", "phone"), "profiles")
+
+    def prepare(txns: DataFrame) -> DataFrame:
+        return enrich_with_terminal(owned_transactions(txns, profiles), terminals).select(
+            *rules.PLACED_ORDER, "terminal_city", "passport_num", "fio", "phone")
+
+    return SequenceRuleStream(spark, root, "passport_num", prepare, partial(rules.fraud_city_hop, order=rules.PLACED_ORDER))
 
 
 def amount_guessing(spark: SparkSession, root: str, profiles: DataFrame) -> SequenceRuleStream:
