@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.plans import history as H
 from cardwarden.plans import intake as I
+from cardwarden.plans import loads as L
 from cardwarden.plans.tables import read_inputs
+from cardwarden.sources import feeds
 from tests import brute
 from tests.conftest import bag, folder, spark_rows
 
@@ -28,6 +30,12 @@ def test_transaction_load_matches_replay(spark, scale):
     assert got == verdicts
 
 
+def test_each_text_is_read_once(spark, capsys):
+    L.typed_transactions(feeds.routed(read_inputs(spark, folder("sf0.001")).txn_feed, feeds.TRANSACTIONS)).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(f"RLIKE({column}") for column in ("transaction_date", "amount")] == [1, 1]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_blacklist_load_matches_replay(spark, scale):
     d = folder(scale)
